@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txwatch.functions.text import is_filled
 from txwatch.functions.time import utc_date, utc_hour_of_day
-from txwatch.ml.labels import category_risks
+from txwatch.ml.labels import category_risks, with_label
 from txwatch.operators.dedup import distinct_payments
 from txwatch.operators.history_rules import ALL_RULES, PAYMENT_KEY, apply_history_rules, columns_read
 from txwatch.operators.lookback import on_timeline
@@ -17,8 +17,10 @@ DEVICE_KEY = ("account_id", "device_id")
 
 
 def payment_features(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The features, and the history rules' findings, of every distinct payment in a landed table."""
-    payments = materialize(distinct_payments(transactions, "device_id").select(*FEATURE_INPUTS, "transaction_date"))
+    """The features, the history rules' findings and the label of every distinct payment in a landed table."""
+    # Labelled while the payments are still partitioned by id.
+    labelled = with_label(distinct_payments(transactions, "device_id"), verdicts)
+    payments = materialize(labelled.select(*FEATURE_INPUTS, "transaction_date", "label"))
     return with_features(payments, category_lookup(payments, verdicts))
 
 

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from txwatch.ml.models import Model, load_model
-from txwatch.sources.files import Journal, Location
+from txwatch.sources.files import Location, Pointer
 
 CHAMPION = "champion"
 CHALLENGER = "challenger"
@@ -33,11 +33,10 @@ class Registry:
         return (self._root / "versions" / version / "notes.json").read_json()
 
     def assign(self, alias: str, version: str) -> None:
-        Journal(self._root / "aliases" / alias).add({"version": version})
+        Pointer(self._root / "aliases" / alias).set(version)
 
     def version_of(self, alias: str) -> str | None:
-        entry = Journal(self._root / "aliases" / alias).latest()
-        return entry and entry["version"]
+        return Pointer(self._root / "aliases" / alias).get()
 
     def load_alias(self, alias: str = CHAMPION) -> Model:
         version = self.version_of(alias)

@@ -40,6 +40,7 @@ class TrainingSet:
         """The payments of the ``months`` before ``cutoff``, labelled by the verdicts known by then and no later ones."""
         rows = materialize(
             features.where(happened_between(months_before(cutoff, months), cutoff))
+            .select("transaction_id", *FEATURES)
             .join(latest_labels(verdicts, known_before=cutoff), "transaction_id")
             .select(*FEATURES, "label")
         )

@@ -8,7 +8,7 @@ from txwatch.operators.history_rules import PAYMENT_KEY
 from txwatch.operators.lookback import on_timeline
 from txwatch.operators.running import Reach, Running, running
 from txwatch.schemas import ACCOUNT_ATTRIBUTES
-from txwatch.workspace import materialize
+from txwatch.workspace import broadcast_if_small, materialize
 
 # Create, update and re-read all carry the whole new row.
 UPSERT_OPS = ("c", "u", "r")
@@ -55,13 +55,18 @@ def latest_states(states: DataFrame) -> DataFrame:
 
 
 def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Bring a result of ``latest_states`` up to date. Order and repeats of the changes do not matter."""
-    stored = current.select(
+    """Bring a stored result of ``latest_states`` up to date. Order and repeats of the changes do not matter.
+
+    Unless the changes are too many to broadcast, the accounts that they leave alone are not shuffled.
+    """
+    changed = broadcast_if_small(changes.select("account_id").distinct())
+    stored = current.join(changed, "account_id", "left_semi").select(
         "account_id",
         F.col("last_change_id").alias("change_id"),
         F.when(~F.col("is_deleted"), F.struct(*ACCOUNT_ATTRIBUTES)).alias("state"),
     )
-    return latest_states(stored.unionByName(change_states(changes).drop("ts_ms")))
+    merged = latest_states(stored.unionByName(change_states(changes).drop("ts_ms")))
+    return current.join(changed, "account_id", "left_anti").unionByName(merged)
 
 
 def current_accounts(accounts: DataFrame, changes: DataFrame) -> DataFrame:

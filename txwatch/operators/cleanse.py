@@ -6,13 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.functions.geo import has_position
-from txwatch.functions.money import in_cents
-from txwatch.functions.text import stripped
+from txwatch.functions.money import in_cents, is_usable_amount
+from txwatch.functions.text import names_that_hold, stripped
+from txwatch.functions.time import parse_instant
 from txwatch.operators.rules import with_event_time
 from txwatch.schemas import FIELDS
 
 CODE_FIELDS = ("currency", "transaction_type", "channel", "merchant_category", "status")
 
+# The cleansed columns without which a payment cannot be trusted.
+REQUIRED_COLUMNS = ("transaction_id", "account_id", "amount", "event_time")
+
+
+def missing_after_cleansing() -> Column:
+    """The ``REQUIRED_COLUMNS`` that cleansing would leave null in a row as sent; null if there are none."""
+    return names_that_hold(
+        {
+            "missing_transaction_id": stripped("transaction_id").isNull(),
+            "missing_account_id": stripped("account_id").isNull(),
+            "missing_amount": ~is_usable_amount(F.col("amount")),
+            "missing_event_time": parse_instant(F.col("timestamp")).isNull(),
+        }
+    )
+
 
 def cleanse(transactions: DataFrame, keep: Sequence[str] = ("ingested_at",)) -> DataFrame:
     """Trim text, turn blanks into nulls, upper-case codes, type the amount and put times in UTC.

@@ -15,6 +15,7 @@ from txwatch.operators.rules import with_event_time, with_risk
 from txwatch.schemas import FIELDS, MESSAGE_POSITION
 
 TIE_FIELDS = FIELDS[1:]
+STATUS_FIELDS = ("account_id", "amount", "currency", "status")
 
 
 def first_per_id(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -34,47 +35,54 @@ def first_messages(parsed: DataFrame) -> DataFrame:
     return first_per_id(parsed, ["broker_time", *MESSAGE_POSITION])
 
 
+def fields_through(last_field: str) -> tuple[str, ...]:
+    """The fields up to ``last_field``, which are all that a choice among copies needs in order to return it.
+
+    Later fields could only settle ties between copies that agree on everything returned.
+    """
+    return FIELDS[: FIELDS.index(last_field) + 1]
+
+
 def distinct_payments(
     transactions: DataFrame, last_field: str = "timestamp", limits: RuleLimits = RuleLimits()
 ) -> DataFrame:
     """First copies with their event time and risk: the table on which reports and history rules are built.
 
-    Fields after ``last_field`` are left out of the shuffle. They could only settle ties between
-    copies that agree on everything returned.
+    Fields after ``last_field``, which is ``timestamp`` or a later one, are left out of the shuffle.
     """
-    narrow = transactions.select(*FIELDS[: FIELDS.index(last_field) + 1], "ingested_at")
+    narrow = transactions.select(*fields_through(last_field), "ingested_at")
     return with_risk(with_event_time(first_copies(narrow)), limits)
 
 
-def ranked_copy(arrival: Column) -> Column:
-    """A struct of the row's fields that sorts by ``arrival`` and then in tie order."""
-    ties = (part for name in TIE_FIELDS for part in (F.isnull(name).alias(f"_no_{name}"), F.col(name)))
-    return F.struct(arrival.alias("arrival"), *ties)
-
-
-def fields_of(ranked: str) -> list[Column]:
-    """The fields that ``ranked_copy`` packed into the column ``ranked``."""
-    return [F.col(ranked)[name].alias(name) for name in TIE_FIELDS]
+def least_copy(arrival: Column, fields: Sequence[str] = TIE_FIELDS) -> Column:
+    """An aggregate: the ``fields`` of the copy that comes first by ``arrival`` and then in tie order, as a struct."""
+    ties = (part for name in fields for part in (F.isnull(name).alias(f"_no_{name}"), F.col(name)))
+    return F.min(F.struct(arrival.alias("arrival"), *ties))
 
 
 def first_copies_counted(transactions: DataFrame) -> DataFrame:
     """The first copies, each with the number of ``copies`` that its id has."""
+    fields = (f"first.{name}" for name in TIE_FIELDS)
     return (
         transactions.groupBy("transaction_id")
-        .agg(F.min(ranked_copy(F.col("ingested_at"))).alias("first"), F.count("*").alias("copies"))
-        .select("transaction_id", *fields_of("first"), F.col("first.arrival").alias("ingested_at"), "copies")
+        .agg(least_copy(F.col("ingested_at")).alias("first"), F.count("*").alias("copies"))
+        .select("transaction_id", *fields, F.col("first.arrival").alias("ingested_at"), "copies")
     )
 
 
-def latest_copies(sightings: DataFrame, *extra: Column) -> DataFrame:
-    """Each id's fields as of its greatest ``last_seen``, with the span over which it was seen.
+def latest_statuses(transactions: DataFrame) -> DataFrame:
+    """Each id's ``STATUS_FIELDS`` as of its last arrival, with the span over which it was seen."""
+    arrival = F.col("ingested_at")
+    sightings = transactions.withColumns({"first_seen": arrival, "last_seen": arrival})
+    return merge_statuses(sightings, ties=fields_through("status")[1:])
 
-    The result can be merged again with further sightings. ``extra`` are more aggregates to keep.
-    """
-    merged = sightings.groupBy("transaction_id").agg(
-        F.min(ranked_copy(-F.unix_micros("last_seen"))).alias("latest"),
+
+def merge_statuses(statuses: DataFrame, *extra: Column, ties: Sequence[str] = STATUS_FIELDS) -> DataFrame:
+    """Reduce results of ``latest_statuses`` to one row per id. ``extra`` are more aggregates to keep."""
+    merged = statuses.groupBy("transaction_id").agg(
+        least_copy(-F.unix_micros("last_seen"), ties).alias("latest"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         *extra,
     )
-    return merged.select("transaction_id", *fields_of("latest"), *merged.columns[2:])
+    return merged.select("transaction_id", *(f"latest.{name}" for name in STATUS_FIELDS), *merged.columns[2:])

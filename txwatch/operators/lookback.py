@@ -20,6 +20,7 @@ from txwatch.functions.aggregates import TALLY, Aggregate, in_group
 from txwatch.functions.stats import named
 from txwatch.functions.time import micros
 from txwatch.operators.running import Reach, Running, running
+from txwatch.workspace import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,7 @@ def _measure_after(history: DataFrame, events: DataFrame, measures: Mapping[str,
     past = _events(history, measures)
     timeline = events.unionByName(past.withColumns(expiring).where(_any_of(*measures)), allowMissingColumns=True)
     merged = {name: m.aggregate.merge(F.col(f"_lasting_{name}"), F.col(name)) for name, m in measures.items()}
-    summaries = past.groupBy("account_id").agg(*named(lasting))
+    summaries = broadcast_if_small(past.groupBy("account_id").agg(*named(lasting)))
     return _measure(timeline, measures).join(summaries, "account_id", "left").withColumns(merged)
 
 

@@ -184,7 +184,7 @@ def _payment_checks(
     """The checks that need first copies, all from one deduplication and one grouping by currency."""
     failures = row_failures()
     row_checks = ("unknown_account", "bad_amount", "bad_currency")
-    payments = with_listing(distinct_payments(transactions, "location_country"), accounts).select(
+    payments = with_listing(distinct_payments(transactions), accounts).select(
         "currency",
         F.lit(1).alias("payments"),
         F.col("is_fraud_suspect").cast("int").alias("suspects"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from txwatch.config import QualityLimits
 from txwatch.functions.money import in_cents
 from txwatch.functions.stats import holds
+from txwatch.functions.time import utc_date
 
 
 def _total(amount: Column | str, precision: int = 28) -> Column:

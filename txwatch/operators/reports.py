@@ -1,16 +1,18 @@
 """The gold aggregates. Unless they say otherwise they take distinct payments, with their time and risk."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txwatch.functions.money import in_cents
 from txwatch.functions.stats import named
-from txwatch.functions.time import micros, utc_hour
+from txwatch.functions.time import micros, utc_date, utc_hour
 from txwatch.operators.arrival import ALLOWED_LATENESS, delay_micros, is_on_time
 from txwatch.operators.enrich import with_merchant
 from txwatch.operators.rules import SCORING_FLAGS
 
 FRAUD_DIMENSIONS = ("location_country", "channel", "merchant_category")
+REPORT_DIMENSIONS = ("transaction_date", "location_country", "currency", "transaction_type")
+REPORT_INPUTS = (*REPORT_DIMENSIONS, "account_id", "amount", "is_fraud_suspect")
 
 # A sketch of 2**14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -35,6 +37,15 @@ def daily_fraud(payments: DataFrame) -> DataFrame:
     return fraud_counts(payments.where(F.col("transaction_date").isNotNull()), "transaction_date", *FRAUD_DIMENSIONS)
 
 
+def days_of_hours(hourly: DataFrame) -> DataFrame:
+    """The rows of ``daily_fraud``, added up from those of ``hourly_fraud`` rather than from the payments."""
+    return (
+        hourly.groupBy(utc_date("hour_start").alias("transaction_date"), *FRAUD_DIMENSIONS)
+        .agg(F.sum("txn_count").alias("txn_count"), F.sum("fraud_count").alias("fraud_count"))
+        .withColumn("fraud_rate", F.col("fraud_count") / F.col("txn_count"))
+    )
+
+
 def channel_summary(payments: DataFrame) -> DataFrame:
     """Payments, suspects and accounts by channel and risk level, by channel, and in total."""
     per_account = fraud_counts(payments, "channel", "risk_level", "account_id")
@@ -61,7 +72,7 @@ def channel_summary(payments: DataFrame) -> DataFrame:
     )
 
 
-def _trailing_days(key: str, days: int):
+def _trailing_days(key: str, days: int) -> WindowSpec:
     """A window over rows that are one per key and date, so that a partition is no longer than the calendar."""
     return Window.partitionBy(key).orderBy(F.unix_date("transaction_date")).rangeBetween(1 - days, 0)
 
@@ -87,7 +98,7 @@ def regulatory_report(payments: DataFrame) -> DataFrame:
     """Counts and exact amount totals by date, country, currency and type. Currencies are never added together."""
     return (
         payments.withColumn("cents", in_cents(F.col("amount")))
-        .groupBy("transaction_date", "location_country", "currency", "transaction_type")
+        .groupBy(*REPORT_DIMENSIONS)
         .agg(
             F.count("*").alias("txn_count"),
             F.sum("cents").alias("total_amount"),

@@ -1,5 +1,7 @@
 """The rules that judge a payment by itself. They are projections, the same for tables and streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,16 +69,16 @@ def with_risk(transactions: DataFrame, limits: RuleLimits = RuleLimits()) -> Dat
     )
 
 
-def score(transactions: DataFrame, limits: RuleLimits = RuleLimits(), clock: Column | None = None) -> DataFrame:
-    """The ``SCORED_COLUMNS`` of every payment. ``clock`` replaces the time of processing.
+def score(transactions: DataFrame, limits: RuleLimits = RuleLimits(), keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns and the ``SCORED_COLUMNS`` of every payment.
 
     ``txn_count_5min`` is always 1, since these rules see one payment at a time. The account's true
     count comes from ``history_rules.HighVelocity``.
     """
-    stamps = {"txn_count_5min": F.lit(1), "processed_at": F.current_timestamp() if clock is None else clock}
-    return with_risk(with_event_time(transactions), limits).withColumns(stamps).select(*SCORED_COLUMNS)
+    stamps = {"txn_count_5min": F.lit(1), "processed_at": F.current_timestamp()}
+    return with_risk(with_event_time(transactions), limits).withColumns(stamps).select(*keep, *SCORED_COLUMNS)
 
 
-def alerts(transactions: DataFrame, limits: RuleLimits = RuleLimits()) -> DataFrame:
+def alerts(transactions: DataFrame, limits: RuleLimits = RuleLimits(), keep: Sequence[str] = ()) -> DataFrame:
     """The scored payments on which at least one rule fires."""
-    return score(transactions, limits).where("is_fraud_suspect")
+    return score(transactions, limits, keep).where("is_fraud_suspect")

@@ -1,6 +1,6 @@
 """The tables of the warehouse star: a payment fact with account, merchant and risk dimensions."""
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from txwatch.operators.enrich import with_merchant
 from txwatch.operators.rules import risk_level
 
 FACT_COLUMNS = ("transaction_id", "transaction_date", "account_id", "merchant_id", "risk_score", "amount", "currency")
+STAR_INPUTS = (*FACT_COLUMNS[:3], *FACT_COLUMNS[4:], "merchant_name", "channel", "device_id", "event_time")
 
 
 def payment_facts(payments: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -48,10 +49,28 @@ def risk_dimension(spark: SparkSession) -> DataFrame:
     return spark.range(0, len(RISK_LEVELS), 1, 1).select(score.alias("risk_score"), risk_level(score).alias("risk_level"))
 
 
-def orphan_counts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> dict[str, int]:
-    """For each key, how many facts have a value that its dimension lacks."""
-    joined = facts
-    for key, dimension in dimensions.items():
-        joined = joined.join(dimension.select(key, F.lit(True).alias(f"found_{key}")), key, "left")
-    orphans = (F.count_if(F.col(key).isNotNull() & F.isnull(f"found_{key}")).alias(key) for key in dimensions)
-    return joined.agg(*orphans).first().asDict()
+@dataclass(frozen=True)
+class Star:
+    """The four tables as stored."""
+
+    facts: DataFrame
+    accounts: DataFrame
+    merchants: DataFrame
+    risks: DataFrame
+
+    def joined(self) -> DataFrame:
+        """Every fact with what its keys find. A null key finds nulls."""
+        merchants = self.merchants.select(
+            "merchant_id", F.lit(True).alias("is_merchant"), F.col("merchant_category").alias("listed_category")
+        )
+        return (
+            self.facts.join(self.accounts, "account_id", "left")
+            .join(merchants, "merchant_id", "left")
+            .join(self.risks, "risk_score", "left")
+        )
+
+    def orphan_counts(self) -> dict[str, int]:
+        """For each key, how many facts have a value that its dimension lacks."""
+        witnesses = {"account_id": "is_listed", "merchant_id": "is_merchant", "risk_score": "risk_level"}
+        orphans = (F.count_if(F.isnotnull(key) & F.isnull(found)).alias(key) for key, found in witnesses.items())
+        return self.joined().agg(*orphans).first().asDict()

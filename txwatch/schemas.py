@@ -52,6 +52,24 @@ MESSAGE = record(
 )
 MESSAGE_POSITION = ("msg_partition", "msg_offset")
 
+# What a consumer needs of an alert message in order to route it.
+ALERT_SUMMARY = record(
+    transaction_id=_TEXT, amount=_NUMBER, event_time=_INSTANT, risk_score=T.IntegerType(), risk_level=_TEXT
+)
+
+# Where an enriched message came from, and what was added to it.
+ENRICHMENT_SUMMARY = record(
+    msg_partition=_LONG,
+    msg_offset=_LONG,
+    transaction_id=_TEXT,
+    account_id=_TEXT,
+    place_id=_LONG,
+    geo_city=_TEXT,
+    geo_country=_TEXT,
+    merchant_id=_LONG,
+    listed_category=_TEXT,
+)
+
 INPUT_TABLES = {
     "transactions": record(TRANSACTION, ingested_at=_INSTANT),
     "raw_messages": MESSAGE,

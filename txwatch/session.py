@@ -1,13 +1,23 @@
 """Starting a session, and settings that the library prefers where the user has chosen none."""
 
-from collections.abc import Iterator, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Microsecond timestamps carry min/max statistics, so time filters skip row groups.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_preferences: Counter[tuple[int, str]] = Counter()
+_preferences_lock = threading.Lock()
+
 
 def build_session(app_name: str = "txwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. The master and the cluster's size are left to ``spark-submit``."""
@@ -16,29 +26,47 @@ def build_session(app_name: str = "txwatch", settings: Mapping[str, str] | None
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of ``settings`` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply those of ``settings`` that the user has left unset, until the last block that wants them ends."""
+    session = id(spark)
+    with _preferences_lock:
+        held = [key for key in settings if _preferences[session, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            _preferences[session, key] += 1
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _preferences_lock:
+            for key in held:
+                _preferences[session, key] -= 1
+                if not _preferences[session, key]:
+                    del _preferences[session, key]
+                    spark.conf.unset(key)
+
+
+def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run a few independent steps side by side, so that the tail of one does not leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether every task runs in this machine's one JVM."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks a wide stage is spread over."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks a wide stage is spread over: what the user has set, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1), spark.sparkContext.defaultParallelism)

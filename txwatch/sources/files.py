@@ -72,26 +72,28 @@ class Location:
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        """Delete a folder that this run created, once the application ends."""
+        """Create this folder, and delete it again once the application ends."""
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
 
-class Journal:
-    """A folder of numbered JSON entries in which the newest one holds. Entries are never changed."""
+class Pointer:
+    """A small JSON value that can be changed safely: each value is a new numbered file, and the newest holds."""
 
     def __init__(self, folder: Location):
         self._folder = folder
-        self._length = len(folder.glob("*.json"))
+        self._number = max((int(name.removesuffix(".json")) - 1 for name in folder.glob("*.json")), default=0)
+        self._value = None
 
-    def latest(self) -> Any | None:
-        while self._entry(self._length + 1).exists():
-            self._length += 1
-        return self._entry(self._length).read_json() if self._length else None
+    def get(self) -> Any | None:
+        while (newer := self._next_file()).exists():
+            self._number, self._value = self._number + 1, newer.read_json()
+        return self._value
 
-    def add(self, content: Any) -> None:
-        """Follow the entry last seen. Fails if another writer has done so in the meantime."""
-        self._entry(self._length + 1).write_json(content)
-        self._length += 1
+    def set(self, value: Any) -> None:
+        self.get()
+        self._next_file().write_json(value)
+        self._number, self._value = self._number + 1, value
 
-    def _entry(self, number: int) -> Location:
-        return self._folder / f"{number:010d}.json"
+    def _next_file(self) -> Location:
+        return self._folder / f"{self._number + 1:010d}.json"

@@ -1,21 +1,29 @@
 """The lake: Parquet tables under one root, written beside their earlier state and never over it."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txwatch.session import PARQUET_DEFAULTS, preferring, shuffle_width
-from txwatch.sources.files import Journal, Location
+from txwatch.session import PARQUET_DEFAULTS, concurrently, preferring, shuffle_width
+from txwatch.sources.files import Location, Pointer
 from txwatch.workspace import new_folder
 
 BRONZE = "bronze/transactions"
 SILVER = "silver/transactions"
 ALERTS = "gold/fraud_alerts"
 
+# Opening a file costs more than writing a few rows, so even a small table's folders are spread over all cores.
+_WRITE_DEFAULTS = {
+    **PARQUET_DEFAULTS,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
 
 class Table:
     """A Parquet table that one writer at a time can change safely.
@@ -29,89 +37,93 @@ class Table:
         self.spark = spark
         self.location = Location(spark, path)
         self.partition_by = tuple(partition_by)
-        self._pointer = Journal(self.location / "_current")
-        self._own_writes: set[str] = set()
+        self._pointer = Pointer(self.location / "_current")
+        self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
-        return self._pointer.latest() is not None
-
-    def read(self) -> DataFrame:
-        state = self._pointer.latest()
-        if state is None:
-            raise FileNotFoundError(f"No table has been written at {self.location.path}.")
-        schema = StructType.fromJson(state["schema"])
-        if not state["folders"]:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        paths = [f"{self.location.path}/{folder}" for folder in state["folders"]]
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(self.spark))}
-        with preferring(self.spark, listing):
-            rows = self.spark.read.schema(schema).option("basePath", self.location.path).parquet(*paths)
-        return rows.select(*schema.fieldNames())
+        return self._pointer.get() is not None
 
     def folders(self) -> list[str]:
         """The folders that hold the table now, relative to its path."""
         return self._state()["folders"]
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream has already appended this micro-batch."""
+        """Whether a stream has already written this micro-batch."""
         return batch_id <= self._state()["batch_id"]
 
-    def replace(self, rows: DataFrame) -> "Table":
-        """Make ``rows`` the whole table."""
-        state = self._state()
-        self._pointer.add({**state, "schema": rows.schema.jsonValue(), "folders": self._write(rows)})
-        return self
+    def read(self) -> DataFrame:
+        state = self._pointer.get()
+        if state is None:
+            raise FileNotFoundError(f"No table has been written at {self.location.path}.")
+        return self._read(state["folders"], StructType.fromJson(state["schema"]))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
-        """Add ``rows``, at most once per ``batch_id``. New columns widen the table and are null in older rows."""
-        state = self._state()
-        if batch_id is not None:
-            if batch_id <= state["batch_id"]:
-                return self
-            state["batch_id"] = batch_id
-        schema = _widened(state["schema"], rows.schema)
-        self._pointer.add({**state, "schema": schema, "folders": state["folders"] + self._write(rows)})
-        return self
+    def replace(
+        self, rows: DataFrame, batch_id: int = -1, audit: Callable[[DataFrame], None] | None = None
+    ) -> "Table":
+        """Make ``rows`` the whole table, unless ``audit`` raises an error on seeing them."""
+        written = self._write(rows)
+        if audit:
+            audit(self._read(written, rows.schema))
+        return self._publish(written, rows.schema, batch_id)
+
+    def append(self, rows: DataFrame, batch_id: int = -1) -> "Table":
+        """Add ``rows``. New columns widen the table and are null in older rows."""
+        schema = self._widened(rows.schema)
+        return self._publish(self.folders() + self._write(rows), schema, batch_id)
 
     def replace_partitions(self, rows: DataFrame) -> "Table":
         """Replace the partitions in which ``rows`` fall, and leave the others as they are."""
-        state = self._state()
-        schema = _widened(state["schema"], rows.schema)
+        schema = self._widened(rows.schema)
         written = self._write(rows)
         replaced = {_partition(folder) for folder in written}
-        kept = [folder for folder in state["folders"] if _partition(folder) not in replaced]
-        self._pointer.add({**state, "schema": schema, "folders": kept + written})
-        return self
+        return self._publish([f for f in self.folders() if _partition(f) not in replaced] + written, schema)
 
     def keep_partitions(self, wanted: Callable[[str], bool]) -> "Table":
         """Keep the partitions whose name, such as ``day=2024-01-31``, is ``wanted``. No row is rewritten."""
-        state = self._state()
-        self._pointer.add({**state, "folders": [f for f in state["folders"] if wanted(_partition(f))]})
-        return self
-
-    def tidy(self) -> list[str]:
-        """Delete the folders that this object wrote and the table no longer uses.
+        return self._publish([f for f in self.folders() if wanted(_partition(f))], self._widened(StructType()))
 
-        Unused folders of earlier runs are left alone, and returned for the lake's owner to dispose of.
-        """
+    def leftovers(self) -> list[str]:
+        """The folders that earlier runs wrote and the table no longer uses. They are the lake owner's to delete."""
         unused = set(self._leaf_folders("write=*")) - set(self.folders())
-        own = {folder for folder in unused if folder in self._own_writes}
-        for folder in own:
-            (self.location / folder).remove()
-        self._own_writes -= own
-        return sorted(f"{self.location.path}/{folder}" for folder in unused - own)
+        return sorted(f"{self.location.path}/{folder}" for folder in unused)
 
     def _state(self) -> dict:
-        return self._pointer.latest() or {"schema": StructType().jsonValue(), "folders": [], "batch_id": -1}
+        return self._pointer.get() or {"schema": StructType().jsonValue(), "folders": [], "batch_id": -1}
+
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        paths = [f"{self.location.path}/{folder}" for folder in folders]
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(self.spark))}
+        with preferring(self.spark, listing):
+            rows = self.spark.read.schema(schema).option("basePath", self.location.path).parquet(*paths)
+        return rows.select(*schema.fieldNames())
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
-        with preferring(rows.sparkSession, PARQUET_DEFAULTS):
+        with preferring(rows.sparkSession, _WRITE_DEFAULTS if self.partition_by else PARQUET_DEFAULTS):
             rows.write.partitionBy(*self.partition_by).parquet(f"{self.location.path}/{name}")
         written = self._leaf_folders(name)
-        self._own_writes.update(written)
+        self._own_folders.update(written)
         return written
 
+    def _publish(self, folders: list[str], schema: StructType, batch_id: int = -1) -> "Table":
+        """Point readers at ``folders``, then delete the other folders that this very object wrote."""
+        last_batch = max(batch_id, self._state()["batch_id"])
+        self._pointer.set({"schema": schema.jsonValue(), "folders": folders, "batch_id": last_batch})
+        for folder in self._own_folders.difference(folders):
+            (self.location / folder).remove()
+        self._own_folders.intersection_update(folders)
+        return self
+
+    def _widened(self, incoming: StructType) -> StructType:
+        fields = {field.name: field for field in StructType.fromJson(self._state()["schema"])}
+        for field in incoming:
+            kept, given = fields.setdefault(field.name, field).dataType.simpleString(), field.dataType.simpleString()
+            if kept != given:
+                raise ValueError(f"Column {field.name} is stored as {kept} and cannot take {given}.")
+        return StructType(list(fields.values()))
+
     def _leaf_folders(self, writes: str) -> list[str]:
         return self.location.glob("/".join([writes, *(f"{column}=*" for column in self.partition_by)]))
 
@@ -120,15 +132,6 @@ def _partition(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def _widened(stored: dict, incoming: StructType) -> dict:
-    fields = {field.name: field for field in StructType.fromJson(stored)}
-    for field in incoming:
-        kept, given = fields.setdefault(field.name, field).dataType.simpleString(), field.dataType.simpleString()
-        if kept != given:
-            raise ValueError(f"Column {field.name} is stored as {kept} and cannot take {given}.")
-    return StructType(list(fields.values())).jsonValue()
-
-
 def balanced(rows: DataFrame, *columns: str) -> DataFrame:
     """Arrange rows for a partitioned write: small partitions share a task and hot ones are split."""
     return rows.hint("rebalance", *columns)
@@ -157,7 +160,11 @@ class Lake:
         arranged = balanced(rows, *partition_by) if partition_by else rows
         return self.table(name, *partition_by).replace(arranged).read()
 
+    def save_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Replace several independent tables side by side, and return them as read back."""
+        return concurrently(self.spark, (partial(self.save, name, rows) for name, rows in tables.items()))
+
     def read(self, name: str) -> DataFrame:
-        """Read a table, whether a batch job or a stream's file sink wrote it."""
+        """Read a table, whether a batch job or a stream wrote it."""
         table = self.table(name)
-        return table.read() if table.exists() else self.spark.read.parquet(self.path(name))
+        return table.read() if table.exists() else self.spark.read.parquet(self.path(name)).drop("batch")

@@ -114,12 +114,15 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE).parquet(self.path)
 
+    def mirror(self, log: DataFrame) -> None:
+        """Append messages read from another topic, keeping their partitions, offsets and times."""
+        log.select(*MESSAGE.fieldNames()).write.mode("append").partitionBy("msg_partition").parquet(self.path)
+
     def publish(self, messages: DataFrame) -> None:
         """Append messages at offsets above all earlier ones. Offsets are unique but not consecutive."""
         last = self.read().agg(F.max("msg_offset")).first()[0] if Location(self.spark, self.path).exists() else None
         offset = F.monotonically_increasing_id() + (0 if last is None else last + 1)
-        addressed = self._addressed(messages).withColumn("msg_offset", offset)
-        addressed.write.mode("append").partitionBy("msg_partition").parquet(self.path)
+        self.mirror(self._addressed(messages).withColumn("msg_offset", offset))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A stream's sink, which delivers each message exactly once and gives it no offset."""

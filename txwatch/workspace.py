@@ -2,24 +2,29 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch.session import PARQUET_DEFAULTS, is_single_process, preferring
+from txwatch.session import PARQUET_DEFAULTS, is_single_machine, preferring
 from txwatch.sources.files import Location
 
 BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 BROADCAST_MAX_ROWS = 2_000_000
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-process session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not is_single_process(spark):
+    if not is_single_machine(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return _local_folder()
 
@@ -34,13 +39,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/txwatch/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new folder that lasts until the application ends, or until the enclosing ``short_lived`` block does."""
+    folder = Location(spark, new_folder(spark, purpose))
+    block = _cleanup.get()
+    if block is None:
+        folder.remove_at_exit()
+    else:
+        block.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Delete the intermediate results made within a block when it ends, so that a stream leaves none behind."""
+    with ExitStack() as block:
+        block.callback(_cleanup.reset, _cleanup.set(block))
+        yield
+
+
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table, cutting their lineage.
 
     Parquet rather than a checkpoint, because later passes then read only the columns they need and
-    the optimizer sees the table's true size. The files last until the application ends.
+    the optimizer sees the table's true size. Another ``session`` takes a micro-batch out of its
+    stream's own, in which adaptive execution may be off.
     """
-    return _store(rows)[0]
+    return _store(rows, session or rows.sparkSession)[0]
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -49,15 +74,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A larger table comes back unmarked and is joined by shuffle, where adaptive execution splits
     the partitions of hot keys.
     """
-    stored, location = _store(rows)
+    stored, location = _store(rows, rows.sparkSession)
     small = location.size() <= BROADCAST_MAX_BYTES and stored.count() <= BROADCAST_MAX_ROWS
     return F.broadcast(stored) if small else stored
 
 
-def _store(rows: DataFrame) -> tuple[DataFrame, Location]:
-    spark = rows.sparkSession
-    location = Location(spark, new_folder(spark, "step"))
-    with preferring(spark, PARQUET_DEFAULTS):
-        rows.write.parquet(location.path)
-    location.remove_at_exit()
+def _store(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, Location]:
+    location = scratch_folder(spark, "step")
+    with preferring(rows.sparkSession, PARQUET_DEFAULTS):
+        rows.write.mode("append").parquet(location.path)
     return spark.read.schema(rows.schema).parquet(location.path), location
