@@ -37,28 +37,27 @@ def _nonempty(values: Column) -> Column:
     return F.when(F.size(values) > 0, values)
 
 
-_MOMENTS = "struct<count: bigint, mean: double, squares: double, least: double, greatest: double>"
+def _as_moments(count: Column, mean: Column, squares: Column) -> Column:
+    return F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
 
 
 def _moments(value: Column, scope: Scope) -> Column:
-    count = scope(F.count(value))
-    squares = scope(F.var_pop(value)) * count
-    parts = F.struct(count, scope(F.avg(value)), squares, scope(F.min(value)), scope(F.max(value)))
-    return F.when(count > 0, parts.cast(_MOMENTS))
+    """The mean is held within the values, so that equal ones merge to exactly no spread."""
+    mean = F.greatest(F.least(scope(F.avg(value)), scope(F.max(value))), scope(F.min(value)))
+    return _as_moments(scope(F.count(value)), mean, scope(F.regr_sxx(value, value)))
 
 
-def _merge_moments(a: Column, b: Column) -> Column:
+def _pool_two(a: Column, b: Column) -> Column:
     """The pairwise update of Chan, Golub and LeVeque, which never subtracts large sums."""
-    count = a["count"] + b["count"]
-    shift, share = b["mean"] - a["mean"], b["count"] / count
-    merged = F.struct(
-        count,
-        a["mean"] + shift * share,
-        a["squares"] + b["squares"] + shift * shift * a["count"] * share,
-        F.least(a["least"], b["least"]),
-        F.greatest(a["greatest"], b["greatest"]),
-    )
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(merged.cast(_MOMENTS))
+    count, shift = a["count"] + b["count"], b["mean"] - a["mean"]
+    squares = a["squares"] + b["squares"] + shift**2 / (1 / a["count"] + 1 / b["count"])
+    pooled = _as_moments(count, a["mean"] + shift * b["count"] / count, squares)
+    return F.when(a["mean"].isNull(), b).when(b["mean"].isNull(), a).otherwise(pooled)
+
+
+def _pool(parts: Column) -> Column:
+    """A fold even for two parts, because a few inlined updates make a method too long for the JVM to compile."""
+    return F.aggregate(parts, F.lit(None).cast("struct<count: bigint, mean: double, squares: double>"), _pool_two)
 
 
 # The sum of whole numbers.
@@ -73,9 +72,5 @@ DISTINCT = Aggregate(
     lambda a, b: F.coalesce(F.array_union(a, b), a, b),
 )
 
-# Count, mean, summed squared deviations from the mean, least and greatest.
-MOMENTS = Aggregate(
-    _moments,
-    lambda part, scope: F.aggregate(scope(F.collect_list(part)), F.lit(None).cast(_MOMENTS), _merge_moments),
-    _merge_moments,
-)
+# The count, the mean and the summed squared deviations from it. Over no values, only the last two are null.
+MOMENTS = Aggregate(_moments, lambda part, scope: _pool(scope(F.collect_list(part))), lambda a, b: _pool(F.array(a, b)))

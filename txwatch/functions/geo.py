@@ -18,11 +18,11 @@ def has_position() -> Column:
 
 def distance_km(latitude_a: Column, longitude_a: Column, latitude_b: Column, longitude_b: Column) -> Column:
     """The great-circle distance by the haversine formula; null if any coordinate is null."""
-    north = F.sin(F.radians(latitude_b - latitude_a) / 2)
-    east = F.sin(F.radians(longitude_b - longitude_a) / 2)
-    haversine = north * north + F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b)) * east * east
-    # Between antipodes the sum can come out a hair above 1.
-    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
+    north, east = F.radians(latitude_b - latitude_a), F.radians(longitude_b - longitude_a)
+    narrowing = F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b))
+    haversine = F.sin(north / 2) ** 2 + narrowing * F.sin(east / 2) ** 2
+    # Between antipodes the sum can come out a hair above 1. On its own, least would turn a null into that 1.
+    return F.when((north + east).isNotNull(), 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))))
 
 
 def cartesian_km(latitude: Column, longitude: Column) -> tuple[Column, Column, Column]:

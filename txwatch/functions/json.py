@@ -9,26 +9,19 @@ from pyspark.sql.types import ArrayType, StructType
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def parse_object(value: Column, schema: StructType) -> Column:
-    """Text or bytes as a struct; null unless they are exactly one complete JSON object in UTF-8.
+def sole_object(value: Column, schema: StructType) -> Column:
+    """Text or bytes as an array of one struct; null unless they are exactly one JSON object in UTF-8.
 
-    A field of the wrong type becomes null and leaves the others alone. ``from_json`` ignores
-    whatever follows the first value, so the text is parsed as the first of two array elements,
-    which makes anything that trails it an error.
+    Unpacked by a generator, it is parsed once per row, whereas a filter on a projected struct parses
+    it again for each field that it uses. A field of the wrong type becomes null and leaves the
+    others alone. ``from_json`` ignores whatever follows the first value, so the text is parsed as
+    the first of two array elements, which makes anything that trails it an error.
     """
     text = value.cast("string")
     framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(",null]")))
     elements = F.from_json(framed, ArrayType(schema), {"allowSingleQuotes": "false", **_TIMES})
-    return F.transform(F.array(elements), lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))[0]
-
-
-def once(expensive: Column) -> Column:
-    """Select an expression so that it is evaluated once per row.
-
-    The optimizer pushes a later filter below a projection by copying the projected expression into
-    it, once for each field the filter uses. It cannot push one below a generator.
-    """
-    return F.explode(F.array(expensive))
+    pair = F.get(F.filter(F.array(elements), lambda parsed: F.size(parsed) == 2), 0)
+    return F.slice(pair, 1, 1)
 
 
 def to_object(columns: Sequence[str]) -> Column:

@@ -1,6 +1,6 @@
 """Small building blocks of reports."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,15 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def once(expensive: Column) -> Column:
+    """Select an expression so that it is evaluated once per row.
+
+    The optimizer pushes a later filter below a projection by copying the projected expression into
+    it, once for each time that the filter uses it. It cannot push one below a generator.
+    """
+    return F.explode(F.array(expensive))
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
@@ -23,6 +32,15 @@ def summary_rows(table: DataFrame, rows: Iterable[Mapping[str, Column]]) -> Data
     return table.agg(F.array(*(F.struct(*named(row)) for row in rows)).alias("rows")).select(F.inline("rows"))
 
 
+def per_case(counts: DataFrame, **cases: Sequence) -> DataFrame:
+    """Repeat a small table of counts for each of a few cases, given as columns of equal length.
+
+    A row of nulls is added first, so that every case appears even if nothing was counted.
+    """
+    padded = counts.unionByName(counts.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    return padded.select("*", F.inline(F.arrays_zip(*named({n: F.lit(list(v)) for n, v in cases.items()}))))
+
+
 def quantile_estimates(value: Column, unit: str) -> list[Column]:
     """Aggregates ``p50_<unit>``, ``p95_<unit>`` and ``p99_<unit>``, from one sketch that merges across tasks."""
     percents = (50, 95, 99)

@@ -6,8 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WITH_OFFSET = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
-_ANY_FORM = r"^\d{4}(?:-\d\d(?:-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?)?)?\z"
-_FIRST_INSTANT = "0000-01-01T00:00:00"
+_ANY_FORM = r"\d{4}(?:-\d\d(?:-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)?)?"
+_LOCAL_AND_OFFSET = rf"^\s*(?={_ANY_FORM}\s*\z)([\d-]+(?:[T ][\d:.]+)?)(\S*)"
+# Written over by the text, this completes a shortened form and stays unreadable if the text is.
+_FIRST_INSTANT = "????-01-01T00:00:00"
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -17,15 +19,9 @@ def parse_instant(text: Column) -> Column:
     No offset means UTC, and a shortened form such as a bare date means its first instant. Spark's
     own cast would use the session's zone, and would read a bare time of day as today.
     """
-    bare = F.btrim(text, F.lit(" \t\r\n\f\v"))
-    offset = F.regexp_extract(bare, _ANY_FORM, 1)
-    local_length = F.length(bare) - F.length(offset)
-    completed = F.concat(
-        F.left(bare, local_length),
-        F.substr(F.lit(_FIRST_INSTANT), local_length + 1),
-        F.when(offset == "", "Z").otherwise(offset),
-    )
-    return F.when(text.rlike(_WITH_OFFSET), text).when(bare.rlike(_ANY_FORM), completed).try_cast("timestamp_ltz")
+    local, offset = (F.regexp_extract(text, _LOCAL_AND_OFFSET, group) for group in (1, 2))
+    completed = F.concat(F.overlay(F.lit(_FIRST_INSTANT), local, 1), F.overlay(F.lit("Z"), offset, 1))
+    return F.when(text.rlike(_WITH_OFFSET), text).otherwise(completed).try_cast("timestamp_ltz")
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -40,7 +40,7 @@ def build_silver(
 
     def write_silver() -> DataFrame:
         # Copies are told apart by their cleansed id, but ranked by their values as sent.
-        complete = judged.where(is_complete).drop("reasons").withColumn("transaction_id", stripped("transaction_id"))
+        complete = judged.where(is_complete).withColumn("transaction_id", stripped("transaction_id"))
         silver = enrich(cleanse(first_copies(complete)), PlaceIndex.build(places), merchants)
         return lake.table(SILVER).replace(silver, audit=validate).read()
 

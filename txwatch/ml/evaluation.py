@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txwatch.config import DecisionBands
 from txwatch.functions.aggregates import TALLY
 from txwatch.functions.outcomes import Outcomes, tally
-from txwatch.functions.stats import holds, named, summary_rows
+from txwatch.functions.stats import holds, named, per_case
 from txwatch.ml.models import Model
 from txwatch.ml.registry import CHALLENGER, CHAMPION
 from txwatch.operators.running import Running, running
@@ -57,20 +57,15 @@ def compare_arms(
 
 def threshold_curve(scored: DataFrame, percents: Sequence[int] = range(5, 100, 5)) -> DataFrame:
     """Alert volume, precision and recall at each threshold, from which to choose the decision bands."""
-    thresholds = sorted(percents)
-    cleared = sum((F.col("fraud_score") > percent / 100).cast("int") for percent in thresholds)
-
-    def report(index: int, percent: int) -> dict[str, Column]:
-        flagged = F.col("cleared") > index
-        outcomes = Outcomes(flagged)
-        return {
-            "threshold_pct": F.lit(percent),
-            "flagged_count": tally(flagged),
-            **outcomes.counts(),
-            "true_negatives": outcomes.true_negatives,
-            **outcomes.rates(),
-        }
-
-    # Nine decimals, so that a score on a threshold is not lifted above it by floating-point noise.
-    histogram = scored.withColumn("fraud_score", F.round("fraud_score", 9)).groupBy(cleared.alias("cleared"), "label")
-    return summary_rows(histogram.count(), (report(index, percent) for index, percent in enumerate(thresholds)))
+    # In billionths, so that a score on a threshold is not lifted above it by floating-point noise.
+    reached = F.ceil(F.floor(F.col("fraud_score") * 1e9 + 0.5) / 1e7).alias("reached_pct")
+    flagged = F.col("reached_pct") > F.col("threshold_pct")
+    outcomes = Outcomes(flagged)
+    figures = {
+        "flagged_count": tally(flagged),
+        **outcomes.counts(),
+        "true_negatives": outcomes.true_negatives,
+        **outcomes.rates(),
+    }
+    histogram = scored.groupBy(reached, "label").count()
+    return per_case(histogram, threshold_pct=percents).groupBy("threshold_pct").agg(*named(figures))

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txwatch.functions.aggregates import TALLY
 from txwatch.functions.text import is_filled
 from txwatch.functions.time import utc_date, utc_hour_of_day
 from txwatch.ml.labels import category_risks, with_label
 from txwatch.operators.dedup import distinct_payments
 from txwatch.operators.history_rules import ALL_RULES, PAYMENT_KEY, apply_history_rules, columns_read
-from txwatch.operators.lookback import on_timeline
+from txwatch.operators.lookback import Measure, on_timeline
+from txwatch.operators.running import Reach
 from txwatch.workspace import broadcast_if_small, materialize
 
 FEATURES = ("velocity_count", "distance_km", "z_score", "category_risk", "hour_of_day", "new_device")
 FEATURE_INPUTS = (*columns_read(ALL_RULES), "merchant_category", "device_id")
-DEVICE_KEY = ("account_id", "device_id")
 
 
 def payment_features(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -32,22 +33,15 @@ def category_lookup(payments: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def with_features(payments: DataFrame, categories: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Add the ``FEATURES`` to stored, distinct payments. ``history`` holds their accounts' earlier payments."""
+    device_uses = Measure(TALLY, F.when(is_filled("device_id"), 1), Reach.PRECEDING, per=("device_id",))
+    derived = {
+        "transaction_date": utc_date("event_time"),
+        "hour_of_day": utc_hour_of_day("event_time"),
+        "new_device": on_timeline() & is_filled("device_id") & F.isnull("device_uses"),
+    }
     return (
-        apply_history_rules(payments, ALL_RULES, history)
-        .withColumns({"transaction_date": utc_date("event_time"), "hour_of_day": utc_hour_of_day("event_time")})
+        apply_history_rules(payments, ALL_RULES, history, device_uses=device_uses)
+        .withColumns(derived)
+        .drop("device_uses")
         .join(categories, ["merchant_category", "transaction_date"], "left")
-        .join(_first_uses(payments, history), list(PAYMENT_KEY), "left")
-        .fillna({"new_device": False})
     )
-
-
-def _first_uses(payments: DataFrame, history: DataFrame | None) -> DataFrame:
-    """The payments with which an account used a device for the first time."""
-    firsts = (
-        payments.where(on_timeline() & is_filled("device_id"))
-        .groupBy(*DEVICE_KEY)
-        .agg(F.min(F.struct("event_time", "transaction_id")).alias("first"))
-    )
-    if history is not None:
-        firsts = firsts.join(history.select(*DEVICE_KEY).distinct(), list(DEVICE_KEY), "left_anti")
-    return firsts.select("account_id", "first.*", F.lit(True).alias("new_device"))

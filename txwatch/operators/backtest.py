@@ -1,14 +1,15 @@
 """Replaying history against investigators' verdicts, to tune the rules and their limits."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.config import RuleLimits
 from txwatch.functions.money import is_valid_amount
 from txwatch.functions.outcomes import Outcomes, tally
-from txwatch.functions.stats import holds, named, quantile_estimates, summary_rows
+from txwatch.functions.stats import named, per_case, quantile_estimates
 from txwatch.operators.history_rules import ALL_RULES
 from txwatch.operators.rules import type_limit
 
@@ -20,41 +21,39 @@ RULE_FLAGS = {**{flag: flag for flag in SINGLE_PAYMENT_FLAGS}, **{rule.name: rul
 
 def rule_performance(payments: DataFrame, flags: Mapping[str, str] = RULE_FLAGS) -> DataFrame:
     """Each rule's precision and recall over labelled payments, and the frauds that no other rule catches."""
+    patterns = payments.groupBy("label", *flags.values()).count()
+    fired = F.array(*flags.values())[F.col("position")]
     fires_alone = sum(F.col(flag).cast("int") for flag in flags.values()) == 1
-
-    def report(name: str, fired: Column) -> dict[str, Column]:
-        outcomes = Outcomes(fired)
-        return {
-            "rule_name": F.lit(name),
-            "fired_count": tally(fired),
-            **outcomes.counts(),
-            "sole_catches": Outcomes(fired & fires_alone).true_positives,
-            **outcomes.rates(),
-        }
-
-    combinations = payments.groupBy("label", *flags.values()).count()
-    return summary_rows(combinations, (report(name, F.col(flag)) for name, flag in flags.items()))
+    outcomes = Outcomes(fired)
+    figures = {
+        "fired_count": tally(fired),
+        **outcomes.counts(),
+        "sole_catches": tally(fired & fires_alone & (F.col("label") == 1)),
+        **outcomes.rates(),
+    }
+    return per_case(patterns, position=range(len(flags)), rule_name=flags).groupBy("rule_name").agg(*named(figures))
 
 
 def limit_sweep(
     payments: DataFrame, percents: Sequence[int] = (50, 75, 100, 150, 200), limits: RuleLimits = RuleLimits()
 ) -> DataFrame:
     """What each type's amount limit would have caught and missed at ``percents`` of its present value."""
-    fires = {f"fires_{percent}": holds(F.col("amount") > type_limit(limits) * percent / 100) for percent in percents}
-
-    def report(kind: str, percent: int) -> dict[str, Column]:
-        fired, of_kind = F.col(f"fires_{percent}"), F.col("transaction_type") == kind
-        return {
-            "transaction_type": F.lit(kind),
-            "limit_pct": F.lit(percent),
-            "amount_limit": F.lit(limits.type_limits[kind] * percent / 100).cast("bigint"),
-            "fired_count": tally(fired & of_kind),
-            **Outcomes(fired, among=of_kind).counts(),
-        }
-
-    limited = payments.where(F.col("transaction_type").isin(*limits.type_limits))
-    combinations = limited.groupBy("transaction_type", "label", *named(fires)).count()
-    return summary_rows(combinations, (report(kind, percent) for kind in limits.type_limits for percent in percents))
+    exceeded = (F.when(F.col("amount") > F.col("limit") * percent / 100, percent) for percent in percents)
+    histogram = (
+        payments.withColumn("limit", type_limit(limits))
+        .where(F.col("limit").isNotNull())
+        .groupBy(F.col("transaction_type").alias("kind"), "label", F.greatest(F.lit(-1), *exceeded).alias("exceeded"))
+        .count()
+    )
+    kinds, shares = zip(*product(limits.type_limits, percents))
+    fired, of_kind = F.col("exceeded") >= F.col("limit_pct"), F.col("kind") == F.col("transaction_type")
+    figures = {
+        "amount_limit": (type_limit(limits) * F.col("limit_pct") / 100).cast("bigint"),
+        "fired_count": tally(fired & of_kind),
+        **Outcomes(fired, among=of_kind).counts(),
+    }
+    cases = per_case(histogram, transaction_type=kinds, limit_pct=shares)
+    return cases.groupBy("transaction_type", "limit_pct").agg(*named(figures))
 
 
 def amount_quantiles(payments: DataFrame) -> DataFrame:

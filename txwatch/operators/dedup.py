@@ -24,10 +24,10 @@ def first_per_id(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn("_copy", position).where(F.col("_copy") == 1).drop("_copy")
 
 
-def first_copies(transactions: DataFrame) -> DataFrame:
-    """The copy of each payment that arrived first, whole and unchanged."""
-    ties = [F.asc_nulls_last(name) for name in TIE_FIELDS if name in transactions.columns]
-    return first_per_id(transactions, ["ingested_at", *ties])
+def first_copies(transactions: DataFrame, *wanted: str) -> DataFrame:
+    """The copy of each payment that arrived first, whole or only as far as the fields ``wanted``."""
+    fields = fields_through(*(wanted or FIELDS))
+    return first_per_id(transactions.select(*fields, "ingested_at"), ["ingested_at", *map(F.asc_nulls_last, fields[1:])])
 
 
 def first_messages(parsed: DataFrame) -> DataFrame:
@@ -35,23 +35,20 @@ def first_messages(parsed: DataFrame) -> DataFrame:
     return first_per_id(parsed, ["broker_time", *MESSAGE_POSITION])
 
 
-def fields_through(last_field: str) -> tuple[str, ...]:
-    """The fields up to ``last_field``, which are all that a choice among copies needs in order to return it.
+def fields_through(*wanted: str) -> tuple[str, ...]:
+    """The fields up to the last of those ``wanted``: all that a choice among copies needs in order to return these.
 
     Later fields could only settle ties between copies that agree on everything returned.
     """
-    return FIELDS[: FIELDS.index(last_field) + 1]
+    return FIELDS[: max(map(FIELDS.index, wanted), default=0) + 1]
 
 
-def distinct_payments(
-    transactions: DataFrame, last_field: str = "timestamp", limits: RuleLimits = RuleLimits()
-) -> DataFrame:
+def distinct_payments(transactions: DataFrame, *wanted: str, limits: RuleLimits = RuleLimits()) -> DataFrame:
     """First copies with their event time and risk: the table on which reports and history rules are built.
 
-    Fields after ``last_field``, which is ``timestamp`` or a later one, are left out of the shuffle.
+    The fields after ``timestamp`` are left out of the shuffle unless they are ``wanted``.
     """
-    narrow = transactions.select(*fields_through(last_field), "ingested_at")
-    return with_risk(with_event_time(first_copies(narrow)), limits)
+    return with_risk(with_event_time(first_copies(transactions, "timestamp", *wanted)), limits)
 
 
 def least_copy(arrival: Column, fields: Sequence[str] = TIE_FIELDS) -> Column:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km, has_position
-from txwatch.functions.stats import named
 from txwatch.functions.text import merchant_key
 from txwatch.workspace import broadcast_if_small
 
@@ -18,7 +17,8 @@ PLACE_COLUMNS = ("place_id", "geo_city", "geo_country")
 ENRICHED_COLUMNS = (*PLACE_COLUMNS, "merchant_id", "listed_category")
 
 _AXES = ("x", "y", "z")
-_CUBES_PER_RANGE = 2
+_CUBE = [f"_cube_{axis}" for axis in _AXES]
+_CUBES_PER_RANGE = 3
 # Keeps the comparisons that prune candidates safe from floating-point error.
 _SLACK_KM2 = 1e-3
 
@@ -49,17 +49,19 @@ class PlaceIndex:
     def with_place(self, rows: DataFrame) -> DataFrame:
         """Add the nearest place within range and its ``distance_km``, or nulls. Ties go to the least id."""
         side = self.max_km / _CUBES_PER_RANGE
-        point = F.col("_point")
+        point = [F.col(f"_{axis}") for axis in _AXES]
 
-        def ranked(place: Column) -> Column:
-            # Whole numbers, so that places equally far away tie despite floating-point error.
-            return F.struct(F.rint(_squared_gap(place, point) * 1e8).alias("gap"), place["place_id"].alias("id"))
+        def closeness(place: Column) -> Column:
+            """On a sphere, the nearest point is the one with the greatest dot product."""
+            return place["_x"] * point[0] + place["_y"] * point[1] + place["_z"] * point[2]
 
+        best = F.array_position("_closeness", F.array_max("_closeness")).cast("int") - 1
         nearest = (
-            rows.withColumn("_point", F.when(has_position(), _cartesian()))
-            .withColumns({f"_cube_{axis}": F.floor(point[axis] / side) for axis in _AXES})
-            .join(self.cubes, [f"_cube_{axis}" for axis in _AXES], "left")
-            .select(*rows.columns, F.array_min(F.transform("candidates", ranked))["id"].alias("_nearest"))
+            rows.withColumns({name: F.when(has_position(), value) for name, value in _cartesian().items()})
+            .withColumns({cube: F.floor(along / side) for cube, along in zip(_CUBE, point)})
+            .join(self.cubes, _CUBE, "left")
+            .withColumn("_closeness", F.transform("candidates", closeness))
+            .select(*rows.columns, F.get("candidates", best)["place_id"].alias("_nearest"))
         )
         in_range = (F.col("_nearest") == F.col("place_id")) & (distance_to_place() <= self.max_km)
         return nearest.join(self.places, in_range, "left").select(
@@ -72,39 +74,39 @@ def distance_to_place() -> Column:
     return distance_km(*map(F.col, ("latitude", "longitude", "place_latitude", "place_longitude")))
 
 
-def _cartesian(*extra: str) -> Column:
-    return F.struct(*named(dict(zip(_AXES, cartesian_km(F.col("latitude"), F.col("longitude"))))), *extra)
+def _cartesian() -> dict[str, Column]:
+    return {f"_{axis}": along for axis, along in zip(_AXES, cartesian_km(F.col("latitude"), F.col("longitude")))}
 
 
-def _squared_gap(a: Column, b: Column) -> Column:
-    return sum((a[axis] - b[axis]) * (a[axis] - b[axis]) for axis in _AXES)
+def _summed(term: str) -> Column:
+    """The sum of a SQL expression over the three axes, which ``@`` stands for."""
+    return F.expr(" + ".join(term.replace("@", axis) for axis in _AXES))
 
 
 def _candidates_by_cube(places: DataFrame, max_km: float) -> DataFrame:
     """Send each place to the cubes within its range, then drop it from those where it can never win."""
     side = max_km / _CUBES_PER_RANGE
-    place, centre, central = F.col("place"), F.col("centre"), F.col("central")
-    cubes = [f"_cube_{axis}" for axis in _AXES]
-    cube_centre = F.struct(*(((F.col(cube) + 0.5) * side).alias(axis) for cube, axis in zip(cubes, _AXES)))
-
-    spread = places.select(_cartesian("place_id").alias("place"))
-    for cube, axis in zip(cubes, _AXES):
-        reached = F.sequence(F.floor((place[axis] - max_km) / side), F.floor((place[axis] + max_km) / side))
-        spread = spread.withColumn(cube, F.explode(reached))
-    outside = [F.greatest(F.abs(place[axis] - centre[axis]) - side / 2, F.lit(0.0)) for axis in _AXES]
-    in_range = sum(gap * gap for gap in outside) <= max_km**2 + _SLACK_KM2
-    altitude = F.sqrt(sum(centre[axis] * centre[axis] for axis in _AXES)) - EARTH_RADIUS_KM
-    reaching = spread.withColumn("centre", cube_centre).where(in_range & (F.abs(altitude) <= side))
-
+    spread = places.groupBy("latitude", "longitude").agg(F.min("place_id").alias("place_id")).withColumns(_cartesian())
+    for cube, axis in zip(_CUBE, _AXES):
+        reached = f"sequence(floor((_{axis} - {max_km}) / {side}), floor((_{axis} + {max_km}) / {side}))"
+        spread = spread.withColumn(cube, F.explode(F.expr(reached)))
+    reaching = (
+        spread.withColumns({f"centre_{axis}": (F.col(cube) + 0.5) * side for cube, axis in zip(_CUBE, _AXES)})
+        .where(F.abs(F.sqrt(_summed("centre_@ * centre_@")) - EARTH_RADIUS_KM) <= side)
+        .where(_summed(f"pow(greatest(abs(_@ - centre_@) - {side / 2}, 0), 2)") <= max_km**2 + _SLACK_KM2)
+        .select(*_CUBE, "place_id", "_x", "_y", "_z", _summed("pow(_@ - centre_@, 2)").alias("remoteness"))
+    )
+    most_central = reaching.groupBy(*_CUBE).agg(
+        F.min("remoteness").alias("least_remoteness"),
+        *(F.min_by(f"_{axis}", "remoteness").alias(f"central_{axis}") for axis in _AXES),
+    )
     # A place can win only if its bisector with the place nearest the cube's centre cuts the cube.
-    most_central = reaching.groupBy(*cubes).agg(F.min_by(place, _squared_gap(place, centre)).alias("central"))
-    handicap = _squared_gap(place, centre) - _squared_gap(central, centre)
-    leeway = side * sum(F.abs(place[axis] - central[axis]) for axis in _AXES)
+    leeway = side * _summed("abs(_@ - central_@)") + _SLACK_KM2
     return (
-        reaching.join(most_central, cubes)
-        .where(handicap <= leeway + _SLACK_KM2)
-        .groupBy(*cubes)
-        .agg(F.collect_list(place).alias("candidates"))
+        reaching.join(most_central, _CUBE)
+        .where(F.col("remoteness") - F.col("least_remoteness") <= leeway)
+        .groupBy(*_CUBE)
+        .agg(F.sort_array(F.collect_list(F.struct("place_id", "_x", "_y", "_z"))).alias("candidates"))
     )
 
 

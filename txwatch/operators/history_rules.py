@@ -72,11 +72,11 @@ class ImpossibleTravel:
         return Measure(GREATEST, F.when(has_position(), stop), Reach.PRECEDING)
 
     def findings(self, past: Column) -> dict[str, Column]:
-        previous = F.when(has_position(), past)
-        distance = distance_km(previous["latitude"], previous["longitude"], F.col("latitude"), F.col("longitude"))
-        gap = seconds_between(previous["event_time"], "event_time")
+        here, there = (F.col("latitude"), F.col("longitude")), (past["latitude"], past["longitude"])
+        distance = F.when(has_position(), distance_km(*there, *here))
+        gap = F.when(has_position(), seconds_between(past["event_time"], "event_time"))
         return {
-            "previous_id": previous["transaction_id"],
+            "previous_id": F.when(has_position(), past["transaction_id"]),
             "distance_km": distance,
             "gap_seconds": gap,
             self.flag: holds((distance > self.km) & (gap < self.within.total_seconds())),
@@ -99,8 +99,7 @@ class AmountAnomaly:
 
     def findings(self, past: Column) -> dict[str, Column]:
         amount = _usable_amount()
-        deviation = F.when(past["least"] < past["greatest"], F.sqrt(F.try_divide(past["squares"], past["count"] - 1)))
-        z_score = F.try_divide(amount - past["mean"], deviation)
+        z_score = F.try_divide(amount - past["mean"], F.sqrt(F.try_divide(past["squares"], past["count"] - 1)))
         return {
             "history_count": F.coalesce(F.when(amount.isNotNull(), past["count"]), F.lit(0)),
             "z_score": z_score,
@@ -122,15 +121,15 @@ def columns_read(rules: Sequence[HistoryRule]) -> list[str]:
 
 
 def apply_history_rules(
-    payments: DataFrame, rules: Sequence[HistoryRule] = ALL_RULES, history: DataFrame | None = None
+    payments: DataFrame, rules: Sequence[HistoryRule] = ALL_RULES, history: DataFrame | None = None, **extra: Measure
 ) -> DataFrame:
-    """Add each rule's figures and flag to a stored table of distinct payments.
+    """Add each rule's figures and flag to a stored table of distinct payments, and any ``extra`` measures.
 
     A payment without an account or a time fires no rule and is nobody's history.
     """
-    measured = look_back(payments, {f"_past_{rule.flag}": rule.measure() for rule in rules}, history)
+    measured = look_back(payments, {f"_past_{rule.flag}": rule.measure() for rule in rules} | extra, history)
     findings = (column for rule in rules for column in named(rule.findings(F.col(f"_past_{rule.flag}"))))
-    return measured.select(*payments.columns, *findings)
+    return measured.select(*payments.columns, *findings, *extra)
 
 
 def fired_rules(rules: Sequence[HistoryRule] = ALL_RULES) -> Column:

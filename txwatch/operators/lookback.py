@@ -1,39 +1,51 @@
 """Aggregates over the recent past of each payment's account, in time that does not grow with that past.
 
-Spark re-adds a sliding frame for every row, which is quadratic for a busy account. Instead, each
-value is put on the account's timeline twice: when it happens, and as an echo one span later. Time
-is cut into blocks one span long. The span before a payment is then the values earlier in its block
-plus the echoes later in that block, and both are running aggregates (the method of van Herk, Gil
-and Werman). Nothing inexact is ever subtracted, so a huge amount leaves no trace once it is too old.
+Most accounts are quiet, and a plain sliding window serves them. But Spark re-adds a sliding frame
+for every row and gives each account to one task, so a sample first picks out the busy accounts.
+
+Each value of a busy account is put on its timeline twice: when it happens, and as an echo one span
+later. Time is cut into blocks one span long. The span before a payment is then the values earlier
+in its block plus the echoes later in that block, and both are running aggregates, which can be
+split over tasks (the method of van Herk, Gil and Werman). Nothing inexact is ever subtracted, so a
+huge amount leaves no trace once it is too old.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.functions.aggregates import TALLY, Aggregate, in_group
 from txwatch.functions.stats import named
 from txwatch.functions.time import micros
 from txwatch.operators.running import Reach, Running, running
-from txwatch.workspace import broadcast_if_small
+from txwatch.session import shuffle_width
+from txwatch.workspace import broadcast_if_small, materialize
+
+BUSY_ROWS_SETTING = "spark.txwatch.busyAccountRows"
+DEFAULT_BUSY_ROWS = 10_000
+SAMPLES_OF_BUSY_ACCOUNT = 200
+
+_ORDER = ("_time", "transaction_id")
 
 
 @dataclass(frozen=True)
 class Measure:
     """An aggregate of ``value`` over the account's payments at most ``span`` before this one, or over all of them.
 
-    ``reach`` settles payments at the same instant; ``Reach.PRECEDING`` orders them by id.
+    ``reach`` settles payments at the same instant. ``Reach.PRECEDING`` orders them by id, and takes
+    no span. Only payments that agree with this one on the columns ``per`` are counted.
     """
 
     aggregate: Aggregate
     value: Column
     reach: Reach
     span: timedelta | None = None
+    per: tuple[str, ...] = ()
 
 
 def on_timeline() -> Column:
@@ -44,32 +56,77 @@ def on_timeline() -> Column:
 def look_back(payments: DataFrame, measures: Mapping[str, Measure], history: DataFrame | None = None) -> DataFrame:
     """Add a column for each of ``measures``; it is null where there is nothing to aggregate.
 
-    ``payments`` should be a stored table, as it is read several times. ``history`` holds payments
-    from before all of them, which count as their past but are not returned.
+    ``history`` holds payments from before all of ``payments``, which count as their past but are not
+    returned. Both should be stored tables, as they are read several times.
     """
-    events = _events(payments, measures, F.struct(*payments.columns).alias("_payment"))
-    measured = _measure(events, measures) if history is None else _measure_after(history, events, measures)
-    outside = payments.where(~on_timeline())
-    return measured.select("_payment.*", *measures).unionByName(outside, allowMissingColumns=True)
+    events = payments.withColumn("_asks", F.lit(True))
+    if history is not None:
+        events = events.unionByName(history.withColumn("_asks", F.lit(False)), allowMissingColumns=True)
+    values = {name: measure.value for name, measure in measures.items()}
+    events = events.where(on_timeline()).withColumns({"_time": F.unix_micros("event_time"), **values})
+
+    busy = _busy_accounts(events)
+    if busy is None:
+        parts = [_measure_quiet(events, measures)]
+    else:
+        # Left to itself, adaptive execution would give each side of the union only a share of the cores.
+        quiet = events.join(busy, "account_id", "left_anti").repartition(shuffle_width(busy.sparkSession), "account_id")
+        parts = [
+            _measure_busy(events.join(busy, "account_id", "left_semi"), measures, history is not None),
+            _measure_quiet(quiet, measures),
+        ]
+    measured = reduce(DataFrame.union, (part.select(*payments.columns, *measures) for part in parts))
+    return measured.unionByName(payments.where(~on_timeline()), allowMissingColumns=True)
+
+
+def _busy_accounts(events: DataFrame) -> DataFrame | None:
+    """Which side of the limit an account falls on affects only the time taken, so a sample will do."""
+    limit = int(events.sparkSession.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
+    samples = min(SAMPLES_OF_BUSY_ACCOUNT, limit)
+    counts = events.select("account_id").sample(samples / limit, seed=0).groupBy("account_id").count()
+    busy = counts.where(F.col("count") >= samples).drop("count")
+    return None if busy.isEmpty() else broadcast_if_small(busy)
+
+
+def _measure_quiet(events: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    def over_frame(name: str, measure: Measure) -> Column:
+        window = Window.partitionBy("_account_hash", "account_id", *measure.per)
+        if measure.reach is Reach.PRECEDING:
+            window = window.orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+        else:
+            start = Window.unboundedPreceding if measure.span is None else -micros(measure.span)
+            window = window.orderBy("_time").rangeBetween(start, 0 if measure.reach is Reach.THROUGH else -1)
+        return measure.aggregate.of_values(F.col(name), lambda function: function.over(window))
 
+    # The finest order first, so that one sort serves all measures that are per account alone.
+    ordered = sorted(measures.items(), key=lambda entry: (entry[1].per, entry[1].reach is not Reach.PRECEDING))
+    kept = [name for name in events.columns if name not in measures]
+    totals = (over_frame(name, measure).alias(name) for name, measure in ordered)
+    # A sort first looks at eight bytes of its first column, and account ids have those in common.
+    return events.withColumn("_account_hash", F.xxhash64("account_id")).select(*kept, *totals).where("_asks")
 
-def _events(payments: DataFrame, measures: Mapping[str, Measure], *extra: Column) -> DataFrame:
-    values = named({name: measure.value for name, measure in measures.items()})
-    return payments.where(on_timeline()).select(
-        "account_id", "transaction_id", F.unix_micros("event_time").alias("_time"), *values, *extra
-    )
+
+def _measure_busy(events: DataFrame, measures: Mapping[str, Measure], has_history: bool) -> DataFrame:
+    asking, past = events.where("_asks"), events.where(~F.col("_asks"))
+    for per in sorted({measure.per for measure in measures.values()}, reverse=True):
+        keys, alike = ["account_id", *per], {name: m for name, m in measures.items() if m.per == per}
+        asking = materialize(asking)
+        asking = _measure_after(past, asking, keys, alike) if has_history else _measure_by_echo(asking, keys, alike)
+    return asking
 
 
-def _measure(events: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    """Replace each measure's value with its aggregate, on the events that carry a ``_payment``."""
+def _measure_by_echo(events: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """Replace each measure's value with its aggregate, on the events that ask for it."""
     delays = {name: _echo_delay(measure) for name, measure in measures.items()}
     delay, real = F.col("_delay"), F.col("_delay") == 0
-    timeline = events.withColumn("_delay", F.explode(F.array(*map(F.lit, sorted({0, *delays.values()}))))).withColumns(
-        {
-            "_time": F.col("_time") + delay,
-            "_payment": F.when(real, F.col("_payment")),
-            **{name: F.when(delay.isin(0, delays[name]), F.col(name)) for name in measures},
-        }
+    payload = F.struct(*(name for name in events.columns if name not in (*keys, *_ORDER, *measures)))
+    timeline = events.withColumn("_delay", F.explode(F.lit(sorted({0, *delays.values()})))).select(
+        *keys,
+        "transaction_id",
+        "_delay",
+        (F.col("_time") + delay).alias("_time"),
+        F.when(real & F.col("_asks"), payload).alias("_payment"),
+        *(F.when(delay.isin(0, delays[name]), F.col(name)).alias(name) for name in measures),
     )
     totals, results = {}, {}
     for name, measure in measures.items():
@@ -85,8 +142,8 @@ def _measure(events: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
             totals[own] = Running(measure.aggregate, F.when(real, value), measure.reach, restart=block)
             totals[echoed] = Running(measure.aggregate, F.when(~real, value), backwards=True, restart=block)
             results[name] = measure.aggregate.merge(F.col(echoed), F.col(own))
-    scanned = running(timeline.where(_any_of("_payment", *measures)), ["account_id"], ["_time", "transaction_id"], totals)
-    return scanned.where(F.col("_payment").isNotNull()).select("account_id", "_payment", *named(results))
+    scanned = running(timeline.where(_any_of("_payment", *measures)), keys, _ORDER, totals)
+    return scanned.where(F.col("_payment").isNotNull()).select(*keys, *_ORDER, "_payment.*", *named(results))
 
 
 def _echo_delay(measure: Measure) -> int:
@@ -97,15 +154,15 @@ def _echo_delay(measure: Measure) -> int:
     return micros(measure.span) + taken_back_at_once
 
 
-def _measure_after(history: DataFrame, events: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    """Measure new events against a long history without sorting or shuffling most of it.
+def _measure_after(
+    past: DataFrame, events: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Measure new events against a long past without sorting or shuffling most of it.
 
-    History that lies within the span of every new event is reduced to one row per account as it is
-    scanned. Only values that expire while the new events go by are put on the timeline.
+    What lies within the span of every new event is reduced to one row per key as it is scanned.
+    Only values that expire while the new events go by are put on the timeline.
     """
-    first, last = events.agg(F.min("_time"), F.max("_time")).first()
-    if first is None:
-        return _measure(events, measures)
+    first, last = (moment or 0 for moment in events.agg(F.min("_time"), F.max("_time")).first())
     lasting, expiring = {}, {}
     for name, measure in measures.items():
         seen_by_all, seen_by_first = (
@@ -114,11 +171,11 @@ def _measure_after(history: DataFrame, events: DataFrame, measures: Mapping[str,
         )
         lasting[f"_lasting_{name}"] = measure.aggregate.of_values(F.when(seen_by_all, F.col(name)), in_group)
         expiring[name] = F.when(seen_by_first & ~seen_by_all, F.col(name))
-    past = _events(history, measures)
     timeline = events.unionByName(past.withColumns(expiring).where(_any_of(*measures)), allowMissingColumns=True)
     merged = {name: m.aggregate.merge(F.col(f"_lasting_{name}"), F.col(name)) for name, m in measures.items()}
-    summaries = broadcast_if_small(past.groupBy("account_id").agg(*named(lasting)))
-    return _measure(timeline, measures).join(summaries, "account_id", "left").withColumns(merged)
+    summaries = broadcast_if_small(past.groupBy(*keys).agg(*named(lasting)))
+    measured = _measure_by_echo(timeline, keys, measures)
+    return measured.join(summaries, list(keys), "left").withColumns(merged).drop(*lasting)
 
 
 def _any_of(*columns: str) -> Column:

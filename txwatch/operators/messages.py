@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
-from txwatch.functions.json import once, parse_object, to_object
-from txwatch.functions.stats import named, summary_rows
-from txwatch.functions.text import names_that_hold
+from txwatch.functions.json import sole_object, to_object
+from txwatch.functions.outcomes import tally
+from txwatch.functions.stats import once, per_case
 from txwatch.schemas import FIELDS, NUMBER_FIELDS, TRANSACTION, record
 
-# What a message can have in the place of a required field.
-CORRUPT, ABSENT, NULL, WRONG_TYPE, VALID = FIELD_STATES = ("corrupt", "absent", "null", "wrong_type", "valid")
+# What can be wrong with a required field of a message.
+CORRUPT, ABSENT, NULL, WRONG_TYPE = FAULTS = ("corrupt", "absent", "null", "wrong_type")
 
 
 def encode(rows: DataFrame, columns: Sequence[str] = FIELDS, keep: Sequence[str] = ()) -> DataFrame:
@@ -26,7 +26,7 @@ def decode(
     messages: DataFrame, keep: Sequence[str] = (), schema: StructType = TRANSACTION, value: str = "msg_value"
 ) -> DataFrame:
     """The ``keep`` columns and the fields of every message. An unreadable one has only null fields."""
-    return messages.select(*keep, once(parse_object(F.col(value), schema)).alias("_fields")).select(*keep, "_fields.*")
+    return messages.select(*keep, F.inline_outer(sole_object(F.col(value), schema)))
 
 
 def parse(
@@ -36,48 +36,47 @@ def parse(
     return decode(messages, keep, schema, value).where(F.col("transaction_id").isNotNull())
 
 
-def with_field_states(messages: DataFrame) -> DataFrame:
-    """Add ``field_states``, a struct that gives one of ``FIELD_STATES`` for each required field."""
+def with_faults(messages: DataFrame) -> DataFrame:
+    """Add ``faults``: for each required field in order, one of ``FAULTS``, or null if the field is valid."""
     untyped = record(**dict.fromkeys(FIELDS, VariantType()))
-    parsed = messages.select("*", once(parse_object(F.col("msg_value"), untyped)).alias("_object"))
-    kinds = {f"_kind_{name}": F.schema_of_variant(F.col("_object")[name]) for name in FIELDS}
-    states = F.struct(*named({name: _field_state(name) for name in FIELDS}))
-    return parsed.withColumns(kinds).select(*messages.columns, once(states).alias("field_states"))
+    parsed = messages.select("*", F.explode_outer(sole_object(F.col("msg_value"), untyped)).alias("_object"))
+    faults = F.when(F.isnull("_object"), F.lit([CORRUPT] * len(FIELDS))).otherwise(F.array(*map(_fault, FIELDS)))
+    return parsed.select(*messages.columns, once(faults).alias("faults"))
 
 
-def _field_state(name: str) -> Column:
-    kind = F.col(f"_kind_{name}")
-    is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-    return (
-        F.when(is_number if name in NUMBER_FIELDS else kind == "STRING", VALID)
-        .when(F.col("_object").isNull(), CORRUPT)
-        .when(kind.isNull(), ABSENT)
-        .when(kind == "VOID", NULL)
-        .otherwise(WRONG_TYPE)
+def _fault(name: str) -> Column:
+    kind = f"substring_index(schema_of_variant(_object.{name}), '(', 1)"
+    allowed = "'DOUBLE', 'DECIMAL', 'BIGINT'" if name in NUMBER_FIELDS else "'STRING'"
+    return F.expr(
+        f"""CASE WHEN _object.{name} IS NULL THEN '{ABSENT}' WHEN {kind} IN ({allowed}) THEN NULL
+                 WHEN is_variant_null(_object.{name}) THEN '{NULL}' ELSE '{WRONG_TYPE}' END"""
     )
 
 
 def with_rejection(messages: DataFrame) -> DataFrame:
     """Add the ``reason`` for which a message breaks the schema, null if it conforms, and its ``bad_fields``."""
-    states = {name: F.col("field_states")[name] for name in FIELDS}
-    found = F.array(*states.values())
-    is_corrupt = states["transaction_id"] == CORRUPT
+    is_corrupt = F.array_contains("faults", CORRUPT)
     reason = (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "empty")
         .when(is_corrupt, "malformed")
-        .when(F.array_contains(found, ABSENT) | F.array_contains(found, NULL), "missing_field")
-        .when(F.array_contains(found, WRONG_TYPE), "wrong_type")
+        .when(F.array_contains("faults", ABSENT) | F.array_contains("faults", NULL), "missing_field")
+        .when(F.array_contains("faults", WRONG_TYPE), "wrong_type")
     )
-    bad_fields = F.when(~is_corrupt, names_that_hold({name: state != VALID for name, state in states.items()}))
-    return with_field_states(messages).select(*messages.columns, reason.alias("reason"), bad_fields.alias("bad_fields"))
+    faulty = F.zip_with("faults", F.lit(list(FIELDS)), lambda fault, name: F.when(fault.isNotNull(), name))
+    bad_fields = F.when(reason.isin("missing_field", "wrong_type"), F.array_join(faulty, ","))
+    return with_faults(messages).select(*messages.columns, reason.alias("reason"), bad_fields.alias("bad_fields"))
 
 
 def schema_conformance(messages: DataFrame) -> DataFrame:
-    """For each required field, how many messages have it in each state."""
-
-    def report(name: str) -> dict[str, Column]:
-        state = F.col("field_states")[name]
-        counts = {f"{kind}_count": F.count_if(state == kind) for kind in FIELD_STATES}
-        return {"field_name": F.lit(name), **counts, "passed": counts["valid_count"] == F.count("*")}
-
-    return summary_rows(with_field_states(messages), map(report, FIELDS))
+    """For each required field, how many messages have each fault in it and how many have none."""
+    patterns = with_faults(messages.select("msg_value")).groupBy("faults").count()
+    fault = F.get("faults", F.col("position"))
+    return (
+        per_case(patterns, position=range(len(FIELDS)), field_name=FIELDS)
+        .groupBy("field_name")
+        .agg(
+            *(tally(fault == kind).alias(f"{kind}_count") for kind in FAULTS),
+            tally(fault.isNull()).alias("valid_count"),
+            (F.count(fault) == 0).alias("passed"),
+        )
+    )

@@ -15,6 +15,7 @@ from txwatch.operators.dedup import distinct_payments
 from txwatch.operators.messages import with_rejection
 from txwatch.operators.reports import fraud_counts
 from txwatch.schemas import FIELDS, NUMBER_FIELDS
+from txwatch.workspace import broadcast_if_small
 
 # The fields without which a load is of no use downstream.
 ESSENTIAL_FIELDS = ("account_id", "amount", "currency", "timestamp")
@@ -72,23 +73,26 @@ def _arrival_span() -> list[Column]:
 
 def repeated_ids(transactions: DataFrame) -> DataFrame:
     """The ids with several rows: how many ``versions`` of the payment they hold, and on which fields these differ."""
+    repeated = broadcast_if_small(
+        transactions.groupBy("transaction_id").agg(F.count("*").alias("copies"), *_arrival_span()).where("copies > 1")
+    )
 
     def differs(name: str) -> Column:
-        some_null = F.count(name).between(1, F.count("*") - 1)
-        return some_null | (F.min(name) != F.max(name))
+        return F.expr(f"count({name}) BETWEEN 1 AND count(*) - 1 OR min({name}) <> max({name})")
 
-    return (
-        transactions.groupBy(*FIELDS)
-        .agg(F.count("*").alias("copies"), *_arrival_span())
+    # Only the few repeated ids have their fields compared.
+    conflicts = (
+        transactions.join(repeated, "transaction_id", "left_semi")
+        .select(*FIELDS)
+        .distinct()
         .groupBy("transaction_id")
         .agg(
-            F.sum("copies").alias("copies"),
             F.count("*").alias("versions"),
             names_that_hold({name: differs(name) for name in FIELDS[1:]}).alias("differing_fields"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
         )
-        .where(F.col("copies") > 1)
+    )
+    return conflicts.join(repeated, "transaction_id").select(
+        "transaction_id", "copies", "versions", "differing_fields", "first_seen", "last_seen"
     )
 
 

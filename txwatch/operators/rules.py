@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.config import RISK_LEVELS, RuleLimits
-from txwatch.functions.stats import holds
+from txwatch.functions.stats import holds, once
 from txwatch.functions.time import parse_instant, utc_date
 from txwatch.schemas import FIELDS
 
@@ -25,13 +25,15 @@ SCORED_COLUMNS = (
     "processed_at",
 )
 
+RULE_INPUTS = ("amount", "transaction_type", "channel", "location_country")
+
 # The flags that each add one point to the risk score.
 SCORING_FLAGS = ("velocity_flag", "amount_flag", "geo_flag")
 
 
 def with_event_time(transactions: DataFrame) -> DataFrame:
     """Add ``event_time`` and its UTC ``transaction_date``. Both are null if ``timestamp`` is unreadable."""
-    timed = transactions.withColumn("event_time", parse_instant(F.col("timestamp")))
+    timed = transactions.withColumn("event_time", once(parse_instant(F.col("timestamp"))))
     return timed.withColumn("transaction_date", utc_date("event_time"))
 
 

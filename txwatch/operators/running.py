@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txwatch.functions.aggregates import Aggregate, Scope, in_group
-from txwatch.functions.stats import holds, named
+from txwatch.functions.stats import named
 from txwatch.session import shuffle_width
 from txwatch.workspace import broadcast_if_small
 
 SLICE_ROWS_SETTING = "spark.txwatch.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 20_000
+SLICES_PER_TASK = 8
 MIN_SLICES = 5
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
@@ -60,20 +61,20 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals:
     """
     keyed = rows if keys else rows.withColumn("_everything", F.col(order[0]).isNotNull())
     keys = list(keys) or ["_everything"]
-    cuts = _cuts(keyed, keys, order)
+    cuts = _find_cuts(keyed, keys, order)
     if cuts is None:
         return keyed.select(*rows.columns, *named(_within(keys, order, totals)))
 
     restarts = sorted({total.restart for total in totals.values() if total.restart})
-    sliced = _with_cells(keyed, keys, order, restarts, *cuts)
-    local = sliced.repartition(*keys, "_cell").withColumns(_within([*keys, "_cell"], order, totals))
-    carried = broadcast_if_small(_carried(sliced, keys, order, restarts, totals))
-    merged = {}
+    sliced = _with_cells(keyed, keys, order, restarts, cuts)
+    cell = ["_slice", "_tie", *(f"_cell{name}" for name in restarts), *keys]
+    local = sliced.repartition(shuffle_width(rows.sparkSession), *cell).withColumns(_within(cell, order, totals))
+    carried = broadcast_if_small(_carried(sliced, keys, cell, order, restarts, totals))
+    joined = local.join(carried, [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in cell], "left")
     for name, total in totals.items():
         carry = F.col(f"_carried_{name}")
-        merged[name] = F.when(_carry_is_whole(total), carry).otherwise(total.aggregate.merge(carry, F.col(name)))
-    matches = (F.struct(*keys) == F.col("_carry_key")) & (F.col("_cell") == F.col("_carry_cell"))
-    return local.join(carried, matches, "left").select(*rows.columns, *named(merged))
+        joined = joined.withColumn(name, total.aggregate.merge(carry, F.when(~_carry_is_whole(total), F.col(name))))
+    return joined.select(*rows.columns, *totals)
 
 
 def _within(groups: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]) -> dict[str, Column]:
@@ -95,77 +96,85 @@ def _scope(groups: Sequence[str], order: Sequence[str], total: Running, reach: R
     return lambda function: function.over(window)
 
 
-def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """The sorted cut points of each large key and the most that any has; None if no key is large.
+@dataclass(frozen=True)
+class _Cuts:
+    """The sorted cut points of each large key, the most that any has, and whether two tie on the first column."""
 
-    Slices grow with the table, so the sample and the cuts are bounded by ``MAX_SLICES``.
-    """
+    by_key: DataFrame
+    most: int
+    split_a_tie: bool
+
+
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """None if no key is large. Slices grow with the table, so the sample and the cuts are bounded by ``MAX_SLICES``."""
     spark = rows.sparkSession
     row_count = rows.count()
     least_slice = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     if row_count < MIN_SLICES * least_slice:
         return None
-    slice_rows = max(least_slice, row_count // min(2 * shuffle_width(spark), MAX_SLICES))
+    slice_rows = max(least_slice, row_count // min(SLICES_PER_TASK * shuffle_width(spark), MAX_SLICES))
     step = min(SAMPLES_PER_SLICE, slice_rows)
     points = rows.select(F.struct(*keys).alias("_cut_key"), F.struct(*order).alias("point"))
-    sample = points.sample(step / slice_rows, seed=0)
-    cuts = broadcast_if_small(
-        sample.withColumn("position", F.row_number().over(Window.partitionBy("_cut_key").orderBy("point")))
+    by_key = broadcast_if_small(
+        points.sample(step / slice_rows, seed=0)
+        .withColumn("position", F.row_number().over(Window.partitionBy("_cut_key").orderBy("point")))
         .where(F.col("position") % step == 0)
         .groupBy("_cut_key")
         .agg(F.sort_array(F.collect_set("point")).alias("_cuts"))
+        .withColumn("_cut_firsts", F.col("_cuts")[order[0]])
     )
-    most = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    return (cuts, most) if most else None
+    has_tie = F.size(F.array_distinct("_cut_firsts")) < F.size("_cuts")
+    most, split_a_tie = by_key.agg(F.max(F.size("_cuts")), F.bool_or(has_tie)).first()
+    return _Cuts(by_key, most, split_a_tie) if most else None
 
 
 def _with_cells(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], restarts: Sequence[str], cuts: DataFrame, most: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], restarts: Sequence[str], cuts: _Cuts
 ) -> DataFrame:
-    """Add ``_cell``, the piece of a large key that a row belongs to; null for the other keys.
+    """Add the columns that name a row's cell, the piece of a large key that it is in; null for the other keys.
 
-    Rows that tie with a cut on the first order column may lie on both sides of it. They get cells
-    of their own, marked by ``tie``, so that all of them can be treated as simultaneous.
+    A cell is a slice, divided wherever an aggregate restarts. As a rule the first order column alone
+    decides the slice. Only if more rows than fit in one tie on it are the others consulted too. The
+    tied rows then get cells of their own, marked by ``_tie``, so that they still count as simultaneous.
     """
-    located = rows.join(cuts, F.struct(*keys) == F.col("_cut_key"), "left").withColumn("_slice", F.lit(0))
+    located = rows.join(cuts.by_key, F.struct(*keys) == F.col("_cut_key"), "left").withColumn("_slice", F.lit(0))
     number, first = F.col("_slice"), F.col(order[0])
+    bounds, point, tie = "_cut_firsts", first, F.lit(None).cast("int")
+    if cuts.split_a_tie:
+        bounds, point = "_cuts", F.struct(*order)
+        tie = F.when(first.isin(F.get("_cut_firsts", number - 1), F.get("_cut_firsts", number)), first)
     # A binary search, unrolled, for the number of cuts at or before the row.
-    for bit in reversed(range(most.bit_length())):
-        passed = F.get("_cuts", number + (2**bit - 1)) <= F.struct(*order)
-        located = located.withColumn("_slice", number + F.when(passed, 2**bit).otherwise(0))
-    ties = holds(F.get("_cuts", number - 1)[order[0]] == first) | holds(F.get("_cuts", number)[order[0]] == first)
-    cell = F.struct(number.alias("slice"), F.when(ties, first).alias("tie"), *restarts)
-    return located.select(*rows.columns, F.when(F.col("_cuts").isNotNull(), cell).alias("_cell"))
+    for stride in (2**bit for bit in reversed(range(cuts.most.bit_length()))):
+        passed = F.get(bounds, number + (stride - 1)) <= point
+        located = located.withColumn("_slice", number + F.when(passed, stride).otherwise(0))
+    cell = {"_slice": number, "_tie": tie, **{f"_cell{name}": F.col(name) for name in restarts}}
+    return located.select(*rows.columns, *(F.when(F.isnotnull(bounds), part).alias(n) for n, part in cell.items()))
 
 
 def _carried(
     sliced: DataFrame,
     keys: Sequence[str],
+    cell: Sequence[str],
     order: Sequence[str],
     restarts: Sequence[str],
     totals: Mapping[str, Running],
 ) -> DataFrame:
     """For each cell of a large key, the aggregates of the cells that its rows reach."""
     parts = {name: total.aggregate.of_values(total.value, in_group) for name, total in totals.items()}
-    cells = (
-        sliced.where(F.col("_cell").isNotNull())
-        .groupBy(*keys, "_cell", *restarts)
-        .agg(F.min(order[0]).alias("_start"), *named(parts))
-        .withColumn("_slice", F.col("_cell.slice"))
-    )
+    cells = sliced.dropna(subset="_slice").groupBy(*cell, *restarts).agg(F.min(order[0]).alias("_start"), *named(parts))
 
     def over_cells(name: str, reach: Reach) -> Column:
         return totals[name].aggregate.of_parts(F.col(name), _scope(keys, ["_start", "_slice"], totals[name], reach))
 
-    carries = {}
+    carries = {f"_carried_{name}": F.col(name) for name in cell}
     for name, total in totals.items():
         carry = over_cells(name, total.reach)
         if total.reach is Reach.THROUGH:
             carry = F.when(_carry_is_whole(total), carry).otherwise(over_cells(name, Reach.PRECEDING))
         carries[f"_carried_{name}"] = carry
-    return cells.select(F.struct(*keys).alias("_carry_key"), F.col("_cell").alias("_carry_cell"), *named(carries))
+    return cells.select(*named(carries))
 
 
 def _carry_is_whole(total: Running) -> Column:
     """Tied rows reach all cells of their tie, their own included, so the carry is the whole answer."""
-    return F.col("_cell.tie").isNotNull() if total.reach is Reach.THROUGH else F.lit(False)
+    return F.isnotnull("_tie") if total.reach is Reach.THROUGH else F.lit(False)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txwatch.functions.time import instant_of
 from txwatch.ml.labels import with_label
 from txwatch.operators import backtest, patterns, rings
-from txwatch.operators.dedup import distinct_payments, fields_through, first_copies
+from txwatch.operators.dedup import distinct_payments, first_copies
 from txwatch.operators.enrich import PlaceIndex
 from txwatch.operators.history_rules import (
     ALL_RULES,
@@ -55,7 +55,8 @@ def card_testing_cashout(spark: SparkSession, sf_dir: str) -> DataFrame:
 def far_from_usual_base(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Payments made more than 500 km from where their account usually pays."""
     inputs = Inputs(spark, sf_dir)
-    payments = stored_payments(inputs, ["transaction_id", "account_id", "latitude", "longitude"])
+    columns = ("transaction_id", "account_id", "latitude", "longitude")
+    payments = materialize(first_copies(inputs.read("transactions"), *columns).select(*columns))
     return patterns.far_from_base(payments, PlaceIndex.build(inputs.read("places")))
 
 
@@ -102,4 +103,4 @@ def _findings(inputs: Inputs, rule: HistoryRule) -> DataFrame:
 
 
 def _typed_amounts(inputs: Inputs) -> DataFrame:
-    return first_copies(inputs.read("transactions").select(*fields_through("transaction_type"), "ingested_at"))
+    return first_copies(inputs.read("transactions"), "amount", "currency", "transaction_type")

@@ -1,6 +1,6 @@
 """The stateful streams, each taken through a replay of the landed payments in their order of arrival."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from txwatch.ml.features import category_lookup
 from txwatch.ml.models import starter_model
-from txwatch.operators.dedup import distinct_payments
+from txwatch.operators.dedup import distinct_payments, fields_through
 from txwatch.operators.history_rules import AmountAnomaly, HighVelocity, HistoryRule, ImpossibleTravel
+from txwatch.operators.reports import FRAUD_DIMENSIONS
+from txwatch.operators.rules import RULE_INPUTS
+from txwatch.schemas import FIELDS
 from txwatch.sources.inputs import Inputs, stream_parquet
 from txwatch.sources.lake import Lake
 from txwatch.streaming import accounts, history, windows
@@ -26,18 +29,18 @@ def stream_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_hourly_fraud(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live fraud counts of every hour, by country, channel and merchant category."""
-    return _replayed(spark, sf_dir, windows.hourly_fraud_sink, windows.HOURLY_FRAUD)
+    return _replayed(spark, sf_dir, windows.hourly_fraud_sink, windows.HOURLY_FRAUD, RULE_INPUTS + FRAUD_DIMENSIONS)
 
 
 def stream_alert_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each account's bursts of alerts, one case per burst."""
-    return _replayed(spark, sf_dir, windows.alert_case_sink, windows.ALERT_CASES)
+    return _replayed(spark, sf_dir, windows.alert_case_sink, windows.ALERT_CASES, ["account_id", *RULE_INPUTS])
 
 
 def stream_ledger_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each payment with the journal entries booked within an hour of it, or with nulls."""
     inputs, lake = Inputs(spark, sf_dir), Lake.fresh(spark)
-    replay = Replay(inputs.read("transactions"))
+    replay = Replay(_timed(inputs.read("transactions"), fields_through("account_id")))
     ledger = replay.stream(inputs.read("ledger_entries"), "booked_at")
     replay.run(windows.ledger_match_sink(replay.transactions, ledger, lake), lake)
     return lake.read(windows.LEDGER_MATCHES)
@@ -81,11 +84,19 @@ def cdc_upsert_stream(spark: SparkSession, sf_dir: str, deliveries: int = 3) ->
 
 
 def _rule_findings(spark: SparkSession, sf_dir: str, rule: HistoryRule) -> DataFrame:
-    return _replayed(spark, sf_dir, partial(history.history_rule_sink, rules=[rule]), history.RULE_FINDINGS)
+    job = partial(history.history_rule_sink, rules=[rule])
+    return _replayed(spark, sf_dir, job, history.RULE_FINDINGS, fields_through("account_id", *rule.reads))
 
 
-def _replayed(spark: SparkSession, sf_dir: str, job: Callable[[DataFrame, Lake], Sinks], table: str) -> DataFrame:
+def _replayed(
+    spark: SparkSession, sf_dir: str, job: Callable[[DataFrame, Lake], Sinks], table: str, fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """The table that ``job`` writes. Beside their times, only the ``fields`` that it reads are replayed."""
     lake = Lake.fresh(spark)
-    replay = Replay(Inputs(spark, sf_dir).read("transactions"))
+    replay = Replay(_timed(Inputs(spark, sf_dir).read("transactions"), fields))
     replay.run(job(replay.transactions, lake), lake)
     return lake.read(table)
+
+
+def _timed(transactions: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return transactions.select(*dict.fromkeys([*fields, "timestamp", "ingested_at"]))

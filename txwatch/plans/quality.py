@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txwatch.jobs.quality import gate_loads, quarantine, record_layer_checks
 from txwatch.operators import quality, reconcile
-from txwatch.operators.dedup import distinct_payments, fields_through, first_copies
+from txwatch.operators.dedup import distinct_payments, first_copies
 from txwatch.operators.messages import schema_conformance
 from txwatch.sources.inputs import Inputs
 from txwatch.sources.lake import Lake
@@ -74,5 +74,5 @@ def reconcile_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reconcile_breaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The payments on which the journal and the lake disagree."""
     inputs = Inputs(spark, sf_dir)
-    payments = first_copies(inputs.read("transactions").select(*fields_through("currency"), "ingested_at"))
+    payments = first_copies(inputs.read("transactions"), "amount", "currency")
     return reconcile.breaks(payments, inputs.read("ledger_entries"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from txwatch.functions.time import instant_of
 from txwatch.jobs import gold
 from txwatch.operators import reports, star
-from txwatch.operators.dedup import distinct_payments
-from txwatch.operators.rules import with_event_time, with_risk
+from txwatch.operators.dedup import distinct_payments, first_copies
+from txwatch.operators.rules import RULE_INPUTS, with_event_time, with_risk
 from txwatch.sources.inputs import Inputs
 from txwatch.sources.lake import Lake
 from txwatch.sources.warehouse import default_warehouse
@@ -22,7 +22,7 @@ def fraud_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fraud_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dashboard's totals by channel and risk level, with subtotals and a grand total."""
-    return reports.channel_summary(_payments(spark, sf_dir))
+    return reports.channel_summary(with_risk(first_copies(Inputs(spark, sf_dir).read("transactions"), *RULE_INPUTS)))
 
 
 def account_risk_30d(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,11 @@ from pyspark.sql.types import StructType
 from txwatch.schemas import INPUT_TABLES
 from txwatch.sources.files import Location
 
+# The tables that hold JSON text, each with a column whose values are evenly spread.
+_JSON_TABLES = {"raw_messages": "msg_offset", "channel_feeds": "record_id"}
+# From enough to be worth a shuffle, up to the usual size of one Parquet row group.
+_SPREAD_BYTES = range(1024 * 1024, 128 * 1024 * 1024)
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -20,10 +25,16 @@ class Inputs:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
+        return self._spread(name, self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name)))
 
     def stream(self, name: str, **options: str) -> DataFrame:
-        return stream_parquet(self.spark, self.path(name), INPUT_TABLES[name], **options)
+        return self._spread(name, stream_parquet(self.spark, self.path(name), INPUT_TABLES[name], **options))
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Parsing JSON costs far more than moving it, so a table too small for its scan to split is shared out."""
+        if name in _JSON_TABLES and Location(self.spark, self.path(name)).size() in _SPREAD_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, _JSON_TABLES[name])
+        return rows
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:

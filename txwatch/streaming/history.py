@@ -17,7 +17,7 @@ from txwatch.config import DecisionBands
 from txwatch.functions.geo import has_position
 from txwatch.functions.time import micros
 from txwatch.ml.decisions import decide
-from txwatch.ml.features import DEVICE_KEY, FEATURE_INPUTS, with_features
+from txwatch.ml.features import FEATURE_INPUTS, with_features
 from txwatch.ml.models import Model
 from txwatch.operators.arrival import is_on_time
 from txwatch.operators.history_rules import ALL_RULES, PAYMENT_KEY, HistoryRule, apply_history_rules, columns_read
@@ -67,7 +67,7 @@ class AccountMemory:
         if None not in spans:
             return payments.where(is_recent)
         last = F.max_by(F.struct(*payments.columns), F.struct(has_position(), "event_time", "transaction_id"))
-        older = payments.where(~is_recent).groupBy(*(name for name in DEVICE_KEY if name in payments.columns))
+        older = payments.where(~is_recent).groupBy("account_id", *{"device_id"}.intersection(payments.columns))
         return payments.where(is_recent).unionByName(older.agg(last.alias("last")).select("last.*"))
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from txwatch.functions.time import instant_of, interval
 from txwatch.operators.arrival import ALLOWED_LATENESS
 from txwatch.operators.dedup import fields_through, least_copy
-from txwatch.schemas import FIELDS
 
 # A row with this arrival time says that no more will follow, which closes every open window.
 END_OF_INPUT = datetime(9999, 1, 1, tzinfo=UTC)
@@ -42,6 +41,6 @@ def settled(rows: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataF
     so each micro-batch of the result lies wholly after the one before. Unlike ``dropDuplicates``,
     this reduces a flood of copies in every task before the shuffle.
     """
-    ties = [name for name in fields_through(max([FIELDS[0], *fields], key=FIELDS.index)) if name not in key]
+    ties = [name for name in fields_through(*fields) if name not in key]
     firsts = rows.groupBy(*key).agg(least_copy(F.col("ingested_at"), ties).alias("first"))
     return firsts.select(*key, *(f"first.{name}" for name in fields), F.col("first.arrival").alias("ingested_at"))

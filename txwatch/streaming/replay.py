@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.functions.time import instant_of
-from txwatch.session import PARQUET_DEFAULTS, preferring, shuffle_width
+from txwatch.session import preferring, shuffle_width
 from txwatch.sources.files import Location
 from txwatch.sources.lake import Lake
 from txwatch.streaming.lateness import END_OF_INPUT
 from txwatch.streaming.sinks import Sinks, run
-from txwatch.workspace import scratch_folder
+from txwatch.workspace import scratch_folder, write_scratch
 
 STRETCHES_SETTING = "spark.txwatch.replay.stretches"
 LEAST_STRETCHES = 2
@@ -42,8 +42,7 @@ class Replay:
         )
         stretch = F.size(F.filter(F.lit(self._cuts).cast("array<bigint>"), lambda cut: cut < F.unix_micros(arrival)))
         numbered = rows.unionByName(end, allowMissingColumns=True).withColumn("stretch", stretch)
-        with preferring(self._spark, PARQUET_DEFAULTS):
-            numbered.write.partitionBy("stretch").parquet((folder / "waiting").path)
+        write_scratch(numbered, folder / "waiting", "stretch")
         (folder / "arrived").make_folder()
         self._folders.append(folder)
         return self._spark.readStream.schema(rows.schema).parquet((folder / "arrived" / "*").path)
@@ -55,7 +54,10 @@ class Replay:
                 waiting = folder / "waiting" / f"stretch={number}"
                 if waiting.exists():
                     waiting.move_to(folder / "arrived" / str(number))
-            run(sinks, lake)
+            # What a stretch completes is written with the next one. Only the last needs a batch of its own for that.
+            is_last = number == len(self._cuts)
+            with preferring(self._spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(is_last)}):
+                run(sinks, lake)
 
 
 def _cuts(transactions: DataFrame) -> list[int]:

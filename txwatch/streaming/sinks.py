@@ -28,6 +28,14 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk Hadoop keeps checksums of its own, and starts a process for every rename by its newer interface.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def table_sink(rows: DataFrame, lake: Lake, name: str) -> Sinks:
     """Append a stream to a Parquet table, each row exactly once."""
@@ -77,5 +85,5 @@ def _stream_defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
     if is_single_machine(spark):
-        return {**defaults, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+        return {**defaults, **_LOCAL_CHECKPOINTS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
     return {**defaults, **_STATE_ON_DISK}

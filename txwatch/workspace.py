@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from txwatch.session import PARQUET_DEFAULTS, is_single_machine, preferring
 from txwatch.sources.files import Location
 
+SURELY_SMALL_BYTES = 1024 * 1024
 BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Files that are read once or twice: quick to write, and in row groups small enough to share out evenly.
+_SCRATCH_FILES = {"parquet.enable.dictionary": "false", "parquet.block.size": str(16 * 1024 * 1024)}
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -75,12 +79,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     the partitions of hot keys.
     """
     stored, location = _store(rows, rows.sparkSession)
-    small = location.size() <= BROADCAST_MAX_BYTES and stored.count() <= BROADCAST_MAX_ROWS
+    size = location.size()
+    small = size <= SURELY_SMALL_BYTES or (size <= BROADCAST_MAX_BYTES and stored.count() <= BROADCAST_MAX_ROWS)
     return F.broadcast(stored) if small else stored
 
 
+def write_scratch(rows: DataFrame, folder: Location, *partition_by: str) -> None:
+    with preferring(rows.sparkSession, PARQUET_DEFAULTS):
+        rows.write.mode("append").options(**_SCRATCH_FILES).partitionBy(*partition_by).parquet(folder.path)
+
+
 def _store(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, Location]:
     location = scratch_folder(spark, "step")
-    with preferring(rows.sparkSession, PARQUET_DEFAULTS):
-        rows.write.mode("append").parquet(location.path)
+    write_scratch(rows, location)
     return spark.read.schema(rows.schema).parquet(location.path), location
