@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.config import QualityLimits, RuleLimits
+from txwatch.functions.stats import summary_rows
 from txwatch.jobs.quality import ChecksFailed, split_by_reasons
 from txwatch.operators import reports, star
 from txwatch.operators.dedup import distinct_payments, first_copies
 from txwatch.operators.layout import with_z_value
-from txwatch.operators.quality import with_reasons
+from txwatch.operators.quality import check, with_reasons
 from txwatch.operators.reconcile import warehouse_totals
 from txwatch.operators.rules import alerts, with_event_time, with_risk
 from txwatch.session import concurrently, shuffle_width
@@ -28,6 +29,7 @@ SCORED_PAYMENTS = "gold/scored_payments"
 DAILY_COUNTS = "gold/fraud_daily"
 COUNTED_PAYMENTS = "gold/fraud_daily_payments"
 STAR = "gold/star"
+WAREHOUSE_TABLE = "regulatory_report"
 
 CLUSTER_COLUMNS = ("transaction_date", "account_id")
 LEAST_CLUSTERED_FILES = 8
@@ -91,6 +93,11 @@ class WarehouseSync:
     def reconcile(self, limits: QualityLimits = QualityLimits()) -> DataFrame:
         return warehouse_totals(self._warehouse.read(), self._payments, limits)
 
+    def checks(self) -> DataFrame:
+        """A check report whose one check observes how many currencies do not reconcile."""
+        unreconciled = F.count_if(~F.col("reconciled"))
+        return summary_rows(self.reconcile(), [check("gold_to_warehouse", "unreconciled_currencies", unreconciled)])
+
 
 class DailyCounts:
     """Daily fraud counts that follow new and late payments by recounting only the dates that these fall on.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from txwatch.operators.privacy import accounts_to_erase, mask, without_accounts
 from txwatch.schemas import FIELDS
+from txwatch.sources.files import Location
 from txwatch.sources.lake import Lake
 
 MASKED_EXTRACT = "extracts/masked_transactions"
@@ -25,6 +26,8 @@ def erase(tables: Mapping[str, DataFrame], requests: DataFrame, lake: Lake) -> d
 
     The given tables are left untouched. Erasure is complete once their owner has deleted them.
     """
+    if Location(lake.spark, lake.path(ERASED)).exists():
+        raise FileExistsError(f"{lake.path(ERASED)} holds earlier copies, in which erased rows would linger.")
     erased = accounts_to_erase(requests)
     copies = lake.save_all({f"{ERASED}/{name}": without_accounts(rows, erased) for name, rows in tables.items()})
     return dict(zip(tables, copies))

@@ -31,6 +31,12 @@ def category_lookup(payments: DataFrame, verdicts: DataFrame) -> DataFrame:
     return broadcast_if_small(risks.select("merchant_category", "transaction_date", "category_risk"))
 
 
+def category_lookup_from(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The ``category_lookup`` of a landed table."""
+    payments = distinct_payments(transactions).select("transaction_id", "merchant_category", "transaction_date")
+    return category_lookup(materialize(payments), verdicts)
+
+
 def with_features(payments: DataFrame, categories: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Add the ``FEATURES`` to stored, distinct payments. ``history`` holds their accounts' earlier payments."""
     device_uses = Measure(TALLY, F.when(is_filled("device_id"), 1), Reach.PRECEDING, per=("device_id",))

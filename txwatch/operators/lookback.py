@@ -84,8 +84,8 @@ def _busy_accounts(events: DataFrame) -> DataFrame | None:
     limit = int(events.sparkSession.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
     samples = min(SAMPLES_OF_BUSY_ACCOUNT, limit)
     counts = events.select("account_id").sample(samples / limit, seed=0).groupBy("account_id").count()
-    busy = counts.where(F.col("count") >= samples).drop("count")
-    return None if busy.isEmpty() else broadcast_if_small(busy)
+    busy = broadcast_if_small(counts.where(F.col("count") >= samples).drop("count"))
+    return None if busy.isEmpty() else busy
 
 
 def _measure_quiet(events: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:

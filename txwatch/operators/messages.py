@@ -36,6 +36,11 @@ def parse(
     return decode(messages, keep, schema, value).where(F.col("transaction_id").isNotNull())
 
 
+def as_landed(messages: DataFrame) -> DataFrame:
+    """Parsed messages in the shape of landed rows, each ingested when it reached the broker."""
+    return parse(messages, keep=["broker_time"]).select(*FIELDS, F.col("broker_time").alias("ingested_at"))
+
+
 def with_faults(messages: DataFrame) -> DataFrame:
     """Add ``faults``: for each required field in order, one of ``FAULTS``, or null if the field is valid."""
     untyped = record(**dict.fromkeys(FIELDS, VariantType()))

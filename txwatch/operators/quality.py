@@ -172,10 +172,10 @@ def layer_checks(
     rejected = F.count("reason")
     null_rate = worst_null_rate(FIELDS)
     return (
-        summary_rows(with_rejection(messages), [_check("bronze_to_silver", "schema", rejected)])
+        summary_rows(with_rejection(messages), [check("bronze_to_silver", "schema", rejected)])
         .union(
             summary_rows(
-                transactions, [_check("bronze_to_silver", "null_rate", null_rate, null_rate < limits.null_rate_below)]
+                transactions, [check("bronze_to_silver", "null_rate", null_rate, null_rate < limits.null_rate_below)]
             )
         )
         .union(_payment_checks(transactions, accounts, ledger, limits))
@@ -206,11 +206,11 @@ def _payment_checks(
     fraud_rate = F.try_divide(total("suspects"), total("payments"))
     in_range = fraud_rate.between(limits.least_fraud_rate, limits.greatest_fraud_rate)
     checks = [
-        _check("bronze_to_silver", "unique_id", total("arrivals") - total("payments")),
-        *(_check("silver_to_gold", name, total(name)) for name in row_checks),
-        _check("gold_to_warehouse", "row_count", total("payments") - total("entries")),
-        _check("gold_to_warehouse", "amount_sum", F.count_if(F.col("balance") != 0)),
-        _check("gold_to_warehouse", "fraud_rate", fraud_rate, in_range),
+        check("bronze_to_silver", "unique_id", total("arrivals") - total("payments")),
+        *(check("silver_to_gold", name, total(name)) for name in row_checks),
+        check("gold_to_warehouse", "row_count", total("payments") - total("entries")),
+        check("gold_to_warehouse", "amount_sum", F.count_if(F.col("balance") != 0)),
+        check("gold_to_warehouse", "fraud_rate", fraud_rate, in_range),
     ]
     return summary_rows(by_currency, checks)
 
@@ -219,13 +219,13 @@ def silver_checks(silver: DataFrame, required: tuple[str, ...], limits: QualityL
     """What must hold before a silver table is published: unique ids and next to no nulls in ``required``."""
     null_rate = worst_null_rate(required)
     checks = [
-        _check("bronze_to_silver", "unique_id", F.count("*") - F.count_distinct("transaction_id")),
-        _check("bronze_to_silver", "null_rate", null_rate, null_rate.isNull() | (null_rate < limits.null_rate_below)),
+        check("bronze_to_silver", "unique_id", F.count("*") - F.count_distinct("transaction_id")),
+        check("bronze_to_silver", "null_rate", null_rate, null_rate.isNull() | (null_rate < limits.null_rate_below)),
     ]
     return summary_rows(silver, checks)
 
 
-def _check(stage: str, name: str, observed: Column, passed: Column | None = None) -> dict[str, Column]:
+def check(stage: str, name: str, observed: Column, passed: Column | None = None) -> dict[str, Column]:
     """One row of a check report. Unless told otherwise, a check passes only at zero."""
     return {
         "stage": F.lit(stage),

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch.ml.features import category_lookup
+from txwatch.ml.features import category_lookup_from
 from txwatch.ml.models import starter_model
-from txwatch.operators.dedup import distinct_payments, fields_through
+from txwatch.operators.dedup import fields_through
 from txwatch.operators.history_rules import AmountAnomaly, HighVelocity, HistoryRule, ImpossibleTravel
 from txwatch.operators.reports import FRAUD_DIMENSIONS
 from txwatch.operators.rules import RULE_INPUTS
@@ -18,7 +18,7 @@ from txwatch.sources.lake import Lake
 from txwatch.streaming import accounts, history, windows
 from txwatch.streaming.replay import Replay
 from txwatch.streaming.sinks import Sinks, run
-from txwatch.workspace import materialize, scratch_folder
+from txwatch.workspace import scratch_folder
 
 
 def stream_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,9 +64,7 @@ def stream_amount_anomaly(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fraud_decision_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The starter model's decision on each streamed payment, with the history rules that fired."""
     inputs = Inputs(spark, sf_dir)
-    payments = distinct_payments(inputs.read("transactions"))
-    categorised = materialize(payments.select("transaction_id", "merchant_category", "transaction_date"))
-    categories = category_lookup(categorised, inputs.read("fraud_labels"))
+    categories = category_lookup_from(inputs.read("transactions"), inputs.read("fraud_labels"))
     job = partial(history.decision_sinks, categories=categories, model=starter_model())
     return _replayed(spark, sf_dir, job, history.DECISIONS)
 

@@ -68,7 +68,8 @@ def regulatory_report_dispatch(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def warehouse_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reconciliation of the warehouse's copy of the report, after a load and its repeat."""
-    sync = gold.WarehouseSync(Inputs(spark, sf_dir).read("transactions"), default_warehouse(spark, "regulatory_report"))
+    warehouse = default_warehouse(spark, gold.WAREHOUSE_TABLE)
+    sync = gold.WarehouseSync(Inputs(spark, sf_dir).read("transactions"), warehouse)
     sync.load()
     sync.load()
     return sync.reconcile()

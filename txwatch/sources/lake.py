@@ -100,6 +100,8 @@ class Table:
         return rows.select(*schema.fieldNames())
 
     def _write(self, rows: DataFrame) -> list[str]:
+        if (self.location / "_spark_metadata").exists():
+            raise FileExistsError(f"A stream appends to {self.location.path}. Write this table to another lake.")
         name = f"write=w{uuid.uuid4().hex}"
         with preferring(rows.sparkSession, _WRITE_DEFAULTS if self.partition_by else PARQUET_DEFAULTS):
             rows.write.partitionBy(*self.partition_by).parquet(f"{self.location.path}/{name}")

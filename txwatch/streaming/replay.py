@@ -10,7 +10,7 @@ from txwatch.session import preferring, shuffle_width
 from txwatch.sources.files import Location
 from txwatch.sources.lake import Lake
 from txwatch.streaming.lateness import END_OF_INPUT
-from txwatch.streaming.sinks import Sinks, run
+from txwatch.streaming.sinks import Sinks, checkpoint_of, run
 from txwatch.workspace import scratch_folder, write_scratch
 
 STRETCHES_SETTING = "spark.txwatch.replay.stretches"
@@ -48,7 +48,9 @@ class Replay:
         return self._spark.readStream.schema(rows.schema).parquet((folder / "arrived" / "*").path)
 
     def run(self, sinks: Sinks, lake: Lake) -> None:
-        """Take a job that reads this replay's streams through to their end."""
+        """Take a job that reads this replay's streams through to their end, after which it takes no more."""
+        if any(Location(self._spark, checkpoint_of(name, lake)).exists() for name in sinks):
+            raise FileExistsError(f"This job has already run in {lake.root}, and would take the replayed rows as late.")
         for number in range(len(self._cuts) + 1):
             for folder in self._folders:
                 waiting = folder / "waiting" / f"stretch={number}"

@@ -39,6 +39,8 @@ _LOCAL_CHECKPOINTS = {
 
 def table_sink(rows: DataFrame, lake: Lake, name: str) -> Sinks:
     """Append a stream to a Parquet table, each row exactly once."""
+    if lake.table(name).exists():
+        raise FileExistsError(f"A batch job keeps {lake.path(name)}. Run this stream in another lake.")
     return {name: rows.writeStream.format("parquet").option("path", lake.path(name))}
 
 
@@ -62,6 +64,10 @@ def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
         draft.move_to(folder)
 
 
+def checkpoint_of(sink: str, lake: Lake) -> str:
+    return lake.path(f"checkpoints/{sink}")
+
+
 def run(sinks: Sinks, lake: Lake, every: timedelta | None = None) -> None:
     """Run each sink from its own checkpoint: ``every`` so often until interrupted, or else until it has drained.
 
@@ -72,7 +78,7 @@ def run(sinks: Sinks, lake: Lake, every: timedelta | None = None) -> None:
         active = []
         with preferring(lake.spark, _stream_defaults(lake.spark)):
             for name, writer in sinks.items():
-                active.append(writer.trigger(**trigger).start(checkpointLocation=lake.path(f"checkpoints/{name}")))
+                active.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint_of(name, lake)))
                 stopping.callback(active[-1].stop)
         while active:
             active = [query for query in active if not query.awaitTermination(_POLL_SECONDS)]
