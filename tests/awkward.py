@@ -17,9 +17,12 @@ POSITIONS = [
     {"latitude": 91.0, "longitude": 3.4},
     {"latitude": math.nan, "longitude": 3.4},
 ]
+PLACES = [(None, 1.0), (6.6, 3.4), (6.6, 3.4), (6.5, 3.7), (9.5, 7.5), (5.6, 0.26), (89.9, -20.0), (-16.8, 179.8)]
+AMOUNTS = [0.5, 0.5, 0.99, 0.0, -3.0, 1.0, 20.125, 100.0, 100.0, 170.3, 4e4, 1e5, 4e5, 1e12, math.nan, math.inf, None]
+READERS = ["ana", "bo", "cy", "di", None]
 VALUES = {
     "customer_name": ["Test Holder", "Zoë \"Q\"\nO'Test", "𝒜", "ﬁ", " ", None],
-    "amount": [0.5, 0.5, 0.99, 0.0, -3.0, 1.0, 20.125, 100.0, 100.0, 170.3, 4e4, 1e5, 4e5, 1e12, math.nan, math.inf, None],
+    "amount": AMOUNTS,
     "currency": ["NGN", "NGN", "NGN", "USD", "USD ", "ngn", "ZZZ", "", None],
     "transaction_type": ["PURCHASE", "PURCHASE", "REFUND", "TRANSFER", "purchase", "GIFT", None],
     "channel": ["POS", "ATM", "ATM", " atm\t", None],
@@ -122,19 +125,18 @@ def awkward_tables(seed: int = 0, size: int = 600) -> dict[str, list[dict]]:
             }
             for number in range(size // 3)
         ],
-        "erasure_requests": [{"request_id": n, "account_id": a} for n, a in enumerate(["Acc2 ", "ACC3", " ", None] * 2)],
+        "erasure_requests": [
+            {"request_id": n, "account_id": account} for n, account in enumerate(["Acc2 ", "ACC3", " ", None] * 2)
+        ],
         "merchants": [
             {"merchant_id": number, "merchant_name": name, "merchant_category": pick(["GROCERY", None])}
             for number, name in enumerate([None, " ", "corner shop ", "Corner Shop", "Café Élan"])
         ],
         "places": [
             {"place_id": number, "city": f"Town {number}", "latitude": latitude, "longitude": longitude}
-            for number, (latitude, longitude) in enumerate(
-                [(None, 1.0), (6.6, 3.4), (6.6, 3.4), (6.5, 3.7), (9.5, 7.5), (5.6, 0.26), (89.9, -20.0), (-16.8, 179.8)]
-            )
+            for number, (latitude, longitude) in enumerate(PLACES)
         ],
         "reader_grants": [
-            {"grant_id": n, "reader": pick(["ana", "bo", "cy", "di", None]), "country": pick(VALUES["location_country"])}
-            for n in range(14)
+            {"grant_id": n, "reader": pick(READERS), "country": pick(VALUES["location_country"])} for n in range(14)
         ],
     }

@@ -25,6 +25,13 @@ def column(result: DataFrame, name: str, by: str = "transaction_id") -> dict:
     return {row[by]: row[name] for row in rows}
 
 
+def ids_in(result: DataFrame) -> set[str]:
+    """The transaction ids of a result, none of which may occur twice."""
+    ids = [row.transaction_id for row in result.select("transaction_id").collect()]
+    assert len(set(ids)) == len(ids)
+    return set(ids)
+
+
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as database:
         for name in INPUT_TABLES:

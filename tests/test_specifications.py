@@ -4,9 +4,7 @@ from importlib import resources
 
 import pytest
 
-from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.records import write_inputs
 from txwatch.operators.lookback import BUSY_ROWS_SETTING
 from txwatch.operators.running import SLICE_ROWS_SETTING
 from txwatch.plans import sql
@@ -26,11 +24,6 @@ def check(spark, name: str, folder: str) -> int:
     return expected.num_rows
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_on_sample_data(spark, data_dir, name):
     assert check(spark, name, str(data_dir / "sf0.01")) > 0

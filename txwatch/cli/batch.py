@@ -5,6 +5,8 @@ from datetime import date
 from txwatch.cli.options import DESTINATION, INPUTS, LAKE, LIMITS, MODEL, PAYMENTS, TOPIC, Commands, Settings, pairs
 from txwatch.jobs import bronze, gold, layers, models, privacy, quality, silver
 from txwatch.ml.features import payment_features
+from txwatch.ml.models import OnnxModel
+from txwatch.ml.registry import CHALLENGER, CHAMPION
 from txwatch.operators.messages import encode
 from txwatch.plans.catalogue import ready_made_queries
 from txwatch.sources.files import Location
@@ -186,6 +188,20 @@ def retrain(settings: Settings) -> None:
     models.retrain(features, verdicts, settings.given.cutoff, settings.lake).show(truncate=False)
 
 
+@command(LAKE | {"onnx_file": {"help": "a model trained elsewhere"}, "--alias": {"default": CHALLENGER}})
+def register_model(settings: Settings) -> None:
+    """Store an ONNX model in the lake's registry and give it an alias."""
+    registry, graph = models.registry_of(settings.lake), Location(settings.spark, settings.given.onnx_file).read_bytes()
+    registry.assign(settings.given.alias, registry.register(OnnxModel(graph)))
+
+
+@command(PAYMENTS | LAKE | {"--alias": {"default": CHAMPION}})
+def score(settings: Settings) -> None:
+    """Write the score that a registered model gives every payment."""
+    features = payment_features(settings.transactions, settings.inputs.read("fraud_labels"))
+    models.score_with_alias(features, settings.lake, settings.given.alias)
+
+
 @command(PAYMENTS | LAKE | MODEL)
 def decide(settings: Settings) -> None:
     """Write the model's verdict, score, fired rules and review mark for every payment."""

@@ -1,6 +1,5 @@
 """The commands that run streaming jobs."""
 
-from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -9,12 +8,11 @@ from pyspark.sql import DataFrame
 from txwatch.cli.options import DESTINATION, INPUTS, LAKE, LIMITS, MODEL, PAYMENTS, TOPIC, Commands, Options, Settings
 from txwatch.ml.features import category_lookup_from
 from txwatch.operators.messages import as_landed
-from txwatch.sources.lake import Lake
 from txwatch.sources.topics import ALERT_TOPIC, ENRICHED_TOPIC
 from txwatch.streaming import accounts, history, windows
 from txwatch.streaming.monitor import TAIL_START, alert_publisher, enrichment_publisher, monitor_sinks, schema_gate
 from txwatch.streaming.replay import Replay
-from txwatch.streaming.sinks import LIVE_INTERVAL, Sinks, run
+from txwatch.streaming.sinks import LIVE_INTERVAL, Job, Sinks, run
 
 PACE: Options = {
     "--every": {"type": float, "default": LIVE_INTERVAL.total_seconds(), "help": "seconds between micro-batches"},
@@ -114,7 +112,7 @@ def _run(settings: Settings, sinks: Sinks) -> None:
     run(sinks, settings.lake, None if settings.given.drain else timedelta(seconds=settings.given.every))
 
 
-def _run_on_payments(settings: Settings, job: Callable[[DataFrame, Lake], Sinks]) -> None:
+def _run_on_payments(settings: Settings, job: Job) -> None:
     if settings.given.source:
         _run(settings, job(as_landed(_messages(settings)), settings.lake))
     else:

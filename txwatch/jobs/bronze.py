@@ -95,7 +95,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
 
 
 def combine_feeds(lines: DataFrame, lake: Lake) -> DataFrame:
-    """Write the payments of all channel systems to one table. Fields are matched by name, so one pass reads them all."""
+    """Write the payments of all channel systems to one table. Fields go by name, so one pass reads them all."""
     return lake.save(CHANNEL_PAYMENTS, union_feeds([parse_feed(lines)]))
 
 

@@ -9,7 +9,7 @@ from txwatch.config import QualityLimits, RuleLimits
 from txwatch.functions.stats import summary_rows
 from txwatch.jobs.quality import ChecksFailed, split_by_reasons
 from txwatch.operators import reports, star
-from txwatch.operators.dedup import distinct_payments, first_copies
+from txwatch.operators.dedup import distinct_payments, first_copies, not_yet_stored
 from txwatch.operators.layout import with_z_value
 from txwatch.operators.quality import check, with_reasons
 from txwatch.operators.reconcile import warehouse_totals
@@ -17,7 +17,7 @@ from txwatch.operators.rules import alerts, with_event_time, with_risk
 from txwatch.session import concurrently, shuffle_width
 from txwatch.sources.lake import ALERTS, Lake, balanced
 from txwatch.sources.warehouse import Warehouse
-from txwatch.workspace import broadcast_if_small, materialize
+from txwatch.workspace import broadcast_if_small, materialize, short_lived
 
 INVALID_PAYMENTS = "quarantine/invalid_payments"
 HOURLY_AGGREGATES = "gold/fraud_aggregates/hourly"
@@ -40,6 +40,7 @@ def backfill_alerts(transactions: DataFrame, lake: Lake, limits: RuleLimits = Ru
     return lake.save(ALERTS, alerts(transactions, limits))
 
 
+@short_lived()
 def build_gold(transactions: DataFrame, accounts: DataFrame, lake: Lake, limits: RuleLimits = RuleLimits()) -> None:
     """Quarantine the payments that fail the row checks, and write the aggregates of the others."""
     valid, invalid = split_by_reasons(materialize(with_reasons(first_copies(transactions), accounts)))
@@ -58,6 +59,7 @@ def build_gold(transactions: DataFrame, accounts: DataFrame, lake: Lake, limits:
     concurrently(lake.spark, steps)
 
 
+@short_lived()
 def write_clustered(rows: DataFrame, lake: Lake, name: str) -> DataFrame:
     """Write a table Z-ordered on date and account, each file covering its own range of ``z_value``."""
     # Stored, because choosing the ranges reads the rows once more.
@@ -113,6 +115,7 @@ class DailyCounts:
     def read(self) -> DataFrame:
         return self._counts.read()
 
+    @short_lived()
     def add(self, load: DataFrame) -> None:
         """Count a load in. Its payments are recorded last, so a run that fails midway can simply be repeated."""
         columns = ("transaction_id", "transaction_date", *reports.FRAUD_DIMENSIONS, "is_fraud_suspect")
@@ -120,7 +123,9 @@ class DailyCounts:
         is_refresh = self._counted.exists()
         if is_refresh:
             counted = self._counted.read()
-            new = materialize(payments.join(counted, "transaction_id", "left_anti"))
+            new = materialize(not_yet_stored(payments, counted))
+            if new.isEmpty():
+                return
             dates = broadcast_if_small(new.select("transaction_date").distinct())
             affected = new.unionByName(counted.join(dates, "transaction_date", "left_semi"))
         else:
@@ -130,6 +135,7 @@ class DailyCounts:
         self._counted.append(new)
 
 
+@short_lived()
 def build_star(transactions: DataFrame, accounts: DataFrame, merchants: DataFrame, lake: Lake) -> star.Star:
     """Write the dimensions and then the facts, which are published only if all their keys find a dimension row."""
     payments = materialize(distinct_payments(transactions, "device_id").select(*star.STAR_INPUTS))

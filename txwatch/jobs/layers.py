@@ -11,7 +11,7 @@ from txwatch.operators.quality import with_reasons
 from txwatch.operators.rules import alerts
 from txwatch.schemas import MESSAGE_POSITION
 from txwatch.sources.lake import Lake
-from txwatch.workspace import materialize
+from txwatch.workspace import materialize, short_lived
 
 BRONZE_MESSAGES = "bronze/messages"
 REJECTED_MESSAGES = "quarantine/messages"
@@ -21,6 +21,7 @@ MESSAGE_ALERTS = "gold/message_alerts"
 UNPARSED = "unparsed"
 
 
+@short_lived()
 def run_layers(messages: DataFrame, accounts: DataFrame, lake: Lake, limits: RuleLimits = RuleLimits()) -> None:
     """Write bronze, then quarantine and silver from the stored bronze, then alerts from the stored silver."""
     is_parsed = F.col("transaction_id").isNotNull()

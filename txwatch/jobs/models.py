@@ -16,6 +16,7 @@ from txwatch.ml.registry import CHALLENGER, CHAMPION, Registry
 from txwatch.ml.training import TrainingSet, TreeSettings, fit_logistic, fit_trees, happened_between
 from txwatch.session import concurrently
 from txwatch.sources.lake import Lake
+from txwatch.workspace import short_lived
 
 FEATURE_TABLE = "gold/model_features"
 SCORES = "gold/fraud_scores"
@@ -30,12 +31,14 @@ def registry_of(lake: Lake) -> Registry:
     return Registry(lake.spark, lake.path(MODELS))
 
 
+@short_lived()
 def build_features(transactions: DataFrame, verdicts: DataFrame, lake: Lake) -> DataFrame:
     """Write the features and the latest label of every payment."""
     features = payment_features(transactions, verdicts)
     return lake.save(FEATURE_TABLE, features.select("transaction_id", "event_time", *FEATURES, "label"))
 
 
+@short_lived()
 def train_trees(
     features: DataFrame, verdicts: DataFrame, cutoff: date, lake: Lake, settings: TreeSettings = TreeSettings()
 ) -> str:
@@ -83,7 +86,8 @@ def retrain(
         version = version or train_trees(features, verdicts, trained_until, lake, settings)
         return _Trial(role, version, area_under_curve(registry.load(version).score(week)))
 
-    steps = [lambda: trial(CHAMPION, registry.version_of(CHAMPION), cutoff - WEEK), lambda: trial(CHALLENGER, None, cutoff)]
+    reigning = registry.version_of(CHAMPION)
+    steps = [lambda: trial(CHAMPION, reigning, cutoff - WEEK), lambda: trial(CHALLENGER, None, cutoff)]
     champion, challenger = trials = concurrently(lake.spark, steps)
     winner = challenger if (challenger.auc or 0) > (champion.auc or 0) else champion
 
@@ -113,4 +117,5 @@ def score_with_alias(features: DataFrame, lake: Lake, alias: str = CHAMPION) ->
 
 
 def write_decisions(features: DataFrame, model: Model, lake: Lake, bands: DecisionBands = DecisionBands()) -> DataFrame:
-    return lake.save(DECISIONS, decide(features, model, bands).select("transaction_id", "account_id", *DECISION_COLUMNS))
+    decisions = decide(features, model, bands)
+    return lake.save(DECISIONS, decisions.select("transaction_id", "account_id", *DECISION_COLUMNS))

@@ -9,14 +9,21 @@ from txwatch.functions.time import utc_month
 from txwatch.jobs.quality import enforce
 from txwatch.operators.changes import current_accounts
 from txwatch.operators.cleanse import REQUIRED_COLUMNS, cleanse, missing_after_cleansing
-from txwatch.operators.dedup import first_copies, first_messages, latest_statuses, merge_statuses
+from txwatch.operators.dedup import (
+    first_copies,
+    first_messages,
+    latest_statuses,
+    merge_statuses,
+    not_yet_stored,
+    stored_copies,
+)
 from txwatch.operators.enrich import PlaceIndex, enrich
 from txwatch.operators.messages import parse
 from txwatch.operators.quality import silver_checks
 from txwatch.schemas import FIELDS, MESSAGE_POSITION
 from txwatch.session import concurrently
-from txwatch.sources.lake import SILVER, Lake, Table, balanced
-from txwatch.workspace import materialize
+from txwatch.sources.lake import SILVER, Lake, Table
+from txwatch.workspace import materialize, short_lived
 
 INCOMPLETE = "quarantine/incomplete_transactions"
 PAYMENTS = "silver/payments"
@@ -24,6 +31,7 @@ STATUSES = "silver/payment_statuses"
 ACCOUNTS = "silver/accounts"
 
 
+@short_lived()
 def build_silver(
     transactions: DataFrame,
     places: DataFrame,
@@ -55,17 +63,18 @@ def start_payments(transactions: DataFrame, table: Table) -> Table:
     return table.replace(first_copies(transactions).select(*FIELDS, F.lit("history").alias("origin")))
 
 
+@short_lived()
 def merge_messages(messages: DataFrame, table: Table) -> Table:
-    """Append the payments that the table lacks. Only its ids are read, and no stored row is rewritten."""
+    """Append the payments that the table lacks. No stored row is rewritten."""
     arrived = first_messages(parse(messages, keep=["broker_time", *MESSAGE_POSITION]))
-    new = arrived.join(table.read().select("transaction_id"), "transaction_id", "left_anti")
-    return table.append(new.select(*FIELDS, F.lit("message").alias("origin")))
+    return table.append(not_yet_stored(arrived, table.read()).select(*FIELDS, F.lit("message").alias("origin")))
 
 
 def status_table(lake: Lake) -> Table:
     return lake.table(STATUSES, "filed_month")
 
 
+@short_lived()
 def upsert_statuses(load: DataFrame, table: Table) -> Table:
     """Insert a load's new payments and correct the stored ones. An older row never overwrites a newer one.
 
@@ -74,17 +83,16 @@ def upsert_statuses(load: DataFrame, table: Table) -> Table:
     """
     arrival_month = utc_month("first_seen").alias("filed_month")
     if not table.exists():
-        return table.replace(balanced(latest_statuses(load).select("*", arrival_month), "filed_month"))
+        return table.replace(latest_statuses(load).select("*", arrival_month))
 
     incoming, stored = materialize(latest_statuses(load)), table.read()
-    corrected = stored.join(incoming, "transaction_id", "left_semi")
+    corrected = stored_copies(stored, incoming)
     months = corrected.select("filed_month").union(incoming.select(arrival_month)).distinct().collect()
     touched = stored.where(F.col("filed_month").isin([row.filed_month for row in months]))
     merged = merge_statuses(
         touched.unionByName(incoming, allowMissingColumns=True), F.min("filed_month").alias("filed_month")
     )
-    filed = merged.withColumn("filed_month", F.coalesce("filed_month", arrival_month))
-    return table.replace_partitions(balanced(filed, "filed_month"))
+    return table.replace_partitions(merged.withColumn("filed_month", F.coalesce("filed_month", arrival_month)))
 
 
 def build_accounts(snapshot: DataFrame, changes: DataFrame, lake: Lake) -> DataFrame:

@@ -8,7 +8,7 @@ from txwatch.functions.text import is_filled
 from txwatch.functions.time import utc_date, utc_hour_of_day
 from txwatch.ml.labels import category_risks, with_label
 from txwatch.operators.dedup import distinct_payments
-from txwatch.operators.history_rules import ALL_RULES, PAYMENT_KEY, apply_history_rules, columns_read
+from txwatch.operators.history_rules import ALL_RULES, apply_history_rules, columns_read
 from txwatch.operators.lookback import Measure, on_timeline
 from txwatch.operators.running import Reach
 from txwatch.workspace import broadcast_if_small, materialize

@@ -37,7 +37,7 @@ class TrainingSet:
 
     @classmethod
     def as_of(cls, features: DataFrame, verdicts: DataFrame, cutoff: date, months: int = 12) -> "TrainingSet":
-        """The payments of the ``months`` before ``cutoff``, labelled by the verdicts known by then and no later ones."""
+        """The payments of the ``months`` before ``cutoff``, labelled by only the verdicts known by then."""
         rows = materialize(
             features.where(happened_between(months_before(cutoff, months), cutoff))
             .select("transaction_id", *FEATURES)
@@ -72,7 +72,7 @@ def fit_trees(training: TrainingSet, settings: TreeSettings = TreeSettings()) ->
 
 
 def fit_logistic(training: TrainingSet, penalty: float = 0.0005) -> LogisticModel | None:
-    """The model that minimises the mean log loss plus ``penalty`` times its squared weights; None without both labels."""
+    """The model of least mean log loss plus ``penalty`` times its squared weights; None without both labels."""
     if not training.has_both_labels:
         return None
     terms = scaled_terms()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from txwatch.config import RuleLimits
 from txwatch.operators.rules import with_event_time, with_risk
 from txwatch.schemas import FIELDS, MESSAGE_POSITION
+from txwatch.workspace import broadcast_if_small, materialize
 
 TIE_FIELDS = FIELDS[1:]
 STATUS_FIELDS = ("account_id", "amount", "currency", "status")
@@ -27,7 +28,8 @@ def first_per_id(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def first_copies(transactions: DataFrame, *wanted: str) -> DataFrame:
     """The copy of each payment that arrived first, whole or only as far as the fields ``wanted``."""
     fields = fields_through(*(wanted or FIELDS))
-    return first_per_id(transactions.select(*fields, "ingested_at"), ["ingested_at", *map(F.asc_nulls_last, fields[1:])])
+    ties = map(F.asc_nulls_last, fields[1:])
+    return first_per_id(transactions.select(*fields, "ingested_at"), ["ingested_at", *ties])
 
 
 def first_messages(parsed: DataFrame) -> DataFrame:
@@ -35,6 +37,17 @@ def first_messages(parsed: DataFrame) -> DataFrame:
     return first_per_id(parsed, ["broker_time", *MESSAGE_POSITION])
 
 
+def stored_copies(table: DataFrame, load: DataFrame) -> DataFrame:
+    """The rows of a large table whose id is also in a stored load. A small load spares the table a shuffle."""
+    return table.join(broadcast_if_small(load.select("transaction_id")), "transaction_id", "left_semi")
+
+
+def not_yet_stored(load: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of a load, one per id, whose id the table lacks. Of the table only the ids are read."""
+    load = materialize(load)
+    return load.join(stored_copies(table.select("transaction_id"), load), "transaction_id", "left_anti")
+
+
 def fields_through(*wanted: str) -> tuple[str, ...]:
     """The fields up to the last of those ``wanted``: all that a choice among copies needs in order to return these.
 

@@ -3,7 +3,6 @@
 Each lookup is one left join with at most one match, so it never adds, drops or regroups payments.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,7 +43,7 @@ class PlaceIndex:
             F.col("latitude").alias("place_latitude"),
             F.col("longitude").alias("place_longitude"),
         )
-        return cls(broadcast_if_small(_candidates_by_cube(located, max_km)), details, max_km)
+        return cls(broadcast_if_small(_candidates_by_cube(located, max_km)), broadcast_if_small(details), max_km)
 
     def with_place(self, rows: DataFrame) -> DataFrame:
         """Add the nearest place within range and its ``distance_km``, or nulls. Ties go to the least id."""
@@ -116,9 +115,8 @@ def with_merchant(rows: DataFrame, merchants: DataFrame) -> DataFrame:
         "merchant_id", F.col("merchant_name").alias("listed_name"), F.col("merchant_category").alias("listed_category")
     )
     by_name = merchants.groupBy(merchant_key("merchant_name").alias("_name")).agg(F.min(listing).alias("_listing"))
-    return rows.join(by_name, merchant_key("merchant_name") == F.col("_name"), "left").select(
-        *rows.columns, "_listing.*"
-    )
+    matched = rows.join(broadcast_if_small(by_name), merchant_key("merchant_name") == F.col("_name"), "left")
+    return matched.select(*rows.columns, "_listing.*")
 
 
 def enrich(rows: DataFrame, places: PlaceIndex, merchants: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Connected components and shortest distances over an undirected graph of ``(a, b)`` edges.
+"""Connected components of an undirected graph of ``(a, b)`` edges.
 
 Neighbours are only ever reduced by ``min``, which each task does before the shuffle, so a node of
 any degree is never gathered in one place. Each step is stored, which keeps plans short and lets

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from txwatch.config import HealthLimits
 from txwatch.functions.aggregates import GREATEST, TALLY
-from txwatch.functions.stats import holds, quantile_estimates
+from txwatch.functions.stats import holds, named, quantile_estimates
 from txwatch.functions.time import seconds_between, utc_hour, utc_month
 from txwatch.operators.arrival import delay_micros
 from txwatch.operators.running import Reach, Running, running
@@ -96,7 +96,7 @@ def _gaps(messages: DataFrame) -> DataFrame:
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))).alias("bits"),
         F.max(offset).alias("last"),
     )
-    present = F.transform(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.bit_get(bits, i) == 1), lambda i: base + i)
+    present = F.filter(F.sequence(base, base + 63), lambda _, index: F.bit_get(bits, index) == 1)
     neighbours = F.zip_with(
         F.concat(F.array("previous"), "present"),
         "present",
@@ -146,7 +146,7 @@ def daily_latency(payments: DataFrame, limits: HealthLimits = HealthLimits()) ->
         running(frequencies, ["transaction_date"], ["latency"], {"rank": Running(TALLY, F.col("count"))})
         .join(broadcast_if_small(days), "transaction_date")
         .groupBy("transaction_date", "txn_count")
-        .agg(percentile(50).alias("p50_seconds"), percentile(99).alias("p99_seconds"), percentile(100).alias("max_seconds"))
+        .agg(*named({"p50_seconds": percentile(50), "p99_seconds": percentile(99), "max_seconds": percentile(100)}))
         .withColumn("alert", F.col("p99_seconds") > limits.latency_seconds)
     )
 

@@ -27,8 +27,10 @@ from txwatch.session import shuffle_width
 from txwatch.workspace import broadcast_if_small, materialize
 
 BUSY_ROWS_SETTING = "spark.txwatch.busyAccountRows"
-DEFAULT_BUSY_ROWS = 10_000
-SAMPLES_OF_BUSY_ACCOUNT = 200
+DEFAULT_BUSY_ROWS = 2_000
+SAMPLES_OF_BUSY_ACCOUNT = 50
+# The second method has a fixed cost, which pays only once busy accounts hold this many times the limit between them.
+WORTH_SPLITTING = 5
 
 _ORDER = ("_time", "transaction_id")
 
@@ -84,8 +86,8 @@ def _busy_accounts(events: DataFrame) -> DataFrame | None:
     limit = int(events.sparkSession.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
     samples = min(SAMPLES_OF_BUSY_ACCOUNT, limit)
     counts = events.select("account_id").sample(samples / limit, seed=0).groupBy("account_id").count()
-    busy = broadcast_if_small(counts.where(F.col("count") >= samples).drop("count"))
-    return None if busy.isEmpty() else busy
+    busy = broadcast_if_small(counts.where(F.col("count") >= samples))
+    return busy if (busy.agg(F.sum("count")).first()[0] or 0) >= WORTH_SPLITTING * samples else None
 
 
 def _measure_quiet(events: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:

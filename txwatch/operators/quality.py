@@ -23,7 +23,7 @@ ESSENTIAL_FIELDS = ("account_id", "amount", "currency", "timestamp")
 
 def with_listing(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``_listed_account``, null unless the master has the payment's account exactly as written."""
-    listed = accounts.select(F.col("account_id").alias("_listed_account"))
+    listed = broadcast_if_small(accounts.select(F.col("account_id").alias("_listed_account")))
     return transactions.join(listed, F.col("account_id") == F.col("_listed_account"), "left")
 
 
@@ -80,9 +80,11 @@ def repeated_ids(transactions: DataFrame) -> DataFrame:
     def differs(name: str) -> Column:
         return F.expr(f"count({name}) BETWEEN 1 AND count(*) - 1 OR min({name}) <> max({name})")
 
-    # Only the few repeated ids have their fields compared.
+    # Only repeated ids have their fields compared. They are matched by hash, because the steps after
+    # a join on the id itself would rely on its partitioning, and a hot id could then not be split.
+    same_hash = F.xxhash64(transactions["transaction_id"]) == F.xxhash64(repeated["transaction_id"])
     conflicts = (
-        transactions.join(repeated, "transaction_id", "left_semi")
+        transactions.join(repeated, same_hash, "left_semi")
         .select(*FIELDS)
         .distinct()
         .groupBy("transaction_id")
@@ -99,8 +101,10 @@ def repeated_ids(transactions: DataFrame) -> DataFrame:
 def unknown_accounts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """The account ids that payments use and the master lacks, each with the listed id it may be a misspelling of."""
     spellings = accounts.groupBy(_spelling().alias("_spelling")).agg(F.min("account_id").alias("likely_account"))
+    used = transactions.select("account_id").distinct()
+    unlisted = broadcast_if_small(used.join(accounts, "account_id", "left_anti").toDF("_unlisted"))
     return (
-        transactions.join(accounts.select("account_id"), "account_id", "left_anti")
+        transactions.join(unlisted, F.col("account_id").eqNullSafe(F.col("_unlisted")), "left_semi")
         .groupBy("account_id")
         .agg(F.count("*").alias("row_count"), F.count_distinct("transaction_id").alias("txn_count"), *_arrival_span())
         .join(spellings, _spelling() == F.col("_spelling"), "left")

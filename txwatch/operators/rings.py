@@ -11,20 +11,19 @@ from pyspark.sql import functions as F
 
 from txwatch.functions.text import is_filled
 from txwatch.operators.graph import connected_components
-from txwatch.workspace import materialize
+from txwatch.workspace import broadcast_if_small, materialize
 
 
 def device_links(transactions: DataFrame) -> DataFrame:
     """One row per account and shared device, with the ``first_account`` that uses the device."""
-    uses = materialize(
-        transactions.where(is_filled("account_id") & is_filled("device_id")).select("account_id", "device_id").distinct()
-    )
+    named = transactions.where(is_filled("account_id") & is_filled("device_id"))
+    uses = materialize(named.select("account_id", "device_id").distinct())
     shared = (
         uses.groupBy("device_id")
         .agg(F.min("account_id").alias("first_account"), F.count("*").alias("accounts"))
         .where(F.col("accounts") > 1)
     )
-    return uses.join(materialize(shared), "device_id")
+    return uses.join(broadcast_if_small(shared), "device_id")
 
 
 def device_rings(rows: DataFrame) -> DataFrame:
@@ -39,21 +38,24 @@ def device_rings(rows: DataFrame) -> DataFrame:
         F.count("*").alias("ring_size"),
         F.count("is_fraud_suspect").alias("suspect_accounts"),
     )
-    return members.join(materialize(rings), "component").select("account_id", *rings.columns[1:])
+    return members.join(broadcast_if_small(rings), "component").select("account_id", *rings.columns[1:])
 
 
 def exposure(transactions: DataFrame, sources: DataFrame) -> DataFrame:
     """For each account that a chain of shared devices ties to one of ``sources``, the ``hops`` to the nearest."""
     links = materialize(device_links(transactions).select("account_id", "device_id"))
     seeds = sources.where(is_filled("account_id")).select("account_id", F.col("account_id").alias("source_account"))
-    frontiers = [materialize(seeds.distinct())]
 
     def spread(reached: DataFrame, across: str, to: str) -> DataFrame:
         return links.join(reached, across).groupBy(to).agg(F.min("source_account").alias("source_account"))
 
+    frontiers = [broadcast_if_small(seeds.distinct())]
     while not frontiers[-1].isEmpty():
-        neighbours = spread(spread(frontiers[-1], "account_id", "device_id"), "device_id", "account_id")
-        known = reduce(DataFrame.union, frontiers[-2:])
-        frontiers.append(materialize(neighbours.join(known, "account_id", "left_anti")))
+        devices = broadcast_if_small(spread(frontiers[-1], "account_id", "device_id"))
+        # Links run both ways, so a neighbour that was reached before is in one of the last two frontiers.
+        neighbours = spread(devices, "device_id", "account_id")
+        for known in frontiers[-2:]:
+            neighbours = neighbours.join(known, "account_id", "left_anti")
+        frontiers.append(broadcast_if_small(neighbours))
     numbered = (f.select("account_id", F.lit(hops).alias("hops"), "source_account") for hops, f in enumerate(frontiers))
     return reduce(DataFrame.union, numbered)

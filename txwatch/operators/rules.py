@@ -8,22 +8,7 @@ from pyspark.sql import functions as F
 from txwatch.config import RISK_LEVELS, RuleLimits
 from txwatch.functions.stats import holds, once
 from txwatch.functions.time import parse_instant, utc_date
-from txwatch.schemas import FIELDS
-
-SCORED_COLUMNS = (
-    *FIELDS,
-    "event_time",
-    "txn_count_5min",
-    "velocity_flag",
-    "high_amount_flag",
-    "card_testing_flag",
-    "amount_flag",
-    "geo_flag",
-    "is_fraud_suspect",
-    "risk_score",
-    "risk_level",
-    "processed_at",
-)
+from txwatch.schemas import SCORED_COLUMNS
 
 RULE_INPUTS = ("amount", "transaction_type", "channel", "location_country")
 

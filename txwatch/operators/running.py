@@ -67,13 +67,13 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals:
 
     restarts = sorted({total.restart for total in totals.values() if total.restart})
     sliced = _with_cells(keyed, keys, order, restarts, cuts)
-    cell = ["_slice", "_tie", *(f"_cell{name}" for name in restarts), *keys]
+    cell = [*sliced.columns[len(keyed.columns) :], *keys]
     local = sliced.repartition(shuffle_width(rows.sparkSession), *cell).withColumns(_within(cell, order, totals))
     carried = broadcast_if_small(_carried(sliced, keys, cell, order, restarts, totals))
     joined = local.join(carried, [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in cell], "left")
     for name, total in totals.items():
-        carry = F.col(f"_carried_{name}")
-        joined = joined.withColumn(name, total.aggregate.merge(carry, F.when(~_carry_is_whole(total), F.col(name))))
+        own = F.when(~_carry_is_whole(total, cell), F.col(name))
+        joined = joined.withColumn(name, total.aggregate.merge(F.col(f"_carried_{name}"), own))
     return joined.select(*rows.columns, *totals)
 
 
@@ -139,15 +139,15 @@ def _with_cells(
     """
     located = rows.join(cuts.by_key, F.struct(*keys) == F.col("_cut_key"), "left").withColumn("_slice", F.lit(0))
     number, first = F.col("_slice"), F.col(order[0])
-    bounds, point, tie = "_cut_firsts", first, F.lit(None).cast("int")
+    bounds, point = "_cut_firsts", first
+    cell = {"_slice": number, **{f"_cell{name}": F.col(name) for name in restarts}}
     if cuts.split_a_tie:
         bounds, point = "_cuts", F.struct(*order)
-        tie = F.when(first.isin(F.get("_cut_firsts", number - 1), F.get("_cut_firsts", number)), first)
+        cell["_tie"] = F.when(first.isin(F.get("_cut_firsts", number - 1), F.get("_cut_firsts", number)), first)
     # A binary search, unrolled, for the number of cuts at or before the row.
     for stride in (2**bit for bit in reversed(range(cuts.most.bit_length()))):
         passed = F.get(bounds, number + (stride - 1)) <= point
         located = located.withColumn("_slice", number + F.when(passed, stride).otherwise(0))
-    cell = {"_slice": number, "_tie": tie, **{f"_cell{name}": F.col(name) for name in restarts}}
     return located.select(*rows.columns, *(F.when(F.isnotnull(bounds), part).alias(n) for n, part in cell.items()))
 
 
@@ -170,11 +170,11 @@ def _carried(
     for name, total in totals.items():
         carry = over_cells(name, total.reach)
         if total.reach is Reach.THROUGH:
-            carry = F.when(_carry_is_whole(total), carry).otherwise(over_cells(name, Reach.PRECEDING))
+            carry = F.when(_carry_is_whole(total, cell), carry).otherwise(over_cells(name, Reach.PRECEDING))
         carries[f"_carried_{name}"] = carry
     return cells.select(*named(carries))
 
 
-def _carry_is_whole(total: Running) -> Column:
+def _carry_is_whole(total: Running, cell: Sequence[str]) -> Column:
     """Tied rows reach all cells of their tie, their own included, so the carry is the whole answer."""
-    return F.isnotnull("_tie") if total.reach is Reach.THROUGH else F.lit(False)
+    return F.isnotnull("_tie") if "_tie" in cell and total.reach is Reach.THROUGH else F.lit(False)

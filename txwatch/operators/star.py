@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from txwatch.config import RISK_LEVELS
 from txwatch.functions.text import is_filled
 from txwatch.operators.enrich import with_merchant
-from txwatch.operators.rules import risk_level
 
 FACT_COLUMNS = ("transaction_id", "transaction_date", "account_id", "merchant_id", "risk_score", "amount", "currency")
 STAR_INPUTS = (*FACT_COLUMNS[:3], *FACT_COLUMNS[4:], "merchant_name", "channel", "device_id", "event_time")
@@ -45,8 +44,7 @@ def account_dimension(payments: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def risk_dimension(spark: SparkSession) -> DataFrame:
-    score = F.col("id").cast("int")
-    return spark.range(0, len(RISK_LEVELS), 1, 1).select(score.alias("risk_score"), risk_level(score).alias("risk_level"))
+    return spark.tvf.posexplode(F.lit(list(RISK_LEVELS))).toDF("risk_score", "risk_level")
 
 
 @dataclass(frozen=True)

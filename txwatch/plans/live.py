@@ -1,6 +1,6 @@
 """The stateful streams, each taken through a replay of the landed payments in their order of arrival."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,8 @@ from txwatch.sources.inputs import Inputs, stream_parquet
 from txwatch.sources.lake import Lake
 from txwatch.streaming import accounts, history, windows
 from txwatch.streaming.replay import Replay
-from txwatch.streaming.sinks import Sinks, run
-from txwatch.workspace import scratch_folder
+from txwatch.streaming.sinks import Job, run
+from txwatch.workspace import scratch_folder, short_lived
 
 
 def stream_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,6 +37,7 @@ def stream_alert_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _replayed(spark, sf_dir, windows.alert_case_sink, windows.ALERT_CASES, ["account_id", *RULE_INPUTS])
 
 
+@short_lived()
 def stream_ledger_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each payment with the journal entries booked within an hour of it, or with nulls."""
     inputs, lake = Inputs(spark, sf_dir), Lake.fresh(spark)
@@ -69,6 +70,7 @@ def fraud_decision_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _replayed(spark, sf_dir, job, history.DECISIONS)
 
 
+@short_lived()
 def cdc_upsert_stream(spark: SparkSession, sf_dir: str, deliveries: int = 3) -> DataFrame:
     """The account table after its change feed has arrived out of order, with a restart between deliveries."""
     inputs, lake = Inputs(spark, sf_dir), Lake.fresh(spark)
@@ -86,9 +88,8 @@ def _rule_findings(spark: SparkSession, sf_dir: str, rule: HistoryRule) -> DataF
     return _replayed(spark, sf_dir, job, history.RULE_FINDINGS, fields_through("account_id", *rule.reads))
 
 
-def _replayed(
-    spark: SparkSession, sf_dir: str, job: Callable[[DataFrame, Lake], Sinks], table: str, fields: Sequence[str] = FIELDS
-) -> DataFrame:
+@short_lived()
+def _replayed(spark: SparkSession, sf_dir: str, job: Job, table: str, fields: Sequence[str] = FIELDS) -> DataFrame:
     """The table that ``job`` writes. Beside their times, only the ``fields`` that it reads are replayed."""
     lake = Lake.fresh(spark)
     replay = Replay(_timed(Inputs(spark, sf_dir).read("transactions"), fields))

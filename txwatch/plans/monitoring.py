@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txwatch.functions.time import instant_of
 from txwatch.jobs import gold, layers
 from txwatch.operators import injection, messages, rules
-from txwatch.schemas import ALERT_SUMMARY, ENRICHMENT_SUMMARY, FIELDS, MESSAGE_POSITION
+from txwatch.schemas import ALERT_SUMMARY, ENRICHMENT_SUMMARY, FIELDS, MESSAGE_POSITION, SCORED, TRANSACTION
 from txwatch.sources.inputs import Inputs
 from txwatch.sources.lake import ALERTS, BRONZE, Lake
 from txwatch.sources.topics import ALERT_TOPIC, ENRICHED_TOPIC, RAW_TOPIC, FolderTopic
@@ -21,7 +21,7 @@ MID_MARCH = date(2025, 3, 15)
 
 def parse_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields of every message that is a complete JSON object and names a transaction."""
-    return messages.parse(Inputs(spark, sf_dir).read("raw_messages"))
+    return messages.parse(Inputs(spark, sf_dir).read_to_parse("raw_messages"))
 
 
 def event_time_utc(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def score_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def suspect_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The monitor's alerts computed in one batch, each with the place in the log of the message that raised it."""
-    parsed = messages.parse(Inputs(spark, sf_dir).read("raw_messages"), keep=MESSAGE_POSITION)
+    parsed = messages.parse(Inputs(spark, sf_dir).read_to_parse("raw_messages"), keep=MESSAGE_POSITION)
     return rules.alerts(parsed, keep=MESSAGE_POSITION).drop("processed_at")
 
 
@@ -59,7 +59,7 @@ def planted_pattern_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
 def messages_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fate of every message after one run through bronze, quarantine, silver and gold."""
     inputs, lake = Inputs(spark, sf_dir), Lake.fresh(spark)
-    layers.run_layers(inputs.read("raw_messages"), inputs.read("accounts"), lake)
+    layers.run_layers(inputs.read_to_parse("raw_messages"), inputs.read("accounts"), lake)
     return layers.message_fates(lake)
 
 
@@ -67,14 +67,14 @@ def fraud_monitor_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alert table once the monitor has drained the log."""
     lake = Lake.fresh(spark)
     run(monitor.monitor_sinks(Inputs(spark, sf_dir).stream("raw_messages"), lake), lake)
-    return lake.read(ALERTS)
+    return lake.read(ALERTS, SCORED)
 
 
 def bronze_ingest_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze table once its stream has drained the log."""
     lake = Lake.fresh(spark)
     run(monitor.bronze_sink(Inputs(spark, sf_dir).stream("raw_messages"), lake), lake)
-    return lake.read(BRONZE)
+    return lake.read(BRONZE, TRANSACTION)
 
 
 def monitor_restart_after_stop(spark: SparkSession, sf_dir: str, stop_at: date = MID_MARCH) -> DataFrame:
@@ -88,8 +88,8 @@ def monitor_restart_after_stop(spark: SparkSession, sf_dir: str, stop_at: date =
 
     def written(moment: str) -> list[DataFrame]:
         """Reading a stream's table fixes its list of files, so these keep showing it as it is now."""
-        tables = {f"bronze_rows{moment}": BRONZE, f"alert_rows{moment}": ALERTS}
-        return [lake.read(name).select("transaction_id", F.lit(tag).alias("tag")) for tag, name in tables.items()]
+        tables = {"bronze_rows": lake.read(BRONZE, TRANSACTION), "alert_rows": lake.read(ALERTS, SCORED)}
+        return [rows.select("transaction_id", F.lit(tag + moment).alias("tag")) for tag, rows in tables.items()]
 
     topic.mirror(earlier)
     start_and_drain()
@@ -111,7 +111,7 @@ def live_topic_tail(spark: SparkSession, sf_dir: str, joins_at: date = date(2025
     tail = topic.tail(lake.path(monitor.TAIL_START))
     topic.mirror(arriving)
     run(monitor.monitor_sinks(tail, lake), lake)
-    return lake.read(ALERTS)
+    return lake.read(ALERTS, SCORED)
 
 
 def publish_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def silver_incremental_merge(spark: SparkSession, sf_dir: str, cut: date = MID_M
     """One row per payment after two batches of messages, and a replay of the first, are merged into history."""
     inputs = Inputs(spark, sf_dir)
     table = silver.start_payments(inputs.read("transactions"), Lake.fresh(spark).table(silver.PAYMENTS))
-    earlier, later = split_log(inputs.read("raw_messages"), cut)
+    earlier, later = split_log(inputs.read_to_parse("raw_messages"), cut)
     for batch in (earlier, later, earlier):
         silver.merge_messages(batch, table)
     return table.read()

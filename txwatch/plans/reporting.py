@@ -53,11 +53,11 @@ def gold_daily_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fraud_daily_refresh(spark: SparkSession, sf_dir: str, cutoff: date = date(2025, 2, 1)) -> DataFrame:
-    """The daily counts as built at ``cutoff`` and then refreshed with all that arrived later."""
+    """The daily counts as built at ``cutoff`` and then refreshed, twice over, with all that arrived later."""
     transactions, counts = Inputs(spark, sf_dir).read("transactions"), gold.DailyCounts(Lake.fresh(spark))
     is_earlier = F.col("ingested_at") < instant_of(cutoff)
-    counts.add(transactions.where(is_earlier))
-    counts.add(transactions.where(~is_earlier))
+    for in_load in (is_earlier, ~is_earlier, ~is_earlier):
+        counts.add(transactions.where(in_load))
     return counts.read()
 
 

@@ -11,12 +11,12 @@ from txwatch.sources.lake import Lake
 
 def union_channel_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The payments of the ATM, POS, mobile and online feeds in one table."""
-    return bronze.combine_feeds(Inputs(spark, sf_dir).read("channel_feeds"), Lake.fresh(spark))
+    return bronze.combine_feeds(Inputs(spark, sf_dir).read_to_parse("channel_feeds"), Lake.fresh(spark))
 
 
 def schema_evolution_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Loads of every payload version, read together under the widest schema."""
-    return bronze.append_versioned_loads(Inputs(spark, sf_dir).read("channel_feeds"), Lake.fresh(spark))
+    return bronze.append_versioned_loads(Inputs(spark, sf_dir).read_to_parse("channel_feeds"), Lake.fresh(spark))
 
 
 def bronze_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def bronze_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = bronze.monthly_table(Lake.fresh(spark))
     before = bronze.compact(bronze.append_daily_loads(Inputs(spark, sf_dir).read("transactions"), table))
     after = bronze.files_by_month(table).select("load_month", F.col("files").alias("files_after"))
-    return table.read().groupBy("load_month").agg(*_row_and_id_counts()).join(before, "load_month").join(after, "load_month")
+    contents = table.read().groupBy("load_month").agg(*_row_and_id_counts())
+    return contents.join(before, "load_month").join(after, "load_month")
 
 
 def gold_zorder_layout(spark: SparkSession, sf_dir: str) -> DataFrame:

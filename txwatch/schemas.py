@@ -4,6 +4,8 @@ from pyspark.sql import types as T
 
 _TEXT = T.StringType()
 _NUMBER = T.DoubleType()
+_FLAG = T.BooleanType()
+_INT = T.IntegerType()
 _LONG = T.LongType()
 _INSTANT = T.TimestampType()
 
@@ -36,6 +38,23 @@ TRANSACTION = record(
 FIELDS = tuple(TRANSACTION.fieldNames())
 NUMBER_FIELDS = tuple(field.name for field in TRANSACTION if field.dataType == _NUMBER)
 
+# A payment with what the rules made of it: the row of the alert table.
+SCORED = record(
+    TRANSACTION,
+    event_time=_INSTANT,
+    txn_count_5min=_INT,
+    velocity_flag=_FLAG,
+    high_amount_flag=_FLAG,
+    card_testing_flag=_FLAG,
+    amount_flag=_FLAG,
+    geo_flag=_FLAG,
+    is_fraud_suspect=_FLAG,
+    risk_score=_INT,
+    risk_level=_TEXT,
+    processed_at=_INSTANT,
+)
+SCORED_COLUMNS = tuple(SCORED.fieldNames())
+
 ACCOUNT_STATE = record(
     customer_name=_TEXT, segment=_TEXT, home_country=_TEXT, account_status=_TEXT, opened_on=T.DateType()
 )
@@ -53,9 +72,7 @@ MESSAGE = record(
 MESSAGE_POSITION = ("msg_partition", "msg_offset")
 
 # What a consumer needs of an alert message in order to route it.
-ALERT_SUMMARY = record(
-    transaction_id=_TEXT, amount=_NUMBER, event_time=_INSTANT, risk_score=T.IntegerType(), risk_level=_TEXT
-)
+ALERT_SUMMARY = record(transaction_id=_TEXT, amount=_NUMBER, event_time=_INSTANT, risk_score=_INT, risk_level=_TEXT)
 
 # Where an enriched message came from, and what was added to it.
 ENRICHMENT_SUMMARY = record(
@@ -73,9 +90,7 @@ ENRICHMENT_SUMMARY = record(
 INPUT_TABLES = {
     "transactions": record(TRANSACTION, ingested_at=_INSTANT),
     "raw_messages": MESSAGE,
-    "channel_feeds": record(
-        record_id=_LONG, feed=_TEXT, schema_version=T.IntegerType(), payload=_TEXT, received_at=_INSTANT
-    ),
+    "channel_feeds": record(record_id=_LONG, feed=_TEXT, schema_version=_INT, payload=_TEXT, received_at=_INSTANT),
     "ledger_entries": record(
         entry_id=_LONG,
         transaction_id=_TEXT,
@@ -84,7 +99,7 @@ INPUT_TABLES = {
         currency=_TEXT,
         booked_at=_INSTANT,
     ),
-    "fraud_labels": record(label_id=_LONG, transaction_id=_TEXT, label=T.IntegerType(), labelled_at=_INSTANT),
+    "fraud_labels": record(label_id=_LONG, transaction_id=_TEXT, label=_INT, labelled_at=_INSTANT),
     "accounts": T.StructType([*record(account_id=_TEXT), *ACCOUNT_STATE]),
     "account_changes": record(
         change_id=_LONG, account_id=_TEXT, op=_TEXT, ts_ms=_LONG, row_before=ACCOUNT_STATE, row_after=ACCOUNT_STATE

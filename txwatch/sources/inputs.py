@@ -25,14 +25,19 @@ class Inputs:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self._spread(name, self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name)))
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
-    def stream(self, name: str, **options: str) -> DataFrame:
-        return self._spread(name, stream_parquet(self.spark, self.path(name), INPUT_TABLES[name], **options))
+    def read_to_parse(self, name: str) -> DataFrame:
+        """Read a table whose JSON text is about to be parsed."""
+        return self._spread(name, self.read(name))
+
+    def stream(self, name: str) -> DataFrame:
+        return self._spread(name, stream_parquet(self.spark, self.path(name), INPUT_TABLES[name]))
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Parsing JSON costs far more than moving it, so a table too small for its scan to split is shared out."""
-        if name in _JSON_TABLES and Location(self.spark, self.path(name)).size() in _SPREAD_BYTES:
+        """Parsing JSON costs far more than moving it, so a lone file that a scan cannot split is shared out."""
+        file = Location(self.spark, self.path(name))
+        if name in _JSON_TABLES and file.is_file() and file.size() in _SPREAD_BYTES:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, _JSON_TABLES[name])
         return rows
 

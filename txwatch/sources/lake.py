@@ -1,12 +1,13 @@
 """The lake: Parquet tables under one root, written beside their earlier state and never over it."""
 
+import math
+import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txwatch.session import PARQUET_DEFAULTS, concurrently, preferring, shuffle_width
@@ -31,14 +32,17 @@ class Table:
     Spark's overwrite mode deletes before it writes, so a job that fails leaves no table and a job
     cannot read the table it replaces. Here each write goes to a new folder, and a small pointer
     file then names the folders that make up the table. Until it does, readers see the earlier state.
+
+    An object deletes only folders that it wrote itself, once they have been out of use for ``grace_seconds``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), grace_seconds: float = 0):
         self.spark = spark
         self.location = Location(spark, path)
-        self.partition_by = tuple(partition_by)
         self._pointer = Pointer(self.location / "_current")
-        self._own_folders: set[str] = set()
+        self.partition_by = tuple(self._state().get("partition_by", partition_by))
+        self._grace_seconds = grace_seconds
+        self._kept_until: dict[str, float] = {}
 
     def exists(self) -> bool:
         return self._pointer.get() is not None
@@ -91,8 +95,6 @@ class Table:
         return self._pointer.get() or {"schema": StructType().jsonValue(), "folders": [], "batch_id": -1}
 
     def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         paths = [f"{self.location.path}/{folder}" for folder in folders]
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(self.spark))}
         with preferring(self.spark, listing):
@@ -106,16 +108,17 @@ class Table:
         with preferring(rows.sparkSession, _WRITE_DEFAULTS if self.partition_by else PARQUET_DEFAULTS):
             rows.write.partitionBy(*self.partition_by).parquet(f"{self.location.path}/{name}")
         written = self._leaf_folders(name)
-        self._own_folders.update(written)
+        self._kept_until |= dict.fromkeys(written, math.inf)
         return written
 
     def _publish(self, folders: list[str], schema: StructType, batch_id: int = -1) -> "Table":
-        """Point readers at ``folders``, then delete the other folders that this very object wrote."""
-        last_batch = max(batch_id, self._state()["batch_id"])
-        self._pointer.set({"schema": schema.jsonValue(), "folders": folders, "batch_id": last_batch})
-        for folder in self._own_folders.difference(folders):
-            (self.location / folder).remove()
-        self._own_folders.intersection_update(folders)
+        layout = {"schema": schema.jsonValue(), "partition_by": self.partition_by, "folders": folders}
+        self._pointer.set({**layout, "batch_id": max(batch_id, self._state()["batch_id"])})
+        for folder in self._kept_until.keys() - folders:
+            self._kept_until[folder] = min(self._kept_until[folder], time.monotonic() + self._grace_seconds)
+            if self._kept_until[folder] <= time.monotonic():
+                (self.location / folder).remove()
+                del self._kept_until[folder]
         return self
 
     def _widened(self, incoming: StructType) -> StructType:
@@ -166,7 +169,9 @@ class Lake:
         """Replace several independent tables side by side, and return them as read back."""
         return concurrently(self.spark, (partial(self.save, name, rows) for name, rows in tables.items()))
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table, whether a batch job or a stream wrote it."""
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Read a table, whether a batch job or a stream wrote it. A stream's needs ``schema`` while it has no files."""
         table = self.table(name)
-        return table.read() if table.exists() else self.spark.read.parquet(self.path(name)).drop("batch")
+        if table.exists():
+            return table.read()
+        return self.spark.read.load(self.path(name), "parquet", schema).drop("batch")

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 
 from txwatch.operators.changes import latest_states, merge_changes, snapshot_states
-from txwatch.sources.lake import Lake
+from txwatch.sources.lake import Lake, Table
 from txwatch.streaming.sinks import Sinks, batch_sink
 
 LIVE_ACCOUNTS = "live/accounts"
 
+# How long a reader has to finish with a version of the table after the next one appears.
+READER_GRACE_SECONDS = 900
+
 
 def account_upsert_sink(changes: DataFrame, snapshot: DataFrame, lake: Lake) -> Sinks:
     """Apply each micro-batch of changes to the stored accounts, which start out as ``snapshot``."""
-    table = lake.table(LIVE_ACCOUNTS)
+    table = Table(lake.spark, lake.path(LIVE_ACCOUNTS), grace_seconds=READER_GRACE_SECONDS)
     if not table.exists():
         table.replace(latest_states(snapshot_states(snapshot)))
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.config import DecisionBands
@@ -19,11 +19,10 @@ from txwatch.functions.time import micros
 from txwatch.ml.decisions import decide
 from txwatch.ml.features import FEATURE_INPUTS, with_features
 from txwatch.ml.models import Model
-from txwatch.operators.arrival import is_on_time
 from txwatch.operators.history_rules import ALL_RULES, PAYMENT_KEY, HistoryRule, apply_history_rules, columns_read
 from txwatch.operators.rules import with_event_time
 from txwatch.sources.lake import Lake, Table
-from txwatch.streaming.lateness import set_aside, settled, watermarked
+from txwatch.streaming.lateness import on_time, set_aside, settled
 from txwatch.streaming.sinks import Sinks, append_once, batch_sink, table_sink
 from txwatch.workspace import broadcast_if_small, materialize
 
@@ -44,7 +43,7 @@ class AccountMemory:
 
     table: Table
     rules: Sequence[HistoryRule]
-    sweep_every: int = 16
+    sweep_every: int = 32
 
     def recall(self, payments: DataFrame) -> DataFrame | None:
         """What is remembered of the accounts that made ``payments``."""
@@ -94,14 +93,10 @@ def decision_sinks(
         return decisions.select(*PAYMENT_KEY, "fraud_score", "fraud_flags", "is_fraud", "review_required")
 
     rows = with_event_time(transactions)
-    undecided = table_sink(set_aside(rows, _is_accepted()), lake, UNDECIDED)
+    undecided = table_sink(set_aside(rows, F.isnotnull("account_id")), lake, UNDECIDED)
     return _judging_sink(rows, lake, DECISIONS, FEATURE_INPUTS, ALL_RULES, judge) | undecided
 
 
-def _is_accepted() -> Column:
-    return is_on_time() & F.col("account_id").isNotNull()
-
-
 def _judging_sink(
     rows: DataFrame, lake: Lake, name: str, columns: Sequence[str], rules: Sequence[HistoryRule], judge: Judge
 ) -> Sinks:
@@ -118,5 +113,5 @@ def _judging_sink(
         if newest is not None:
             memory.remember(payments, newest, batch_id)
 
-    released = settled(watermarked(rows, _is_accepted()), PAYMENT_KEY, columns[len(PAYMENT_KEY) :])
+    released = settled(on_time(rows, F.isnotnull("account_id")), PAYMENT_KEY, columns[len(PAYMENT_KEY) :])
     return batch_sink(released.select(*columns), name, handle)

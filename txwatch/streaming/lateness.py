@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.functions.time import instant_of, interval
-from txwatch.operators.arrival import ALLOWED_LATENESS
+from txwatch.operators.arrival import ALLOWED_LATENESS, is_on_time
 from txwatch.operators.dedup import fields_through, least_copy
 
 # A row with this arrival time says that no more will follow, which closes every open window.
@@ -21,16 +21,24 @@ END_OF_INPUT = datetime(9999, 1, 1, tzinfo=UTC)
 WATERMARK_DELAY = ALLOWED_LATENESS + timedelta(seconds=1)
 
 
-def watermarked(rows: DataFrame, accepted: Column, time: str = "event_time", arrival: str = "ingested_at") -> DataFrame:
-    """The ``accepted`` rows, under a watermark on ``time`` that only they and the end of the input move."""
+def on_time(rows: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """The payments that arrived on time, or the ``wanted`` ones of them, under a watermark that all of them move."""
     end = instant_of(END_OF_INPUT)
-    counted_at = F.when(F.col(arrival) == end, end).when(accepted, F.col(time))
-    timed = rows.withColumn(time, counted_at).where(F.col(time).isNotNull())
-    return timed.withWatermark(time, interval(WATERMARK_DELAY)).where(F.col(time) < end)
+    counted_at = F.when(F.col("ingested_at") == end, end).when(is_on_time(), F.col("event_time"))
+    return watermarked(rows.withColumn("event_time", counted_at), "event_time", wanted)
 
 
-def set_aside(rows: DataFrame, accepted: Column) -> DataFrame:
-    """The payments that ``watermarked`` leaves out."""
+def watermarked(rows: DataFrame, time: str, wanted: Column | None = None) -> DataFrame:
+    """Let all rows that have a ``time`` move a watermark, then drop the end mark and those not ``wanted``."""
+    end = instant_of(END_OF_INPUT)
+    # One comparison with the time, because a filter on other columns alone would be pushed below the watermark.
+    is_kept = F.col(time) < (end if wanted is None else F.when(wanted, end))
+    return rows.where(F.isnotnull(time)).withWatermark(time, interval(WATERMARK_DELAY)).where(is_kept)
+
+
+def set_aside(rows: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """The payments that ``on_time`` leaves out."""
+    accepted = is_on_time() if wanted is None else is_on_time() & wanted
     return rows.where(~accepted & (F.col("ingested_at") != instant_of(END_OF_INPUT)))
 
 

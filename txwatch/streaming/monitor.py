@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from txwatch.config import RuleLimits
 from txwatch.operators.enrich import PlaceIndex, enrich
 from txwatch.operators.messages import encode, parse, with_rejection
-from txwatch.operators.rules import SCORED_COLUMNS, alerts, score
-from txwatch.schemas import MESSAGE_POSITION
+from txwatch.operators.rules import alerts, score
+from txwatch.schemas import MESSAGE_POSITION, SCORED_COLUMNS
 from txwatch.sources.lake import ALERTS, BRONZE, Lake
 from txwatch.sources.topics import Topic
 from txwatch.streaming.sinks import Sinks, append_once, batch_sink, table_sink

@@ -15,6 +15,7 @@ from txwatch.sources.lake import Lake
 from txwatch.workspace import short_lived
 
 Sinks = dict[str, DataStreamWriter]
+Job = Callable[[DataFrame, Lake], Sinks]
 
 LIVE_INTERVAL = timedelta(seconds=10)
 

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from txwatch.config import RuleLimits
 from txwatch.functions.time import interval, utc_date
-from txwatch.operators.arrival import is_on_time
 from txwatch.operators.dedup import TIE_FIELDS
 from txwatch.operators.history_rules import PAYMENT_KEY
 from txwatch.operators.reports import FRAUD_DIMENSIONS, fraud_counts
 from txwatch.operators.rules import with_event_time, with_risk
 from txwatch.sources.lake import Lake
-from txwatch.streaming.lateness import set_aside, settled, watermarked
+from txwatch.streaming.lateness import on_time, set_aside, settled, watermarked
 from txwatch.streaming.sinks import Sinks, table_sink
 
 DISTINCT_PAYMENTS = "live/payments"
@@ -26,14 +25,13 @@ LEDGER_MATCHES = "live/ledger_matches"
 def dedup_sinks(transactions: DataFrame, lake: Lake) -> Sinks:
     """Write each payment that arrives on time once, and the late, early and undated rows to a side table."""
     rows = with_event_time(transactions)
-    payments = settled(watermarked(rows, is_on_time()), ["transaction_id", "event_time"], TIE_FIELDS)
-    untimely = set_aside(rows, is_on_time())
-    return table_sink(payments, lake, DISTINCT_PAYMENTS) | table_sink(untimely, lake, UNTIMELY_PAYMENTS)
+    payments = settled(on_time(rows), ["transaction_id", "event_time"], TIE_FIELDS)
+    return table_sink(payments, lake, DISTINCT_PAYMENTS) | table_sink(set_aside(rows), lake, UNTIMELY_PAYMENTS)
 
 
 def hourly_fraud_sink(transactions: DataFrame, lake: Lake, limits: RuleLimits = RuleLimits()) -> Sinks:
     """Write each hour's fraud counts once no more of its rows can arrive on time."""
-    rows = watermarked(with_risk(with_event_time(transactions), limits), is_on_time())
+    rows = on_time(with_risk(with_event_time(transactions), limits))
     counts = fraud_counts(rows, F.window("event_time", "1 hour"), *FRAUD_DIMENSIONS)
     return table_sink(counts.select(F.col("window.start").alias("hour_start"), *counts.columns[1:]), lake, HOURLY_FRAUD)
 
@@ -42,9 +40,9 @@ def alert_case_sink(
     transactions: DataFrame, lake: Lake, gap: timedelta = timedelta(minutes=30), limits: RuleLimits = RuleLimits()
 ) -> Sinks:
     """Write one case for each run of an account's alerts that no pause longer than ``gap`` breaks."""
-    is_alert = is_on_time() & F.col("account_id").isNotNull() & F.col("is_fraud_suspect")
+    is_alert = F.col("account_id").isNotNull() & F.col("is_fraud_suspect")
     cases = (
-        watermarked(with_risk(with_event_time(transactions), limits), is_alert)
+        on_time(with_risk(with_event_time(transactions), limits), is_alert)
         .groupBy("account_id", F.session_window("event_time", interval(gap)))
         .agg(
             F.min("event_time").alias("case_start"),
@@ -64,8 +62,8 @@ def ledger_match_sink(
     The date is part of the join key, so an id that a faulty sender uses for ever is spread over tasks.
     """
     event_time, booked_at = F.col("event_time"), F.col("booked_at")
-    payments = watermarked(with_event_time(transactions), is_on_time()).select(*PAYMENT_KEY)
-    entries = watermarked(ledger, F.col("transaction_id").isNotNull(), "booked_at", "booked_at").select(
+    payments = on_time(with_event_time(transactions)).select(*PAYMENT_KEY)
+    entries = watermarked(ledger, "booked_at").select(
         "entry_id",
         "booked_at",
         F.col("transaction_id").alias("booked_id"),

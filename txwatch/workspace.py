@@ -56,7 +56,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 
 @contextmanager
 def short_lived() -> Iterator[None]:
-    """Delete the intermediate results made within a block when it ends, so that a stream leaves none behind."""
+    """Delete the intermediate results made within a block, or by a decorated job, as soon as it ends."""
     with ExitStack() as block:
         block.callback(_cleanup.reset, _cleanup.set(block))
         yield
