@@ -47,12 +47,15 @@ def lake(spark, tmp_path) -> Lake:
 @pytest.fixture
 def setting(spark) -> Iterator:
     """Sets session settings for the length of one test."""
-    keys = []
+    earlier = {}
 
     def apply(key: str, value: object) -> None:
-        keys.append(key)
+        earlier.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, str(value))
 
     yield apply
-    for key in keys:
-        spark.conf.unset(key)
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

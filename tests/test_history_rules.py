@@ -109,3 +109,10 @@ def test_a_large_key_is_spread_over_tasks_without_changing_its_totals(spark, set
 
     assert_same_rows(rows_of(result.select("n", *totals)), [expected(*row) for row in rows])
     assert max(map(len, result.rdd.glom().collect())) < len(rows) / 3
+
+
+def test_a_key_can_be_cut_into_as_many_slices_as_a_large_cluster_needs(spark, setting):
+    setting(SLICE_ROWS_SETTING, 4)
+    setting("spark.sql.shuffle.partitions", 600)
+    ranked = running(spark.range(20_000), [], ["id"], {"rank": Running(TALLY, F.lit(1))})
+    assert tuple(ranked.agg(F.count("*"), F.bool_and(F.col("rank") == F.col("id") + 1)).first()) == (20_000, True)

@@ -1,14 +1,17 @@
 """How the streaming jobs behave across micro-batches, restarts and failures."""
 
+import os
+import signal
+import threading
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import StreamingQuery
 
 from tests.compare import column, ids_in
 from tests.records import ABUJA, DAY, HOUR, MINUTE, NOWHERE, deliver, message, moment, payment, table
 from txwatch.jobs.gold import backfill_alerts
+from txwatch.operators.dedup import flooding_ids
 from txwatch.operators.history_rules import ALL_RULES, HighVelocity
 from txwatch.operators.rules import with_event_time
 from txwatch.schemas import INPUT_TABLES
@@ -68,14 +71,13 @@ def test_one_failing_sink_stops_a_live_job(spark, lake, live_log):
     assert spark.streams.active == []
 
 
-def test_an_interrupt_stops_every_sink(spark, lake, live_log, monkeypatch):
-    def interrupt(*_):
-        assert len(spark.streams.active) == 3
-        raise KeyboardInterrupt
+def test_an_interrupt_stops_every_sink(spark, lake, live_log):
+    def interrupt_soon(*_):
+        threading.Timer(0.2, os.kill, [os.getpid(), signal.SIGINT]).start()
 
-    monkeypatch.setattr(StreamingQuery, "awaitTermination", interrupt)
+    sinks = monitor.monitor_sinks(live_log, lake) | batch_sink(live_log, "operator", interrupt_soon)
     with pytest.raises(KeyboardInterrupt):
-        run(monitor.monitor_sinks(live_log, lake), lake, LIVE_INTERVAL)
+        run(sinks, lake, LIVE_INTERVAL)
     assert spark.streams.active == []
 
 
@@ -115,6 +117,19 @@ def test_an_alert_that_arrives_out_of_order_joins_two_cases(lake):
     assert ends == {3: moment(35 * MINUTE), 1: moment(65.001 * MINUTE)}
 
 
+def test_every_copy_of_a_flooding_id_is_matched_and_no_task_takes_them_all(spark, lake):
+    rows = table(spark, [*[payment("flood")] * 2_000, payment("unbooked"), payment("midnight", 11.5 * HOUR)])
+    booked = [("flood", -HOUR), ("flood", HOUR), ("flood", HOUR + 1), ("midnight", 12.5 * HOUR)]
+    entries = [{"entry_id": n, "transaction_id": id_, "booked_at": moment(at)} for n, (id_, at) in enumerate(booked)]
+    replay = Replay(rows.repartition(8))
+    ledger = replay.stream(table(spark, entries, "ledger_entries"), "booked_at")
+    replay.run(windows.ledger_match_sink(replay.transactions, ledger, lake, flooding=flooding_ids(rows)), lake)
+
+    matches = lake.read(windows.LEDGER_MATCHES)
+    assert column(matches.groupBy("entry_id").count(), "count", by="entry_id") == {0: 2_000, 1: 2_000, 3: 1, None: 1}
+    assert matches.where("entry_id = 0").select("_metadata.file_name").distinct().count() > 2
+
+
 def test_history_follows_event_order_and_survives_a_failure(lake, monkeypatch):
     feed(history.history_rule_sink, lake, [payment("old", -400 * DAY), payment("second", MINUTE, **ABUJA)])
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):

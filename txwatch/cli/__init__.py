@@ -1,6 +1,7 @@
 """The command line: ``python -m txwatch <command>``, or the same through ``spark-submit``."""
 
 import argparse
+import signal
 import sys
 from collections.abc import Sequence
 
@@ -22,10 +23,18 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         commands.add_to(subparsers)
     given = parser.parse_args(arguments)
     try:
-        given.run(Settings(spark or build_session(f"txwatch {given.command}"), given))
+        given.run(Settings(spark or _own_session(given.command), given))
     except ChecksFailed as failure:
         print(failure, file=sys.stderr)
         return 1
     except KeyboardInterrupt:
         return INTERRUPTED
     return 0
+
+
+def _own_session(command: str) -> SparkSession:
+    """A session for a process of its own, which a request to terminate stops as cleanly as an interrupt does."""
+    spark = build_session(f"txwatch {command}")
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, signal.default_int_handler)
+    return spark

@@ -21,6 +21,9 @@ PACE: Options = {
 START: Options = {
     "--start": {"choices": ("latest", "earliest"), "default": "latest", "help": "where a first run joins the topic"}
 }
+FLOODING: Options = {
+    "--flooding-ids": {"nargs": "*", "default": (), "help": "ids to spread over tasks; keep them across restarts"}
+}
 FOLLOWING: Options = {"--source": {"required": True, "help": "kafka://HOST:PORT, or a folder"}} | TOPIC | START | PACE
 FOLLOWING_OR_REPLAYING: Options = (
     FOLLOWING | PAYMENTS | {"--source": {"help": "kafka://HOST:PORT, or a folder; without it, replay stored payments"}}
@@ -87,11 +90,11 @@ def live_decisions(settings: Settings) -> None:
     _run_on_payments(settings, partial(history.decision_sinks, categories=categories, model=settings.model))
 
 
-@command(FOLLOWING | INPUTS | LAKE)
+@command(FOLLOWING | INPUTS | LAKE | FLOODING)
 def live_ledger_match(settings: Settings) -> None:
     """Match payments with the journal entries that arrive in the input folder."""
-    ledger = settings.inputs.stream("ledger_entries")
-    _run(settings, windows.ledger_match_sink(as_landed(_messages(settings)), ledger, settings.lake))
+    payments, ledger = as_landed(_messages(settings)), settings.inputs.stream("ledger_entries")
+    _run(settings, windows.ledger_match_sink(payments, ledger, settings.lake, flooding=settings.given.flooding_ids))
 
 
 @command(INPUTS | LAKE | PACE)

@@ -24,6 +24,7 @@ RETENTION_DAYS = 90
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _LONGEST_MONTH = 31
+_MOST_TASKS_PER_DAY = 512
 
 
 def landed(lake: Lake) -> DataFrame:
@@ -65,10 +66,9 @@ def monthly_table(lake: Lake) -> Table:
 
 def append_daily_loads(transactions: DataFrame, table: Table) -> Table:
     """Append rows to their month of arrival, each day's in files of its own, as if it had been loaded that day."""
-    lanes = math.ceil(shuffle_width(table.spark) / _LONGEST_MONTH)
-    lane = F.pmod(F.xxhash64("transaction_id"), F.lit(lanes)).cast("int")
-    task = (F.dayofmonth(utc_date("ingested_at")) - 1) * lanes + lane
-    by_day = transactions.repartitionById(_LONGEST_MONTH * lanes, task)
+    lanes = min(math.ceil(shuffle_width(table.spark) / 2), _MOST_TASKS_PER_DAY)
+    task = (F.dayofmonth(utc_date("ingested_at")) - 1) * lanes + F.spark_partition_id() % lanes
+    by_day = transactions.withColumn("_task", task).repartitionById(_LONGEST_MONTH * lanes, "_task").drop("_task")
     return table.append(by_day.withColumn("load_month", utc_month("ingested_at")))
 
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.functions.aggregates import TALLY
+from txwatch.functions.aggregates import LEAST
+from txwatch.functions.stats import holds
 from txwatch.functions.text import is_filled
 from txwatch.functions.time import utc_date, utc_hour_of_day
 from txwatch.ml.labels import category_risks, with_label
 from txwatch.operators.dedup import distinct_payments
 from txwatch.operators.history_rules import ALL_RULES, apply_history_rules, columns_read
-from txwatch.operators.lookback import Measure, on_timeline
-from txwatch.operators.running import Reach
+from txwatch.operators.lookback import Overall
 from txwatch.workspace import broadcast_if_small, materialize
 
 FEATURES = ("velocity_count", "distance_km", "z_score", "category_risk", "hour_of_day", "new_device")
@@ -39,15 +39,15 @@ def category_lookup_from(transactions: DataFrame, verdicts: DataFrame) -> DataFr
 
 def with_features(payments: DataFrame, categories: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Add the ``FEATURES`` to stored, distinct payments. ``history`` holds their accounts' earlier payments."""
-    device_uses = Measure(TALLY, F.when(is_filled("device_id"), 1), Reach.PRECEDING, per=("device_id",))
+    use = F.when(is_filled("device_id"), F.struct("event_time", "transaction_id"))
     derived = {
         "transaction_date": utc_date("event_time"),
         "hour_of_day": utc_hour_of_day("event_time"),
-        "new_device": on_timeline() & is_filled("device_id") & F.isnull("device_uses"),
+        "new_device": holds(use == F.col("first_use")),
     }
     return (
-        apply_history_rules(payments, ALL_RULES, history, device_uses=device_uses)
+        apply_history_rules(payments, ALL_RULES, history, first_use=Overall(LEAST, use, per="device_id"))
         .withColumns(derived)
-        .drop("device_uses")
+        .drop("first_use")
         .join(categories, ["merchant_category", "transaction_date"], "left")
     )

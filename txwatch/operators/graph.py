@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.workspace import materialize
+from txwatch.workspace import broadcast_if_small, materialize
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         priority = F.struct(F.xxhash64(F.lit(step), "b"), "b")
         candidates = both_ways(edges).select("a", F.explode(F.array("a", "b")).alias("b"))
-        merged = materialize(candidates.groupBy(F.col("a").alias("node")).agg(F.min(priority)["b"].alias("component")))
+        chosen = candidates.groupBy(F.col("a").alias("node")).agg(F.min(priority)["b"].alias("component"))
+        merged = broadcast_if_small(chosen)
         merges.append(merged)
         edges = materialize(_simple(_relabel(_relabel(edges, "a", merged), "b", merged)))
         if edges.isEmpty():

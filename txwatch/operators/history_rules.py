@@ -17,7 +17,7 @@ from txwatch.functions.geo import distance_km, has_position
 from txwatch.functions.money import is_usable_amount
 from txwatch.functions.stats import holds, named
 from txwatch.functions.time import seconds_between
-from txwatch.operators.lookback import Measure, look_back
+from txwatch.operators.lookback import Measure, Overall, look_back
 from txwatch.operators.running import Reach
 
 PAYMENT_KEY = ("transaction_id", "account_id", "event_time")
@@ -121,7 +121,7 @@ def columns_read(rules: Sequence[HistoryRule]) -> list[str]:
 
 
 def apply_history_rules(
-    payments: DataFrame, rules: Sequence[HistoryRule] = ALL_RULES, history: DataFrame | None = None, **extra: Measure
+    payments: DataFrame, rules: Sequence[HistoryRule] = ALL_RULES, history: DataFrame | None = None, **extra: Overall
 ) -> DataFrame:
     """Add each rule's figures and flag to a stored table of distinct payments, and any ``extra`` measures.
 

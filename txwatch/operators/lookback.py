@@ -10,13 +10,13 @@ split over tasks (the method of van Herk, Gil and Werman). Nothing inexact is ev
 huge amount leaves no trace once it is too old.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txwatch.functions.aggregates import TALLY, Aggregate, in_group
@@ -39,15 +39,25 @@ _ORDER = ("_time", "transaction_id")
 class Measure:
     """An aggregate of ``value`` over the account's payments at most ``span`` before this one, or over all of them.
 
-    ``reach`` settles payments at the same instant. ``Reach.PRECEDING`` orders them by id, and takes
-    no span. Only payments that agree with this one on the columns ``per`` are counted.
+    ``reach`` settles payments at the same instant. ``Reach.PRECEDING`` orders them by id, and takes no span.
     """
 
     aggregate: Aggregate
     value: Column
     reach: Reach
     span: timedelta | None = None
-    per: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class Overall:
+    """An aggregate of ``value`` over all of the account's payments that agree with this one on the column ``per``."""
+
+    aggregate: Aggregate
+    value: Column
+    per: str
+
+
+Measures = Mapping[str, Measure | Overall]
 
 
 def on_timeline() -> Column:
@@ -55,7 +65,7 @@ def on_timeline() -> Column:
     return F.col("account_id").isNotNull() & F.col("event_time").isNotNull()
 
 
-def look_back(payments: DataFrame, measures: Mapping[str, Measure], history: DataFrame | None = None) -> DataFrame:
+def look_back(payments: DataFrame, measures: Measures, history: DataFrame | None = None) -> DataFrame:
     """Add a column for each of ``measures``; it is null where there is nothing to aggregate.
 
     ``history`` holds payments from before all of ``payments``, which count as their past but are not
@@ -90,40 +100,51 @@ def _busy_accounts(events: DataFrame) -> DataFrame | None:
     return busy if (busy.agg(F.sum("count")).first()[0] or 0) >= WORTH_SPLITTING * samples else None
 
 
-def _measure_quiet(events: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    def over_frame(name: str, measure: Measure) -> Column:
-        window = Window.partitionBy("_account_hash", "account_id", *measure.per)
-        if measure.reach is Reach.PRECEDING:
-            window = window.orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-        else:
-            start = Window.unboundedPreceding if measure.span is None else -micros(measure.span)
-            window = window.orderBy("_time").rangeBetween(start, 0 if measure.reach is Reach.THROUGH else -1)
-        return measure.aggregate.of_values(F.col(name), lambda function: function.over(window))
+def _measure_quiet(events: DataFrame, measures: Measures) -> DataFrame:
+    def total(name: str) -> Column:
+        frame = _frame(measures[name])
+        return measures[name].aggregate.of_values(F.col(name), lambda function: function.over(frame)).alias(name)
 
-    # The finest order first, so that one sort serves all measures that are per account alone.
-    ordered = sorted(measures.items(), key=lambda entry: (entry[1].per, entry[1].reach is not Reach.PRECEDING))
-    kept = [name for name in events.columns if name not in measures]
-    totals = (over_frame(name, measure).alias(name) for name, measure in ordered)
-    # A sort first looks at eight bytes of its first column, and account ids have those in common.
-    return events.withColumn("_account_hash", F.xxhash64("account_id")).select(*kept, *totals).where("_asks")
+    def coarseness(name: str) -> int:
+        """With the finest order first, one sort serves every ``Measure``."""
+        return 2 if isinstance(measures[name], Overall) else int(measures[name].reach is not Reach.PRECEDING)
 
-
-def _measure_busy(events: DataFrame, measures: Mapping[str, Measure], has_history: bool) -> DataFrame:
-    asking, past = events.where("_asks"), events.where(~F.col("_asks"))
-    for per in sorted({measure.per for measure in measures.values()}, reverse=True):
-        keys, alike = ["account_id", *per], {name: m for name, m in measures.items() if m.per == per}
-        asking = materialize(asking)
-        asking = _measure_after(past, asking, keys, alike) if has_history else _measure_by_echo(asking, keys, alike)
-    return asking
+    kept = [name for name in events.columns if name not in measures]
+    hashed = events.withColumn("_account_hash", F.xxhash64("account_id"))
+    return hashed.select(*kept, *map(total, sorted(measures, key=coarseness))).where("_asks")
 
 
-def _measure_by_echo(events: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+def _frame(measure: Measure | Overall) -> WindowSpec:
+    # A sort first looks at eight bytes of its first column, and account ids have those in common.
+    account = ("_account_hash", "account_id")
+    if isinstance(measure, Overall):
+        return Window.partitionBy(*account, measure.per)
+    if measure.reach is Reach.PRECEDING:
+        return Window.partitionBy(*account).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    start = Window.unboundedPreceding if measure.span is None else -micros(measure.span)
+    end = Window.currentRow if measure.reach is Reach.THROUGH else -1
+    return Window.partitionBy(*account).orderBy("_time").rangeBetween(start, end)
+
+
+def _measure_busy(events: DataFrame, measures: Measures, has_history: bool) -> DataFrame:
+    timed = {name: measure for name, measure in measures.items() if isinstance(measure, Measure)}
+    overall = {name: measure for name, measure in measures.items() if isinstance(measure, Overall)}
+    measured = (_measure_after_history if has_history else _measure_by_echo)(events.drop(*overall), timed)
+    for name, measure in overall.items():
+        keys = ["account_id", measure.per]
+        totals = events.groupBy(*keys).agg(measure.aggregate.of_values(F.col(name), in_group).alias(name))
+        measured = measured.join(broadcast_if_small(totals), keys, "left")
+    return measured
+
+
+def _measure_by_echo(events: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """Replace each measure's value with its aggregate, on the events that ask for it."""
     delays = {name: _echo_delay(measure) for name, measure in measures.items()}
     delay, real = F.col("_delay"), F.col("_delay") == 0
-    payload = F.struct(*(name for name in events.columns if name not in (*keys, *_ORDER, *measures)))
-    timeline = events.withColumn("_delay", F.explode(F.lit(sorted({0, *delays.values()})))).select(
-        *keys,
+    payload = F.struct(*(name for name in events.columns if name not in ("account_id", *_ORDER, *measures)))
+    repeated = materialize(events).withColumn("_delay", F.explode(F.lit(sorted({0, *delays.values()}))))
+    timeline = repeated.select(
+        "account_id",
         "transaction_id",
         "_delay",
         (F.col("_time") + delay).alias("_time"),
@@ -144,8 +165,8 @@ def _measure_by_echo(events: DataFrame, keys: Sequence[str], measures: Mapping[s
             totals[own] = Running(measure.aggregate, F.when(real, value), measure.reach, restart=block)
             totals[echoed] = Running(measure.aggregate, F.when(~real, value), backwards=True, restart=block)
             results[name] = measure.aggregate.merge(F.col(echoed), F.col(own))
-    scanned = running(timeline.where(_any_of("_payment", *measures)), keys, _ORDER, totals)
-    return scanned.where(F.col("_payment").isNotNull()).select(*keys, *_ORDER, "_payment.*", *named(results))
+    scanned = running(timeline.where(_any_of("_payment", *measures)), ["account_id"], _ORDER, totals)
+    return scanned.where(F.col("_payment").isNotNull()).select("account_id", *_ORDER, "_payment.*", *named(results))
 
 
 def _echo_delay(measure: Measure) -> int:
@@ -156,15 +177,14 @@ def _echo_delay(measure: Measure) -> int:
     return micros(measure.span) + taken_back_at_once
 
 
-def _measure_after(
-    past: DataFrame, events: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
-) -> DataFrame:
+def _measure_after_history(events: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """Measure new events against a long past without sorting or shuffling most of it.
 
-    What lies within the span of every new event is reduced to one row per key as it is scanned.
+    What lies within the span of every new event is reduced to one row per account as it is scanned.
     Only values that expire while the new events go by are put on the timeline.
     """
-    first, last = (moment or 0 for moment in events.agg(F.min("_time"), F.max("_time")).first())
+    new, past = events.where("_asks"), events.where(~F.col("_asks"))
+    first, last = (moment or 0 for moment in new.agg(F.min("_time"), F.max("_time")).first())
     lasting, expiring = {}, {}
     for name, measure in measures.items():
         seen_by_all, seen_by_first = (
@@ -173,11 +193,10 @@ def _measure_after(
         )
         lasting[f"_lasting_{name}"] = measure.aggregate.of_values(F.when(seen_by_all, F.col(name)), in_group)
         expiring[name] = F.when(seen_by_first & ~seen_by_all, F.col(name))
-    timeline = events.unionByName(past.withColumns(expiring).where(_any_of(*measures)), allowMissingColumns=True)
+    timeline = new.unionByName(past.withColumns(expiring).where(_any_of(*measures)))
+    summaries = broadcast_if_small(past.groupBy("account_id").agg(*named(lasting)))
     merged = {name: m.aggregate.merge(F.col(f"_lasting_{name}"), F.col(name)) for name, m in measures.items()}
-    summaries = broadcast_if_small(past.groupBy(*keys).agg(*named(lasting)))
-    measured = _measure_by_echo(timeline, keys, measures)
-    return measured.join(summaries, list(keys), "left").withColumns(merged).drop(*lasting)
+    return _measure_by_echo(timeline, measures).join(summaries, "account_id", "left").withColumns(merged)
 
 
 def _any_of(*columns: str) -> Column:

@@ -22,7 +22,7 @@ SLICE_ROWS_SETTING = "spark.txwatch.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
 SLICES_PER_TASK = 8
 MIN_SLICES = 5
-MAX_SLICES = 32_768
+MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 32
 
 
@@ -54,7 +54,10 @@ class Running:
     restart: str | None = None
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]) -> DataFrame:
+Totals = Mapping[str, Running]
+
+
+def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Totals) -> DataFrame:
     """Add a column for each of ``totals``. The first order column must not be null.
 
     ``rows`` is read several times, so it should be a stored table or something cheap on top of one.
@@ -65,11 +68,11 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals:
     if cuts is None:
         return keyed.select(*rows.columns, *named(_within(keys, order, totals)))
 
-    restarts = sorted({total.restart for total in totals.values() if total.restart})
-    sliced = _with_cells(keyed, keys, order, restarts, cuts)
+    sliced = _with_cells(keyed, keys, order, totals, cuts, keep_small_keys=True)
     cell = [*sliced.columns[len(keyed.columns) :], *keys]
     local = sliced.repartition(shuffle_width(rows.sparkSession), *cell).withColumns(_within(cell, order, totals))
-    carried = broadcast_if_small(_carried(sliced, keys, cell, order, restarts, totals))
+    large = _with_cells(keyed, keys, order, totals, cuts, keep_small_keys=False)
+    carried = broadcast_if_small(_carried(large, keys, cell, order, totals))
     joined = local.join(carried, [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in cell], "left")
     for name, total in totals.items():
         own = F.when(~_carry_is_whole(total, cell), F.col(name))
@@ -77,7 +80,7 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals:
     return joined.select(*rows.columns, *totals)
 
 
-def _within(groups: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]) -> dict[str, Column]:
+def _within(groups: Sequence[str], order: Sequence[str], totals: Totals) -> dict[str, Column]:
     return {
         name: total.aggregate.of_values(total.value, _scope(groups, order, total, total.reach))
         for name, total in totals.items()
@@ -129,7 +132,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
 
 
 def _with_cells(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], restarts: Sequence[str], cuts: _Cuts
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Totals, cuts: _Cuts, keep_small_keys: bool
 ) -> DataFrame:
     """Add the columns that name a row's cell, the piece of a large key that it is in; null for the other keys.
 
@@ -137,31 +140,32 @@ def _with_cells(
     decides the slice. Only if more rows than fit in one tie on it are the others consulted too. The
     tied rows then get cells of their own, marked by ``_tie``, so that they still count as simultaneous.
     """
-    located = rows.join(cuts.by_key, F.struct(*keys) == F.col("_cut_key"), "left").withColumn("_slice", F.lit(0))
+    located = rows.join(cuts.by_key, F.struct(*keys) == F.col("_cut_key"), "left" if keep_small_keys else "inner")
     number, first = F.col("_slice"), F.col(order[0])
     bounds, point = "_cut_firsts", first
-    cell = {"_slice": number, **{f"_cell{name}": F.col(name) for name in restarts}}
+    cell = {"_slice": number, **{f"_cell{name}": F.col(name) for name in _restarts(totals)}}
     if cuts.split_a_tie:
         bounds, point = "_cuts", F.struct(*order)
         cell["_tie"] = F.when(first.isin(F.get("_cut_firsts", number - 1), F.get("_cut_firsts", number)), first)
-    # A binary search, unrolled, for the number of cuts at or before the row.
+    # A binary search, unrolled, for the number of cuts at or before the row. Never filter on its
+    # result: the optimizer would inline every step into the next, doubling the expression each time.
+    located = located.withColumn("_slice", F.lit(0))
     for stride in (2**bit for bit in reversed(range(cuts.most.bit_length()))):
         passed = F.get(bounds, number + (stride - 1)) <= point
         located = located.withColumn("_slice", number + F.when(passed, stride).otherwise(0))
     return located.select(*rows.columns, *(F.when(F.isnotnull(bounds), part).alias(n) for n, part in cell.items()))
 
 
+def _restarts(totals: Totals) -> list[str]:
+    return sorted({total.restart for total in totals.values() if total.restart})
+
+
 def _carried(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    cell: Sequence[str],
-    order: Sequence[str],
-    restarts: Sequence[str],
-    totals: Mapping[str, Running],
+    sliced: DataFrame, keys: Sequence[str], cell: Sequence[str], order: Sequence[str], totals: Totals
 ) -> DataFrame:
     """For each cell of a large key, the aggregates of the cells that its rows reach."""
     parts = {name: total.aggregate.of_values(total.value, in_group) for name, total in totals.items()}
-    cells = sliced.dropna(subset="_slice").groupBy(*cell, *restarts).agg(F.min(order[0]).alias("_start"), *named(parts))
+    cells = sliced.groupBy(*cell, *_restarts(totals)).agg(F.min(order[0]).alias("_start"), *named(parts))
 
     def over_cells(name: str, reach: Reach) -> Column:
         return totals[name].aggregate.of_parts(F.col(name), _scope(keys, ["_start", "_slice"], totals[name], reach))

@@ -1,6 +1,7 @@
 """The tables of the warehouse star: a payment fact with account, merchant and risk dimensions."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from txwatch.config import RISK_LEVELS
 from txwatch.functions.text import is_filled
 from txwatch.operators.enrich import with_merchant
+from txwatch.workspace import broadcast_if_small
 
 FACT_COLUMNS = ("transaction_id", "transaction_date", "account_id", "merchant_id", "risk_score", "amount", "currency")
 STAR_INPUTS = (*FACT_COLUMNS[:3], *FACT_COLUMNS[4:], "merchant_name", "channel", "device_id", "event_time")
@@ -49,26 +51,28 @@ def risk_dimension(spark: SparkSession) -> DataFrame:
 
 @dataclass(frozen=True)
 class Star:
-    """The four tables as stored."""
+    """The four tables as stored. ``risks`` has one row per risk level."""
 
     facts: DataFrame
     accounts: DataFrame
     merchants: DataFrame
     risks: DataFrame
 
+    @cached_property
     def joined(self) -> DataFrame:
         """Every fact with what its keys find. A null key finds nulls."""
+        accounts = self.accounts.select("account_id", "is_listed", "segment")
         merchants = self.merchants.select(
             "merchant_id", F.lit(True).alias("is_merchant"), F.col("merchant_category").alias("listed_category")
         )
         return (
-            self.facts.join(self.accounts, "account_id", "left")
-            .join(merchants, "merchant_id", "left")
-            .join(self.risks, "risk_score", "left")
+            self.facts.join(broadcast_if_small(accounts), "account_id", "left")
+            .join(broadcast_if_small(merchants), "merchant_id", "left")
+            .join(F.broadcast(self.risks), "risk_score", "left")
         )
 
     def orphan_counts(self) -> dict[str, int]:
         """For each key, how many facts have a value that its dimension lacks."""
         witnesses = {"account_id": "is_listed", "merchant_id": "is_merchant", "risk_score": "risk_level"}
         orphans = (F.count_if(F.isnotnull(key) & F.isnull(found)).alias(key) for key, found in witnesses.items())
-        return self.joined().agg(*orphans).first().asDict()
+        return self.joined.agg(*orphans).first().asDict()

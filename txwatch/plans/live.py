@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from txwatch.ml.features import category_lookup_from
 from txwatch.ml.models import starter_model
-from txwatch.operators.dedup import fields_through
+from txwatch.operators.dedup import fields_through, flooding_ids
 from txwatch.operators.history_rules import AmountAnomaly, HighVelocity, HistoryRule, ImpossibleTravel
 from txwatch.operators.reports import FRAUD_DIMENSIONS
 from txwatch.operators.rules import RULE_INPUTS
 from txwatch.schemas import FIELDS
+from txwatch.session import shuffle_width
 from txwatch.sources.inputs import Inputs, stream_parquet
 from txwatch.sources.lake import Lake
 from txwatch.streaming import accounts, history, windows
@@ -41,9 +42,13 @@ def stream_alert_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_ledger_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each payment with the journal entries booked within an hour of it, or with nulls."""
     inputs, lake = Inputs(spark, sf_dir), Lake.fresh(spark)
-    replay = Replay(_timed(inputs.read("transactions"), fields_through("account_id")))
+    transactions = _timed(inputs.read("transactions"), fields_through("account_id"))
+    replay = Replay(transactions)
     ledger = replay.stream(inputs.read("ledger_entries"), "booked_at")
-    replay.run(windows.ledger_match_sink(replay.transactions, ledger, lake), lake)
+    sink = windows.ledger_match_sink(
+        replay.transactions, ledger, lake, flooding=flooding_ids(transactions), flood_lanes=shuffle_width(spark)
+    )
+    replay.run(sink, lake)
     return lake.read(windows.LEDGER_MATCHES)
 
 

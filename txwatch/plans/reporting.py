@@ -84,7 +84,7 @@ def star_dim_account(spark: SparkSession, sf_dir: str) -> DataFrame:
 def star_fact_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The written facts, each with what its keys find in the written dimensions."""
     tables = map(Inputs(spark, sf_dir).read, ("transactions", "accounts", "merchants"))
-    facts = gold.build_star(*tables, Lake.fresh(spark)).joined()
+    facts = gold.build_star(*tables, Lake.fresh(spark)).joined
     return facts.select(*star.FACT_COLUMNS, "is_listed", "segment", "listed_category", "risk_level")
 
 

@@ -1,12 +1,13 @@
 """A streaming job is a set of named sinks. They run together, live or until the available input is used up."""
 
+import time
 import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txwatch.functions.time import interval
 from txwatch.session import PARQUET_DEFAULTS, is_single_machine, preferring, shuffle_width
@@ -19,7 +20,8 @@ Job = Callable[[DataFrame, Lake], Sinks]
 
 LIVE_INTERVAL = timedelta(seconds=10)
 
-_POLL_SECONDS = 1
+_LIVE_POLL_SECONDS = 1
+_DRAIN_POLL_SECONDS = 0.02
 
 # State that outgrows an executor's heap stays on its disk, and each batch uploads only what changed.
 _STATE_ON_DISK = {
@@ -82,7 +84,14 @@ def run(sinks: Sinks, lake: Lake, every: timedelta | None = None) -> None:
                 active.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint_of(name, lake)))
                 stopping.callback(active[-1].stop)
         while active:
-            active = [query for query in active if not query.awaitTermination(_POLL_SECONDS)]
+            # The wait is in Python, because a signal that lands in a call to the JVM breaks that call.
+            time.sleep(_DRAIN_POLL_SECONDS if every is None else _LIVE_POLL_SECONDS)
+            active = [query for query in active if not _has_ended(query)]
+
+
+def _has_ended(query: StreamingQuery) -> bool:
+    """Raises the query's error if it has failed."""
+    return query.awaitTermination(timeout=0.001)
 
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:

@@ -1,5 +1,6 @@
 """Stateful jobs over a stream of landed payments. Spark keeps their state, and the watermark clears it."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -55,22 +56,31 @@ def alert_case_sink(
 
 
 def ledger_match_sink(
-    transactions: DataFrame, ledger: DataFrame, lake: Lake, within: timedelta = timedelta(hours=1)
+    transactions: DataFrame,
+    ledger: DataFrame,
+    lake: Lake,
+    within: timedelta = timedelta(hours=1),
+    flooding: Sequence[str] = (),
+    flood_lanes: int = 32,
 ) -> Sinks:
     """Pair each payment with its journal entries booked ``within`` its time, or with nulls once none can come.
 
-    The date is part of the join key, so an id that a faulty sender uses for ever is spread over tasks.
+    A join of streams cannot split a hot key as it runs. So the date is part of the key, and the
+    payments of ids known to be ``flooding`` are dealt into lanes that each get a copy of their entries.
     """
     event_time, booked_at = F.col("event_time"), F.col("booked_at")
-    payments = on_time(with_event_time(transactions)).select(*PAYMENT_KEY)
-    entries = watermarked(ledger, "booked_at").select(
-        "entry_id",
-        "booked_at",
-        F.col("transaction_id").alias("booked_id"),
-        F.explode(F.sequence(utc_date(booked_at - within), utc_date(booked_at + within))).alias("near_date"),
+    lanes = F.when(F.col("transaction_id").isin(*flooding), flood_lanes).otherwise(1)
+    lane = (F.spark_partition_id() % lanes).alias("lane")
+    payments = on_time(with_event_time(transactions)).select(*PAYMENT_KEY, lane)
+    entries = (
+        watermarked(ledger, "booked_at")
+        .withColumn("near_date", F.explode(F.sequence(utc_date(booked_at - within), utc_date(booked_at + within))))
+        .withColumn("booked_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .select("entry_id", "booked_at", "near_date", "booked_lane", F.col("transaction_id").alias("booked_id"))
     )
     matches = [
         F.col("transaction_id") == F.col("booked_id"),
+        F.col("lane") == F.col("booked_lane"),
         utc_date(event_time) == F.col("near_date"),
         booked_at >= event_time - within,
         booked_at <= event_time + within,
