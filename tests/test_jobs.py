@@ -133,6 +133,7 @@ def test_compaction_aims_at_the_target_size_and_keeps_every_row(sample, lake):
     transactions = sample.read("transactions").where("ingested_at >= '2025-02-01 00:00:00Z'")
     stored = bronze.append_daily_loads(transactions, bronze.monthly_table(lake))
     before = bronze.files_by_month(stored).first()
+    assert all(len({arrival.date() for arrival in file}) == 1 for file in by_file(lake.root, "ingested_at"))
     for target, files in [(before.bytes // 2 + 1, 2), (bronze.TARGET_FILE_BYTES, 1)]:
         bronze.compact(stored, target)
         assert before.files > len(stored.read().inputFiles()) == files
@@ -155,7 +156,8 @@ def test_a_failed_load_is_held_whole_and_blocks_no_other(spark, lake):
 def test_no_erased_row_is_left_in_any_file(spark, lake):
     tables = {"transactions": table(spark, [payment("t", account_id=a) for a in ("ACC1", " acc1", "ACC2", " ", None)])}
     requests = table(spark, [{"account_id": a} for a in ("Acc1 ", "ACC1", "", None)], "erasure_requests")
-    privacy.erase(tables, requests, lake)
-    assert set().union(*by_file(lake.root, "account_id")) == {"ACC2", " ", None}
-    with pytest.raises(FileExistsError):
-        privacy.erase(tables, requests, lake)
+    for _ in range(2):
+        assert privacy.erase(tables, requests, lake)["transactions"].count() == 3
+        assert set().union(*by_file(lake.root, "account_id")) == {"ACC2", " ", None}
+    with pytest.raises(quality.ChecksFailed, match="leftovers"):
+        privacy.erase(tables, requests.union(table(spark, [{"account_id": "ACC2"}], "erasure_requests")), lake)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txwatch import workspace
 from txwatch.session import preferring
+from txwatch.sources.lake import Table
 
 
 def ids(rows) -> list[int]:
@@ -17,6 +18,12 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, lake):
     assert table.leftovers() == []
 
 
+def test_readers_can_be_given_time_to_finish_with_a_replaced_table(spark, lake):
+    table = Table(spark, lake.path("numbers"), grace_seconds=900)
+    earlier = table.replace(spark.range(2)).read()
+    assert (ids(table.replace(spark.range(1)).read()), ids(earlier)) == ([0], [0, 1])
+
+
 def test_a_failed_write_leaves_the_earlier_table(spark, lake):
     lake.save("numbers", spark.range(2))
     with pytest.raises(Exception, match="last row"):

@@ -1,6 +1,6 @@
 """Aggregates that can be computed in parts and merged, so that no key's rows need to meet in one task.
 
-Each ignores null values, and is null over no values.
+Each ignores null values, and unless it says otherwise is null over no values.
 """
 
 from collections.abc import Callable

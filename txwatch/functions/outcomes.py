@@ -1,7 +1,7 @@
 """Comparing what was flagged with the verdicts.
 
 These aggregates run over payments that have already been grouped, each row with a ``label`` and a
-``count``. A report with hundreds of figures then still costs one counter per payment.
+``count``. A report with many figures then still costs one counter per payment.
 """
 
 from pyspark.sql import Column

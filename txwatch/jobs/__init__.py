@@ -1 +1 @@
-"""Batch jobs that write lake tables. Each is safe to run again after a failure."""
+"""Batch jobs that write lake tables. A write that fails leaves its table as it was."""

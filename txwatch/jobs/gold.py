@@ -62,7 +62,6 @@ def build_gold(transactions: DataFrame, accounts: DataFrame, lake: Lake, limits:
 @short_lived()
 def write_clustered(rows: DataFrame, lake: Lake, name: str) -> DataFrame:
     """Write a table Z-ordered on date and account, each file covering its own range of ``z_value``."""
-    # Stored, because choosing the ranges reads the rows once more.
     ordered = with_z_value(materialize(rows), CLUSTER_COLUMNS)
     files = max(LEAST_CLUSTERED_FILES, shuffle_width(lake.spark))
     return lake.save(name, ordered.repartitionByRange(files, "z_value").sortWithinPartitions("z_value"))

@@ -4,10 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from txwatch.jobs.quality import ChecksFailed
 from txwatch.operators.privacy import accounts_to_erase, mask, without_accounts
 from txwatch.schemas import FIELDS
-from txwatch.sources.files import Location
-from txwatch.sources.lake import Lake
+from txwatch.sources.lake import Lake, Table
 
 MASKED_EXTRACT = "extracts/masked_transactions"
 ERASED = "erased"
@@ -24,10 +24,21 @@ def write_masked_extract(transactions: DataFrame, salt: str, lake: Lake) -> Data
 def erase(tables: Mapping[str, DataFrame], requests: DataFrame, lake: Lake) -> dict[str, DataFrame]:
     """Write each table anew without the requested accounts, and return the new copies by name.
 
-    The given tables are left untouched. Erasure is complete once their owner has deleted them.
+    The given tables are left untouched, so erasure is complete once their owner has deleted them.
+    Raises ``ChecksFailed`` while the leftovers of an earlier run still hold a requested account.
     """
-    if Location(lake.spark, lake.path(ERASED)).exists():
-        raise FileExistsError(f"{lake.path(ERASED)} holds earlier copies, in which erased rows would linger.")
     erased = accounts_to_erase(requests)
-    copies = lake.save_all({f"{ERASED}/{name}": without_accounts(rows, erased) for name, rows in tables.items()})
+    kept = {f"{ERASED}/{name}": without_accounts(rows, erased) for name, rows in tables.items()}
+    copies = lake.save_all(kept)
+    lingering = {f"erased rows in the leftovers of {name}": _lingering(lake.table(name), erased) for name in kept}
+    if any(lingering.values()):
+        raise ChecksFailed({check: rows for check, rows in lingering.items() if rows})
     return dict(zip(tables, copies))
+
+
+def _lingering(table: Table, erased: DataFrame) -> int:
+    folders = table.leftovers()
+    if not folders:
+        return 0
+    earlier = table.spark.read.schema("account_id string").parquet(*folders)
+    return earlier.count() - without_accounts(earlier, erased).count()

@@ -9,19 +9,19 @@ from txwatch.functions.text import is_filled
 from txwatch.functions.time import utc_date, utc_hour_of_day
 from txwatch.ml.labels import category_risks, with_label
 from txwatch.operators.dedup import distinct_payments
-from txwatch.operators.history_rules import ALL_RULES, apply_history_rules, columns_read
+from txwatch.operators.history_rules import ALL_RULES, PAYMENT_KEY, apply_history_rules, fields_read
 from txwatch.operators.lookback import Overall
 from txwatch.workspace import broadcast_if_small, materialize
 
 FEATURES = ("velocity_count", "distance_km", "z_score", "category_risk", "hour_of_day", "new_device")
-FEATURE_INPUTS = (*columns_read(ALL_RULES), "merchant_category", "device_id")
+FEATURE_FIELDS = (*fields_read(ALL_RULES), "merchant_category", "device_id")
 
 
 def payment_features(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The features, the history rules' findings and the label of every distinct payment in a landed table."""
     # Labelled while the payments are still partitioned by id.
     labelled = with_label(distinct_payments(transactions, "device_id"), verdicts)
-    payments = materialize(labelled.select(*FEATURE_INPUTS, "transaction_date", "label"))
+    payments = materialize(labelled.select(*PAYMENT_KEY, *FEATURE_FIELDS, "transaction_date", "label"))
     return with_features(payments, category_lookup(payments, verdicts))
 
 

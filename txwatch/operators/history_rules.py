@@ -115,9 +115,9 @@ def _usable_amount() -> Column:
 ALL_RULES: tuple[HistoryRule, ...] = (HighVelocity(), ImpossibleTravel(), AmountAnomaly())
 
 
-def columns_read(rules: Sequence[HistoryRule]) -> list[str]:
-    """The columns that a payment needs to be judged by ``rules``."""
-    return [*PAYMENT_KEY, *dict.fromkeys(name for rule in rules for name in rule.reads)]
+def fields_read(rules: Sequence[HistoryRule]) -> list[str]:
+    """What ``rules`` need of a payment beside its ``PAYMENT_KEY``."""
+    return list(dict.fromkeys(name for rule in rules for name in rule.reads))
 
 
 def apply_history_rules(

@@ -1,7 +1,6 @@
 """The tables of the warehouse star: a payment fact with account, merchant and risk dimensions."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,12 @@ from txwatch.operators.enrich import with_merchant
 from txwatch.workspace import broadcast_if_small
 
 FACT_COLUMNS = ("transaction_id", "transaction_date", "account_id", "merchant_id", "risk_score", "amount", "currency")
-STAR_INPUTS = (*FACT_COLUMNS[:3], *FACT_COLUMNS[4:], "merchant_name", "channel", "device_id", "event_time")
+
+# What the facts and the account dimension read of a payment.
+STAR_INPUTS = (
+    *(name for name in FACT_COLUMNS if name != "merchant_id"),
+    *("merchant_name", "channel", "device_id", "event_time"),
+)
 
 
 def payment_facts(payments: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -58,7 +62,6 @@ class Star:
     merchants: DataFrame
     risks: DataFrame
 
-    @cached_property
     def joined(self) -> DataFrame:
         """Every fact with what its keys find. A null key finds nulls."""
         accounts = self.accounts.select("account_id", "is_listed", "segment")
@@ -75,4 +78,4 @@ class Star:
         """For each key, how many facts have a value that its dimension lacks."""
         witnesses = {"account_id": "is_listed", "merchant_id": "is_merchant", "risk_score": "risk_level"}
         orphans = (F.count_if(F.isnotnull(key) & F.isnull(found)).alias(key) for key, found in witnesses.items())
-        return self.joined.agg(*orphans).first().asDict()
+        return self.joined().agg(*orphans).first().asDict()

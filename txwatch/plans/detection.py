@@ -19,7 +19,7 @@ from txwatch.operators.history_rules import (
     HistoryRule,
     ImpossibleTravel,
     apply_history_rules,
-    columns_read,
+    fields_read,
 )
 from txwatch.operators.rules import with_risk
 from txwatch.sources.inputs import Inputs
@@ -78,8 +78,8 @@ def rule_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
     # Labelled while the payments are still partitioned by id.
     labelled = with_label(distinct_payments(inputs.read("transactions")), inputs.read("fraud_labels"))
-    payments = materialize(labelled.select(*columns_read(ALL_RULES), *backtest.SINGLE_PAYMENT_FLAGS, "label"))
-    return backtest.rule_performance(apply_history_rules(payments))
+    payments = labelled.select(*PAYMENT_KEY, *fields_read(ALL_RULES), *backtest.SINGLE_PAYMENT_FLAGS, "label")
+    return backtest.rule_performance(apply_history_rules(materialize(payments)))
 
 
 def amount_limit_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def stored_payments(inputs: Inputs, columns: Sequence[str]) -> DataFrame:
 
 
 def _findings(inputs: Inputs, rule: HistoryRule) -> DataFrame:
-    return apply_history_rules(stored_payments(inputs, columns_read([rule])), [rule]).drop(*rule.reads)
+    return apply_history_rules(stored_payments(inputs, [*PAYMENT_KEY, *rule.reads]), [rule]).drop(*rule.reads)
 
 
 def _typed_amounts(inputs: Inputs) -> DataFrame:

@@ -17,9 +17,9 @@ from txwatch.config import DecisionBands
 from txwatch.functions.geo import has_position
 from txwatch.functions.time import micros
 from txwatch.ml.decisions import decide
-from txwatch.ml.features import FEATURE_INPUTS, with_features
+from txwatch.ml.features import FEATURE_FIELDS, with_features
 from txwatch.ml.models import Model
-from txwatch.operators.history_rules import ALL_RULES, PAYMENT_KEY, HistoryRule, apply_history_rules, columns_read
+from txwatch.operators.history_rules import ALL_RULES, PAYMENT_KEY, HistoryRule, apply_history_rules, fields_read
 from txwatch.operators.rules import with_event_time
 from txwatch.sources.lake import Lake, Table
 from txwatch.streaming.lateness import on_time, set_aside, settled
@@ -66,18 +66,19 @@ class AccountMemory:
         if None not in spans:
             return payments.where(is_recent)
         last = F.max_by(F.struct(*payments.columns), F.struct(has_position(), "event_time", "transaction_id"))
-        older = payments.where(~is_recent).groupBy("account_id", *{"device_id"}.intersection(payments.columns))
-        return payments.where(is_recent).unionByName(older.agg(last.alias("last")).select("last.*"))
+        keys = [name for name in ("account_id", "device_id") if name in payments.columns]
+        older = payments.where(~is_recent).groupBy(*keys).agg(last.alias("last")).select("last.*")
+        return payments.where(is_recent).unionByName(older)
 
 
 def history_rule_sink(transactions: DataFrame, lake: Lake, rules: Sequence[HistoryRule] = ALL_RULES) -> Sinks:
     """Write each accepted payment once, with the figures and flags of ``rules``."""
-    columns = columns_read(rules)
+    fields = fields_read(rules)
 
     def judge(payments: DataFrame, history: DataFrame | None) -> DataFrame:
-        return apply_history_rules(payments, rules, history).drop(*columns[len(PAYMENT_KEY) :])
+        return apply_history_rules(payments, rules, history).drop(*fields)
 
-    return _judging_sink(with_event_time(transactions), lake, RULE_FINDINGS, columns, rules, judge)
+    return _judging_sink(with_event_time(transactions), lake, RULE_FINDINGS, fields, rules, judge)
 
 
 def decision_sinks(
@@ -94,11 +95,11 @@ def decision_sinks(
 
     rows = with_event_time(transactions)
     undecided = table_sink(set_aside(rows, F.isnotnull("account_id")), lake, UNDECIDED)
-    return _judging_sink(rows, lake, DECISIONS, FEATURE_INPUTS, ALL_RULES, judge) | undecided
+    return _judging_sink(rows, lake, DECISIONS, FEATURE_FIELDS, ALL_RULES, judge) | undecided
 
 
 def _judging_sink(
-    rows: DataFrame, lake: Lake, name: str, columns: Sequence[str], rules: Sequence[HistoryRule], judge: Judge
+    rows: DataFrame, lake: Lake, name: str, fields: Sequence[str], rules: Sequence[HistoryRule], judge: Judge
 ) -> Sinks:
     """Results are written before the memory moves on, so a batch that fails in between is judged alike again."""
     memory = AccountMemory(lake.table(f"memory/{name}"), rules)
@@ -113,5 +114,5 @@ def _judging_sink(
         if newest is not None:
             memory.remember(payments, newest, batch_id)
 
-    released = settled(on_time(rows, F.isnotnull("account_id")), PAYMENT_KEY, columns[len(PAYMENT_KEY) :])
-    return batch_sink(released.select(*columns), name, handle)
+    released = settled(on_time(rows, F.isnotnull("account_id")), PAYMENT_KEY, fields)
+    return batch_sink(released.select(*PAYMENT_KEY, *fields), name, handle)

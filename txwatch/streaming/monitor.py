@@ -33,8 +33,11 @@ def monitor_sinks(
     Each sink reads the topic for itself, so that an alert never waits for the much larger bronze write.
     """
     transactions = parse(messages)
-    sinks = table_sink(transactions, lake, BRONZE) | table_sink(alerts(transactions, limits), lake, ALERTS)
-    return sinks | _preview_sink(score(transactions, limits), preview_rows) if preview_rows else sinks
+    scored = score(transactions, limits)
+    sinks = table_sink(scored.where("is_fraud_suspect"), lake, ALERTS) | table_sink(transactions, lake, BRONZE)
+    if preview_rows:
+        sinks |= _preview_sink(scored, preview_rows)
+    return sinks
 
 
 def _preview_sink(scored: DataFrame, rows: int) -> Sinks:
