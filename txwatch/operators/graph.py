@@ -21,14 +21,15 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with a ``component`` label that it shares with all it can reach.
 
-    Every step merges each node into whichever of itself and its neighbours has the least hash. That
-    removes a constant share of the nodes on average, so even a long chain takes a logarithmic number
-    of steps (the randomised contraction of Bögeholz, Brand and Todor).
+    Every step merges each node into the least of itself and its neighbours. Steps compare by value
+    and by hash in turn. By value, a star around its least node collapses at once. By hash, a constant
+    share of the nodes goes on average, so even a long chain takes a logarithmic number of steps
+    (the randomised contraction of Bögeholz, Brand and Todor).
     """
     edges = materialize(_simple(edges))
     merges = []
     for step in count():
-        priority = F.struct(F.xxhash64(F.lit(step), "b"), "b")
+        priority = F.struct(F.xxhash64(F.lit(step), "b"), "b") if step % 2 else F.struct("b")
         candidates = both_ways(edges).select("a", F.explode(F.array("a", "b")).alias("b"))
         chosen = candidates.groupBy(F.col("a").alias("node")).agg(F.min(priority)["b"].alias("component"))
         merged = broadcast_if_small(chosen)

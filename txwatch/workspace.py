@@ -1,12 +1,17 @@
 """Intermediate results, kept in the cluster's shared folder so that losing an executor loses nothing."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +24,10 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 # Files that are read once or twice: quick to write, and in row groups small enough to share out evenly.
 _SCRATCH_FILES = {"parquet.enable.dictionary": "false", "parquet.block.size": str(16 * 1024 * 1024)}
+# Once a step is stored, nothing reads its shuffle files again.
+_STORING = {**PARQUET_DEFAULTS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_shipped_to: WeakSet[SparkContext] = WeakSet()
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -84,8 +92,25 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if small else stored
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python import this library, whether or not it is installed there."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _shipped_to or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = Location(spark, new_folder(spark, "library"))
+    folder.remove_at_exit()
+    file = folder / f"txwatch-{uuid.uuid4().hex}.zip"
+    file.write_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(file.uri)
+    _shipped_to.add(spark.sparkContext)
+
+
 def write_scratch(rows: DataFrame, folder: Location, *partition_by: str) -> None:
-    with preferring(rows.sparkSession, PARQUET_DEFAULTS):
+    with preferring(rows.sparkSession, _STORING):
         rows.write.mode("append").options(**_SCRATCH_FILES).partitionBy(*partition_by).parquet(folder.path)
 
 
