@@ -19,11 +19,17 @@ def in_group(function: Column) -> Column:
 
 @dataclass(frozen=True)
 class Aggregate:
-    """How to aggregate values, how to aggregate partial results, and how to merge two of those."""
+    """How to aggregate values, how to aggregate partial results, and how to merge two of those.
+
+    Where ``of_parts`` would start afresh for each row of a growing frame, ``anchor`` and then ``of_anchored``,
+    each in a window of its own, give the same in one pass.
+    """
 
     of_values: Callable[[Column, Scope], Column]
     of_parts: Callable[[Column, Scope], Column]
     merge: Callable[[Column, Column], Column]
+    anchor: Callable[[Column, Scope], Column] = lambda part, scope: part
+    of_anchored: Callable[[Column, Scope], Column] | None = None
 
 
 def _plain(function: Callable[[Column], Column], merge: Callable[[Column, Column], Column]) -> Aggregate:
@@ -60,6 +66,20 @@ def _pool(parts: Column) -> Column:
     return F.aggregate(parts, F.lit(None).cast("struct<count: bigint, mean: double, squares: double>"), _pool_two)
 
 
+def _anchor_moments(part: Column, scope: Scope) -> Column:
+    return part.withField("origin", scope(F.first(part["mean"], ignorenulls=True)))
+
+
+def _pool_anchored(part: Column, scope: Scope) -> Column:
+    """Sums about the first part's mean. That part is always among those pooled, so the subtraction loses little."""
+    count, shift = scope(F.sum(part["count"])), part["mean"] - part["origin"]
+    drift = F.try_divide(scope(F.sum(part["count"] * shift)), count)
+    least, greatest = scope(F.min(part["mean"])), scope(F.max(part["mean"]))
+    between = F.greatest(scope(F.sum(part["count"] * shift**2)) - count * drift**2, F.lit(0.0))
+    mean = F.greatest(F.least(scope(F.max(part["origin"])) + drift, greatest), least)
+    return _as_moments(count, mean, scope(F.sum(part["squares"])) + F.when(least < greatest, between).otherwise(0.0))
+
+
 # The sum of whole numbers.
 TALLY = _plain(F.sum, lambda a, b: F.coalesce(a + b, a, b))
 LEAST = _plain(F.min, F.least)
@@ -73,4 +93,10 @@ DISTINCT = Aggregate(
 )
 
 # The count, the mean and the summed squared deviations from it. Over no values, only the last two are null.
-MOMENTS = Aggregate(_moments, lambda part, scope: _pool(scope(F.collect_list(part))), lambda a, b: _pool(F.array(a, b)))
+MOMENTS = Aggregate(
+    _moments,
+    lambda part, scope: _pool(scope(F.collect_list(part))),
+    lambda a, b: _pool(F.array(a, b)),
+    _anchor_moments,
+    _pool_anchored,
+)

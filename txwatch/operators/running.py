@@ -167,9 +167,15 @@ def _carried(
     parts = {name: total.aggregate.of_values(total.value, in_group) for name, total in totals.items()}
     cells = sliced.groupBy(*cell, *_restarts(totals)).agg(F.min(order[0]).alias("_start"), *named(parts))
 
+    def frame(name: str, reach: Reach) -> Scope:
+        return _scope(keys, ["_start", "_slice"], totals[name], reach)
+
     def over_cells(name: str, reach: Reach) -> Column:
-        return totals[name].aggregate.of_parts(F.col(name), _scope(keys, ["_start", "_slice"], totals[name], reach))
+        aggregate = totals[name].aggregate
+        return (aggregate.of_anchored or aggregate.of_parts)(F.col(name), frame(name, reach))
 
+    anchored = {name: total.aggregate.anchor(F.col(name), frame(name, Reach.THROUGH)) for name, total in totals.items()}
+    cells = cells.withColumns(anchored)
     carries = {f"_carried_{name}": F.col(name) for name in cell}
     for name, total in totals.items():
         carry = over_cells(name, total.reach)
