@@ -4,14 +4,21 @@ Accounts are linked through the device itself and never pair by pair, so a devic
 accounts costs a million edges.
 """
 
-from functools import reduce
+import math
+from collections import defaultdict
+from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.functions.text import is_filled
 from txwatch.operators.graph import connected_components
-from txwatch.workspace import broadcast_if_small, materialize
+from txwatch.sources.files import Location
+from txwatch.workspace import broadcast_if_small, materialize, scratch_folder, ship_library, write_scratch
+
+_REACHED = "account_id string, hops int, source_account string"
+_HOPS_BETWEEN_SPLITS = 6
 
 
 def device_links(transactions: DataFrame) -> DataFrame:
@@ -41,21 +48,57 @@ def device_rings(rows: DataFrame) -> DataFrame:
     return members.join(broadcast_if_small(rings), "component").select("account_id", *rings.columns[1:])
 
 
-def exposure(transactions: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each account that a chain of shared devices ties to one of ``sources``, the ``hops`` to the nearest."""
-    links = materialize(device_links(transactions).select("account_id", "device_id"))
-    seeds = sources.where(is_filled("account_id")).select("account_id", F.col("account_id").alias("source_account"))
-
-    def spread(reached: DataFrame, across: str, to: str) -> DataFrame:
-        return links.join(reached, across).groupBy(to).agg(F.min("source_account").alias("source_account"))
-
-    frontiers = [broadcast_if_small(seeds.distinct())]
-    while not frontiers[-1].isEmpty():
-        devices = broadcast_if_small(spread(frontiers[-1], "account_id", "device_id"))
-        # Links run both ways, so a neighbour that was reached before is in one of the last two frontiers.
-        neighbours = spread(devices, "device_id", "account_id")
-        for known in frontiers[-2:]:
-            neighbours = neighbours.join(known, "account_id", "left_anti")
-        frontiers.append(broadcast_if_small(neighbours))
-    numbered = (f.select("account_id", F.lit(hops).alias("hops"), "source_account") for hops, f in enumerate(frontiers))
-    return reduce(DataFrame.union, numbered)
+def exposure(transactions: DataFrame, sources: DataFrame, task_links: int = 200_000) -> DataFrame:
+    """For each account that a chain of shared devices ties to one of ``sources``, the ``hops`` to the nearest.
+
+    A ring of up to ``task_links`` links is searched within one task, however long its chains. A larger one is
+    searched by the whole cluster a hop at a time, and sheds the links behind it until it falls into small ones.
+    """
+    spark = transactions.sparkSession
+    links, reached = materialize(device_links(transactions).drop("accounts")), scratch_folder(spark, "reached")
+    named = sources.where(is_filled("account_id")).select("account_id").distinct()
+    frontier = broadcast_if_small(named.selectExpr("account_id", "0 AS hops", "account_id AS source_account"))
+    for hops in count():
+        write_scratch(frontier, reached)
+        if hops % _HOPS_BETWEEN_SPLITS == 0:
+            links = _search_small_rings(links, frontier, task_links, reached)
+        if links.isEmpty() or frontier.isEmpty():
+            return spark.read.schema(_REACHED).parquet(reached.path)
+        devices = broadcast_if_small(_nearest(links.join(frontier, "account_id"), "device_id"))
+        users = links.join(devices, "device_id").join(frontier, "account_id", "left_anti")
+        frontier = broadcast_if_small(_nearest(users, "account_id").withColumn("hops", F.lit(hops + 1)))
+        links = materialize(links.join(devices, "device_id", "left_anti"))
+
+
+def _nearest(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.min("source_account").alias("source_account"))
+
+
+def _search_small_rings(links: DataFrame, frontier: DataFrame, task_links: int, reached: Location) -> DataFrame:
+    """Add what the frontier reaches in the small rings to ``reached``, and return the links of the large ones."""
+    spark = links.sparkSession
+    rings = connected_components(links.selectExpr("account_id AS a", "first_account AS b"))
+    ringed = materialize(links.join(rings.withColumnRenamed("node", "account_id"), "account_id"))
+    large = broadcast_if_small(ringed.groupBy("component").count().where(F.col("count") > task_links))
+    lots = max(math.ceil(ringed.count() / task_links), 1)
+    small = ringed.join(large, "component", "left_anti").join(frontier, "account_id", "left")
+    ship_library(spark)
+    by_lot = small.groupBy(F.pmod(F.xxhash64("component"), F.lit(lots)))
+    write_scratch(by_lot.applyInPandas(_breadth_first, _REACHED), reached)
+    return ringed.join(large, "component", "left_semi").drop("component")
+
+
+def _breadth_first(links: pd.DataFrame) -> pd.DataFrame:
+    """The accounts beyond those that have ``hops``. Sources set out in order, so the first to arrive is the least."""
+    devices, users = defaultdict(list), defaultdict(list)
+    for account, device in zip(links.account_id, links.device_id):
+        devices[account].append(device)
+        users[device].append(account)
+    starts = links[["account_id", "hops", "source_account"]].dropna().drop_duplicates().sort_values("source_account")
+    queue, seen = list(starts.itertuples(index=False, name=None)), set(starts.account_id)
+    for account, hops, source in queue:
+        for user in (user for device in devices[account] for user in users.pop(device, ())):
+            if user not in seen:
+                seen.add(user)
+                queue.append((user, hops + 1, source))
+    return pd.DataFrame(queue[len(starts) :], columns=starts.columns)
