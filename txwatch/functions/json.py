@@ -1,27 +1,47 @@
 """Reading and writing the JSON objects that messages carry."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, MapType, StringType, StructField, StructType
 
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_END_FIELD, _END_MARK = "_end", secrets.token_hex(8)
 
 
 def sole_object(value: Column, schema: StructType) -> Column:
     """Text or bytes as an array of one struct; null unless they are exactly one JSON object in UTF-8.
 
     Unpacked by a generator, it is parsed once per row, whereas a filter on a projected struct parses
-    it again for each field that it uses. A field of the wrong type becomes null and leaves the
-    others alone. ``from_json`` ignores whatever follows the first value, so the text is parsed as
-    the first of two array elements, which makes anything that trails it an error.
+    it again for each field that it uses. A field of the wrong type becomes null and leaves the others alone.
     """
     text = value.cast("string")
-    framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(",null]")))
-    elements = F.from_json(framed, ArrayType(schema), {"allowSingleQuotes": "false", **_TIMES})
-    pair = F.get(F.filter(F.array(elements), lambda parsed: F.size(parsed) == 2), 0)
-    return F.slice(pair, 1, 1)
+    if numbers := "|".join(field.name for field in schema if field.dataType == DoubleType()):
+        # Spark would take these for infinity too.
+        nulled = F.regexp_replace(text, rf'("(?:{numbers})"\s*:\s*)("?)(?:[+-]INF|\+Infinity)\2', "$1null")
+        is_suspect = (text.contains("INF") | text.contains("+Infinity")) & F.is_valid_utf8(text)
+        text = F.when(is_suspect, nulled).otherwise(text)
+    marked = StructType([*schema, StructField(_END_FIELD, StringType())])
+    return F.transform(_sole_value(text, marked), lambda found: found.dropFields(_END_FIELD))
+
+
+def sole_object_entries(text: Column) -> Column:
+    """The ``key`` and ``value`` of each field of exactly one JSON object, in order and as text; else null."""
+    return F.map_entries(F.get(_sole_value(text, MapType(StringType(), StringType())), 0))
+
+
+def _sole_value(text: Column, kind: StructType | MapType) -> Column:
+    """``from_json`` ignores whatever follows the first value, so the text is parsed as the first of two array elements.
+
+    The second is a secret, or else a message could close the array itself.
+    """
+    closing = F.lit(f',{{"{_END_FIELD}":"{_END_MARK}"}}]')
+    framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, closing))
+    elements = F.from_json(framed, ArrayType(kind), {"allowSingleQuotes": "false", **_TIMES})
+    pairs = F.filter(F.array(elements), lambda found: (F.size(found) == 2) & (F.get(found, 1)[_END_FIELD] == _END_MARK))
+    return F.slice(F.get(pairs, 0), 1, 1)
 
 
 def to_object(columns: Sequence[str]) -> Column:

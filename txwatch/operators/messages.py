@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
-from txwatch.functions.json import sole_object, to_object
+from txwatch.functions.json import sole_object, sole_object_entries, to_object
 from txwatch.functions.outcomes import tally
 from txwatch.functions.stats import once, per_case
 from txwatch.schemas import FIELDS, NUMBER_FIELDS, TRANSACTION, record
@@ -14,6 +14,8 @@ from txwatch.schemas import FIELDS, NUMBER_FIELDS, TRANSACTION, record
 # What can be wrong with a required field of a message.
 CORRUPT, ABSENT, NULL, WRONG_TYPE = FAULTS = ("corrupt", "absent", "null", "wrong_type")
 
+_JSON_NUMBER = r'\A(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|("?)(?:NaN|-?Infinity)\1)\z'
+
 
 def encode(rows: DataFrame, columns: Sequence[str] = FIELDS, keep: Sequence[str] = ()) -> DataFrame:
     """One message per row: the account id as its key and ``columns`` as its JSON value."""
@@ -36,9 +38,26 @@ def parse(
     return decode(messages, keep, schema, value).where(F.col("transaction_id").isNotNull())
 
 
-def as_landed(messages: DataFrame) -> DataFrame:
+def as_landed(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parsed messages in the shape of landed rows, each ingested when it reached the broker."""
-    return parse(messages, keep=["broker_time"]).select(*FIELDS, F.col("broker_time").alias("ingested_at"))
+    return parse(messages, [*keep, "broker_time"]).select(*keep, *FIELDS, F.col("broker_time").alias("ingested_at"))
+
+
+def repair(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``decode``, but forgiving three slips: an array around the object, names in the wrong case and quoted numbers."""
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    unwrapped = F.regexp_replace(text, r"(?s)\A[ \t\r\n]*\[(.*)\][ \t\r\n]*\z", "$1")
+
+    def field(name: str) -> Column:
+        exact = F.filter("_entries", lambda entry: entry["key"] == name)
+        alike = F.filter("_entries", lambda entry: entry["key"].rlike(rf"(?i)\A{name}\z"))
+        value = F.coalesce(F.try_element_at(exact, F.lit(-1)), F.get(alike, 0))["value"]
+        if name in NUMBER_FIELDS:
+            value = F.btrim(F.regexp_extract(value, _JSON_NUMBER, 0), F.lit('"')).try_cast("double")
+        return value.alias(name)
+
+    found = messages.select(*keep, once(sole_object_entries(unwrapped)).alias("_entries"))
+    return found.select(*keep, *map(field, FIELDS))
 
 
 def with_faults(messages: DataFrame) -> DataFrame:
