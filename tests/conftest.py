@@ -59,3 +59,9 @@ def setting(spark) -> Iterator:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def later_run(monkeypatch):
+    """Makes the lake behave from then on as in a new process, which has written none of its files."""
+    return lambda: monkeypatch.setattr("txwatch.sources.lake._made_here", set())

@@ -8,8 +8,8 @@ from tests.compare import column
 from tests.records import DAY, as_json, message, moment, payment, write_inputs
 from txwatch.cli import main
 from txwatch.jobs import bronze, gold, layers, models, privacy, quality, silver
-from txwatch.sources.lake import ALERTS, SILVER, Lake
-from txwatch.streaming import accounts, history, monitor, windows
+from txwatch.sources.lake import ALERTS, BRONZE, SILVER, Lake
+from txwatch.streaming import accounts, history, windows
 
 PAYMENTS = [payment("small", amount=0.5), payment("plain", DAY), payment("large", 2 * DAY, amount=9_000.0)]
 
@@ -19,7 +19,7 @@ FOLLOW = "--source {inputs}/raw_messages.parquet --start earliest --drain"
 COMMANDS = [
     ("run-layers --inputs {inputs}", layers.MESSAGE_ALERTS, 1),
     ("combine-feeds --inputs {inputs}", bronze.CHANNEL_PAYMENTS, 1),
-    ("file-bronze --by event-date --inputs {inputs}", bronze.BY_EVENT_DATE, 3),
+    ("file-bronze --by event-date --inputs {inputs}", BRONZE, 3),
     ("merge-messages --inputs {inputs}", silver.PAYMENTS, 3),
     ("upsert-statuses --inputs {inputs}", silver.STATUSES, 3),
     ("build-accounts --inputs {inputs}", silver.ACCOUNTS, 1),
@@ -33,12 +33,12 @@ COMMANDS = [
     ("decide --inputs {inputs}", models.DECISIONS, 3),
     (f"publish-alerts {FOLLOW} --destination {{lake}}/out", "out", 1),
     (f"publish-enriched {FOLLOW} --inputs {{inputs}} --destination {{lake}}/out", "out", 3),
-    (f"enforce-schema {FOLLOW}", monitor.CONFORMING, 3),
-    (f"live-dedup {FOLLOW}", windows.DISTINCT_PAYMENTS, 2),
+    (f"enforce-schema {FOLLOW}", BRONZE, 3),
+    (f"live-dedup {FOLLOW} --finish", windows.DISTINCT_PAYMENTS, 3),
     (f"live-cases {FOLLOW}", windows.ALERT_CASES, 1),
-    (f"live-rules {FOLLOW}", history.RULE_FINDINGS, 2),
-    (f"live-decisions {FOLLOW} --inputs {{inputs}}", history.DECISIONS, 2),
-    (f"live-ledger-match {FOLLOW} --inputs {{inputs}}", windows.LEDGER_MATCHES, 1),
+    (f"live-rules {FOLLOW} --finish --warm --inputs {{inputs}} --arrived-to 2025-01-10", history.RULE_FINDINGS, 2),
+    (f"live-decisions {FOLLOW} --finish --inputs {{inputs}}", history.DECISIONS, 3),
+    (f"live-ledger-match {FOLLOW} --finish --inputs {{inputs}}", windows.LEDGER_MATCHES, 3),
     ("live-hourly --inputs {inputs}", windows.HOURLY_FRAUD, 3),
     ("live-accounts --drain --inputs {inputs}", accounts.LIVE_ACCOUNTS, 1),
 ]
@@ -81,17 +81,29 @@ def test_failed_checks_are_recorded_and_fail_the_command(txwatch, lake, capsys):
     assert lake.read(quality.CHECK_RESULTS).count() == 9
 
 
-def test_expiry_and_compaction_list_only_unused_folders(txwatch, lake, capsys):
-    txwatch("file-bronze --by retention-date --inputs {inputs} --lake {lake}")
+def test_upkeep_lists_only_the_files_that_it_set_aside(txwatch, lake, capsys, later_run):
+    txwatch("file-bronze --inputs {inputs} --lake {lake}")
+    txwatch(f"enforce-schema {FOLLOW} --lake {{lake}}")
+    later_run()
     txwatch("expire --as-of 2025-01-12 --days 1 --lake {lake}")
-    txwatch(f"leftovers {bronze.RETAINED} --lake {{lake}}")
-    assert [Path(line).name for line in capsys.readouterr().out.split()] == ["retention_date=2025-01-10"] * 2
-
-    txwatch("file-bronze --by load-month --inputs {inputs} --lake {lake}")
+    assert {Path(line).parent.name for line in capsys.readouterr().out.split()} == {"day=10"}
     txwatch("compact --lake {lake}")
-    txwatch(f"leftovers {bronze.BY_LOAD_MONTH} --lake {{lake}}")
-    (unused,), (compacted,) = capsys.readouterr().out.split(), lake.read(bronze.BY_LOAD_MONTH).inputFiles()
-    assert unused not in compacted
+    txwatch("leftovers --lake {lake}")
+    assert (len(capsys.readouterr().out.split()), len(lake.table(BRONZE).files())) == (6, 2)
+    for line in ("replay-dead-letters", "alert-latency", "run-daily --date 2025-01-12 --inputs {inputs}"):
+        assert txwatch(f"{line} --lake {{lake}}") == 0
+    assert lake.read(SILVER).count() == 1
+
+
+def test_erasure_fails_until_the_files_that_it_names_are_deleted(txwatch, lake, capsys, later_run, tmp_path):
+    requests = write_inputs(tmp_path / "requests", erasure_requests=[{"account_id": "ACC1"}])
+    txwatch("file-bronze --inputs {inputs} --lake {lake}")
+    later_run()
+    assert txwatch(f"erase-in-place --inputs {requests} --lake {{lake}}") == 1
+    for line in capsys.readouterr().out.split():
+        Path(line.removeprefix("file:")).unlink()
+    assert txwatch(f"erase-in-place --inputs {requests} --lake {{lake}}") == 0
+    assert not list(Path(lake.root).rglob("*.parquet"))
 
 
 def test_the_salt_is_read_from_a_file(txwatch, lake, tmp_path):

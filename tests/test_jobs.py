@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, column, ids_in, rows_of
-from tests.records import DAY, as_json, payment, table
+from tests.records import DAY, as_json, payment, table, write_inputs
 from txwatch.config import QualityLimits
 from txwatch.jobs import bronze, gold, privacy, quality, silver
+from txwatch.jobs.daily import run_daily
 from txwatch.operators.star import Star
 from txwatch.sources.inputs import Inputs
-from txwatch.sources.lake import SILVER
+from txwatch.sources.lake import SILVER, Table
 from txwatch.sources.warehouse import CatalogWarehouse, default_warehouse
 
 
@@ -46,14 +47,15 @@ def test_silver_keeps_the_first_complete_copy_and_quarantines_incomplete_rows(sp
     assert rows_of(lake.read(SILVER)) == [kept]
 
 
-def test_statuses_do_not_depend_on_the_order_of_loads_and_spare_untouched_months(spark, lake):
-    stored = silver.status_table(lake)
-    silver.upsert_statuses(table(spark, [payment("a", delay=90 * DAY, status=None), payment("b", 200 * DAY)]), stored)
-    july = [folder for folder in stored.folders() if folder.endswith("2025-07-01")]
-    silver.upsert_statuses(table(spark, [payment("a", status="PENDING"), payment("c")]), stored)
-    assert column(stored.read(), "status") == {"a": None, "b": "SUCCESS", "c": "SUCCESS"}
+def test_statuses_do_not_depend_on_the_order_of_loads_and_spare_untouched_files(spark, lake):
+    stored = lake.table(silver.STATUSES)
+    bulk = set(silver.upsert_statuses(table(spark, [payment(f"b{n}") for n in range(200)]), stored).files())
+    silver.upsert_statuses(table(spark, [payment("a", delay=90 * DAY, status=None)]), stored)
+    older = table(spark, [payment("a", status="PENDING"), payment("c")])
+    files = set(silver.upsert_statuses(older, stored).files())
+    assert column(stored.read(files - bulk), "status") == {"a": None, "c": "SUCCESS"}
     assert column(stored.read(), "first_seen")["a"] == payment("a")["ingested_at"]
-    assert july and set(july) < set(stored.folders())
+    assert bulk < files == set(silver.upsert_statuses(older, stored).files())
 
 
 def test_gold_tables_account_for_every_payment(sample, lake):
@@ -78,6 +80,60 @@ def test_a_refresh_rewrites_only_touched_dates_and_can_be_repeated(spark, lake):
     assert column(counts.read(), "txn_count", by="transaction_date") == {date(2025, 1, 10): 1, date(2025, 1, 11): 2}
 
 
+def test_a_refresh_that_fails_before_counting_is_made_up_for_once(spark, lake, monkeypatch):
+    gold.DailyCounts(lake).add(table(spark, [payment("a")]))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(Table, "replace_partitions", lambda *_: 1 / 0)
+        gold.DailyCounts(lake).add(table(spark, [payment("b")]))
+    gold.DailyCounts(lake).add(table(spark, [payment("b"), payment("c")]))
+    assert column(lake.read(gold.DAILY_COUNTS), "txn_count", by="transaction_date") == {date(2025, 1, 10): 3}
+
+
+def test_a_daily_run_reaches_29_days_past_a_late_payment_and_no_further(spark, lake, tmp_path):
+    lookups = Inputs(spark, write_inputs(tmp_path / "inputs", accounts=[{"account_id": "ACC1"}]))
+    earlier = [payment("day 29", 29 * DAY), payment("day 30", 30 * DAY)]
+    arrivals = [
+        payment("late", delay=40 * DAY, amount=0.5),
+        payment("day 30 ", 30 * DAY, delay=10 * DAY, amount=0.5),
+        payment("incomplete", 40 * DAY, amount=None),
+        payment("stranger", 40 * DAY, account_id="ACC9"),
+    ]
+    bronze.file_landed(table(spark, earlier + arrivals), lake, bronze.ARRIVAL_DATE)
+    day = date(2025, 2, 19)
+    assert bronze.landed(lake, day, day).count() == len(arrivals)
+
+    def files() -> set[Path]:
+        return set(Path(lake.root).rglob("*.parquet"))
+
+    run_daily(lake, lookups, date.min, date(2025, 2, 18))
+    before = files()
+    with pytest.raises(quality.ChecksFailed):
+        run_daily(lake, lookups, day, day, quality=QualityLimits(null_rate_below=0))
+    assert files() == before
+    run_daily(lake, lookups, day, day)
+    after = files()
+    run_daily(lake, lookups, day, day)
+
+    assert files() == after
+    assert [file.parts[-3:-1] for file in before - after] == [("customer_risk_scores", "transaction_date=2025-02-08")]
+    risks = lake.read(gold.RISK_SCORES).select("transaction_date", "txn_count_30d", "risk_points_30d", "last_arrival")
+    assert sorted(map(tuple, risks.collect())) == [
+        (date(2025, 1, 10), 1, 2, day),
+        (date(2025, 2, 8), 2, 2, day),
+        (date(2025, 2, 9), 2, 0, date(2025, 2, 9)),
+    ]
+    assert column(lake.read(silver.INCOMPLETE), "reasons") == {"incomplete": "missing_amount"}
+    assert column(lake.read(gold.INVALID_PAYMENTS), "reasons") == {"stranger": "unknown_account"}
+    for name in (gold.HOURLY_AGGREGATES, gold.DAILY_AGGREGATES, gold.REGULATORY_REPORTS):
+        assert lake.read(name).agg(F.sum("txn_count")).first()[0] == 3
+
+
+def test_the_number_of_clustered_files_follows_the_bytes(spark, lake):
+    rows = spark.range(40_000).selectExpr("date_from_unix_date(int(id % 300)) AS transaction_date", "id AS account_id")
+    few, many = (len(gold.write_clustered(rows, lake, "z", size).inputFiles()) for size in (20_000, 5_000))
+    assert few > gold.LEAST_CLUSTERED_FILES and many == pytest.approx(4 * few, abs=4)
+
+
 def test_clustered_files_are_sorted_and_do_not_overlap(sample, lake):
     gold.cluster_scored_payments(sample.read("transactions"), lake)
     contents = sorted(by_file(lake.root, "z_value"))
@@ -89,9 +145,8 @@ def test_clustered_files_are_sorted_and_do_not_overlap(sample, lake):
 def test_the_report_has_a_folder_per_month_and_one_for_undated_rows(spark, lake):
     gold.dispatch_report(table(spark, [payment("gone", -60 * DAY)]), lake)
     gold.dispatch_report(table(spark, [payment("a"), payment("b", DAY), payment("c", timestamp=None)]), lake)
-    report = lake.table(gold.DISPATCHED_REPORTS)
-    assert [folder.rpartition("=")[2] for folder in report.folders()] == ["2025-01-01", "__HIVE_DEFAULT_PARTITION__"]
-    assert [folder.rpartition("=")[2] for folder in report.leftovers()] == ["2024-11-01"]
+    folders = sorted(folder.name for folder in Path(lake.path(gold.DISPATCHED_REPORTS)).glob("*/"))
+    assert folders == ["report_month=2025-01-01", "report_month=__HIVE_DEFAULT_PARTITION__"]
 
 
 @pytest.mark.parametrize("kind", ["database", "catalog"])
@@ -123,10 +178,10 @@ def test_retention_leaves_no_expired_row_in_any_file(spark, lake):
         payment("undated", timestamp=None),
         payment("old and undated", -91 * DAY, timestamp=None),
     ]
-    stored = bronze.file_for_retention(table(spark, rows), bronze.retained_table(lake))
+    bronze.file_landed(table(spark, [*rows, payment("year 10000", timestamp="9999-12-31T23:59:59-05:00")]), lake)
     for _ in range(2):
-        bronze.expire(stored, as_of=date(2025, 1, 10))
-        assert set().union(*by_file(lake.root, "transaction_id")) == {"edge", "ahead", "undated"}
+        bronze.expire(bronze.bronze_table(lake), as_of=date(2025, 1, 10))
+        assert set().union(*by_file(lake.root, "transaction_id")) == {"edge", "ahead", "undated", "year 10000"}
 
 
 def test_compaction_aims_at_the_target_size_and_keeps_every_row(sample, lake):
@@ -159,5 +214,16 @@ def test_no_erased_row_is_left_in_any_file(spark, lake):
     for _ in range(2):
         assert privacy.erase(tables, requests, lake)["transactions"].count() == 3
         assert set().union(*by_file(lake.root, "account_id")) == {"ACC2", " ", None}
-    with pytest.raises(quality.ChecksFailed, match="leftovers"):
-        privacy.erase(tables, requests.union(table(spark, [{"account_id": "ACC2"}], "erasure_requests")), lake)
+    privacy.erase(tables, requests.union(table(spark, [{"account_id": "ACC2"}], "erasure_requests")), lake)
+    assert set().union(*by_file(lake.root, "account_id")) == {" ", None}
+
+
+def test_erasure_in_a_later_run_spares_other_files_and_names_those_that_linger(spark, lake, later_run):
+    stored = lake.table("payments").append(table(spark, [payment("other", account_id="ACC2")]).coalesce(1))
+    (spared,) = stored.files()
+    stored.append(table(spark, [payment("gone"), payment("neighbour", account_id=None)]).coalesce(1))
+    requests = table(spark, [{"account_id": "acc1"}], "erasure_requests")
+    later_run()
+    privacy.erase_in_place(requests, lake)
+    assert ids_in(spark.read.parquet(lake.path("payments"))) == {"other", "neighbour"} and spared in stored.files()
+    assert ids_in(spark.read.parquet(*privacy.lingering_files(requests, lake))) == {"gone", "neighbour"}

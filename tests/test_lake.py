@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txwatch import workspace
 from txwatch.session import preferring
-from txwatch.sources.lake import Table
+from txwatch.sources.lake import Step, Table
 
 
 def ids(rows) -> list[int]:
@@ -18,10 +18,34 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, lake):
     assert table.leftovers() == []
 
 
-def test_readers_can_be_given_time_to_finish_with_a_replaced_table(spark, lake):
-    table = Table(spark, lake.path("numbers"), grace_seconds=900)
-    earlier = table.replace(spark.range(2)).read()
-    assert (ids(table.replace(spark.range(1)).read()), ids(earlier)) == ([0], [0, 1])
+def test_any_parquet_reader_sees_just_the_current_rows(spark, lake):
+    for stop in (6, 2):
+        lake.save("numbers", spark.range(stop).withColumn("third", F.col("id") % 3), "third")
+    plain = spark.read.parquet(lake.path("numbers"))
+    assert (ids(plain), plain.columns) == ([0, 1], ["id", "third"])
+    assert sorted(folder.name for folder in Path(lake.path("numbers")).glob("*/")) == ["third=0", "third=1"]
+
+
+def test_a_change_that_stops_midway_is_completed_and_not_repeated(spark, lake, monkeypatch, later_run):
+    lake.save("numbers", spark.range(2))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(Table, "_retire", lambda *_: 1 / 0)
+        lake.table("numbers").replace(spark.range(5, 7), Step("job", 0))
+    later_run()
+    assert ids(lake.table("numbers").append(spark.range(5, 7), Step("job", 0)).read()) == [5, 6]
+    assert ids(lake.table("numbers").append(spark.range(1), Step("other job", 0)).read()) == [0, 5, 6]
+
+
+def test_files_that_the_library_did_not_write_are_left_alone(spark, lake):
+    lake.save("numbers", spark.range(2))
+    note = Path(lake.path("numbers"), "_README")
+    note.write_text("mine")
+    lake.save("numbers", spark.range(1))
+    assert note.read_text() == "mine"
+    spark.range(3).write.parquet(lake.path("foreign"))
+    with pytest.raises(FileExistsError):
+        lake.save("foreign", spark.range(1))
+    assert (ids(lake.read("foreign")), lake.table_names()) == ([0, 1, 2], ["numbers"])
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, lake):
@@ -31,11 +55,13 @@ def test_a_failed_write_leaves_the_earlier_table(spark, lake):
     assert ids(lake.read("numbers")) == [0, 1]
 
 
-def test_files_of_an_earlier_run_are_listed_and_never_deleted(spark, lake):
-    earlier = lake.save("numbers", spark.range(2))
-    lake.save("numbers", spark.range(5, 6))
-    assert ids(lake.read("numbers")) == [5]
-    assert ids(earlier) == ids(spark.read.parquet(*lake.table("numbers").leftovers())) == [0, 1]
+def test_files_of_an_earlier_run_are_set_aside_and_never_deleted(spark, lake, later_run):
+    lake.save("numbers", spark.range(2))
+    later_run()
+    for number in (4, 5):
+        lake.save("numbers", spark.range(number, number + 1))
+    assert ids(spark.read.parquet(lake.path("numbers"))) == [5]
+    assert ids(spark.read.parquet(*lake.table("numbers").leftovers())) == [0, 1]
 
 
 def test_only_partitions_with_new_rows_are_replaced(spark, lake):

@@ -3,25 +3,35 @@
 import os
 import signal
 import threading
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.compare import column, ids_in
-from tests.records import ABUJA, DAY, HOUR, MINUTE, NOWHERE, deliver, message, moment, payment, table
+from tests.compare import assert_same_rows, column, ids_in, rows_of
+from tests.records import ABUJA, DAY, HOUR, MINUTE, as_json, deliver, message, moment, payment, table
+from txwatch.functions.time import micros_since_epoch
+from txwatch.jobs import bronze
+from txwatch.jobs.dead_letters import replay_dead_letters
 from txwatch.jobs.gold import backfill_alerts
-from txwatch.operators.dedup import flooding_ids
-from txwatch.operators.history_rules import ALL_RULES, HighVelocity
+from txwatch.jobs.privacy import erase_in_place
+from txwatch.operators.history_rules import ALL_RULES, HighVelocity, apply_history_rules, measures_of
+from txwatch.operators.messages import encode
 from txwatch.operators.rules import with_event_time
 from txwatch.schemas import INPUT_TABLES
 from txwatch.sources.inputs import stream_parquet
-from txwatch.sources.lake import ALERTS, BRONZE, Lake
+from txwatch.sources.lake import ALERTS, BRONZE, Lake, Step
 from txwatch.sources.topics import FolderTopic
 from txwatch.streaming import accounts, history, monitor, windows
-from txwatch.streaming.lateness import END_OF_INPUT
+from txwatch.streaming.feed import OVERTAKEN, Feed
+from txwatch.streaming.lateness import BEFORE_ALL_INPUT, END_OF_INPUT
+from txwatch.streaming.memory import AccountMemory
 from txwatch.streaming.replay import STRETCHES_SETTING, Replay
-from txwatch.streaming.sinks import LIVE_INTERVAL, batch_sink, checkpoint_of, run
+from txwatch.streaming.sinks import LIVE_INTERVAL, STATE_ON_DISK, RowsDropped, batch_sink, checkpoint_of, run
+from txwatch.workspace import materialize
 
 END = {"transaction_id": "", "ingested_at": END_OF_INPUT}
 
@@ -52,8 +62,51 @@ def test_the_monitor_resumes_and_previews_ten_whole_rows(spark, lake, capsys):
     feed(monitor.monitor_sinks, lake, log[12:], "raw_messages")
     assert first_files < set(lake.read(BRONZE).inputFiles())
     assert (lake.read(BRONZE).count(), lake.read(ALERTS).count()) == (16, 8)
-    with pytest.raises(FileExistsError):
-        backfill_alerts(table(spark, []), lake)
+
+
+def test_one_lake_takes_the_monitor_its_upkeep_a_backfill_and_the_monitor_again(spark, lake, later_run):
+    def deliver_and_drain(*days: int) -> None:
+        log = [message(day, payment(f"t{day}", day * DAY, amount=0.5), at=5) for day in days]
+        feed(partial(monitor.monitor_sinks, preview_rows=0, by_date=True), lake, log, "raw_messages")
+
+    deliver_and_drain(-91, 0)
+    deliver_and_drain(0, -90)
+    later_run()
+    assert len(bronze.compact(bronze.expire(bronze.bronze_table(lake), moment(0).date())).files()) == 2
+    backfill_alerts(bronze.landed(lake), lake)
+    for file in Path(lake.path(BRONZE)).rglob("*.parquet"):
+        os.utime(file, (0, 0))
+    deliver_and_drain(-200)
+
+    for name in (BRONZE, ALERTS):
+        stored = spark.read.parquet(lake.path(name)).collect()
+        assert sorted(row.transaction_id for row in stored) == ["t-200", "t-90", "t0", "t0"]
+    assert {row["ingested_at"] for row in rows_of(bronze.landed(lake))} == {moment(5)}
+
+
+def test_a_tail_passes_over_a_file_that_vanishes_unread(spark, lake):
+    folder = Path(lake.path("topic"))
+    deliver(folder, "raw_messages", [])
+    tail = FolderTopic(spark, str(folder), "raw").tail(lake.path("start"))
+    for offset in (1, 2):
+        deliver(folder, "raw_messages", [message(offset, payment("t"))])
+
+    def expire_and_land(batch, step):
+        (folder / "1.parquet").unlink()
+        lake.table("landed").append(batch, step)
+
+    run(batch_sink(tail, "landed", expire_and_land), lake)
+    assert [row.msg_offset for row in lake.read("landed").collect()] == [2]
+
+
+def test_published_offsets_run_on_without_gaps(spark, lake):
+    topic = FolderTopic(spark, lake.path("topic"), "raw")
+    messages = encode(table(spark, [payment("t", account_id=f"ACC{n % 11}") for n in range(60)]).repartition(4))
+    for step in (None, Step("stream", 0), Step("stream", 0), Step("stream", 1)):
+        topic.publish(messages, step)
+    partitions = topic.read().groupBy("msg_partition").agg(F.sort_array(F.collect_list("msg_offset"))).collect()
+    assert all(offsets == list(range(len(offsets))) for _, offsets in partitions)
+    assert topic.read().count() == 180
 
 
 def test_a_tail_skips_the_backlog_only_at_its_first_start(spark, lake):
@@ -87,7 +140,66 @@ def test_dead_letters_keep_their_bytes_and_the_rest_is_accepted(lake):
     feed(monitor.schema_gate, lake, [message(0, garbled)], "raw_messages")
     feed(monitor.schema_gate, lake, [message(1, payment("a"))], "raw_messages")
     assert column(lake.read(monitor.DEAD_LETTERS), "msg_value", by="msg_offset") == {0: garbled}
-    assert column(lake.read(monitor.CONFORMING), "msg_offset") == {"a": 1}
+    assert ids_in(lake.read(BRONZE)) == {"a"}
+
+
+def test_a_replay_of_dead_letters_lands_each_payment_once_even_if_it_is_stopped(lake, monkeypatch):
+    # Made up: the slips of careless senders.
+    letters = {
+        f" [{as_json(payment('wrapped', amount=0.5))}]": ("replayed", 0.5),
+        as_json(payment("cased"), "amount", AMOUNT=7, Amount=8): ("replayed", 7.0),
+        as_json(payment("quoted", amount="1.25e1")): ("replayed", 12.5),
+        as_json(payment("quoted", amount="9")): ("duplicate", 9.0),
+        as_json(payment("sound"), "status"): ("duplicate", 100.0),
+        as_json(payment("padded", amount=" 5")): ("unrepaired", None),
+        as_json(payment("null is present", amount=None), AMOUNT=7): ("unrepaired", None),
+        f"[{as_json(payment('two'))},{{}}]": ("unrepaired", None),
+    }
+    feed(monitor.schema_gate, lake, list(map(message, range(9), [*letters, payment("sound")])), "raw_messages")
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(monitor, "append_landed", lambda *_: 1 / 0)
+        replay_dead_letters(lake)
+    for _ in range(2):
+        outcomes = replay_dead_letters(lake).orderBy("msg_offset").select("outcome", "amount")
+        assert list(map(tuple, outcomes.collect())) == list(letters.values())
+        assert ids_in(lake.read(BRONZE)) == {"sound", "wrapped", "cased", "quoted"}
+        assert ids_in(lake.read(ALERTS)) == {"wrapped"}
+
+
+def on_topic(offset: int, row: dict, partition: int) -> dict:
+    return message(offset, row, partition=partition) | {"broker_time": row["ingested_at"]}
+
+
+@pytest.mark.parametrize("store", [{}, STATE_ON_DISK], ids=["heap", "rocksdb"])
+def test_no_payment_is_lost_when_partitions_are_read_one_after_another(spark, lake, setting, monkeypatch, store):
+    for key, value in store.items():
+        setting(key, value)
+    monkeypatch.setattr("txwatch.streaming.replay.ROWS_PER_TASK", 5)
+    for partition in range(8):
+        rows = [payment(f"{partition}-{day}", day * DAY, delay=HOUR if day == 9 else 1) for day in range(10)]
+        deliver(Path(lake.path("topic")), "raw_messages", [on_topic(n, row, partition) for n, row in enumerate(rows)])
+    source = Feed(FolderTopic(spark, lake.path("topic"), "raw", {"maxFilesPerTrigger": "1"}).stream(), lake, "job")
+    source.run(windows.dedup_sinks(source.transactions, lake), finish=True)
+    assert len(ids_in(lake.read(windows.DISTINCT_PAYMENTS))) == 72
+    assert ids_in(lake.read(windows.UNTIMELY_PAYMENTS)) == {f"{partition}-9" for partition in range(8)}
+
+
+def test_a_quiet_partition_is_waited_for_within_the_drift_and_accounted_for_beyond_it(spark, lake):
+    def follow(log: list[dict], finish: bool) -> None:
+        deliver(Path(lake.path("topic")), "raw_messages", log)
+        source = Feed(FolderTopic(spark, lake.path("topic"), "raw").stream(), lake, "job", drift=timedelta(hours=2))
+        source.run(windows.dedup_sinks(source.transactions, lake), finish=finish)
+
+    follow([on_topic(0, payment("a"), 0), *(on_topic(n, payment(f"b{n}", n * HOUR), 1) for n in (3, 4, 5))], False)
+    follow([on_topic(1, payment("passed", HOUR), 0), on_topic(2, payment("awaited", 3.5 * HOUR), 0)], True)
+    assert ids_in(lake.read(windows.DISTINCT_PAYMENTS)) == {"a", "b3", "b4", "b5", "awaited"}
+    assert ids_in(lake.read(f"{OVERTAKEN}/job")) == {"passed"}
+
+
+def test_a_job_that_is_fed_out_of_order_fails_rather_than_lose_rows(lake):
+    feed(windows.hourly_fraud_sink, lake, [payment("ahead", DAY)])
+    with pytest.raises(RowsDropped):
+        feed(windows.hourly_fraud_sink, lake, [payment("behind")])
 
 
 def test_copies_are_dropped_across_a_restart_and_then_forgotten(lake):
@@ -123,7 +235,7 @@ def test_every_copy_of_a_flooding_id_is_matched_and_no_task_takes_them_all(spark
     entries = [{"entry_id": n, "transaction_id": id_, "booked_at": moment(at)} for n, (id_, at) in enumerate(booked)]
     replay = Replay(rows.repartition(8))
     ledger = replay.stream(table(spark, entries, "ledger_entries"), "booked_at")
-    replay.run(windows.ledger_match_sink(replay.transactions, ledger, lake, flooding=flooding_ids(rows)), lake)
+    replay.run(windows.ledger_match_sink(replay.transactions, ledger, lake), lake)
 
     matches = lake.read(windows.LEDGER_MATCHES)
     assert column(matches.groupBy("entry_id").count(), "count", by="entry_id") == {0: 2_000, 1: 2_000, 3: 1, None: 1}
@@ -133,7 +245,7 @@ def test_every_copy_of_a_flooding_id_is_matched_and_no_task_takes_them_all(spark
 def test_history_follows_event_order_and_survives_a_failure(lake, monkeypatch):
     feed(history.history_rule_sink, lake, [payment("old", -400 * DAY), payment("second", MINUTE, **ABUJA)])
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.setattr(history.AccountMemory, "remember", lambda *_: 1 / 0)
+        broken.setattr(AccountMemory, "remember", lambda *_: 1 / 0)
         feed(history.history_rule_sink, lake, [payment("first", delay=9 * MINUTE), payment("third", DAY)])
     feed(history.history_rule_sink, lake, [END])
 
@@ -143,19 +255,63 @@ def test_history_follows_event_order_and_survives_a_failure(lake, monkeypatch):
     assert column(findings, "history_count") == {"old": 0, "first": 0, "second": 1, "third": 2}
 
 
-@pytest.mark.parametrize(
-    ("rules", "kept"), [([HighVelocity()], {"now"}), (ALL_RULES, {"now", "this month", "last stop", "other device"})]
-)
-def test_memory_forgets_what_no_rule_can_need(spark, lake, rules, kept):
-    memory = history.AccountMemory(lake.table("memory"), rules, sweep_every=2)
-    batches = [
-        [payment("other device", device_id="DEV2"), payment("first stop", 1)],
-        [payment("last stop", 2), payment("unplaced", 3, **NOWHERE)],
-        [payment("this month", 70 * DAY), payment("now", 99 * DAY)],
-    ]
-    for number, rows in enumerate(batches):
-        memory.remember(with_event_time(table(spark, rows)), int(rows[-1]["ingested_at"].timestamp() * 1e6), number)
-    assert ids_in(memory.table.read()) == kept
+@pytest.mark.parametrize(("rules", "kept"), [([HighVelocity()], {"now"}), (ALL_RULES, {"now", "this month"})])
+def test_memory_forgets_the_payments_that_no_rule_can_need(spark, lake, rules, kept):
+    memory, since = AccountMemory(lake, "job", measures_of(rules)), BEFORE_ALL_INPUT
+    for number, row in enumerate([payment("old"), payment("this month", 70 * DAY), payment("now", 99 * DAY)]):
+        until = micros_since_epoch(row["ingested_at"])
+        memory.remember(with_event_time(table(spark, [row])), since, until, Step("job", number))
+        since = until
+    assert ids_in(memory.payments.read()) == kept
+
+
+def test_a_batch_recalls_single_payments_only_from_the_edges_of_its_period(spark, lake):
+    past = with_event_time(table(spark, [payment(f"t{n}", -n * HOUR, amount=float(n % 17)) for n in range(1, 2_400)]))
+    asking, now = materialize(with_event_time(table(spark, [payment("now")]))), micros_since_epoch(moment(0))
+    memory = AccountMemory(lake, "job", measures_of(ALL_RULES))
+    memory.remember(past, BEFORE_ALL_INPUT, now, Step("job", 0))
+    recalled = memory.recall(asking, now, now, now)
+    assert recalled.payments.count() == 24 + 12
+    expected = apply_history_rules(past.union(asking)).where("transaction_id = 'now'")
+    assert_same_rows(rows_of(apply_history_rules(asking, history=recalled)), rows_of(expected))
+
+
+def test_a_warm_start_sees_stored_payments_in_their_place_and_counts_none_twice(spark, lake):
+    stored = table(spark, [payment("old", -DAY, delay=9 * DAY), payment("both", 2), payment("ahead", 1, delay=-1)])
+    streamed = [payment("before"), payment("both", 2), payment("after", 3)]
+    log = table(spark, [on_topic(n, row, 0) for n, row in enumerate(streamed)], "raw_messages")
+    for rows in (streamed, [END]):
+        feed(lambda stream, _: history.rule_stream(lake).starting_from(stored, log).sink(stream), lake, rows)
+    findings = lake.read(history.RULE_FINDINGS).select("transaction_id", "previous_id", "velocity_count", "history_count")
+    assert sorted(map(tuple, findings.collect())) == [("after", "both", 3, 3), ("before", "old", 1, 1)]
+    assert ids_in(lake.read(history.UNJUDGED)) == {"both"}
+
+
+def test_an_erased_account_is_in_no_file_and_starts_afresh_when_the_stream_resumes(spark, lake, tmp_path):
+    def follow(rows: list[dict]) -> None:
+        deliver(tmp_path / "inbox", "transactions", rows)
+        stream = stream_parquet(spark, str(tmp_path / "inbox"), INPUT_TABLES["transactions"])
+        run(history.history_rule_sink(stream, lake), lake)
+
+    def of_both(name: str, at: float, delay: float = 1) -> list[dict]:
+        return [payment(f"{name} {account}", at, delay, account_id=account) for account in ("ACC1", "ACC2")]
+
+    follow([*of_both("summed", -2 * DAY), *of_both("late", -DAY, HOUR), *of_both("kept", -HOUR), *of_both("pending", 0)])
+    erase_in_place(table(spark, [{"account_id": " acc1"}], "erasure_requests"), lake)
+    assert not any(b"ACC1" in file.read_bytes() for file in Path(lake.root).rglob("*") if file.is_file())
+    follow([*of_both("new", DAY), END])
+    counts = column(lake.read(history.RULE_FINDINGS), "history_count")
+    assert counts == {"summed ACC2": 0, "kept ACC2": 1, "pending ACC2": 2, "new ACC2": 3, "new ACC1": 0}
+
+
+def test_a_small_change_rewrites_no_stored_account(spark, lake):
+    snapshot = table(spark, [{"account_id": f"ACC{n}", "segment": "RETAIL"} for n in range(100)], "accounts")
+    change = {"change_id": 1, "account_id": "ACC7", "op": "u", "row_after": {"segment": "PREMIUM"}}
+    feed(lambda changes, _: accounts.account_upsert_sink(changes, snapshot, lake), lake, [change], "account_changes")
+    assert lake.read(accounts.LIVE_ACCOUNTS).where("segment = 'RETAIL'").count() == 100
+    assert lake.read(accounts.ACCOUNT_UPDATES).count() == 1
+    segments = accounts.live_accounts(lake).groupBy("segment").count()
+    assert column(segments, "count", by="segment") == {"RETAIL": 99, "PREMIUM": 1}
 
 
 def test_an_older_change_neither_overwrites_nor_revives(spark, lake):

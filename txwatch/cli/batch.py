@@ -1,17 +1,31 @@
 """The commands that run batch jobs."""
 
-from datetime import date
-
-from txwatch.cli.options import DESTINATION, INPUTS, LAKE, LIMITS, MODEL, PAYMENTS, TOPIC, Commands, Settings, pairs
-from txwatch.jobs import bronze, gold, layers, models, privacy, quality, silver
+from txwatch.cli.options import (
+    DATE,
+    DESTINATION,
+    INPUTS,
+    LAKE,
+    LIMITS,
+    MODEL,
+    PAYMENTS,
+    TOPIC,
+    Commands,
+    Settings,
+    pairs,
+)
+from txwatch.jobs import bronze, daily, dead_letters, gold, layers, models, privacy, quality, silver
 from txwatch.ml.features import payment_features
 from txwatch.ml.models import OnnxModel
 from txwatch.ml.registry import CHALLENGER, CHAMPION
+from txwatch.operators import health
 from txwatch.operators.messages import encode
 from txwatch.plans.catalogue import ready_made_queries
 from txwatch.sources.files import Location
+from txwatch.sources.lake import ALERTS, BRONZE, TARGET_FILE_BYTES
 from txwatch.sources.warehouse import JdbcWarehouse
 
+_LAYOUTS = {"event-date": bronze.EVENT_DATE, "arrival-date": bronze.ARRIVAL_DATE}
+
 command = Commands()
 
 
@@ -40,41 +54,49 @@ def combine_feeds(settings: Settings) -> None:
     bronze.combine_feeds(settings.inputs.read("channel_feeds"), settings.lake)
 
 
-@command(PAYMENTS | LAKE | {"--by": {"choices": ("event-date", "retention-date", "load-month"), "required": True}})
+@command(PAYMENTS | LAKE | {"--by": {"choices": _LAYOUTS, "default": "event-date"}})
 def file_bronze(settings: Settings) -> None:
-    """Write payments to bronze by event date, or append them to the table that expire or compact looks after."""
-    match settings.given.by:
-        case "event-date":
-            bronze.file_by_event_date(settings.transactions, settings.lake)
-        case "retention-date":
-            bronze.file_for_retention(settings.transactions, bronze.retained_table(settings.lake))
-        case "load-month":
-            bronze.append_daily_loads(settings.transactions, bronze.monthly_table(settings.lake))
+    """Start bronze from stored payments, in date folders that the monitor then continues."""
+    bronze.file_landed(settings.transactions, settings.lake, _LAYOUTS[settings.given.by])
 
 
-@command(
-    LAKE
-    | {
-        "--as-of": {"type": date.fromisoformat, "required": True, "metavar": "DATE"},
-        "--days": {"type": int, "default": bronze.RETENTION_DAYS},
-    }
-)
+@command(LAKE | {"--as-of": DATE | {"required": True}, "--days": {"type": int, "default": bronze.RETENTION_DAYS}})
 def expire(settings: Settings) -> None:
-    """Drop the bronze dates that are past retention, and list their folders for deletion."""
-    table = bronze.expire(bronze.retained_table(settings.lake), settings.given.as_of, settings.given.days)
+    """Take the rows that are past retention out of bronze, and list the superseded files for deletion."""
+    table = bronze.expire(bronze.bronze_table(settings.lake), settings.given.as_of, settings.given.days)
     print(*table.leftovers(), sep="\n")
 
 
-@command(LAKE | {"--target-bytes": {"type": int, "default": bronze.TARGET_FILE_BYTES}})
+@command(LAKE | {"--table": {"default": BRONZE}, "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES}})
 def compact(settings: Settings) -> None:
-    """Rewrite the small files of bronze's monthly folders as large ones."""
-    bronze.compact(bronze.monthly_table(settings.lake), settings.given.target_bytes)
+    """Rewrite the small files that a stream leaves in a table as large ones."""
+    bronze.compact(settings.lake.table(settings.given.table), settings.given.target_bytes)
 
 
-@command(LAKE | {"table": {"help": "such as silver/transactions"}})
+@command(LAKE)
 def leftovers(settings: Settings) -> None:
-    """List the folders that a table no longer uses, which can be deleted once nothing reads or writes it."""
-    print(*settings.lake.table(settings.given.table).leftovers(), sep="\n")
+    """List the files of earlier runs that the lake's tables have set aside, which can be deleted."""
+    lake = settings.lake
+    print(*(file for name in lake.table_names() for file in lake.table(name).leftovers()), sep="\n")
+
+
+@command(LAKE | LIMITS)
+def replay_dead_letters(settings: Settings) -> None:
+    """Repair the rejected messages and land those whose payment is new."""
+    dead_letters.replay_dead_letters(settings.lake, settings.limits).groupBy("reason", "outcome").count().show()
+
+
+@command(LAKE)
+def alert_latency(settings: Settings) -> None:
+    """Show how long detection took in the latest hours of the alert table."""
+    health.alert_latency(settings.lake.read(ALERTS)).orderBy("hour_start", ascending=False).show(24)
+
+
+@command(INPUTS | LAKE | LIMITS | {"--date": DATE | {"required": True}, "--since": DATE | {"help": "for a first load"}})
+def run_daily(settings: Settings) -> None:
+    """Take one date's arrivals from the lake's bronze through silver to gold."""
+    given = settings.given
+    daily.run_daily(settings.lake, settings.inputs, given.since or given.date, given.date, settings.limits)
 
 
 @command(PAYMENTS | LAKE)
@@ -178,9 +200,23 @@ def erase(settings: Settings) -> None:
     """Write new copies of the payment and account tables without the accounts that asked to be forgotten."""
     tables = {name: settings.inputs.read(name) for name in privacy.PERSONAL_TABLES}
     privacy.erase(tables, settings.inputs.read("erasure_requests"), settings.lake)
+    _fail_while_lingering(settings)
+
+
+@command(INPUTS | LAKE)
+def erase_in_place(settings: Settings) -> None:
+    """Take the accounts that asked to be forgotten out of all the lake's tables and its streams' memory."""
+    privacy.erase_in_place(settings.inputs.read("erasure_requests"), settings.lake)
+    _fail_while_lingering(settings)
+
+
+def _fail_while_lingering(settings: Settings) -> None:
+    if files := privacy.lingering_files(settings.inputs.read("erasure_requests"), settings.lake):
+        print(*files, sep="\n")
+        raise quality.ChecksFailed({"superseded files to delete": len(files)})
 
 
-@command(PAYMENTS | LAKE | {"--cutoff": {"type": date.fromisoformat, "required": True, "metavar": "DATE"}})
+@command(PAYMENTS | LAKE | {"--cutoff": DATE | {"required": True}})
 def retrain(settings: Settings) -> None:
     """Fit a challenger at the cutoff, test it against the champion on the following week, and keep the better."""
     verdicts = settings.inputs.read("fraud_labels")

@@ -3,12 +3,13 @@
 import argparse
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txwatch.config import RuleLimits
-from txwatch.jobs.bronze import landed
+from txwatch.jobs.bronze import arrived_between, landed
 from txwatch.jobs.models import registry_of
 from txwatch.ml.models import Model, starter_model
 from txwatch.sources.inputs import Inputs
@@ -30,10 +31,13 @@ def pairs(metavar: str, meaning: str) -> dict[str, Any]:
 
 _DEFAULT_LIMITS = RuleLimits()
 
+DATE = {"type": date.fromisoformat, "metavar": "DATE"}
 LAKE: Options = {"--lake": {"required": True, "help": "root of the tables, models and checkpoints to write"}}
 INPUTS: Options = {"--inputs": {"default": ".", "help": "folder that holds each input table as NAME.parquet"}}
 PAYMENTS: Options = INPUTS | {
-    "--bronze": {"metavar": "LAKE", "help": "take the payments from a monitor's bronze table, not from the inputs"}
+    "--bronze": {"metavar": "LAKE", "help": "take the payments from a monitor's bronze table, not from the inputs"},
+    "--arrived-from": DATE | {"default": date.min, "help": "take only the payments that arrived on or after this date"},
+    "--arrived-to": DATE | {"default": date.max, "help": "take only the payments that arrived on or before this date"},
 }
 TOPIC: Options = {
     "--topic": {"default": RAW_TOPIC, "help": "topic of the payment messages (default: %(default)s)"},
@@ -66,7 +70,10 @@ class Settings:
 
     @property
     def transactions(self) -> DataFrame:
-        return landed(Lake(self.spark, self.given.bronze)) if self.given.bronze else self.inputs.read("transactions")
+        dates = self.given.arrived_from, self.given.arrived_to
+        if self.given.bronze:
+            return landed(Lake(self.spark, self.given.bronze), *dates)
+        return self.inputs.read("transactions").where(arrived_between(*dates))
 
     @property
     def limits(self) -> RuleLimits:

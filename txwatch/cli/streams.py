@@ -4,12 +4,15 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txwatch.cli.options import DESTINATION, INPUTS, LAKE, LIMITS, MODEL, PAYMENTS, TOPIC, Commands, Options, Settings
 from txwatch.ml.features import category_lookup_from
-from txwatch.operators.messages import as_landed
+from txwatch.sources.lake import Lake
 from txwatch.sources.topics import ALERT_TOPIC, ENRICHED_TOPIC
 from txwatch.streaming import accounts, history, windows
+from txwatch.streaming.feed import PARTITION_DRIFT, Feed
+from txwatch.streaming.lateness import end_marks
 from txwatch.streaming.monitor import TAIL_START, alert_publisher, enrichment_publisher, monitor_sinks, schema_gate
 from txwatch.streaming.replay import Replay
 from txwatch.streaming.sinks import LIVE_INTERVAL, Job, Sinks, run
@@ -21,21 +24,30 @@ PACE: Options = {
 START: Options = {
     "--start": {"choices": ("latest", "earliest"), "default": "latest", "help": "where a first run joins the topic"}
 }
-FLOODING: Options = {
-    "--flooding-ids": {"nargs": "*", "default": (), "help": "ids to spread over tasks; keep them across restarts"}
+ORDERING: Options = {
+    "--drift": {
+        "type": float,
+        "default": PARTITION_DRIFT.total_seconds(),
+        "help": "seconds by which a partition with nothing to read may trail the foremost and still be waited for",
+    },
+    "--finish": {"action": "store_true", "help": "the topic has ended: write all that the job holds, and stop for good"},
 }
 FOLLOWING: Options = {"--source": {"required": True, "help": "kafka://HOST:PORT, or a folder"}} | TOPIC | START | PACE
-FOLLOWING_OR_REPLAYING: Options = (
-    FOLLOWING | PAYMENTS | {"--source": {"help": "kafka://HOST:PORT, or a folder; without it, replay stored payments"}}
-)
+OPTIONAL_SOURCE: Options = {"--source": {"help": "kafka://HOST:PORT, or a folder; without it, replay stored payments"}}
+FOLLOWING_OR_REPLAYING: Options = FOLLOWING | ORDERING | PAYMENTS | OPTIONAL_SOURCE
+MONITORING: Options = {
+    "--preview-rows": {"type": int, "default": 10, "help": "0 prints none"},
+    "--flat-bronze": {"action": "store_true", "help": "land the fields alone, without date folders or arrival times"},
+}
 
 command = Commands()
 
 
-@command(FOLLOWING | LAKE | LIMITS | {"--preview-rows": {"type": int, "default": 10, "help": "0 prints none"}})
+@command(FOLLOWING | LAKE | LIMITS | MONITORING)
 def monitor(settings: Settings) -> None:
     """Score payment messages, and keep the bronze table and the alert table up to date."""
-    _run(settings, monitor_sinks(_messages(settings), settings.lake, settings.limits, settings.given.preview_rows))
+    preview_rows, by_date = settings.given.preview_rows, not settings.given.flat_bronze
+    _run(settings, monitor_sinks(_messages(settings), settings.lake, settings.limits, preview_rows, by_date))
 
 
 @command(FOLLOWING | DESTINATION | LAKE | LIMITS)
@@ -53,10 +65,10 @@ def publish_enriched(settings: Settings) -> None:
     _run(settings, enrichment_publisher(_messages(settings), places, merchants, topic))
 
 
-@command(FOLLOWING | LAKE)
+@command(FOLLOWING | LAKE | LIMITS)
 def enforce_schema(settings: Settings) -> None:
-    """Land the messages that conform to the schema, and keep the others as dead letters."""
-    _run(settings, schema_gate(_messages(settings), settings.lake))
+    """Monitor only the messages that conform to the schema, and keep the others as dead letters."""
+    _run(settings, schema_gate(_messages(settings), settings.lake, settings.limits))
 
 
 @command(FOLLOWING_OR_REPLAYING | LAKE)
@@ -77,10 +89,15 @@ def live_cases(settings: Settings) -> None:
     _run_on_payments(settings, partial(windows.alert_case_sink, limits=settings.limits))
 
 
-@command(FOLLOWING_OR_REPLAYING | LAKE)
+@command(
+    FOLLOWING_OR_REPLAYING | LAKE | {"--warm": {"action": "store_true", "help": "start from the stored payments as history"}}
+)
 def live_rules(settings: Settings) -> None:
     """Apply the velocity, travel and amount rules to each payment's account history."""
-    _run_on_payments(settings, history.history_rule_sink)
+    stream = history.rule_stream(settings.lake)
+    if settings.given.warm and settings.given.source:
+        stream.starting_from(settings.transactions, settings.topic(settings.given.source).read())
+    _run_on_payments(settings, lambda transactions, _: stream.sink(transactions))
 
 
 @command(FOLLOWING_OR_REPLAYING | LAKE | MODEL)
@@ -90,11 +107,16 @@ def live_decisions(settings: Settings) -> None:
     _run_on_payments(settings, partial(history.decision_sinks, categories=categories, model=settings.model))
 
 
-@command(FOLLOWING | INPUTS | LAKE | FLOODING)
+@command(FOLLOWING | ORDERING | INPUTS | LAKE)
 def live_ledger_match(settings: Settings) -> None:
     """Match payments with the journal entries that arrive in the input folder."""
-    payments, ledger = as_landed(_messages(settings)), settings.inputs.stream("ledger_entries")
-    _run(settings, windows.ledger_match_sink(payments, ledger, settings.lake, flooding=settings.given.flooding_ids))
+
+    def job(payments: DataFrame, lake: Lake) -> Sinks:
+        ends = end_marks(payments).select("transaction_id", F.col("ingested_at").alias("booked_at"))
+        ledger = settings.inputs.stream("ledger_entries").unionByName(ends, allowMissingColumns=True)
+        return windows.ledger_match_sink(payments, ledger, lake)
+
+    _run_on_payments(settings, job)
 
 
 @command(INPUTS | LAKE | PACE)
@@ -112,12 +134,19 @@ def _messages(settings: Settings) -> DataFrame:
 
 
 def _run(settings: Settings, sinks: Sinks) -> None:
-    run(sinks, settings.lake, None if settings.given.drain else timedelta(seconds=settings.given.every))
+    run(sinks, settings.lake, _interval(settings))
+
+
+def _interval(settings: Settings) -> timedelta | None:
+    return None if settings.given.drain else timedelta(seconds=settings.given.every)
 
 
 def _run_on_payments(settings: Settings, job: Job) -> None:
     if settings.given.source:
-        _run(settings, job(as_landed(_messages(settings)), settings.lake))
+        feed = Feed(_messages(settings), settings.lake, settings.given.command, timedelta(seconds=settings.given.drift))
+        feed.run(job(feed.transactions, settings.lake), _interval(settings), settings.given.finish)
+        if not settings.given.finish:
+            print("The newest payments are held for those that may still precede them; --finish writes them too.")
     else:
         replay = Replay(settings.transactions)
         replay.run(job(replay.transactions, settings.lake), settings.lake)

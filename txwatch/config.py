@@ -46,5 +46,6 @@ class HealthLimits:
     """The figures above which the monitor's own health raises an alert."""
 
     lag_messages: int = 10_000
+    latency_target_seconds: float = 2.0
     latency_seconds: float = 5.0
     stale_seconds: float = 300.0

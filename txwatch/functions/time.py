@@ -59,8 +59,18 @@ def interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def instant_of(moment: date | datetime) -> Column:
-    """A literal instant. A date means its first instant, and a time without a zone is UTC."""
+def micros_since_epoch(moment: date | datetime) -> int:
+    """A date means its first instant, and a time without a zone is UTC."""
     if not isinstance(moment, datetime):
         moment = datetime.combine(moment, time())
-    return F.timestamp_micros(F.lit(micros(moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH)))
+    return micros(moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH)
+
+
+def instant_of(moment: date | datetime) -> Column:
+    return F.timestamp_micros(F.lit(micros_since_epoch(moment)))
+
+
+def next_multiple(instant: Column | str, period: timedelta) -> Column:
+    """The first instant after this one that is a whole number of periods from 1970."""
+    since_epoch = F.unix_micros(instant)
+    return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(period))) + micros(period))

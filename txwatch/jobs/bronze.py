@@ -1,53 +1,76 @@
 """Looking after the bronze layer: its folders, its file sizes, its retention and the channel feeds that join it."""
 
 import math
-from datetime import date, timedelta
-from functools import reduce
+from collections import defaultdict
+from datetime import date, datetime, time, timedelta
+from itertools import accumulate
+from posixpath import dirname
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.functions.time import parse_instant, utc_date, utc_month
+from txwatch.functions.time import instant_of, parse_instant, utc_date, utc_month
 from txwatch.operators.feeds import PAYLOAD_VERSIONS, load_of_version, parse_feed, union_feeds
-from txwatch.schemas import TRANSACTION
+from txwatch.schemas import FIELDS
 from txwatch.session import shuffle_width
-from txwatch.sources.lake import BRONZE, Lake, Table, balanced
-from txwatch.workspace import materialize
+from txwatch.sources.lake import BRONZE, TARGET_FILE_BYTES, Lake, Step, Table, balanced, partition_values
+
+EVENT_DATE = ("year", "month", "day")
+ARRIVAL_DATE = ("arrival_date",)
 
-BY_EVENT_DATE = "bronze/by_event_date"
 BY_LOAD_MONTH = "bronze/by_load_month"
-RETAINED = "bronze/retained"
 CHANNEL_PAYMENTS = "bronze/channel_payments"
 CHANNEL_LOADS = "bronze/channel_loads"
 
 RETENTION_DAYS = 90
-TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _LONGEST_MONTH = 31
 _MOST_TASKS_PER_DAY = 512
 
 
-def landed(lake: Lake) -> DataFrame:
-    """The monitor's bronze table as the batch jobs take it: a row was ingested when its file was written."""
-    rows = lake.spark.read.schema(TRANSACTION).parquet(lake.path(BRONZE))
-    return rows.withColumn("ingested_at", F.col("_metadata.file_modification_time"))
+def bronze_table(lake: Lake, layout: tuple[str, ...] = EVENT_DATE) -> Table:
+    """Bronze with arrival times, in folders by event date or by arrival date. A table keeps its first layout."""
+    table = lake.table(BRONZE, *layout)
+    if not table.partition_by:
+        raise ValueError(f"{table.location.path} was landed flat, without date folders or arrival times.")
+    return table
+
+
+def file_landed(transactions: DataFrame, lake: Lake, layout: tuple[str, ...] = EVENT_DATE) -> Table:
+    """Make ``transactions`` the whole of bronze. By event date, undated rows get a folder of their own."""
+    table = bronze_table(lake, layout)
+    return table.replace(_in_folders(transactions, table))
+
 
+def append_landed(lake: Lake, transactions: DataFrame, step: Step | None = None) -> None:
+    table = bronze_table(lake)
+    table.append(_in_folders(transactions, table), step)
 
-def file_by_event_date(transactions: DataFrame, lake: Lake) -> DataFrame:
-    """Write every row under the year, month and day of its event time. Undated rows get a folder of their own."""
+
+def _in_folders(transactions: DataFrame, table: Table) -> DataFrame:
     day = utc_date(parse_instant(F.col("timestamp")))
-    folders = {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}
-    return lake.save(BY_EVENT_DATE, transactions.withColumns(folders), *folders)
+    by_event = table.partition_by == EVENT_DATE
+    folders = [F.year(day), F.month(day), F.dayofmonth(day)] if by_event else [utc_date("ingested_at")]
+    return balanced(transactions.withColumns(dict(zip(table.partition_by, folders))), *table.partition_by)
+
+
+def arrived_between(first: date, last: date) -> Column:
+    return F.col("ingested_at").between(instant_of(first), instant_of(datetime.combine(last, time.max)))
 
 
-def retained_table(lake: Lake) -> Table:
-    return lake.table(RETAINED, "retention_date")
+def landed(lake: Lake, first: date = date.min, last: date = date.max) -> DataFrame:
+    """The rows that reached bronze on the given dates. Other files are skipped by their folder or their statistics."""
+    table = bronze_table(lake)
+    rows = table.read().where(arrived_between(first, last))
+    if table.partition_by == ARRIVAL_DATE:
+        rows = rows.where(f"arrival_date BETWEEN DATE '{first}' AND DATE '{last}'")
+    return rows.select(*FIELDS, "ingested_at")
 
 
-def file_for_retention(transactions: DataFrame, table: Table) -> Table:
-    """Append rows under the date from which their age counts: that of the event, or failing that of the arrival."""
-    day = utc_date(F.coalesce(parse_instant(F.col("timestamp")), "ingested_at"))
-    return table.append(balanced(transactions.withColumn("retention_date", day), "retention_date"))
+def retention_date() -> Column:
+    """The date from which a row's age counts: that of the event, or failing that of the arrival."""
+    return utc_date(F.coalesce(parse_instant(F.col("timestamp")), "ingested_at"))
 
 
 def last_load_date(transactions: DataFrame) -> date | None:
@@ -55,9 +78,16 @@ def last_load_date(transactions: DataFrame) -> date | None:
 
 
 def expire(table: Table, as_of: date, days: int = RETENTION_DAYS) -> Table:
-    """Drop the dates more than ``days`` before ``as_of``. Whole folders go, so no row is read or rewritten."""
-    oldest_kept = f"retention_date={as_of - timedelta(days=days)}"
-    return table.keep_partitions(lambda partition: partition >= oldest_kept)
+    """Drop the rows from more than ``days`` before ``as_of``. Folders by event date go whole, without being read."""
+    oldest = as_of - timedelta(days=days)
+    is_expired = mixed = retention_date() < oldest
+    if table.partition_by == EVENT_DATE:
+        dates = {name: partition_values(name) for name in table.files()}
+        limit = [oldest.year, oldest.month, oldest.day]
+        table.drop([name for name, parts in dates.items() if None not in parts and list(map(int, parts)) < limit])
+        mixed = F.isnull("year") & is_expired
+    files = table.files_with(lambda rows: rows.where(mixed))
+    return table.rewrite(files, table.read(files).where(~is_expired)) if files else table
 
 
 def monthly_table(lake: Lake) -> Table:
@@ -78,20 +108,30 @@ def files_by_month(table: Table) -> DataFrame:
     return files.groupBy("load_month").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the months that have more files than their size calls for, without a shuffle.
-
-    Returns the number of ``files_before`` in each month.
-    """
-    months = materialize(files_by_month(table).withColumn("needed", F.ceil(F.col("bytes") / target_bytes)))
-    rows = table.read()
-    merged = [
-        rows.where(F.col("load_month") == month.load_month).coalesce(month.needed)
-        for month in months.where(F.col("files") > F.col("needed")).collect()
-    ]
-    if merged:
-        table.replace_partitions(reduce(DataFrame.union, merged))
-    return months.select("load_month", F.col("files").alias("files_before"))
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Table:
+    """Merge the files below ``target_bytes`` in every folder that has more of them than their size calls for."""
+    small = defaultdict(dict)
+    for name in table.files():
+        if (size := (table.location / name).size()) < target_bytes:
+            small[dirname(name)][name] = size
+    needed = {folder: math.ceil(sum(sizes.values()) / target_bytes) for folder, sizes in small.items()}
+    needed = {folder: count for folder, count in needed.items() if count < len(small[folder])}
+    if not needed:
+        return table
+
+    # One row for each folder: its range of the tasks, each of which writes one file.
+    *firsts, tasks = accumulate(needed.values(), initial=0)
+    plan = pa.table({"_folder": list(needed), "_first": firsts, "_count": list(needed.values())})
+    files = [name for folder in needed for name in small[folder]]
+    rows, depth = table.read(files), len(table.partition_by)
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
+    draw = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    dealt = (
+        rows.withColumns({"_folder": F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))), "_draw": draw})
+        .join(F.broadcast(table.spark.createDataFrame(plan)), "_folder", "left")
+        .repartitionById(tasks, F.expr("int(_first + pmod(_draw, _count))"))
+    )
+    return table.rewrite(files, dealt.select(*rows.columns))
 
 
 def combine_feeds(lines: DataFrame, lake: Lake) -> DataFrame:

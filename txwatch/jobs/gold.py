@@ -1,5 +1,6 @@
 """The gold layer: alerts, aggregates, reports and the warehouse star."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,10 @@ from txwatch.operators.layout import with_z_value
 from txwatch.operators.quality import check, with_reasons
 from txwatch.operators.reconcile import warehouse_totals
 from txwatch.operators.rules import alerts, with_event_time, with_risk
-from txwatch.session import concurrently, shuffle_width
-from txwatch.sources.lake import ALERTS, Lake, balanced
+from txwatch.session import concurrently
+from txwatch.sources.lake import ALERTS, TARGET_FILE_BYTES, Lake, Step, balanced
 from txwatch.sources.warehouse import Warehouse
-from txwatch.workspace import broadcast_if_small, materialize, short_lived
+from txwatch.workspace import broadcast_if_small, materialize, short_lived, store
 
 INVALID_PAYMENTS = "quarantine/invalid_payments"
 HOURLY_AGGREGATES = "gold/fraud_aggregates/hourly"
@@ -60,10 +61,11 @@ def build_gold(transactions: DataFrame, accounts: DataFrame, lake: Lake, limits:
 
 
 @short_lived()
-def write_clustered(rows: DataFrame, lake: Lake, name: str) -> DataFrame:
-    """Write a table Z-ordered on date and account, each file covering its own range of ``z_value``."""
-    ordered = with_z_value(materialize(rows), CLUSTER_COLUMNS)
-    files = max(LEAST_CLUSTERED_FILES, shuffle_width(lake.spark))
+def write_clustered(rows: DataFrame, lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Write a table Z-ordered on date and account, in files of about ``target_bytes`` with ranges of their own."""
+    stored, location = store(rows, lake.spark)
+    ordered = with_z_value(stored, CLUSTER_COLUMNS)
+    files = max(LEAST_CLUSTERED_FILES, math.ceil(location.size() / target_bytes))
     return lake.save(name, ordered.repartitionByRange(files, "z_value").sortWithinPartitions("z_value"))
 
 
@@ -101,14 +103,17 @@ class WarehouseSync:
 
 
 class DailyCounts:
-    """Daily fraud counts that follow new and late payments by recounting only the dates that these fall on.
+    """Daily fraud counts that follow new and late payments by adding them to the dates that they fall on.
 
-    A narrow table of the payments counted so far tells a later copy from a new payment.
+    A narrow table of the payments counted so far tells a later copy from a new payment. Of earlier loads,
+    only the ids in it are ever read.
     """
 
+    _LOADS = "loads"
+
     def __init__(self, lake: Lake, limits: RuleLimits = RuleLimits()):
         self._counts = lake.table(DAILY_COUNTS, "transaction_date")
-        self._counted = lake.table(COUNTED_PAYMENTS)
+        self._counted = lake.table(COUNTED_PAYMENTS, "load")
         self._limits = limits
 
     def read(self) -> DataFrame:
@@ -116,22 +121,31 @@ class DailyCounts:
 
     @short_lived()
     def add(self, load: DataFrame) -> None:
-        """Count a load in. Its payments are recorded last, so a run that fails midway can simply be repeated."""
+        """Record a load's new payments and then count them in. A run that fails between the two is made up for."""
         columns = ("transaction_id", "transaction_date", *reports.FRAUD_DIMENSIONS, "is_fraud_suspect")
         payments = distinct_payments(load, limits=self._limits).select(*columns)
-        is_refresh = self._counted.exists()
-        if is_refresh:
-            counted = self._counted.read()
-            new = materialize(not_yet_stored(payments, counted))
-            if new.isEmpty():
+        if self._counted.exists():
+            self._count_last_load()
+            payments = materialize(not_yet_stored(payments, self._counted.read()))
+            if payments.isEmpty():
                 return
-            dates = broadcast_if_small(new.select("transaction_date").distinct())
-            affected = new.unionByName(counted.join(dates, "transaction_date", "left_semi"))
-        else:
-            new = affected = materialize(payments)
-        counts = reports.daily_fraud(affected).drop("fraud_rate").withColumn("refreshed", F.lit(is_refresh))
-        self._counts.replace_partitions(balanced(counts, "transaction_date"))
-        self._counted.append(new)
+        number = self._counted.last_number(self._LOADS) + 1
+        self._counted.append(payments.withColumn("load", F.lit(number)), Step(self._LOADS, number))
+        self._count_last_load()
+
+    def _count_last_load(self) -> None:
+        step = Step(self._LOADS, self._counted.last_number(self._LOADS))
+        if self._counts.has(step):
+            return
+        counts = reports.daily_fraud(self._counted.read().where(F.col("load") == step.number)).drop("fraud_rate")
+        if self._counts.exists():
+            counts = materialize(counts)
+            dates = broadcast_if_small(counts.select("transaction_date").distinct())
+            earlier = self.read().join(dates, "transaction_date", "left_semi").drop("refreshed")
+            both = counts.unionByName(earlier).groupBy("transaction_date", *reports.FRAUD_DIMENSIONS)
+            counts = both.agg(*(F.sum(name).alias(name) for name in ("txn_count", "fraud_count")))
+        counts = counts.withColumn("refreshed", F.lit(step.number > 0))
+        self._counts.replace_partitions(balanced(counts, "transaction_date"), step)
 
 
 @short_lived()

@@ -25,10 +25,12 @@ UNPARSED = "unparsed"
 def run_layers(messages: DataFrame, accounts: DataFrame, lake: Lake, limits: RuleLimits = RuleLimits()) -> None:
     """Write bronze, then quarantine and silver from the stored bronze, then alerts from the stored silver."""
     is_parsed = F.col("transaction_id").isNotNull()
+    # An unparsed message keeps its bytes, and is filed under its key so that erasure finds it.
+    sender = F.when(is_parsed, F.col("account_id")).otherwise(F.make_valid_utf8(F.col("msg_key").cast("string")))
     decoded = materialize(
-        decode(messages, keep=[*MESSAGE_POSITION, "broker_time", "msg_value"]).withColumn(
-            "msg_value", F.when(~is_parsed, F.col("msg_value"))
-        )
+        decode(messages, keep=[*MESSAGE_POSITION, "broker_time", "msg_key", "msg_value"])
+        .withColumns({"msg_value": F.when(~is_parsed, F.col("msg_value")), "account_id": sender})
+        .drop("msg_key")
     )
     bronze = lake.save(BRONZE_MESSAGES, decoded.where(is_parsed).drop("msg_value"))
 

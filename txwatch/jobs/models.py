@@ -112,8 +112,11 @@ def retrain(
 
 def score_with_alias(features: DataFrame, lake: Lake, alias: str = CHAMPION) -> DataFrame:
     """Score payments with whichever registered model holds ``alias``, and write the scores."""
-    scored = registry_of(lake).load_alias(alias).score(features)
-    return lake.save(SCORES, scored.select("transaction_id", "account_id", "fraud_score"))
+    return write_scores(features, registry_of(lake).load_alias(alias), lake)
+
+
+def write_scores(features: DataFrame, model: Model, lake: Lake) -> DataFrame:
+    return lake.save(SCORES, model.score(features).select("transaction_id", "account_id", "fraud_score"))
 
 
 def write_decisions(features: DataFrame, model: Model, lake: Lake, bands: DecisionBands = DecisionBands()) -> DataFrame:

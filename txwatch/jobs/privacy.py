@@ -1,13 +1,17 @@
 """Copies of the tables that are fit to hand out or to keep: masked, or without the accounts that asked to go."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from txwatch.jobs.quality import ChecksFailed
-from txwatch.operators.privacy import accounts_to_erase, mask, without_accounts
+from txwatch.operators.privacy import accounts_to_erase, is_erased, mask, without_accounts
 from txwatch.schemas import FIELDS
+from txwatch.session import concurrently
 from txwatch.sources.lake import Lake, Table
+from txwatch.workspace import short_lived
 
 MASKED_EXTRACT = "extracts/masked_transactions"
 ERASED = "erased"
@@ -24,21 +28,39 @@ def write_masked_extract(transactions: DataFrame, salt: str, lake: Lake) -> Data
 def erase(tables: Mapping[str, DataFrame], requests: DataFrame, lake: Lake) -> dict[str, DataFrame]:
     """Write each table anew without the requested accounts, and return the new copies by name.
 
-    The given tables are left untouched, so erasure is complete once their owner has deleted them.
-    Raises ``ChecksFailed`` while the leftovers of an earlier run still hold a requested account.
+    The given tables are left untouched, so erasure is complete once their owner has deleted them and
+    any ``lingering_files``.
     """
     erased = accounts_to_erase(requests)
-    kept = {f"{ERASED}/{name}": without_accounts(rows, erased) for name, rows in tables.items()}
-    copies = lake.save_all(kept)
-    lingering = {f"erased rows in the leftovers of {name}": _lingering(lake.table(name), erased) for name in kept}
-    if any(lingering.values()):
-        raise ChecksFailed({check: rows for check, rows in lingering.items() if rows})
+    copies = lake.save_all({f"{ERASED}/{name}": without_accounts(rows, erased) for name, rows in tables.items()})
     return dict(zip(tables, copies))
 
 
-def _lingering(table: Table, erased: DataFrame) -> int:
-    folders = table.leftovers()
-    if not folders:
-        return 0
-    earlier = table.spark.read.schema("account_id string").parquet(*folders)
-    return earlier.count() - without_accounts(earlier, erased).count()
+@short_lived()
+def erase_in_place(requests: DataFrame, lake: Lake) -> None:
+    """Take the requested accounts out of every table of a lake, the streams' waiting and remembered rows included.
+
+    A row belongs to its ``account_id``, and a raw message to its key. Only files that hold such a row are
+    rewritten. Stop the lake's streams first; afterwards they resume from their checkpoints.
+    """
+    erased = accounts_to_erase(requests)
+    concurrently(lake.spark, (partial(table.delete, erased, named) for table, named in _personal_tables(lake)))
+
+
+@short_lived()
+def lingering_files(requests: DataFrame, lake: Lake) -> list[str]:
+    """The superseded files of earlier runs that hold a requested account. They are the lake owner's to delete."""
+    erased, found = accounts_to_erase(requests), []
+    for table, named in _personal_tables(lake):
+        if leftovers := table.leftovers():
+            rows = lake.spark.read.schema(table.read().schema).parquet(*leftovers).select("*", "_metadata.file_path")
+            found += rows.join(erased, named, "left_semi").select("file_path").distinct().collect()
+    return sorted(unquote(row.file_path) for row in found)
+
+
+def _personal_tables(lake: Lake) -> Iterator[tuple[Table, Column]]:
+    """Each table that has rows about accounts, with the condition that joins them to ``accounts_to_erase``."""
+    for table in map(lake.table, lake.table_names()):
+        columns = table.read().columns
+        if holder := next((name for name in ("account_id", "msg_key") if name in columns), None):
+            yield table, is_erased(F.col(holder).cast("string"))

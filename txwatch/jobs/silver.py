@@ -1,12 +1,13 @@
 """The silver layer: one trusted row per payment, built whole or kept current load by load."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.config import QualityLimits
 from txwatch.functions.text import stripped
-from txwatch.functions.time import utc_month
-from txwatch.jobs.quality import enforce
+from txwatch.jobs.quality import enforce, split_by_reasons
 from txwatch.operators.changes import current_accounts
 from txwatch.operators.cleanse import REQUIRED_COLUMNS, cleanse, missing_after_cleansing
 from txwatch.operators.dedup import (
@@ -23,7 +24,7 @@ from txwatch.operators.quality import silver_checks
 from txwatch.schemas import FIELDS, MESSAGE_POSITION
 from txwatch.session import concurrently
 from txwatch.sources.lake import SILVER, Lake, Table
-from txwatch.workspace import materialize, short_lived
+from txwatch.workspace import broadcast_if_small, materialize, short_lived
 
 INCOMPLETE = "quarantine/incomplete_transactions"
 PAYMENTS = "silver/payments"
@@ -43,19 +44,24 @@ def build_silver(
 
     If validation fails, ``ChecksFailed`` is raised and the silver table stays as it was.
     """
-    judged = transactions.withColumn("reasons", missing_after_cleansing())
-    is_complete = F.col("reasons").isNull()
+    payments, incomplete = refine(transactions, places, merchants)
+    writes = [
+        lambda: lake.table(SILVER).replace(payments, audit=partial(validate, limits=limits)).read(),
+        lambda: lake.save(INCOMPLETE, incomplete),
+    ]
+    return concurrently(lake.spark, writes)[0]
+
 
-    def write_silver() -> DataFrame:
-        # Copies are told apart by their cleansed id, but ranked by their values as sent.
-        complete = judged.where(is_complete).withColumn("transaction_id", stripped("transaction_id"))
-        silver = enrich(cleanse(first_copies(complete)), PlaceIndex.build(places), merchants)
-        return lake.table(SILVER).replace(silver, audit=validate).read()
+def refine(transactions: DataFrame, places: DataFrame, merchants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of silver, and the incomplete rows with their reasons."""
+    complete, incomplete = split_by_reasons(transactions.withColumn("reasons", missing_after_cleansing()))
+    # Copies are told apart by their cleansed id, but ranked by their values as sent.
+    firsts = first_copies(complete.withColumn("transaction_id", stripped("transaction_id")))
+    return enrich(cleanse(firsts), PlaceIndex.build(places), merchants), incomplete
 
-    def validate(silver: DataFrame) -> None:
-        enforce(silver_checks(silver, REQUIRED_COLUMNS, limits))
 
-    return concurrently(lake.spark, [write_silver, lambda: lake.save(INCOMPLETE, judged.where(~is_complete))])[0]
+def validate(silver: DataFrame, limits: QualityLimits) -> None:
+    enforce(silver_checks(silver, REQUIRED_COLUMNS, limits))
 
 
 def start_payments(transactions: DataFrame, table: Table) -> Table:
@@ -70,29 +76,21 @@ def merge_messages(messages: DataFrame, table: Table) -> Table:
     return table.append(not_yet_stored(arrived, table.read()).select(*FIELDS, F.lit("message").alias("origin")))
 
 
-def status_table(lake: Lake) -> Table:
-    return lake.table(STATUSES, "filed_month")
-
-
 @short_lived()
 def upsert_statuses(load: DataFrame, table: Table) -> Table:
     """Insert a load's new payments and correct the stored ones. An older row never overwrites a newer one.
 
-    A payment stays in the folder of the month in which it was first stored. Corrections mostly come
-    soon, so a load rewrites a few recent months and leaves the rest of the table alone.
+    Only the files that hold a corrected payment are rewritten. Corrections mostly come soon, so these are
+    the files of the last few loads, and a load that changes nothing writes nothing.
     """
-    arrival_month = utc_month("first_seen").alias("filed_month")
     if not table.exists():
-        return table.replace(latest_statuses(load).select("*", arrival_month))
-
-    incoming, stored = materialize(latest_statuses(load)), table.read()
-    corrected = stored_copies(stored, incoming)
-    months = corrected.select("filed_month").union(incoming.select(arrival_month)).distinct().collect()
-    touched = stored.where(F.col("filed_month").isin([row.filed_month for row in months]))
-    merged = merge_statuses(
-        touched.unionByName(incoming, allowMissingColumns=True), F.min("filed_month").alias("filed_month")
-    )
-    return table.replace_partitions(merged.withColumn("filed_month", F.coalesce("filed_month", arrival_month)))
+        return table.replace(latest_statuses(load))
+    incoming = materialize(latest_statuses(load))
+    stored = materialize(stored_copies(table.read(), incoming))
+    changed = materialize(merge_statuses(stored.unionByName(incoming)).exceptAll(stored))
+    if changed.isEmpty():
+        return table
+    return table.delete(broadcast_if_small(changed.select("transaction_id")), "transaction_id", adding=changed)
 
 
 def build_accounts(snapshot: DataFrame, changes: DataFrame, lake: Lake) -> DataFrame:

@@ -10,7 +10,7 @@ from txwatch.functions.time import utc_date, utc_hour_of_day
 from txwatch.ml.labels import category_risks, with_label
 from txwatch.operators.dedup import distinct_payments
 from txwatch.operators.history_rules import ALL_RULES, PAYMENT_KEY, apply_history_rules, fields_read
-from txwatch.operators.lookback import Overall
+from txwatch.operators.lookback import History, Overall
 from txwatch.workspace import broadcast_if_small, materialize
 
 FEATURES = ("velocity_count", "distance_km", "z_score", "category_risk", "hour_of_day", "new_device")
@@ -37,16 +37,22 @@ def category_lookup_from(transactions: DataFrame, verdicts: DataFrame) -> DataFr
     return category_lookup(materialize(payments), verdicts)
 
 
-def with_features(payments: DataFrame, categories: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Add the ``FEATURES`` to stored, distinct payments. ``history`` holds their accounts' earlier payments."""
+def device_measures() -> dict[str, Overall]:
+    """The account's first use of the payment's device."""
     use = F.when(is_filled("device_id"), F.struct("event_time", "transaction_id"))
+    return {"first_use": Overall(LEAST, use, per="device_id")}
+
+
+def with_features(payments: DataFrame, categories: DataFrame, history: History | None = None) -> DataFrame:
+    """Add the ``FEATURES`` to stored, distinct payments. ``history`` holds their accounts' earlier payments."""
+    devices = device_measures()
     derived = {
         "transaction_date": utc_date("event_time"),
         "hour_of_day": utc_hour_of_day("event_time"),
-        "new_device": holds(use == F.col("first_use")),
+        "new_device": holds(devices["first_use"].value == F.col("first_use")),
     }
     return (
-        apply_history_rules(payments, ALL_RULES, history, first_use=Overall(LEAST, use, per="device_id"))
+        apply_history_rules(payments, ALL_RULES, history, **devices)
         .withColumns(derived)
         .drop("first_use")
         .join(categories, ["merchant_category", "transaction_date"], "left")

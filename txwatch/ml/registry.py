@@ -4,9 +4,10 @@ import uuid
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txwatch.ml.models import Model, load_model
+from txwatch.ml.models import Model, OnnxModel, load_model
 from txwatch.sources.files import Location, Pointer
 
 CHAMPION = "champion"
@@ -43,3 +44,12 @@ class Registry:
         if version is None:
             raise LookupError(f"No model in {self._root.path} has the alias {alias!r}.")
         return self.load(version)
+
+
+def listed_model(registry: DataFrame, model_name: str, alias: str = CHAMPION) -> OnnxModel:
+    """From the table of an outside registry, the newest version of ``model_name`` that holds exactly ``alias``."""
+    holders = registry.where((F.col("model_name") == model_name) & F.array_contains("aliases", alias))
+    newest = holders.orderBy(F.desc("registered_at"), F.desc("version_id")).select("model_file").first()
+    if newest is None:
+        raise LookupError(f"No version of {model_name} has the alias {alias!r}.")
+    return OnnxModel(bytes(newest.model_file))

@@ -54,19 +54,19 @@ def latest_states(states: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Bring a stored result of ``latest_states`` up to date. Order and repeats of the changes do not matter.
+def merge_states(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Lay some results of ``latest_states`` over a large one. Order and repeats of the updates do not matter.
 
-    Unless the changes are too many to broadcast, the accounts that they leave alone are not shuffled.
+    Unless the updates are too many to broadcast, the accounts that they leave alone are not shuffled.
     """
-    changed = broadcast_if_small(changes.select("account_id").distinct())
-    stored = current.join(changed, "account_id", "left_semi").select(
+    changed = broadcast_if_small(updates.select("account_id").distinct())
+    rivals = current.join(changed, "account_id", "left_semi").unionByName(updates)
+    states = rivals.select(
         "account_id",
         F.col("last_change_id").alias("change_id"),
         F.when(~F.col("is_deleted"), F.struct(*ACCOUNT_ATTRIBUTES)).alias("state"),
     )
-    merged = latest_states(stored.unionByName(change_states(changes).drop("ts_ms")))
-    return current.join(changed, "account_id", "left_anti").unionByName(merged)
+    return current.join(changed, "account_id", "left_anti").unionByName(latest_states(states))
 
 
 def current_accounts(accounts: DataFrame, changes: DataFrame) -> DataFrame:

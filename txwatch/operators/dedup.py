@@ -17,7 +17,6 @@ from txwatch.workspace import broadcast_if_small, materialize
 
 TIE_FIELDS = FIELDS[1:]
 STATUS_FIELDS = ("account_id", "amount", "currency", "status")
-SAMPLES_OF_A_FLOOD = 50
 
 
 def first_per_id(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -49,14 +48,6 @@ def not_yet_stored(load: DataFrame, table: DataFrame) -> DataFrame:
     return load.join(stored_copies(table.select("transaction_id"), load), "transaction_id", "left_anti")
 
 
-def flooding_ids(transactions: DataFrame, share: float = 0.002, least_copies: int = 1_000) -> list[str]:
-    """The ids that a sample shows to hold about ``share`` of the rows or more. There are at most about 1 / share."""
-    copies = max(share * transactions.count(), least_copies)
-    sampled = min(SAMPLES_OF_A_FLOOD, copies)
-    counts = transactions.select("transaction_id").sample(sampled / copies, seed=0).groupBy("transaction_id").count()
-    return [row.transaction_id for row in counts.where(F.col("count") >= sampled).collect()]
-
-
 def fields_through(*wanted: str) -> tuple[str, ...]:
     """The fields up to the last of those ``wanted``: all that a choice among copies needs in order to return these.
 
@@ -96,12 +87,11 @@ def latest_statuses(transactions: DataFrame) -> DataFrame:
     return merge_statuses(sightings, ties=fields_through("status")[1:])
 
 
-def merge_statuses(statuses: DataFrame, *extra: Column, ties: Sequence[str] = STATUS_FIELDS) -> DataFrame:
-    """Reduce results of ``latest_statuses`` to one row per id. ``extra`` are more aggregates to keep."""
+def merge_statuses(statuses: DataFrame, ties: Sequence[str] = STATUS_FIELDS) -> DataFrame:
+    """Reduce results of ``latest_statuses`` to one row per id."""
     merged = statuses.groupBy("transaction_id").agg(
         least_copy(-F.unix_micros("last_seen"), ties).alias("latest"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
-        *extra,
     )
     return merged.select("transaction_id", *(f"latest.{name}" for name in STATUS_FIELDS), *merged.columns[2:])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txwatch.config import HealthLimits
 from txwatch.functions.aggregates import GREATEST, TALLY
 from txwatch.functions.stats import holds, named, quantile_estimates
-from txwatch.functions.time import seconds_between, utc_hour, utc_month
+from txwatch.functions.time import micros_between, seconds_between, utc_hour, utc_month
 from txwatch.operators.arrival import delay_micros
 from txwatch.operators.running import Reach, Running, running
 from txwatch.workspace import broadcast_if_small, materialize
@@ -133,21 +133,39 @@ def hourly_throughput(messages: DataFrame) -> DataFrame:
 
 def daily_latency(payments: DataFrame, limits: HealthLimits = HealthLimits()) -> DataFrame:
     """The exact median, 99th percentile and maximum of each day's time from payment to detection."""
-    latency, rank, count = F.col("latency"), F.col("rank"), F.col("txn_count")
-    frequencies = materialize(
-        payments.groupBy("transaction_date", delay_micros().alias("latency")).count().where(latency >= 0)
+    days = _latency_percentiles(payments.select("transaction_date", delay_micros().alias("latency")), "txn_count")
+    return days.withColumn("alert", F.col("p99_seconds") > limits.latency_seconds)
+
+
+def alert_latency(alerts: DataFrame, limits: HealthLimits = HealthLimits()) -> DataFrame:
+    """For each hour of processing, how long the stored alerts took. Undated ones and those dated ahead only count."""
+    latency = F.col("latency")
+    timed = alerts.select(
+        utc_hour("processed_at").alias("hour_start"), micros_between("event_time", "processed_at").alias("latency")
+    )
+    hours = timed.groupBy("hour_start").agg(
+        F.count("*").alias("alert_count"),
+        F.count_if(latency >= 0).alias("measured_count"),
+        F.count_if((latency >= 0) & (latency < limits.latency_target_seconds * 1e6)).alias("on_target_count"),
     )
-    days = frequencies.groupBy("transaction_date").agg(F.sum("count").alias("txn_count"))
+    measured = hours.join(_latency_percentiles(timed, "size").drop("size"), "hour_start", "left")
+    return measured.withColumn("too_slow", holds(F.col("p99_seconds") > limits.latency_seconds))
+
+
+def _latency_percentiles(rows: DataFrame, count_name: str) -> DataFrame:
+    """For rows of a period and a ``latency`` in microseconds: the number and percentiles of those not negative."""
+    period, latency = rows.columns[0], F.col("latency")
+    frequencies = materialize(rows.groupBy(period, "latency").count().where(latency >= 0))
+    sizes = frequencies.groupBy(period).agg(F.sum("count").alias(count_name))
 
     def percentile(percent: int) -> Column:
-        return F.min(F.when(rank * 100 >= count * percent, latency)) / 1e6
+        return F.min(F.when(F.col("rank") * 100 >= F.col(count_name) * percent, latency)) / 1e6
 
     return (
-        running(frequencies, ["transaction_date"], ["latency"], {"rank": Running(TALLY, F.col("count"))})
-        .join(broadcast_if_small(days), "transaction_date")
-        .groupBy("transaction_date", "txn_count")
+        running(frequencies, [period], ["latency"], {"rank": Running(TALLY, F.col("count"))})
+        .join(broadcast_if_small(sizes), period)
+        .groupBy(period, count_name)
         .agg(*named({"p50_seconds": percentile(50), "p99_seconds": percentile(99), "max_seconds": percentile(100)}))
-        .withColumn("alert", F.col("p99_seconds") > limits.latency_seconds)
     )
 
 

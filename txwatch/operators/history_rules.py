@@ -17,7 +17,7 @@ from txwatch.functions.geo import distance_km, has_position
 from txwatch.functions.money import is_usable_amount
 from txwatch.functions.stats import holds, named
 from txwatch.functions.time import seconds_between
-from txwatch.operators.lookback import Measure, Overall, look_back
+from txwatch.operators.lookback import History, Measure, Overall, look_back
 from txwatch.operators.running import Reach
 
 PAYMENT_KEY = ("transaction_id", "account_id", "event_time")
@@ -120,14 +120,18 @@ def fields_read(rules: Sequence[HistoryRule]) -> list[str]:
     return list(dict.fromkeys(name for rule in rules for name in rule.reads))
 
 
+def measures_of(rules: Sequence[HistoryRule]) -> dict[str, Measure]:
+    return {f"_past_{rule.flag}": rule.measure() for rule in rules}
+
+
 def apply_history_rules(
-    payments: DataFrame, rules: Sequence[HistoryRule] = ALL_RULES, history: DataFrame | None = None, **extra: Overall
+    payments: DataFrame, rules: Sequence[HistoryRule] = ALL_RULES, history: History | None = None, **extra: Overall
 ) -> DataFrame:
     """Add each rule's figures and flag to a stored table of distinct payments, and any ``extra`` measures.
 
     A payment without an account or a time fires no rule and is nobody's history.
     """
-    measured = look_back(payments, {f"_past_{rule.flag}": rule.measure() for rule in rules} | extra, history)
+    measured = look_back(payments, measures_of(rules) | extra, history)
     findings = (column for rule in rules for column in named(rule.findings(F.col(f"_past_{rule.flag}"))))
     return measured.select(*payments.columns, *findings, *extra)
 

@@ -60,20 +60,31 @@ class Overall:
 Measures = Mapping[str, Measure | Overall]
 
 
+@dataclass(frozen=True)
+class History:
+    """What came before: single ``payments``, and for some measures ``summaries`` of the rest of the past.
+
+    A summary has the measure's value under its name, by account and, for an ``Overall``, by its column.
+    """
+
+    payments: DataFrame
+    summaries: Mapping[str, DataFrame]
+
+
 def on_timeline() -> Column:
     """Whether a payment has the account and the time that it needs to have, or to be, history."""
     return F.col("account_id").isNotNull() & F.col("event_time").isNotNull()
 
 
-def look_back(payments: DataFrame, measures: Measures, history: DataFrame | None = None) -> DataFrame:
+def look_back(payments: DataFrame, measures: Measures, history: History | None = None) -> DataFrame:
     """Add a column for each of ``measures``; it is null where there is nothing to aggregate.
 
-    ``history`` holds payments from before all of ``payments``, which count as their past but are not
-    returned. Both should be stored tables, as they are read several times.
+    ``history`` is from before all of ``payments``. It counts as their past but is not returned.
+    Both should be stored tables, as they are read several times.
     """
     events = payments.withColumn("_asks", F.lit(True))
     if history is not None:
-        events = events.unionByName(history.withColumn("_asks", F.lit(False)), allowMissingColumns=True)
+        events = events.unionByName(history.payments.withColumn("_asks", F.lit(False)), allowMissingColumns=True)
     values = {name: measure.value for name, measure in measures.items()}
     events = events.where(on_timeline()).withColumns({"_time": F.unix_micros("event_time"), **values})
 
@@ -88,6 +99,10 @@ def look_back(payments: DataFrame, measures: Measures, history: DataFrame | None
             _measure_quiet(quiet, measures),
         ]
     measured = reduce(DataFrame.union, (part.select(*payments.columns, *measures) for part in parts))
+    for name, summary in history.summaries.items() if history else ():
+        measured = measured.join(summary.withColumnRenamed(name, "_rest"), summary.drop(name).columns, "left")
+        merged = measures[name].aggregate.merge(F.col("_rest"), F.col(name))
+        measured = measured.withColumn(name, merged).select(*payments.columns, *measures)
     return measured.unionByName(payments.where(~on_timeline()), allowMissingColumns=True)
 
 

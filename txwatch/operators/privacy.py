@@ -53,6 +53,10 @@ def accounts_to_erase(requests: DataFrame) -> DataFrame:
     return broadcast_if_small(requests.select(account_key("account_id").alias("_erased")).dropna().distinct())
 
 
+def is_erased(account: Column) -> Column:
+    """The condition of a join with ``accounts_to_erase``. Ids match in any case and padding, so no spelling survives."""
+    return account_key(account) == F.col("_erased")
+
+
 def without_accounts(rows: DataFrame, erased: DataFrame) -> DataFrame:
-    """The rows of all other accounts. Ids match in any case and padding, so no stray spelling survives."""
-    return rows.join(erased, account_key("account_id") == F.col("_erased"), "left_anti")
+    return rows.join(erased, is_erased(F.col("account_id")), "left_anti")

@@ -10,6 +10,7 @@ from txwatch.operators.arrival import ALLOWED_LATENESS, delay_micros, is_on_time
 from txwatch.operators.enrich import with_merchant
 from txwatch.operators.rules import SCORING_FLAGS
 
+RISK_DAYS = 30
 FRAUD_DIMENSIONS = ("location_country", "channel", "merchant_category")
 REPORT_DIMENSIONS = ("transaction_date", "location_country", "currency", "transaction_type")
 REPORT_INPUTS = (*REPORT_DIMENSIONS, "account_id", "amount", "is_fraud_suspect")
@@ -72,26 +73,36 @@ def channel_summary(payments: DataFrame) -> DataFrame:
     )
 
 
-def _trailing_days(key: str, days: int) -> WindowSpec:
+def trailing_days(key: str, days: int) -> WindowSpec:
     """A window over rows that are one per key and date, so that a partition is no longer than the calendar."""
     return Window.partitionBy(key).orderBy(F.unix_date("transaction_date")).rangeBetween(1 - days, 0)
 
 
-def account_risk(payments: DataFrame, days: int = 30) -> DataFrame:
-    """For each day on which an account paid, the share of the possible risk points it earned over ``days`` days."""
-    daily = (
+def account_days(payments: DataFrame, *extra: Column) -> DataFrame:
+    """Each account's payments, suspects and risk points by date, and any ``extra`` aggregates."""
+    return (
         payments.dropna(subset=["account_id", "transaction_date"])
         .groupBy("account_id", "transaction_date")
         .agg(
             F.count("*").alias("txn_count"),
             F.count_if("is_fraud_suspect").alias("suspect_count"),
             F.sum("risk_score").alias("risk_points"),
+            *extra,
         )
     )
-    period = _trailing_days("account_id", days)
+
+
+def rolling_risk(days: int = RISK_DAYS) -> list[Column]:
+    """The totals of ``account_days`` over ``days`` days, and the share of the possible risk points that they make."""
+    period = trailing_days("account_id", days)
     totals = {name: F.sum(name).over(period) for name in ("txn_count", "suspect_count", "risk_points")}
     totals["risk"] = totals["risk_points"] / (len(SCORING_FLAGS) * totals["txn_count"])
-    return daily.select("account_id", "transaction_date", *(total.alias(f"{n}_{days}d") for n, total in totals.items()))
+    return [total.alias(f"{name}_{days}d") for name, total in totals.items()]
+
+
+def account_risk(payments: DataFrame, days: int = RISK_DAYS) -> DataFrame:
+    """The ``rolling_risk`` of each account on each day on which it paid."""
+    return account_days(payments).select("account_id", "transaction_date", *rolling_risk(days))
 
 
 def regulatory_report(payments: DataFrame) -> DataFrame:
@@ -151,7 +162,7 @@ def active_accounts(rows: DataFrame, days: int = 30) -> DataFrame:
         .groupBy("transaction_date", "channel")
         .agg(*(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()))
     )
-    period = _trailing_days("channel", days)
+    period = trailing_days("channel", days)
     return sketches.withColumns({name: F.hll_sketch_estimate(F.hll_union_agg(name).over(period)) for name in counted})
 
 

@@ -2,10 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txwatch.functions.time import next_multiple
 from txwatch.operators import health
 from txwatch.operators.dedup import distinct_payments
 from txwatch.operators.rules import with_event_time
+from txwatch.schemas import SCORED
 from txwatch.sources.inputs import Inputs
+from txwatch.sources.lake import ALERTS, Lake
+from txwatch.streaming.monitor import monitor_sinks
+from txwatch.streaming.sinks import LIVE_INTERVAL, run
+
+
+def alert_detection_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each hour's time from payment to alert, had the monitor taken every message at its next live trigger."""
+    lake, next_trigger = Lake.fresh(spark), next_multiple("ingested_at", LIVE_INTERVAL)
+    run(monitor_sinks(Inputs(spark, sf_dir).stream("raw_messages"), lake, clock=next_trigger), lake)
+    return health.alert_latency(lake.read(ALERTS, SCORED))
 
 
 def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:

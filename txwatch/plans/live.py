@@ -1,6 +1,7 @@
 """The stateful streams, each taken through a replay of the landed payments in their order of arrival."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,23 @@ from pyspark.sql import functions as F
 
 from txwatch.ml.features import category_lookup_from
 from txwatch.ml.models import starter_model
-from txwatch.operators.dedup import fields_through, flooding_ids
-from txwatch.operators.history_rules import AmountAnomaly, HighVelocity, HistoryRule, ImpossibleTravel
+from txwatch.operators.dedup import fields_through
+from txwatch.operators.history_rules import (
+    PAYMENT_KEY,
+    AmountAnomaly,
+    HighVelocity,
+    HistoryRule,
+    ImpossibleTravel,
+    fired_rules,
+)
 from txwatch.operators.reports import FRAUD_DIMENSIONS
 from txwatch.operators.rules import RULE_INPUTS
 from txwatch.schemas import FIELDS
-from txwatch.session import shuffle_width
 from txwatch.sources.inputs import Inputs, stream_parquet
 from txwatch.sources.lake import Lake
+from txwatch.sources.topics import RAW_TOPIC, FolderTopic
 from txwatch.streaming import accounts, history, windows
+from txwatch.streaming.feed import Feed
 from txwatch.streaming.replay import Replay
 from txwatch.streaming.sinks import Job, run
 from txwatch.workspace import scratch_folder, short_lived
@@ -42,13 +51,9 @@ def stream_alert_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_ledger_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each payment with the journal entries booked within an hour of it, or with nulls."""
     inputs, lake = Inputs(spark, sf_dir), Lake.fresh(spark)
-    transactions = _timed(inputs.read("transactions"), fields_through("account_id"))
-    replay = Replay(transactions)
+    replay = Replay(_timed(inputs.read("transactions"), fields_through("account_id")))
     ledger = replay.stream(inputs.read("ledger_entries"), "booked_at")
-    sink = windows.ledger_match_sink(
-        replay.transactions, ledger, lake, flooding=flooding_ids(transactions), flood_lanes=shuffle_width(spark)
-    )
-    replay.run(sink, lake)
+    replay.run(windows.ledger_match_sink(replay.transactions, ledger, lake), lake)
     return lake.read(windows.LEDGER_MATCHES)
 
 
@@ -75,6 +80,22 @@ def fraud_decision_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _replayed(spark, sf_dir, job, history.DECISIONS)
 
 
+def stream_warm_start(spark: SparkSession, sf_dir: str, batches: int = 4) -> DataFrame:
+    """The history rules on the topic, starting from the landed payments as history.
+
+    The topic is read in about so many ``batches``, a few partitions at a time.
+    """
+    inputs, lake = Inputs(spark, sf_dir), Lake.fresh(spark)
+    log, topic = inputs.read("raw_messages"), FolderTopic(spark, lake.path("topic"), RAW_TOPIC)
+    topic.mirror(log)
+    bounded = replace(topic, options={"maxFilesPerTrigger": str(len(topic.read().inputFiles()) // batches or 1)})
+    feed = Feed(bounded.stream(), lake, "rules")
+    stream = history.rule_stream(lake).starting_from(inputs.read("transactions"), log)
+    feed.run(stream.sink(feed.transactions), finish=True)
+    figures = ("velocity_count", "previous_id", "history_count", "z_score")
+    return lake.read(history.RULE_FINDINGS).select(*PAYMENT_KEY, *figures, fired_rules().alias("fraud_flags"))
+
+
 @short_lived()
 def cdc_upsert_stream(spark: SparkSession, sf_dir: str, deliveries: int = 3) -> DataFrame:
     """The account table after its change feed has arrived out of order, with a restart between deliveries."""
@@ -85,6 +106,7 @@ def cdc_upsert_stream(spark: SparkSession, sf_dir: str, deliveries: int = 3) ->
         changes.where(delivery == number).write.mode("append").parquet(inbox)
         feed = stream_parquet(spark, inbox, changes.schema)
         run(accounts.account_upsert_sink(feed, inputs.read("accounts"), lake), lake)
+    accounts.fold_updates(lake)
     return lake.read(accounts.LIVE_ACCOUNTS)
 
 

@@ -13,6 +13,7 @@ from txwatch.ml.decisions import daily_queue, decide
 from txwatch.ml.features import payment_features
 from txwatch.ml.labels import category_risks
 from txwatch.ml.models import starter_model
+from txwatch.ml.registry import CHAMPION, listed_model
 from txwatch.plans.detection import stored_payments
 from txwatch.sources.inputs import Inputs
 from txwatch.sources.lake import Lake
@@ -37,6 +38,14 @@ def model_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     return starter_model().score(_features(spark, sf_dir)).select("transaction_id", "fraud_score")
 
 
+def registered_model_scoring(
+    spark: SparkSession, sf_dir: str, model_name: str = "fraud_classifier", alias: str = CHAMPION
+) -> DataFrame:
+    """Every payment's score under the outside model to which the ``model_registry`` table gives ``alias``."""
+    model = listed_model(Inputs(spark, sf_dir).read("model_registry"), model_name, alias)
+    return models.write_scores(_features(spark, sf_dir), model, Lake.fresh(spark))
+
+
 def fraud_decision(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The verdict, score, fired rules and review mark of every payment."""
     return models.write_decisions(_features(spark, sf_dir), starter_model(), Lake.fresh(spark))

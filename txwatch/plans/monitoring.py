@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.time import instant_of
-from txwatch.jobs import gold, layers
+from txwatch.jobs import dead_letters, gold, layers
 from txwatch.operators import injection, messages, rules
+from txwatch.operators.dedup import stored_copies
 from txwatch.schemas import ALERT_SUMMARY, ENRICHMENT_SUMMARY, FIELDS, MESSAGE_POSITION, SCORED, TRANSACTION
 from txwatch.sources.inputs import Inputs
 from txwatch.sources.lake import ALERTS, BRONZE, Lake
@@ -21,7 +22,7 @@ MID_MARCH = date(2025, 3, 15)
 
 def parse_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields of every message that is a complete JSON object and names a transaction."""
-    return messages.parse(Inputs(spark, sf_dir).read_to_parse("raw_messages"))
+    return messages.parse(Inputs(spark, sf_dir).read("raw_messages"))
 
 
 def event_time_utc(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def score_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def suspect_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The monitor's alerts computed in one batch, each with the place in the log of the message that raised it."""
-    parsed = messages.parse(Inputs(spark, sf_dir).read_to_parse("raw_messages"), keep=MESSAGE_POSITION)
+    parsed = messages.parse(Inputs(spark, sf_dir).read("raw_messages"), keep=MESSAGE_POSITION)
     return rules.alerts(parsed, keep=MESSAGE_POSITION).drop("processed_at")
 
 
@@ -59,7 +60,7 @@ def planted_pattern_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
 def messages_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fate of every message after one run through bronze, quarantine, silver and gold."""
     inputs, lake = Inputs(spark, sf_dir), Lake.fresh(spark)
-    layers.run_layers(inputs.read_to_parse("raw_messages"), inputs.read("accounts"), lake)
+    layers.run_layers(inputs.read("raw_messages"), inputs.read("accounts"), lake)
     return layers.message_fates(lake)
 
 
@@ -146,6 +147,20 @@ def stream_dead_letters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.read(monitor.DEAD_LETTERS).select(*MESSAGE_POSITION, "reason", "bad_fields", value_bytes)
 
 
+def dead_letter_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What two replays made of each dead letter, with the rows that its payment then has in bronze and the alerts."""
+    lake = Lake.fresh(spark)
+    run(monitor.schema_gate(Inputs(spark, sf_dir).stream("raw_messages"), lake), lake)
+    dead_letters.replay_dead_letters(lake)
+    outcomes = dead_letters.replay_dead_letters(lake)
+    report = outcomes.select(*MESSAGE_POSITION, "reason", "outcome", "transaction_id", "amount")
+    for name, table in {"bronze_rows": BRONZE, "alert_rows": ALERTS}.items():
+        counts = stored_copies(lake.read(table), outcomes).groupBy("transaction_id").count()
+        rows = F.when(F.isnotnull("transaction_id"), F.coalesce("count", F.lit(0)))
+        report = report.join(counts, "transaction_id", "left").select(*report.columns, rows.alias(name))
+    return report
+
+
 def split_log(log: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """The messages that reached the broker before ``day``, and the others."""
     is_earlier = F.col("broker_time") < instant_of(day)

@@ -1,14 +1,21 @@
 """Masked extracts, row-level security and the right to erasure."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch.jobs import privacy
+from txwatch.functions.time import instant_of
+from txwatch.jobs import layers, privacy
+from txwatch.operators.history_rules import ImpossibleTravel
 from txwatch.operators.privacy import visible_rows
-from txwatch.sources.inputs import Inputs
+from txwatch.sources.inputs import Inputs, stream_parquet
 from txwatch.sources.lake import Lake
+from txwatch.streaming import history
+from txwatch.streaming.lateness import with_end_mark
+from txwatch.streaming.sinks import run
+from txwatch.workspace import scratch_folder, short_lived, write_scratch
 
 
 def mask_pii(spark: SparkSession, sf_dir: str, salt: str = "example-salt") -> DataFrame:
@@ -30,3 +37,36 @@ def erase_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     copies = privacy.erase(tables, inputs.read("erasure_requests"), Lake.fresh(spark))
     kept = (rows.select(F.lit(name).alias("table_name"), "account_id") for name, rows in copies.items())
     return reduce(DataFrame.union, kept).groupBy("table_name", "account_id").agg(F.count("*").alias("rows_kept"))
+
+
+@short_lived()
+def erase_across_lake(
+    spark: SparkSession, sf_dir: str, stop_at: date = date(2025, 1, 1), first_requests_until: date = date(2024, 8, 1)
+) -> DataFrame:
+    """The rows left in a lake's tables after two erasure runs, made while its travel stream was stopped."""
+    inputs, lake, inbox = Inputs(spark, sf_dir), Lake.fresh(spark), scratch_folder(spark, "inbox")
+    transactions, requests = inputs.read("transactions"), inputs.read("erasure_requests")
+
+    def follow(arrivals: DataFrame) -> None:
+        write_scratch(arrivals, inbox)
+        stream = stream_parquet(spark, inbox.path, transactions.schema)
+        run(history.history_rule_sink(stream, lake, [ImpossibleTravel()]), lake)
+
+    before_stop = F.col("ingested_at") < instant_of(stop_at)
+    asked_first = F.col("requested_at") < instant_of(first_requests_until)
+    layers.run_layers(inputs.read("raw_messages"), inputs.read("accounts"), lake)
+    follow(transactions.where(before_stop))
+    for asked in (asked_first, ~asked_first):
+        privacy.erase_in_place(requests.where(asked), Lake(spark, lake.root))
+    follow(with_end_mark(transactions.where(~before_stop)))
+
+    tables = {
+        "bronze": layers.BRONZE_MESSAGES,
+        "quarantine": layers.REJECTED_MESSAGES,
+        "silver": layers.SILVER_MESSAGES,
+        "alerts": layers.MESSAGE_ALERTS,
+        "travel": history.RULE_FINDINGS,
+    }
+    named = (lake.read(table).withColumn("table_name", F.lit(name)) for name, table in tables.items())
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
+    return rows.select("table_name", "transaction_id", "account_id", "previous_id")

@@ -15,7 +15,7 @@ def data_quality_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each of the nine layer checks observed, and whether it passed."""
     inputs = Inputs(spark, sf_dir)
     tables = map(inputs.read, ("transactions", "accounts", "ledger_entries"))
-    return record_layer_checks(inputs.read_to_parse("raw_messages"), *tables, Lake.fresh(spark))
+    return record_layer_checks(inputs.read("raw_messages"), *tables, Lake.fresh(spark))
 
 
 def quarantine_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def dq_gate_daily_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dq_schema_conformance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each field, how many messages have it valid, absent, null or mistyped."""
-    return schema_conformance(Inputs(spark, sf_dir).read_to_parse("raw_messages"))
+    return schema_conformance(Inputs(spark, sf_dir).read("raw_messages"))
 
 
 def dq_null_rate(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def silver_incremental_merge(spark: SparkSession, sf_dir: str, cut: date = MID_M
     """One row per payment after two batches of messages, and a replay of the first, are merged into history."""
     inputs = Inputs(spark, sf_dir)
     table = silver.start_payments(inputs.read("transactions"), Lake.fresh(spark).table(silver.PAYMENTS))
-    earlier, later = split_log(inputs.read_to_parse("raw_messages"), cut)
+    earlier, later = split_log(inputs.read("raw_messages"), cut)
     for batch in (earlier, later, earlier):
         silver.merge_messages(batch, table)
     return table.read()
@@ -63,12 +63,12 @@ def silver_incremental_merge(spark: SparkSession, sf_dir: str, cut: date = MID_M
 
 def transaction_status_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each payment's latest status after three loads, and a replay of the first, are upserted."""
-    transactions, table = Inputs(spark, sf_dir).read("transactions"), silver.status_table(Lake.fresh(spark))
+    transactions, table = Inputs(spark, sf_dir).read("transactions"), Lake.fresh(spark).table(silver.STATUSES)
     reached = [F.lit(True), *(F.col("ingested_at") >= instant_of(cut) for cut in LOAD_CUTS), F.lit(False)]
     loads = [transactions.where(start & ~end) for start, end in pairwise(reached)]
     for load in (*loads, loads[0]):
         silver.upsert_statuses(load, table)
-    return table.read().drop(*table.partition_by)
+    return table.read()
 
 
 def cdc_apply(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """The gold aggregates, the compliance report and the warehouse."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.time import instant_of
-from txwatch.jobs import gold
+from txwatch.jobs import bronze, gold
+from txwatch.jobs.daily import run_daily
 from txwatch.operators import reports, star
 from txwatch.operators.dedup import distinct_payments, first_copies
 from txwatch.operators.rules import RULE_INPUTS, with_event_time, with_risk
@@ -52,6 +53,17 @@ def gold_daily_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.read(gold.DAILY_AGGREGATES)
 
 
+def daily_incremental_run(spark: SparkSession, sf_dir: str, daily_runs: int = 3) -> DataFrame:
+    """The account risk table after a first load, a run for each of the last arrival dates, and one of those again."""
+    inputs, lake = Inputs(spark, sf_dir), Lake.fresh(spark)
+    landed = bronze.file_landed(inputs.read("transactions"), lake, bronze.ARRIVAL_DATE).read()
+    days = sorted(day for (day,) in landed.select("arrival_date").distinct().sort(F.desc("arrival_date")).take(daily_runs))
+    run_daily(lake, inputs, date.min, days[0] - timedelta(days=1) if days else date.max)
+    for day in days + days[:1]:
+        run_daily(lake, inputs, day, day)
+    return lake.read(gold.RISK_SCORES).drop("txn_count", "suspect_count", "risk_points", "arrival")
+
+
 def fraud_daily_refresh(spark: SparkSession, sf_dir: str, cutoff: date = date(2025, 2, 1)) -> DataFrame:
     """The daily counts as built at ``cutoff`` and then refreshed, twice over, with all that arrived later."""
     transactions, counts = Inputs(spark, sf_dir).read("transactions"), gold.DailyCounts(Lake.fresh(spark))

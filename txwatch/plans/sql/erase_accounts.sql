@@ -4,6 +4,5 @@ FROM (
     UNION ALL SELECT 'accounts', account_id FROM accounts
     UNION ALL SELECT 'account_changes', account_id FROM account_changes
 )
-ANTI JOIN (SELECT upper(trim(account_id, ' ')) AS erased FROM erasure_requests WHERE erased <> '')
-    ON upper(trim(account_id, ' ')) = erased
+ANTI JOIN {erased_accounts} ON upper(trim(account_id, ' ')) = erased
 GROUP BY ALL

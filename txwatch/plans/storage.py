@@ -1,27 +1,34 @@
 """Feeds, layouts and upkeep of the stored tables."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.jobs import bronze, gold
 from txwatch.operators.rules import with_event_time
+from txwatch.plans.monitoring import MID_MARCH, split_log
 from txwatch.sources.inputs import Inputs
 from txwatch.sources.lake import Lake
+from txwatch.sources.topics import RAW_TOPIC, FolderTopic
+from txwatch.streaming.monitor import monitor_sinks
+from txwatch.streaming.sinks import run
+from txwatch.workspace import materialize
 
 
 def union_channel_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The payments of the ATM, POS, mobile and online feeds in one table."""
-    return bronze.combine_feeds(Inputs(spark, sf_dir).read_to_parse("channel_feeds"), Lake.fresh(spark))
+    return bronze.combine_feeds(Inputs(spark, sf_dir).read("channel_feeds"), Lake.fresh(spark))
 
 
 def schema_evolution_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Loads of every payload version, read together under the widest schema."""
-    return bronze.append_versioned_loads(Inputs(spark, sf_dir).read_to_parse("channel_feeds"), Lake.fresh(spark))
+    return bronze.append_versioned_loads(Inputs(spark, sf_dir).read("channel_feeds"), Lake.fresh(spark))
 
 
 def bronze_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each folder holds once bronze is laid out by event date."""
-    filed = bronze.file_by_event_date(Inputs(spark, sf_dir).read("transactions"), Lake.fresh(spark))
+    filed = bronze.file_landed(Inputs(spark, sf_dir).read("transactions"), Lake.fresh(spark)).read()
     return (
         with_event_time(filed)
         .groupBy("year", "month", "day")
@@ -32,16 +39,37 @@ def bronze_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bronze_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that are left in bronze 90 days back from its last load."""
     transactions = Inputs(spark, sf_dir).read("transactions")
-    table = bronze.file_for_retention(transactions, bronze.retained_table(Lake.fresh(spark)))
+    table = bronze.file_landed(transactions, Lake.fresh(spark))
     if as_of := bronze.last_load_date(transactions):
         bronze.expire(table, as_of)
-    return table.read().select("transaction_id", "account_id", "timestamp", "ingested_at", "retention_date")
+    retention_date = bronze.retention_date().alias("retention_date")
+    return table.read().select("transaction_id", "account_id", "timestamp", "ingested_at", retention_date)
+
+
+def monitor_bronze_upkeep(spark: SparkSession, sf_dir: str, as_of: date = MID_MARCH) -> DataFrame:
+    """Bronze after the monitor was stopped at ``as_of`` for retention and compaction, and then carried on."""
+    inputs, lake = Inputs(spark, sf_dir), Lake.fresh(spark)
+    topic = FolderTopic(spark, lake.path("topic"), RAW_TOPIC)
+    earlier, later = split_log(inputs.read("raw_messages"), as_of)
+
+    def follow(messages: DataFrame) -> None:
+        topic.mirror(messages)
+        run(monitor_sinks(topic.stream(), lake, by_date=True), lake)
+
+    bronze.file_landed(inputs.read("transactions"), lake)
+    follow(earlier)
+    bronze.compact(bronze.expire(bronze.bronze_table(lake), as_of))
+    follow(later)
+    shown = ("transaction_id", "account_id", "amount", "timestamp", *bronze.EVENT_DATE, "_metadata.file_name")
+    return bronze.bronze_table(lake).read().select(*shown)
 
 
 def bronze_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each month's rows, and its files before and after the daily loads are compacted."""
     table = bronze.monthly_table(Lake.fresh(spark))
-    before = bronze.compact(bronze.append_daily_loads(Inputs(spark, sf_dir).read("transactions"), table))
+    bronze.append_daily_loads(Inputs(spark, sf_dir).read("transactions"), table)
+    before = materialize(bronze.files_by_month(table).select("load_month", F.col("files").alias("files_before")))
+    bronze.compact(table)
     after = bronze.files_by_month(table).select("load_month", F.col("files").alias("files_after"))
     contents = table.read().groupBy("load_month").agg(*_row_and_id_counts())
     return contents.join(before, "load_month").join(after, "load_month")

@@ -111,4 +111,11 @@ INPUT_TABLES = {
     "merchants": record(merchant_id=_LONG, merchant_name=_TEXT, merchant_category=_TEXT, onboarded_on=T.DateType()),
     "places": record(place_id=_LONG, city=_TEXT, country=_TEXT, latitude=_NUMBER, longitude=_NUMBER),
     "reader_grants": record(grant_id=_LONG, reader=_TEXT, country=_TEXT),
+    "model_registry": record(
+        version_id=_LONG,
+        model_name=_TEXT,
+        aliases=T.ArrayType(_TEXT),
+        registered_at=_INSTANT,
+        model_file=T.BinaryType(),
+    ),
 }

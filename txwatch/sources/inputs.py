@@ -8,11 +8,6 @@ from pyspark.sql.types import StructType
 from txwatch.schemas import INPUT_TABLES
 from txwatch.sources.files import Location
 
-# The tables that hold JSON text, each with a column whose values are evenly spread.
-_JSON_TABLES = {"raw_messages": "msg_offset", "channel_feeds": "record_id"}
-# From enough to be worth a shuffle, up to the usual size of one Parquet row group.
-_SPREAD_BYTES = range(1024 * 1024, 128 * 1024 * 1024)
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -27,19 +22,8 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
-    def read_to_parse(self, name: str) -> DataFrame:
-        """Read a table whose JSON text is about to be parsed."""
-        return self._spread(name, self.read(name))
-
     def stream(self, name: str) -> DataFrame:
-        return self._spread(name, stream_parquet(self.spark, self.path(name), INPUT_TABLES[name]))
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Parsing JSON costs far more than moving it, so a lone file that a scan cannot split is shared out."""
-        file = Location(self.spark, self.path(name))
-        if name in _JSON_TABLES and file.is_file() and file.size() in _SPREAD_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, _JSON_TABLES[name])
-        return rows
+        return stream_parquet(self.spark, self.path(name), INPUT_TABLES[name])
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:

@@ -1,23 +1,29 @@
-"""The lake: Parquet tables under one root, written beside their earlier state and never over it."""
+"""The lake: plain Parquet tables under one root, changed by writing new files aside and then swapping them in."""
 
-import math
-import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from posixpath import dirname
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txwatch.session import PARQUET_DEFAULTS, concurrently, preferring, shuffle_width
-from txwatch.sources.files import Location, Pointer
+from txwatch.sources.files import Location
 from txwatch.workspace import new_folder
 
 BRONZE = "bronze/transactions"
 SILVER = "silver/transactions"
 ALERTS = "gold/fraud_alerts"
 
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+SUPERSEDED = "_superseded"
+_DEEPEST_TABLE = 5
+
 # Opening a file costs more than writing a few rows, so even a small table's folders are spread over all cores.
 _WRITE_DEFAULTS = {
     **PARQUET_DEFAULTS,
@@ -25,102 +31,184 @@ _WRITE_DEFAULTS = {
     "spark.sql.unionOutputPartitioning": "false",
 }
 
+# The files and folders that this process has put into tables. It deletes no others.
+_made_here: set[str] = set()
+
+
+class Step(NamedTuple):
+    """Names a change, so that a table takes it only once. A writer's numbers rise. The table keeps the last note."""
+
+    writer: str
+    number: int
+    note: Any = None
+
 
 class Table:
-    """A Parquet table that one writer at a time can change safely.
+    """A folder of Parquet files that any reader can take as it is, and that one writer at a time can change safely.
 
-    Spark's overwrite mode deletes before it writes, so a job that fails leaves no table and a job
-    cannot read the table it replaces. Here each write goes to a new folder, and a small pointer
-    file then names the folders that make up the table. Until it does, readers see the earlier state.
+    Spark's overwrite mode deletes before it writes, so a job that fails leaves no table and a job cannot
+    read the table it replaces. Here a change is written to a hidden draft, with a list of the files that it
+    supersedes, and only then moved in. A move that was stopped midway is completed when the table is next opened.
 
-    An object deletes only folders that it wrote itself, once they have been out of use for ``grace_seconds``.
+    Superseded files are deleted if this run wrote them. Those of earlier runs leave the table for its hidden
+    ``SUPERSEDED`` folder, where they stay until the lake's owner deletes them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), grace_seconds: float = 0):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.location = Location(spark, path)
-        self._pointer = Pointer(self.location / "_current")
+        for plan in self.location.glob("_draft-*/plan.json"):
+            self._carry_out(self.location / dirname(plan))
         self.partition_by = tuple(self._state().get("partition_by", partition_by))
-        self._grace_seconds = grace_seconds
-        self._kept_until: dict[str, float] = {}
 
     def exists(self) -> bool:
-        return self._pointer.get() is not None
+        return self._state()["version"] > 0
 
-    def folders(self) -> list[str]:
-        """The folders that hold the table now, relative to its path."""
-        return self._state()["folders"]
+    @property
+    def note(self) -> Any:
+        return self._state()["note"]
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream has already written this micro-batch."""
-        return batch_id <= self._state()["batch_id"]
+    def last_number(self, writer: str) -> int:
+        """The number of the writer's last step, or -1."""
+        return self._state()["steps"].get(writer, -1)
 
-    def read(self) -> DataFrame:
-        state = self._pointer.get()
-        if state is None:
+    def has(self, step: Step) -> bool:
+        return step.number <= self.last_number(step.writer)
+
+    def files(self) -> list[str]:
+        """The data files, relative to the table's path."""
+        return self._files_in(self.location)
+
+    def leftovers(self) -> list[str]:
+        """The superseded data files of earlier runs."""
+        aside = self.location / SUPERSEDED
+        return [(aside / name).path for name in self._files_in(aside)]
+
+    def read(self, files: Iterable[str] | None = None) -> DataFrame:
+        """The whole table, or only some of its ``files``."""
+        state = self._state()
+        if not state["version"]:
             raise FileNotFoundError(f"No table has been written at {self.location.path}.")
-        return self._read(state["folders"], StructType.fromJson(state["schema"]))
+        return self._read(self.location, StructType.fromJson(state["schema"]), files)
+
+    def files_with(self, chosen: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The files that hold a row which ``chosen`` keeps."""
+        rows = chosen(self.read().withColumn("_file", F.col("_metadata.file_path")))
+        names = rows.select(F.substring_index("_file", "/", -len(self.partition_by) - 1)).distinct()
+        return [unquote(name) for (name,) in names.collect()]
 
     def replace(
-        self, rows: DataFrame, batch_id: int = -1, audit: Callable[[DataFrame], None] | None = None
+        self, rows: DataFrame, step: Step | None = None, audit: Callable[[DataFrame], None] | None = None
     ) -> "Table":
         """Make ``rows`` the whole table, unless ``audit`` raises an error on seeing them."""
-        written = self._write(rows)
-        if audit:
-            audit(self._read(written, rows.schema))
-        return self._publish(written, rows.schema, batch_id)
+        return self._change(rows, rows.schema, lambda _: self.files(), step, audit)
 
-    def append(self, rows: DataFrame, batch_id: int = -1) -> "Table":
+    def append(
+        self, rows: DataFrame, step: Step | None = None, audit: Callable[[DataFrame], None] | None = None
+    ) -> "Table":
         """Add ``rows``. New columns widen the table and are null in older rows."""
-        schema = self._widened(rows.schema)
-        return self._publish(self.folders() + self._write(rows), schema, batch_id)
+        return self._change(rows, self._widened(rows.schema), lambda _: [], step, audit)
 
-    def replace_partitions(self, rows: DataFrame) -> "Table":
+    def rewrite(self, files: Sequence[str], rows: DataFrame, step: Step | None = None) -> "Table":
+        """Put ``rows`` in the place of some ``files``."""
+        return self._change(rows, self._widened(rows.schema), lambda _: list(files), step)
+
+    def drop(self, files: Sequence[str]) -> "Table":
+        """Take some ``files`` out of the table, one by one."""
+        for name in files:
+            self._retire(name)
+        return self
+
+    def replace_partitions(self, rows: DataFrame, step: Step | None = None) -> "Table":
         """Replace the partitions in which ``rows`` fall, and leave the others as they are."""
-        schema = self._widened(rows.schema)
-        written = self._write(rows)
-        replaced = {_partition(folder) for folder in written}
-        return self._publish([f for f in self.folders() if _partition(f) not in replaced] + written, schema)
 
-    def keep_partitions(self, wanted: Callable[[str], bool]) -> "Table":
-        """Keep the partitions whose name, such as ``day=2024-01-31``, is ``wanted``. No row is rewritten."""
-        return self._publish([f for f in self.folders() if wanted(_partition(f))], self._widened(StructType()))
+        def beside(written: list[str]) -> list[str]:
+            folders = set(map(dirname, written))
+            return [name for name in self.files() if dirname(name) in folders]
 
-    def leftovers(self) -> list[str]:
-        """The folders that earlier runs wrote and the table no longer uses. They are the lake owner's to delete."""
-        unused = set(self._leaf_folders("write=*")) - set(self.folders())
-        return sorted(f"{self.location.path}/{folder}" for folder in unused)
+        return self._change(rows, self._widened(rows.schema), beside, step)
+
+    def delete(self, keys: DataFrame, on: str | Column, adding: DataFrame | None = None) -> "Table":
+        """Drop the rows that join with ``keys``. Only their files are rewritten, unshuffled if ``keys`` is broadcast."""
+        files = self.files_with(lambda rows: rows.join(keys, on, "left_semi"))
+        kept = self.read(files).join(keys, on, "left_anti")
+        if adding is None:
+            return self.rewrite(files, kept) if files else self
+        return self.rewrite(files, kept.unionByName(adding))
 
     def _state(self) -> dict:
-        return self._pointer.get() or {"schema": StructType().jsonValue(), "folders": [], "batch_id": -1}
+        if names := self.location.glob("_table-*.json"):
+            return (self.location / names[-1]).read_json()
+        return {"version": 0, "schema": StructType().jsonValue(), "steps": {}, "note": None}
 
-    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.location.path}/{folder}" for folder in folders]
+    def _files_in(self, folder: Location) -> list[str]:
+        return folder.glob("/".join([*(f"{column}=*" for column in self.partition_by), "part-*.parquet"]))
+
+    def _read(self, folder: Location, schema: StructType, files: Iterable[str] | None = None) -> DataFrame:
+        paths = [folder.path] if files is None else [f"{folder.path}/{name}" for name in files]
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(self.spark))}
         with preferring(self.spark, listing):
-            rows = self.spark.read.schema(schema).option("basePath", self.location.path).parquet(*paths)
+            rows = self.spark.read.schema(schema).option("basePath", folder.path).parquet(*paths)
         return rows.select(*schema.fieldNames())
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        if (self.location / "_spark_metadata").exists():
-            raise FileExistsError(f"A stream appends to {self.location.path}. Write this table to another lake.")
-        name = f"write=w{uuid.uuid4().hex}"
-        with preferring(rows.sparkSession, _WRITE_DEFAULTS if self.partition_by else PARQUET_DEFAULTS):
-            rows.write.partitionBy(*self.partition_by).parquet(f"{self.location.path}/{name}")
-        written = self._leaf_folders(name)
-        self._kept_until |= dict.fromkeys(written, math.inf)
-        return written
-
-    def _publish(self, folders: list[str], schema: StructType, batch_id: int = -1) -> "Table":
-        layout = {"schema": schema.jsonValue(), "partition_by": self.partition_by, "folders": folders}
-        self._pointer.set({**layout, "batch_id": max(batch_id, self._state()["batch_id"])})
-        for folder in self._kept_until.keys() - folders:
-            self._kept_until[folder] = min(self._kept_until[folder], time.monotonic() + self._grace_seconds)
-            if self._kept_until[folder] <= time.monotonic():
-                (self.location / folder).remove()
-                del self._kept_until[folder]
+    def _change(
+        self,
+        rows: DataFrame,
+        schema: StructType,
+        superseded: Callable[[list[str]], list[str]],
+        step: Step | None,
+        audit: Callable[[DataFrame], None] | None = None,
+    ) -> "Table":
+        state = self._state()
+        if step:
+            if step.number <= state["steps"].get(step.writer, -1):
+                return self
+            state["steps"][step.writer] = step.number
+            state["note"] = state["note"] if step.note is None else step.note
+        if not state["version"] and self.location.glob("{part-*,*=*,_spark_metadata}"):
+            raise FileExistsError(f"{self.location.path} holds a table that was written by other means.")
+
+        draft = self.location / f"_draft-{uuid.uuid4().hex}"
+        _made_here.add(draft.path)
+        try:
+            with preferring(rows.sparkSession, _WRITE_DEFAULTS if self.partition_by else PARQUET_DEFAULTS):
+                rows.write.partitionBy(*self.partition_by).parquet((draft / "new").path)
+            if audit:
+                audit(self._read(draft / "new", rows.schema))
+        except Exception:
+            draft.remove()
+            raise
+        written = self._files_in(draft / "new")
+        earlier, later = (f"_table-{state['version'] + ahead:012d}.json" for ahead in (0, 1))
+        state |= {"version": state["version"] + 1, "schema": schema.jsonValue(), "partition_by": self.partition_by}
+        (draft / "new" / later).write_json(state)
+        (draft / "plan.json").write_json({"in": [*written, later], "out": [*superseded(written), earlier]})
+        self._carry_out(draft)
         return self
 
+    def _carry_out(self, draft: Location) -> None:
+        """New files come in before old ones go, so a stop never loses a row. Doing it again does no harm."""
+        plan, is_own = (draft / "plan.json").read_json(), draft.path in _made_here
+        arrived = _move_files(draft / "new", self.location, plan["in"])
+        _made_here.update(arrived if is_own else ())
+        for name in plan["out"]:
+            self._retire(name)
+        if is_own:
+            draft.remove()
+            _made_here.discard(draft.path)
+        else:
+            (draft / "plan.json").move_to(draft / "done.json")
+
+    def _retire(self, name: str) -> None:
+        entry = self.location / name
+        if entry.path not in _made_here and entry.exists():
+            (self.location / SUPERSEDED / dirname(name)).make_folder()
+            entry.move_to(self.location / SUPERSEDED / name)
+        while entry.path in _made_here and (entry.is_file() or not entry.glob("*")):
+            entry.remove()
+            _made_here.discard(entry.path)
+            entry = Location(self.spark, dirname(entry.path))
+
     def _widened(self, incoming: StructType) -> StructType:
         fields = {field.name: field for field in StructType.fromJson(self._state()["schema"])}
         for field in incoming:
@@ -129,17 +217,33 @@ class Table:
                 raise ValueError(f"Column {field.name} is stored as {kept} and cannot take {given}.")
         return StructType(list(fields.values()))
 
-    def _leaf_folders(self, writes: str) -> list[str]:
-        return self.location.glob("/".join([writes, *(f"{column}=*" for column in self.partition_by)]))
 
+def _move_files(source: Location, target: Location, names: Iterable[str]) -> list[str]:
+    """Move files to the same relative places, a folder that is new in one go. Returns every path that this made."""
+    below, made = {}, []
+    for name in names:
+        first, _, rest = name.partition("/")
+        below.setdefault(first, []).append(rest)
+    for first, rests in below.items():
+        entry = target / first
+        if not entry.exists():
+            (source / first).move_to(entry)
+            for parts in ([first, *filter(None, rest.split("/"))] for rest in rests):
+                made += ["/".join([target.path, *parts[: depth + 1]]) for depth in range(len(parts))]
+        elif any(rests):
+            made += _move_files(source / first, entry, rests)
+    return made
 
-def _partition(folder: str) -> str:
-    return folder.partition("/")[2]
+
+def partition_values(file: str) -> list[str | None]:
+    """What the folders of one of a table's ``files`` say, as text."""
+    values = (folder.partition("=")[2] for folder in file.split("/")[:-1])
+    return [None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value) for value in values]
 
 
 def balanced(rows: DataFrame, *columns: str) -> DataFrame:
     """Arrange rows for a partitioned write: small partitions share a task and hot ones are split."""
-    return rows.hint("rebalance", *columns)
+    return rows.hint("rebalance", *columns) if columns else rows
 
 
 @dataclass(frozen=True)
@@ -160,18 +264,26 @@ class Lake:
     def table(self, name: str, *partition_by: str) -> Table:
         return Table(self.spark, self.path(name), partition_by)
 
+    def table_names(self) -> list[str]:
+        root = Location(self.spark, self.root)
+        names, level = [], [""]
+        for _ in range(_DEEPEST_TABLE):
+            level = [f"{name}{entry}/" for name in level if name not in names for entry in (root / name).glob("[^_]*")]
+            names += [name for name in level if (root / name).glob("_table-*.json")]
+            level = [name for name in level if name != "checkpoints/"]
+        return sorted(name.rstrip("/") for name in names)
+
     def save(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace a table with ``rows`` and return it as read back."""
-        arranged = balanced(rows, *partition_by) if partition_by else rows
-        return self.table(name, *partition_by).replace(arranged).read()
+        return self.table(name, *partition_by).replace(balanced(rows, *partition_by)).read()
 
     def save_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several independent tables side by side, and return them as read back."""
         return concurrently(self.spark, (partial(self.save, name, rows) for name, rows in tables.items()))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read a table, whether a batch job or a stream wrote it. A stream's needs ``schema`` while it has no files."""
+        """Read a table. Given a ``schema``, one that a stream has not begun to write yet reads as empty."""
         table = self.table(name)
         if table.exists():
             return table.read()
-        return self.spark.read.load(self.path(name), "parquet", schema).drop("batch")
+        return self.spark.read.schema(schema).parquet() if schema else self.spark.read.parquet(self.path(name))

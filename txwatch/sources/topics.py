@@ -3,14 +3,16 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StringType
 
-from txwatch.schemas import MESSAGE
+from txwatch.schemas import MESSAGE, record
 from txwatch.sources.files import Location
 from txwatch.sources.inputs import stream_parquet
-from txwatch.sources.lake import Table
+from txwatch.sources.lake import Step, Table
+from txwatch.workspace import scratch_folder, short_lived, write_scratch
 
 RAW_TOPIC = "raw-transactions"
 ALERT_TOPIC = "fraud-alerts"
@@ -18,6 +20,8 @@ ENRICHED_TOPIC = "enriched-transactions"
 
 KAFKA_SCHEME = "kafka://"
 
+_FILES = record(file=StringType(), first=LongType())
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -43,14 +47,10 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.source_options("earliest")).load())
 
-    def publish(self, messages: DataFrame) -> None:
-        """Deliver every message before returning."""
+    def publish(self, messages: DataFrame, step: Step | None = None) -> None:
+        """Deliver every message before returning. A broker may get one twice if a task or a ``step`` is retried."""
         to_kafka(messages).write.format("kafka").options(**self.sink_options()).save()
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A stream's sink. A broker may get a message twice if a task is retried."""
-        return to_kafka(messages).writeStream.format("kafka").options(**self.sink_options())
-
     def source_options(self, starting_offsets: str) -> dict[str, str]:
         """Offsets that expired unread are passed over, so that they never stop the monitor."""
         return {
@@ -114,20 +114,35 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE).parquet(self.path)
 
-    def mirror(self, log: DataFrame) -> None:
+    def mirror(self, log: DataFrame, step: Step | None = None) -> None:
         """Append messages read from another topic, keeping their partitions, offsets and times."""
-        log.select(*MESSAGE.fieldNames()).write.mode("append").partitionBy("msg_partition").parquet(self.path)
-
-    def publish(self, messages: DataFrame) -> None:
-        """Append messages at offsets above all earlier ones. Offsets are unique but not consecutive."""
-        last = self.read().agg(F.max("msg_offset")).first()[0] if Location(self.spark, self.path).exists() else None
-        offset = F.monotonically_increasing_id() + (0 if last is None else last + 1)
-        self.mirror(self._addressed(messages).withColumn("msg_offset", offset))
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A stream's sink, which delivers each message exactly once and gives it no offset."""
-        addressed = self._addressed(messages)
-        return addressed.writeStream.format("parquet").partitionBy("msg_partition").option("path", self.path)
+        Table(self.spark, self.path, ["msg_partition"]).append(log.select(*MESSAGE.fieldNames()), step)
+
+    @short_lived()
+    def publish(self, messages: DataFrame, step: Step | None = None) -> None:
+        """Append messages at each partition's next offsets, and only once if they come as a stream's ``step``.
+
+        They are stored first, so that the sizes of the files give each one's first offset without a shuffle.
+        """
+        addressed, outbox = self._addressed(messages), scratch_folder(self.spark, "outbox")
+        write_scratch(addressed, outbox, "msg_partition")
+        stored = self.spark.read.schema(addressed.schema).parquet(outbox.path)
+        stored = stored.select("*", "_metadata.file_name", "_metadata.row_index")
+        ends, firsts = self._next_offsets(step), {}
+        for partition, file, size in sorted(stored.groupBy("msg_partition", "file_name").count().collect()):
+            firsts[f"{partition}/{file}"] = ends.get(str(partition), 0)
+            ends[str(partition)] = firsts[f"{partition}/{file}"] + size
+        # One row for each task and partition.
+        files = self.spark.createDataFrame(pa.table([list(firsts), list(firsts.values())], _FILES.names), _FILES)
+        placed = stored.join(F.broadcast(files), F.concat_ws("/", "msg_partition", "file_name") == F.col("file"))
+        self.mirror(placed.withColumn("msg_offset", F.expr("first + row_index")), step and step._replace(note=ends))
+
+    def _next_offsets(self, step: Step | None) -> dict[str, int]:
+        table = Table(self.spark, self.path)
+        if not table.exists() or (step and table.note):
+            return table.note or {}
+        ends = self.read().groupBy("msg_partition").agg(F.max("msg_offset") + 1)
+        return {str(partition): end for partition, end in ends.collect()}
 
     def _addressed(self, messages: DataFrame) -> DataFrame:
         """Equal keys share a partition. There is no shuffle, so many tasks write a busy key's messages."""

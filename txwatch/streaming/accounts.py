@@ -1,24 +1,47 @@
-"""Keeping the account table current from its streamed change feed."""
+"""Keeping the account table current from its streamed change feed.
+
+A micro-batch only appends its accounts' new states to a small table of updates, which readers lay over the
+main one. The updates are folded in once they are a good share of it, so the cost follows the changes.
+"""
 
 from pyspark.sql import DataFrame
 
-from txwatch.operators.changes import latest_states, merge_changes, snapshot_states
-from txwatch.sources.lake import Lake, Table
+from txwatch.jobs.bronze import compact
+from txwatch.operators.changes import change_states, latest_states, merge_states, snapshot_states
+from txwatch.sources.lake import Lake, Step
 from txwatch.streaming.sinks import Sinks, batch_sink
 
 LIVE_ACCOUNTS = "live/accounts"
+ACCOUNT_UPDATES = "live/account_updates"
 
-# How long a reader has to finish with a version of the table after the next one appears.
-READER_GRACE_SECONDS = 900
+_MOST_UPDATE_FILES = 256
 
 
-def account_upsert_sink(changes: DataFrame, snapshot: DataFrame, lake: Lake) -> Sinks:
+def account_upsert_sink(changes: DataFrame, snapshot: DataFrame, lake: Lake, fold_at_share: float = 0.1) -> Sinks:
     """Apply each micro-batch of changes to the stored accounts, which start out as ``snapshot``."""
-    table = Table(lake.spark, lake.path(LIVE_ACCOUNTS), grace_seconds=READER_GRACE_SECONDS)
-    if not table.exists():
-        table.replace(latest_states(snapshot_states(snapshot)))
+    accounts, updates = lake.table(LIVE_ACCOUNTS), lake.table(ACCOUNT_UPDATES)
+    if not accounts.exists():
+        accounts.replace(latest_states(snapshot_states(snapshot)))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.replace(merge_changes(table.read(), batch), batch_id)
+    def apply(batch: DataFrame, step: Step) -> None:
+        updates.append(latest_states(change_states(batch)), step)
+        if updates.read().count() > fold_at_share * accounts.read().count():
+            fold_updates(lake)
+        elif len(updates.files()) > _MOST_UPDATE_FILES:
+            compact(updates)
 
     return batch_sink(changes, LIVE_ACCOUNTS, apply)
+
+
+def live_accounts(lake: Lake) -> DataFrame:
+    """Every account as of the last micro-batch."""
+    accounts = lake.read(LIVE_ACCOUNTS)
+    return merge_states(accounts, lake.read(ACCOUNT_UPDATES, accounts.schema))
+
+
+def fold_updates(lake: Lake) -> None:
+    """Bring the main table itself up to date. An update that a stop leaves in both tables does no harm."""
+    updates = lake.table(ACCOUNT_UPDATES)
+    if files := updates.files():
+        lake.save(LIVE_ACCOUNTS, live_accounts(lake))
+        updates.drop(files)

@@ -1,118 +1,151 @@
 """Judging streamed payments against their accounts' history.
 
-Spark's state store holds each payment until nothing earlier can arrive, keyed by the payment so
-that its load is even. The released payments are then judged by the same operators as in batch,
-against a lake table of what is remembered of their accounts. State keyed by account would put a
-busy account's whole month into one task; this way its history is split like any other large key.
+A payment waits in a lake table until nothing earlier can arrive. It is then judged by the same operators
+as in batch, against what is remembered of its account. State keyed by account would put a busy account's
+whole month into one task; this way its history is split like any other large key. And as the stream's
+checkpoint holds no rows, an account can be erased from all that the stream knows.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.config import DecisionBands
-from txwatch.functions.geo import has_position
-from txwatch.functions.time import micros
+from txwatch.functions.time import instant_of, micros
 from txwatch.ml.decisions import decide
-from txwatch.ml.features import FEATURE_FIELDS, with_features
+from txwatch.ml.features import FEATURE_FIELDS, device_measures, with_features
 from txwatch.ml.models import Model
-from txwatch.operators.history_rules import ALL_RULES, PAYMENT_KEY, HistoryRule, apply_history_rules, fields_read
+from txwatch.operators.arrival import ALLOWED_LATENESS, delay_micros, is_on_time
+from txwatch.operators.dedup import fields_through, first_copies, stored_copies
+from txwatch.operators.history_rules import (
+    ALL_RULES,
+    PAYMENT_KEY,
+    HistoryRule,
+    apply_history_rules,
+    fields_read,
+    measures_of,
+)
+from txwatch.operators.lookback import History, Measures
 from txwatch.operators.rules import with_event_time
-from txwatch.sources.lake import Lake, Table
-from txwatch.streaming.lateness import on_time, set_aside, settled
-from txwatch.streaming.sinks import Sinks, append_once, batch_sink, table_sink
-from txwatch.workspace import broadcast_if_small, materialize
+from txwatch.session import concurrently
+from txwatch.sources.lake import Lake, Step
+from txwatch.streaming.lateness import BEFORE_ALL_INPUT, END_OF_INPUT, settled
+from txwatch.streaming.memory import AccountMemory
+from txwatch.streaming.sinks import Sinks, batch_sink
+from txwatch.workspace import broadcast_if_small, materialize, short_lived
 
 RULE_FINDINGS = "live/rule_findings"
+UNJUDGED = "quarantine/unjudged_payments"
 DECISIONS = "live/fraud_decisions"
 UNDECIDED = "quarantine/undecided_payments"
 
-Judge = Callable[[DataFrame, DataFrame | None], DataFrame]
+Judge = Callable[[DataFrame, History | None], DataFrame]
 
+_WARM_START = Step("warm start", 0)
 
-@dataclass(frozen=True)
-class AccountMemory:
-    """The earlier payments that can still matter to ``rules``.
 
-    Each micro-batch is appended, and every ``sweep_every`` batches the table is rewritten without
-    what has become too old.
-    """
+class HistoryStream:
+    """Writes what ``judge`` finds for each accepted payment to table ``name``, and all other rows to ``side_table``."""
 
-    table: Table
-    rules: Sequence[HistoryRule]
-    sweep_every: int = 32
+    def __init__(self, lake: Lake, name: str, side_table: str, fields: Sequence[str], measures: Measures, judge: Judge):
+        self._spark, self._name, self._fields, self._judge = lake.spark, name, fields, judge
+        self._ties = [field for field in fields_through(*fields) if field not in PAYMENT_KEY]
+        self._results, self._set_aside = lake.table(name), lake.table(side_table)
+        # Its note is the time before which every payment has been judged.
+        self._pending = lake.table(f"memory/{name}/pending")
+        self._memory = AccountMemory(lake, name, measures)
+        self._stored_ids: DataFrame | None = None
 
-    def recall(self, payments: DataFrame) -> DataFrame | None:
-        """What is remembered of the accounts that made ``payments``."""
-        if not self.table.exists():
-            return None
-        accounts = broadcast_if_small(payments.select("account_id").distinct())
-        return self.table.read().join(accounts, "account_id", "left_semi")
+    def sink(self, transactions: DataFrame) -> Sinks:
+        return batch_sink(with_event_time(transactions), self._name, self._handle)
 
-    def remember(self, payments: DataFrame, now_micros: int, batch_id: int) -> None:
-        if len(self.table.folders()) < self.sweep_every:
-            self.table.append(self._still_needed(payments, now_micros), batch_id)
-        else:
-            self.table.replace(self._still_needed(payments.unionByName(self.table.read()), now_micros), batch_id)
+    @short_lived()
+    def starting_from(self, stored: DataFrame, log: DataFrame) -> "HistoryStream":
+        """Count ``stored`` rows as history, loading them at the first start, and set aside rows with their ids.
 
-    def _still_needed(self, payments: DataFrame, now_micros: int) -> DataFrame:
-        """All payments within the rules' spans; of older ones, at most the last position on each device."""
-        spans = [rule.measure().span for rule in self.rules]
-        longest = max(span or timedelta() for span in spans)
-        is_recent = F.col("event_time") >= F.timestamp_micros(F.lit(now_micros - micros(longest)))
-        if None not in spans:
-            return payments.where(is_recent)
-        last = F.max_by(F.struct(*payments.columns), F.struct(has_position(), "event_time", "transaction_id"))
-        keys = [name for name in ("account_id", "device_id") if name in payments.columns]
-        older = payments.where(~is_recent).groupBy(*keys).agg(last.alias("last")).select("last.*")
-        return payments.where(is_recent).unionByName(older)
+        Stored payments that one from the topic's ``log`` may precede wait their turn with the streamed ones.
+        """
+        self._stored_ids = stored.select("transaction_id")
+        if not self._pending.exists():
+            firsts = with_event_time(first_copies(stored, "timestamp", *self._fields))
+            firsts = firsts.where((delay_micros() >= 0) & F.isnotnull("account_id"))
+            first_arrival = F.unix_micros(F.coalesce(F.min("broker_time"), F.current_timestamp()))
+            until = log.agg(first_arrival).first()[0] - micros(ALLOWED_LATENESS)
+            self._move_on(materialize(self._marked(firsts, True)), BEFORE_ALL_INPUT, until, _WARM_START)
+        return self
 
+    def _handle(self, batch: DataFrame, step: Step) -> None:
+        """Each table takes a step once and the pending payments move on last, so a batch may fail at any point."""
+        if self._pending.has(step):
+            return
+        rows = materialize(batch, self._spark)
+        since, lateness = self._pending.note or BEFORE_ALL_INPUT, micros(ALLOWED_LATENESS)
+        is_end = F.col("ingested_at") == instant_of(END_OF_INPUT)
+        latest, ends = rows.agg(F.max(F.when(is_on_time(), F.unix_micros("ingested_at"))), F.bool_or(is_end)).first()
+        until = max(since, (latest or since) - lateness) + (lateness + 1 if ends else 0)
+
+        accepted, refused = self._split(rows.where(~is_end), since)
+        copies = accepted.unionByName(self._pending.read()) if self._pending.exists() else accepted
+        payments = materialize(settled(copies, [*PAYMENT_KEY, "is_stored"], self._ties))
+        writes = [
+            lambda: self._set_aside.append(refused, step),
+            lambda: self._write_findings(payments.where(_time() < until), since, step),
+        ]
+        concurrently(self._spark, writes)
+        self._move_on(payments, since, until, step)
+
+    def _split(self, rows: DataFrame, since: int) -> tuple[DataFrame, DataFrame]:
+        accepted = is_on_time() & F.isnotnull("account_id") & (_time() >= since)
+        if self._stored_ids is not None:
+            known = stored_copies(self._stored_ids, rows).distinct().withColumn("known", F.lit(True))
+            rows = rows.join(broadcast_if_small(known), "transaction_id", "left")
+            accepted &= F.isnull("known")
+        return self._marked(rows.where(accepted), False), rows.where(~accepted).drop("known")
+
+    def _marked(self, rows: DataFrame, is_stored: bool) -> DataFrame:
+        return rows.select(*PAYMENT_KEY, *self._ties, "ingested_at", F.lit(is_stored).alias("is_stored"))
+
+    def _write_findings(self, due: DataFrame, since: int, step: Step) -> None:
+        oldest, newest = due.agg(F.min(_time()), F.max(_time())).first()
+        # The first batch is written even if empty, so that the table can be read from the start.
+        if self._results.has(step) or (newest is None and self._results.exists()):
+            return
+        history = None if newest is None else self._memory.recall(due, since, oldest, newest)
+        judged = self._judge(due.select(*PAYMENT_KEY, *self._fields, "is_stored"), history)
+        self._results.append(judged.where("NOT is_stored").drop("is_stored", *self._fields), step)
 
-def history_rule_sink(transactions: DataFrame, lake: Lake, rules: Sequence[HistoryRule] = ALL_RULES) -> Sinks:
-    """Write each accepted payment once, with the figures and flags of ``rules``."""
-    fields = fields_read(rules)
+    def _move_on(self, payments: DataFrame, since: int, until: int, step: Step) -> None:
+        if until > since:
+            past = payments.where(_time() < until).select(*PAYMENT_KEY, *self._fields)
+            self._memory.remember(past, since, until, step)
+        self._pending.replace(payments.where(_time() >= until), step._replace(note=until))
+
+
+def rule_stream(lake: Lake, rules: Sequence[HistoryRule] = ALL_RULES) -> HistoryStream:
+    def judge(payments: DataFrame, history: History | None) -> DataFrame:
+        return apply_history_rules(payments, rules, history)
+
+    return HistoryStream(lake, RULE_FINDINGS, UNJUDGED, fields_read(rules), measures_of(rules), judge)
 
-    def judge(payments: DataFrame, history: DataFrame | None) -> DataFrame:
-        return apply_history_rules(payments, rules, history).drop(*fields)
 
-    return _judging_sink(with_event_time(transactions), lake, RULE_FINDINGS, fields, rules, judge)
+def history_rule_sink(transactions: DataFrame, lake: Lake, rules: Sequence[HistoryRule] = ALL_RULES) -> Sinks:
+    """Write each accepted payment once, with the figures and flags of ``rules``."""
+    return rule_stream(lake, rules).sink(transactions)
 
 
 def decision_sinks(
     transactions: DataFrame, lake: Lake, categories: DataFrame, model: Model, bands: DecisionBands = DecisionBands()
 ) -> Sinks:
-    """Write a decision on each accepted payment, and the rows that cannot be decided to a side table.
+    """Write a decision on each accepted payment. ``categories`` is a ``features.category_lookup``."""
 
-    ``categories`` is a ``features.category_lookup``.
-    """
-
-    def judge(payments: DataFrame, history: DataFrame | None) -> DataFrame:
+    def judge(payments: DataFrame, history: History | None) -> DataFrame:
         decisions = decide(with_features(payments, categories, history), model, bands)
-        return decisions.select(*PAYMENT_KEY, "fraud_score", "fraud_flags", "is_fraud", "review_required")
-
-    rows = with_event_time(transactions)
-    undecided = table_sink(set_aside(rows, F.isnotnull("account_id")), lake, UNDECIDED)
-    return _judging_sink(rows, lake, DECISIONS, FEATURE_FIELDS, ALL_RULES, judge) | undecided
+        return decisions.select(*PAYMENT_KEY, "is_stored", "fraud_score", "fraud_flags", "is_fraud", "review_required")
 
+    measures = measures_of(ALL_RULES) | device_measures()
+    return HistoryStream(lake, DECISIONS, UNDECIDED, FEATURE_FIELDS, measures, judge).sink(transactions)
 
-def _judging_sink(
-    rows: DataFrame, lake: Lake, name: str, fields: Sequence[str], rules: Sequence[HistoryRule], judge: Judge
-) -> Sinks:
-    """Results are written before the memory moves on, so a batch that fails in between is judged alike again."""
-    memory = AccountMemory(lake.table(f"memory/{name}"), rules)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        payments = materialize(batch, lake.spark)
-        newest = payments.agg(F.max(F.unix_micros("event_time"))).first()[0]
-        # The first batch is written even if empty, so that the table can be read from the start.
-        if memory.table.has_batch(batch_id) or (newest is None and batch_id > 0):
-            return
-        append_once(judge(payments, memory.recall(payments)), lake.path(name), batch_id)
-        if newest is not None:
-            memory.remember(payments, newest, batch_id)
 
-    released = settled(on_time(rows, F.isnotnull("account_id")), PAYMENT_KEY, fields)
-    return batch_sink(released.select(*PAYMENT_KEY, *fields), name, handle)
+def _time() -> Column:
+    return F.unix_micros("event_time")

@@ -10,17 +10,31 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.functions.time import instant_of, interval
+from txwatch.functions.time import instant_of, interval, micros_since_epoch
 from txwatch.operators.arrival import ALLOWED_LATENESS, is_on_time
 from txwatch.operators.dedup import fields_through, least_copy
 
 # A row with this arrival time says that no more will follow, which closes every open window.
 END_OF_INPUT = datetime(9999, 1, 1, tzinfo=UTC)
+# Where a job stands before its first row, in microseconds.
+BEFORE_ALL_INPUT = micros_since_epoch(datetime.min)
 
 # Spark drops a row that lies exactly on the watermark, and such a row is still on time.
 WATERMARK_DELAY = ALLOWED_LATENESS + timedelta(seconds=1)
 
 
+def with_end_mark(rows: DataFrame, arrival: str = "ingested_at") -> DataFrame:
+    # With a null id, a join would filter the mark out before it reached the watermark.
+    end = rows.sparkSession.range(1, numPartitions=1).select(
+        F.lit("").alias("transaction_id"), instant_of(END_OF_INPUT).alias(arrival)
+    )
+    return rows.unionByName(end, allowMissingColumns=True)
+
+
+def end_marks(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("ingested_at") == instant_of(END_OF_INPUT))
+
+
 def on_time(rows: DataFrame, wanted: Column | None = None) -> DataFrame:
     """The payments that arrived on time, or the ``wanted`` ones of them, under a watermark that all of them move."""
     end = instant_of(END_OF_INPUT)

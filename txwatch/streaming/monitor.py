@@ -1,19 +1,21 @@
-"""The jobs that follow the topic of payment messages. None keeps state, so none needs a shuffle."""
+"""The jobs that follow the topic of payment messages. None keeps state."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.config import RuleLimits
+from txwatch.jobs.bronze import append_landed
 from txwatch.operators.enrich import PlaceIndex, enrich
-from txwatch.operators.messages import encode, parse, with_rejection
+from txwatch.operators.messages import as_landed, encode, parse, with_rejection
 from txwatch.operators.rules import alerts, score
 from txwatch.schemas import MESSAGE_POSITION, SCORED_COLUMNS
-from txwatch.sources.lake import ALERTS, BRONZE, Lake
+from txwatch.sources.lake import ALERTS, BRONZE, Lake, Step
 from txwatch.sources.topics import Topic
-from txwatch.streaming.sinks import Sinks, append_once, batch_sink, table_sink
+from txwatch.streaming.sinks import Sinks, batch_sink, table_sink
 from txwatch.workspace import materialize
 
-CONFORMING = "bronze/conforming_transactions"
 DEAD_LETTERS = "quarantine/dead_letters"
 TAIL_START = "checkpoints/tail_start"
 
@@ -22,19 +24,30 @@ PREVIEW_ROWS = 10
 
 def bronze_sink(messages: DataFrame, lake: Lake) -> Sinks:
     """Land every message that names a transaction in the bronze table, as it was sent."""
+    if lake.table(BRONZE).partition_by:
+        raise ValueError(f"{lake.path(BRONZE)} is laid out by date, and has to be continued that way.")
     return table_sink(parse(messages), lake, BRONZE)
 
 
 def monitor_sinks(
-    messages: DataFrame, lake: Lake, limits: RuleLimits = RuleLimits(), preview_rows: int = PREVIEW_ROWS
+    messages: DataFrame,
+    lake: Lake,
+    limits: RuleLimits = RuleLimits(),
+    preview_rows: int = PREVIEW_ROWS,
+    by_date: bool = False,
+    clock: Column | None = None,
 ) -> Sinks:
     """The main job: every payment to bronze, the suspects to the alert table, and a few scored rows to the console.
 
+    With ``by_date``, bronze gets the date folders and arrival times that retention and the batch jobs need.
+    ``clock`` stands in for the real one as ``processed_at``, and may draw on the message's ``ingested_at``.
     Each sink reads the topic for itself, so that an alert never waits for the much larger bronze write.
     """
-    transactions = parse(messages)
-    scored = score(transactions, limits)
-    sinks = table_sink(scored.where("is_fraud_suspect"), lake, ALERTS) | table_sink(transactions, lake, BRONZE)
+    transactions = as_landed(messages)
+    scored = score(transactions, limits, keep=["ingested_at"])
+    scored = (scored if clock is None else scored.withColumn("processed_at", clock)).drop("ingested_at")
+    sinks = table_sink(scored.where("is_fraud_suspect"), lake, ALERTS)
+    sinks |= batch_sink(transactions, BRONZE, partial(append_landed, lake)) if by_date else bronze_sink(messages, lake)
     if preview_rows:
         sinks |= _preview_sink(scored, preview_rows)
     return sinks
@@ -57,19 +70,22 @@ def enrichment_publisher(messages: DataFrame, places: DataFrame, merchants: Data
 
 
 def _topic_sink(messages: DataFrame, topic: Topic) -> Sinks:
-    return {f"topics/{topic.name}": topic.writer(messages)}
+    return batch_sink(messages, f"topics/{topic.name}", topic.publish)
 
 
-def schema_gate(messages: DataFrame, lake: Lake) -> Sinks:
-    """Land the messages that conform to the schema, and keep the others byte for byte, with the reason.
+def land(transactions: DataFrame, lake: Lake, step: Step, limits: RuleLimits = RuleLimits()) -> None:
+    """Do for some stored payments what the monitor does: append them to bronze and their suspects to the alerts."""
+    lake.table(ALERTS).append(alerts(transactions, limits), step)
+    append_landed(lake, transactions, step)
 
-    The dead letters have the columns of a topic, so once repaired they can be replayed as one.
-    """
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        judged = materialize(batch)
+def schema_gate(messages: DataFrame, lake: Lake, limits: RuleLimits = RuleLimits()) -> Sinks:
+    """A strict monitor: land the messages that conform to the schema, and keep the others whole, with the reason."""
+
+    def route(batch: DataFrame, step: Step) -> None:
+        judged = materialize(batch, lake.spark)
         conforms = F.col("reason").isNull()
-        append_once(parse(judged.where(conforms), keep=MESSAGE_POSITION), lake.path(CONFORMING), batch_id)
-        append_once(judged.where(~conforms), lake.path(DEAD_LETTERS), batch_id)
+        land(materialize(as_landed(judged.where(conforms))), lake, step, limits)
+        lake.table(DEAD_LETTERS).append(judged.where(~conforms), step)
 
     return batch_sink(with_rejection(messages), DEAD_LETTERS, route)

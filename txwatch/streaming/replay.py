@@ -1,21 +1,21 @@
 """Playing stored tables back through the streaming jobs, to backfill their output or to try new limits."""
 
 import math
+import sys
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.functions.time import instant_of
 from txwatch.session import preferring, shuffle_width
 from txwatch.sources.files import Location
 from txwatch.sources.lake import Lake
-from txwatch.streaming.lateness import END_OF_INPUT
+from txwatch.streaming.lateness import with_end_mark
 from txwatch.streaming.sinks import Sinks, checkpoint_of, run
 from txwatch.workspace import scratch_folder, write_scratch
 
 STRETCHES_SETTING = "spark.txwatch.replay.stretches"
 LEAST_STRETCHES = 2
-MOST_STRETCHES = 1_000
 ROWS_PER_TASK = 250_000
 
 
@@ -29,19 +29,17 @@ class Replay:
 
     def __init__(self, transactions: DataFrame):
         self._spark = transactions.sparkSession
-        self._cuts = _cuts(transactions)
+        self._cuts = stretch_ends(transactions, int(self._spark.conf.get(STRETCHES_SETTING, str(LEAST_STRETCHES))))
         self._folders: list[Location] = []
         self.transactions = self.stream(transactions, "ingested_at")
 
     def stream(self, rows: DataFrame, arrival: str) -> DataFrame:
         """``rows`` as a stream that keeps pace with the transactions and then marks the end of its input."""
         folder = scratch_folder(self._spark, "replay")
-        # With a null id, a join would filter the mark out before it reached the watermark.
-        end = self._spark.range(1, numPartitions=1).select(
-            F.lit("").alias("transaction_id"), instant_of(END_OF_INPUT).alias(arrival)
-        )
-        stretch = F.size(F.filter(F.lit(self._cuts).cast("array<bigint>"), lambda cut: cut < F.unix_micros(arrival)))
-        numbered = rows.unionByName(end, allowMissingColumns=True).withColumn("stretch", stretch)
+        timed = with_end_mark(rows, arrival).withColumn("_micros", F.unix_micros(arrival).cast("double"))
+        splits = [-math.inf, *(cut + 0.5 for cut in self._cuts), sys.float_info.max, math.inf]
+        numbered = Bucketizer(splits=splits, inputCol="_micros", outputCol="_bucket").transform(timed)
+        numbered = numbered.select(*rows.columns, F.col("_bucket").cast("int").alias("stretch"))
         write_scratch(numbered, folder / "waiting", "stretch")
         (folder / "arrived").make_folder()
         self._folders.append(folder)
@@ -62,11 +60,11 @@ class Replay:
                 run(sinks, lake)
 
 
-def _cuts(transactions: DataFrame) -> list[int]:
+def stretch_ends(transactions: DataFrame, least: int = 1) -> list[int]:
     """The last arrival time, in microseconds, of every stretch but the final one."""
-    spark = transactions.sparkSession
-    needed = math.ceil(transactions.count() / (ROWS_PER_TASK * shuffle_width(spark)))
-    stretches = min(max(needed, int(spark.conf.get(STRETCHES_SETTING, str(LEAST_STRETCHES)))), MOST_STRETCHES)
-    shares = [number / stretches for number in range(1, stretches + 1)]
-    quantiles = transactions.agg(F.percentile_approx(F.unix_micros("ingested_at"), shares)).first()[0]
-    return sorted(set((quantiles or [])[:-1]))
+    stretches = max(math.ceil(transactions.count() / (ROWS_PER_TASK * shuffle_width(transactions.sparkSession))), least)
+    if stretches == 1:
+        return []
+    shares = [number / stretches for number in range(1, stretches)]
+    quantiles = F.percentile_approx(F.unix_micros("ingested_at"), shares, max(10_000, 10 * stretches))
+    return sorted(set(transactions.agg(quantiles).first()[0] or []))

@@ -1,7 +1,6 @@
 """A streaming job is a set of named sinks. They run together, live or until the available input is used up."""
 
 import time
-import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
 from datetime import timedelta
@@ -11,8 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txwatch.functions.time import interval
 from txwatch.session import PARQUET_DEFAULTS, is_single_machine, preferring, shuffle_width
-from txwatch.sources.files import Location
-from txwatch.sources.lake import Lake
+from txwatch.sources.lake import Lake, Step
 from txwatch.workspace import short_lived
 
 Sinks = dict[str, DataStreamWriter]
@@ -24,7 +22,7 @@ _LIVE_POLL_SECONDS = 1
 _DRAIN_POLL_SECONDS = 0.02
 
 # State that outgrows an executor's heap stays on its disk, and each batch uploads only what changed.
-_STATE_ON_DISK = {
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -40,33 +38,37 @@ _LOCAL_CHECKPOINTS = {
 }
 
 
-def table_sink(rows: DataFrame, lake: Lake, name: str) -> Sinks:
-    """Append a stream to a Parquet table, each row exactly once."""
-    if lake.table(name).exists():
-        raise FileExistsError(f"A batch job keeps {lake.path(name)}. Run this stream in another lake.")
-    return {name: rows.writeStream.format("parquet").option("path", lake.path(name))}
+class RowsDropped(Exception):
+    """A job was fed out of order, and its watermark made it ignore rows."""
 
 
-def batch_sink(rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> Sinks:
-    """Hand each micro-batch and its number to ``handle``, which must bear seeing a batch again after a failure."""
+def table_sink(
+    rows: DataFrame, lake: Lake, name: str, shape: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> Sinks:
+    """Append a stream to a table, each row exactly once. Unlike Spark's file sink, this lets batch jobs tend it."""
+    table = lake.table(name)
+
+    def append(batch: DataFrame, step: Step) -> None:
+        if table.has(step):
+            # The stream's state moves on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(shape(batch), step)
+
+    return batch_sink(rows, name, append)
+
+
+def batch_sink(rows: DataFrame, name: str, handle: Callable[[DataFrame, Step], object]) -> Sinks:
+    """Hand each micro-batch to ``handle``, with a step that is the same if it comes again after a failure."""
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with short_lived():
-            handle(batch, batch_id)
+            handle(batch, Step(f"{name} {checkpoint_id}", batch_id))
 
     return {name: rows.writeStream.foreachBatch(handle_and_tidy)}
 
 
-def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add a micro-batch's rows to a Parquet table as a folder of their own, unless that is already there."""
-    table = Location(rows.sparkSession, path)
-    folder, draft = table / f"batch={batch_id}", table / f"_draft-{uuid.uuid4().hex}"
-    if not folder.exists():
-        with preferring(rows.sparkSession, PARQUET_DEFAULTS):
-            rows.write.parquet(draft.path)
-        draft.move_to(folder)
-
-
 def checkpoint_of(sink: str, lake: Lake) -> str:
     return lake.path(f"checkpoints/{sink}")
 
@@ -90,8 +92,13 @@ def run(sinks: Sinks, lake: Lake, every: timedelta | None = None) -> None:
 
 
 def _has_ended(query: StreamingQuery) -> bool:
-    """Raises the query's error if it has failed."""
-    return query.awaitTermination(timeout=0.001)
+    """Raises the query's error if it has failed, and ``RowsDropped`` if it ended short of some rows."""
+    if not query.awaitTermination(timeout=0.001):
+        return False
+    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
+    if any(operator.numRowsDroppedByWatermark for operator in operators):
+        raise RowsDropped("Rows arrived behind the watermark and were ignored. Feed the job in order of arrival.")
+    return True
 
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
@@ -102,4 +109,4 @@ def _stream_defaults(spark: SparkSession) -> dict[str, str]:
     }
     if is_single_machine(spark):
         return {**defaults, **_LOCAL_CHECKPOINTS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-    return {**defaults, **_STATE_ON_DISK}
+    return {**defaults, **STATE_ON_DISK}

@@ -1,6 +1,5 @@
 """Stateful jobs over a stream of landed payments. Spark keeps their state, and the watermark clears it."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from txwatch.operators.dedup import TIE_FIELDS
 from txwatch.operators.history_rules import PAYMENT_KEY
 from txwatch.operators.reports import FRAUD_DIMENSIONS, fraud_counts
 from txwatch.operators.rules import with_event_time, with_risk
+from txwatch.session import shuffle_width
 from txwatch.sources.lake import Lake
 from txwatch.streaming.lateness import on_time, set_aside, settled, watermarked
 from txwatch.streaming.sinks import Sinks, table_sink
@@ -22,6 +22,8 @@ HOURLY_FRAUD = "live/fraud_hourly"
 ALERT_CASES = "live/alert_cases"
 LEDGER_MATCHES = "live/ledger_matches"
 
+_COPIES_PER_LOT = 256
+
 
 def dedup_sinks(transactions: DataFrame, lake: Lake) -> Sinks:
     """Write each payment that arrives on time once, and the late, early and undated rows to a side table."""
@@ -56,34 +58,33 @@ def alert_case_sink(
 
 
 def ledger_match_sink(
-    transactions: DataFrame,
-    ledger: DataFrame,
-    lake: Lake,
-    within: timedelta = timedelta(hours=1),
-    flooding: Sequence[str] = (),
-    flood_lanes: int = 32,
+    transactions: DataFrame, ledger: DataFrame, lake: Lake, within: timedelta = timedelta(hours=1)
 ) -> Sinks:
     """Pair each payment with its journal entries booked ``within`` its time, or with nulls once none can come.
 
-    A join of streams cannot split a hot key as it runs. So the date is part of the key, and the
-    payments of ids known to be ``flooding`` are dealt into lanes that each get a copy of their entries.
+    A join of streams cannot split a hot key as it runs. So the date is part of the key, and a payment's
+    copies pass through the join as one row with their number, to be dealt out again afterwards.
     """
     event_time, booked_at = F.col("event_time"), F.col("booked_at")
-    lanes = F.when(F.col("transaction_id").isin(*flooding), flood_lanes).otherwise(1)
-    lane = (F.spark_partition_id() % lanes).alias("lane")
-    payments = on_time(with_event_time(transactions)).select(*PAYMENT_KEY, lane)
+    payments = on_time(with_event_time(transactions)).groupBy(*PAYMENT_KEY).agg(F.count("*").alias("copies"))
     entries = (
         watermarked(ledger, "booked_at")
         .withColumn("near_date", F.explode(F.sequence(utc_date(booked_at - within), utc_date(booked_at + within))))
-        .withColumn("booked_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        .select("entry_id", "booked_at", "near_date", "booked_lane", F.col("transaction_id").alias("booked_id"))
+        .select("entry_id", "booked_at", "near_date", F.col("transaction_id").alias("booked_id"))
     )
     matches = [
         F.col("transaction_id") == F.col("booked_id"),
-        F.col("lane") == F.col("booked_lane"),
         utc_date(event_time) == F.col("near_date"),
         booked_at >= event_time - within,
         booked_at <= event_time + within,
     ]
-    pairs = payments.join(entries, matches, "left").select(*PAYMENT_KEY, "entry_id", "booked_at")
-    return table_sink(pairs, lake, LEDGER_MATCHES)
+    pairs = payments.join(entries, matches, "left").select(*PAYMENT_KEY, "entry_id", "booked_at", "copies")
+    return table_sink(pairs, lake, LEDGER_MATCHES, _one_row_per_copy)
+
+
+def _one_row_per_copy(counted: DataFrame) -> DataFrame:
+    copies, first = F.col("copies"), F.col("first")
+    lots = counted.withColumn("first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_LOT))))
+    dealt = lots.repartition(shuffle_width(counted.sparkSession), *PAYMENT_KEY, "entry_id", "first")
+    each = F.explode(F.sequence(first, F.least(first + _COPIES_PER_LOT - 1, copies)))
+    return dealt.withColumn("copy", each).drop("copies", "first", "copy")

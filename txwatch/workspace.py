@@ -77,7 +77,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     the optimizer sees the table's true size. Another ``session`` takes a micro-batch out of its
     stream's own, in which adaptive execution may be off.
     """
-    return _store(rows, session or rows.sparkSession)[0]
+    return store(rows, session or rows.sparkSession)[0]
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A larger table comes back unmarked and is joined by shuffle, where adaptive execution splits
     the partitions of hot keys.
     """
-    stored, location = _store(rows, rows.sparkSession)
+    stored, location = store(rows, rows.sparkSession)
     size = location.size()
     small = size <= SURELY_SMALL_BYTES or (size <= BROADCAST_MAX_BYTES and stored.count() <= BROADCAST_MAX_ROWS)
     return F.broadcast(stored) if small else stored
@@ -114,7 +114,8 @@ def write_scratch(rows: DataFrame, folder: Location, *partition_by: str) -> None
         rows.write.mode("append").options(**_SCRATCH_FILES).partitionBy(*partition_by).parquet(folder.path)
 
 
-def _store(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, Location]:
+def store(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, Location]:
+    """``materialize``, and tell where the rows are kept."""
     location = scratch_folder(spark, "step")
     write_scratch(rows, location)
     return spark.read.schema(rows.schema).parquet(location.path), location
