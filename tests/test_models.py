@@ -1,11 +1,13 @@
 from datetime import UTC, date, datetime
 
 import numpy as np
+import onnxruntime
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import column, rows_of
-from tests.records import table
+from tests.records import payment, table, write_inputs
 from txwatch.jobs import models
 from txwatch.ml.decisions import decide
 from txwatch.ml.evaluation import area_under_curve
@@ -14,7 +16,7 @@ from txwatch.ml.models import TERMS, LogisticModel, scaled_terms, starter_model
 from txwatch.ml.registry import CHALLENGER, CHAMPION
 from txwatch.ml.training import TrainingSet, fit_trees
 from txwatch.operators.history_rules import ALL_RULES
-from txwatch.plans.modelling import TRAINING_CUTOFF, model_train
+from txwatch.plans.modelling import TRAINING_CUTOFF, model_train, registered_model_scoring
 from txwatch.sources.inputs import Inputs
 from txwatch.sources.lake import Lake
 
@@ -107,3 +109,23 @@ def test_both_ends_of_the_review_band_go_to_review(spark):
     decisions = decide(scores.withColumns({rule.flag: F.lit(False) for rule in ALL_RULES}), GivenScores())
     marks = {row.fraud_score: (row.review_required, row.is_fraud, row.fraud_flags) for row in decisions.collect()}
     assert marks == {0.39: (False, False, []), 0.4: (True, False, []), 0.7: (True, False, []), 0.71: (False, True, [])}
+
+
+def test_scores_follow_the_champion_alias_in_the_registry_table(spark, data_dir, tmp_path):
+    versions = pq.read_table(data_dir / "sf0.001" / "model_registry.parquet").to_pylist()[:2]
+    # A lone payment at noon on a new device: no distance, z-score or category risk.
+    features = np.array([[1, np.nan, np.nan, np.nan, 12, 1]], np.float32)
+    scores = []
+    for champion, former in (versions, versions[::-1]):
+        registry = [
+            champion | {"model_name": "ours", "aliases": ["approved", "champion"]},
+            former | {"model_name": "ours", "aliases": ["former_champion"]},
+            former | {"model_name": "theirs", "aliases": ["champion"]},
+        ]
+        folder = write_inputs(tmp_path / str(len(scores)), transactions=[payment("a")], model_registry=registry)
+        scores.append(registered_model_scoring(spark, folder, "ours").first().fraud_score)
+        (expected,) = onnxruntime.InferenceSession(champion["model_file"]).run(None, {"features": features})
+        assert scores[-1] == pytest.approx(expected.item())
+    assert scores[0] != scores[1]
+    with pytest.raises(LookupError):
+        registered_model_scoring(spark, folder, "ours", "challenger")

@@ -1,3 +1,5 @@
+import pytest
+
 from tests.compare import column
 from tests.records import payment, table
 from txwatch.operators.rings import device_rings, exposure
@@ -28,3 +30,12 @@ def test_exposure_names_the_nearest_source_and_the_first_of_equals(spark):
     assert column(exposed, "hops", by="account_id") == hops | {"alone": 0}
     nearest = column(exposed, "source_account", by="account_id")
     assert (nearest["a003"], nearest["a004"], nearest["alone"]) == ("a000", "a006", "alone")
+
+
+@pytest.mark.parametrize("task_links", [200_000, 600], ids=["in one task", "hop by hop until the ring is small"])
+def test_exposure_follows_a_chain_of_300_accounts(spark, task_links):
+    crowd = [payment("t", account_id=f"crowd{n}", device_id="long1") for n in range(200)]
+    sources = table(spark, [{"account_id": "long000"}], "accounts")
+    exposed = exposure(table(spark, chain("long", 300) + crowd), sources, task_links)
+    expected = {f"long{n:03}": n for n in range(300)} | {f"crowd{n}": 1 for n in range(200)}
+    assert column(exposed, "hops", by="account_id") == expected
