@@ -1,6 +1,7 @@
 """Toxicity from a weighted lexicon, matched by an Aho-Corasick automaton in text whose disguises are folded away."""
 
 import heapq
+import math
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -36,6 +37,8 @@ _WORD = re.compile(r"[^\W_]+")
 _STEM_LENGTHS = range(4, 8)
 _LONGEST_TERM = 40
 _SKETCH_SIZE = 16
+_CREDIT_DECAY = 2 / 3
+_LENGTH_PRIORS = (200, 50, 800)
 
 
 def fold(text: str) -> list[str]:
@@ -100,15 +103,16 @@ class Lexicon:
         return [weight for start, weight in hits.items() if start not in excused]
 
     def measure(self, texts: pa.StringArray) -> tuple:
-        counts, densities = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        (n_matches, n_words), totals = np.zeros((2, len(texts)), np.int64), np.zeros(len(texts))
         for row, words in enumerate(map(fold, np.asarray(texts))):
             weights = self.match(words)
-            counts[row], densities[row] = len(weights), sum(weights) / max(len(words) + self.length_prior, 1)
-        return densities / (densities + self.critical_density), counts, densities
+            n_matches[row], totals[row], n_words[row] = len(weights), sum(weights), len(words)
+        densities = totals / np.maximum(n_words + self.length_prior, 1)
+        return densities / (densities + self.critical_density), n_matches, totals, n_words
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``doc_id``, ``score``, ``n_matches`` and ``density`` for every row, repeated or not. An empty text scores 0."""
+    """For every row, repeated or not: ``doc_id``, ``score`` (0 if empty), ``n_matches``, ``weight``, ``n_words``."""
     return docs.select("doc_id", _toxicity(docs, lexicon).alias("found")).select("doc_id", "found.*")
 
 
@@ -118,7 +122,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _toxicity(docs: DataFrame, lexicon: Lexicon) -> Column:
-    return measure_text(docs.sparkSession, lexicon.measure, "score double, n_matches long, density double")
+    return measure_text(docs.sparkSession, lexicon.measure, "score double, n_matches long, weight double, n_words long")
 
 
 @short_lived()
@@ -130,7 +134,7 @@ def learn_lexicon(
     min_documents: int = 3,
     min_precision: float = 0.75,
 ) -> Lexicon:
-    """Learn terms, weights and the critical density from a sample of ``max_documents`` marked by ``labels.toxic``.
+    """Learn terms, weights and the length scaling from a sample of ``max_documents`` marked by ``labels.toxic``.
 
     A word or stem is a candidate if ``min_documents`` toxic texts have it and its weight, the smoothed
     share of toxic texts among all that have it, reaches ``min_precision``. The ``max_candidates`` most
@@ -149,9 +153,8 @@ def learn_lexicon(
     schema = "doc_id long, terms array<string>, sketch array<long>"
     examples = map_texts(sample.where("label"), partial(_describe, set(weights)), schema).collect()
     lexicon = Lexicon({term: weights[term] for term in _explaining_terms(sorted(examples), weights)})
-    scored = sample.select(_toxicity(sample, lexicon)["density"].alias("density"), "label").toArrow()
-    critical = _separating_density(np.asarray(scored["density"]), np.asarray(scored["label"], bool))
-    return replace(lexicon, critical_density=critical)
+    scored = sample.select("label", _toxicity(sample, lexicon).alias("found")).select("label", "found.*").toArrow()
+    return _calibrated(lexicon, *(np.asarray(scored[name]) for name in ("weight", "n_words", "label")))
 
 
 def _terms(text: str) -> set[str]:
@@ -181,14 +184,14 @@ def _sketch(text: str) -> list[int]:
 
 
 def _explaining_terms(examples: list[Row], weights: dict[str, float]) -> list[str]:
-    """Pick terms greedily by the toxic texts they occur in, for as long as a term earns more than one text's credit.
+    """Pick terms greedily by the toxic texts they occur in, for as long as a term earns enough credit.
 
-    Near copies share one text's credit, and a text's credit halves with each term that it has already. That
+    Near copies share one text's credit, and a text's credit shrinks with each term that it has already. That
     leaves out ordinary words which happen to recur in toxic texts. A word and its stem do not both get
     credit for a text, and on a tie the longer term wins.
     """
     sharers = Counter(value for example in examples for value in example.sketch)
-    credit = np.array([np.mean([1 / sharers[value] for value in example.sketch]) for example in examples])
+    credit = np.array([1 / np.median([sharers[value] for value in example.sketch]) for example in examples])
     holders, chosen = defaultdict(set), []
     for number, example in enumerate(examples):
         for term in example.terms:
@@ -201,11 +204,13 @@ def _explaining_terms(examples: list[Row], weights: dict[str, float]) -> list[st
     def standing(term: str) -> tuple[float, int, str]:
         return -weights[term] * credit[own_texts(term)].sum(), -len(term.rstrip("*")), term
 
+    # The more texts there are, the more words recur in them by chance.
+    least_gain = math.log10(max(len(examples), 100)) - 1
     queue = sorted(map(standing, holders))
-    while queue and -queue[0][0] >= 1:
+    while queue and -queue[0][0] >= least_gain:
         term = queue[0][2]
         if (current := standing(term)) == queue[0]:
-            credit[own_texts(term)] /= 2
+            credit[own_texts(term)] *= _CREDIT_DECAY
             chosen.append(heapq.heappop(queue)[2])
         else:
             heapq.heapreplace(queue, current)
@@ -216,8 +221,18 @@ def _covers(stem: str, term: str) -> bool:
     return stem.endswith("*") and term.startswith(stem[:-1])
 
 
-def _separating_density(densities: np.ndarray, toxic: np.ndarray) -> float:
-    """The middle of the densities that, taken as the limit, misjudge the fewest texts."""
-    limits = np.linspace(0, 0.02, 201)[1:]
-    errors = np.array([np.count_nonzero((densities >= limit) != toxic) for limit in limits])
-    return float(np.median(limits[errors == errors.min()]))
+def _calibrated(lexicon: Lexicon, weights: np.ndarray, n_words: np.ndarray, toxic: np.ndarray) -> Lexicon:
+    """A length prior and a limit that misjudge about the fewest texts, give or take chance.
+
+    Of such limits a low one is taken, since unseen texts match fewer of the learned terms.
+    """
+    limits = np.linspace(0, 0.02, 401)[1:]
+    errors = {
+        prior: np.array([np.count_nonzero((weights >= limit * (n_words + prior)) != toxic) for limit in limits])
+        for prior in _LENGTH_PRIORS
+    }
+    fewest = min(counts.min() for counts in errors.values())
+    tolerated = fewest + math.sqrt(fewest)
+    prior = next(prior for prior in errors if errors[prior].min() <= tolerated)
+    limit = np.quantile(limits[errors[prior] <= tolerated], 0.25)
+    return replace(lexicon, length_prior=prior, critical_density=float(limit))
