@@ -56,7 +56,7 @@ def test_one_value_costs_a_few_bytes_and_skewed_values_shrink():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_agrees_with_the_tokenizer_on_whole_texts(tokenizer_dir, name, monkeypatch):
-    monkeypatch.setattr("txwatch.llm.tokenizing._REMEMBERED_WORDS", 300)
+    monkeypatch.setattr("txwatch.llm.tokenizing._REMEMBERED_BYTES", 9_000)
     definition, rng = (tokenizer_dir / name).read_text(encoding="utf-8"), random.Random(1)
     spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()]
     bits = [*spaces, *" " * 20, *"\n\n\n", "a", "the", "'s", "'", "ll", "7", "!", "é", "の", "°", "😀", "<|endoftext|>"]

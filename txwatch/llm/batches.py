@@ -36,12 +36,15 @@ def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], tuple], sche
 
 
 def map_text_partitions(
-    docs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str
+    docs: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]],
+    schema: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The rows that ``function`` makes of all of a partition's batches of documents."""
     return map_partitions(
         docs.withColumn("text", _usable_text()),
-        lambda batches: function(piece for batch in batches for piece in _pieces(batch)),
+        lambda batches: function(piece for batch in batches for piece in _pieces(batch, batch_bytes)),
         schema,
     )
 
@@ -63,9 +66,9 @@ def _usable_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
-def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _pieces(batch: pa.RecordBatch, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     batch = batch.set_column(batch.schema.get_field_index("text"), "text", batch["text"].cast(pa.string()))
-    _, starts = np.unique(utf8_bytes(batch["text"]).offsets[:-1] // BATCH_BYTES, return_index=True)
+    _, starts = np.unique(utf8_bytes(batch["text"]).offsets[:-1] // batch_bytes, return_index=True)
     return (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
 
 

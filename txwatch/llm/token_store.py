@@ -33,6 +33,7 @@ from txwatch.sources.files import Location
 from txwatch.workspace import materialize, short_lived
 
 MAGIC = b"DACTOK01"
+_TEXT_PER_BATCH = 8 * 1024 * 1024
 _TOKENS_PER_READ = 1 << 20
 
 
@@ -116,7 +117,7 @@ def write_tokens(
     ordered = docs.where(F.col("doc_id").isNotNull()).repartitionByRange(*keys).sortWithinPartitions(*keys)
     writer = partial(_write_shards, location.uri, tokenizer, end_id, shard_tokens)
     schema = "part int, file string, offset long, n_tokens long, n_documents long"
-    shards = materialize(map_text_partitions(ordered.select("doc_id", "text"), writer, schema))
+    shards = materialize(map_text_partitions(ordered.select("doc_id", "text"), writer, schema, _TEXT_PER_BATCH))
 
     # One row for each task that wrote shards.
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("total"))

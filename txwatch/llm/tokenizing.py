@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` definition, the same as encoding each whole text without special tokens added."""
 
 import json
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 
@@ -11,8 +12,7 @@ from tokenizers import Tokenizer
 from txwatch.llm.ragged import Ragged, running_totals
 from txwatch.llm.words import utf8_bytes
 
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 32
+_REMEMBERED_BYTES = 16 * 1024 * 1024
 _WORDS_PER_CALL = 64
 
 
@@ -20,7 +20,7 @@ class Encoder:
     """Encodes batches of texts.
 
     A plain byte-level BPE never joins a visible character with the white space after it. So texts are cut
-    there, and the tokenizer sees only words that it has not seen lately. Any other kind gets whole texts.
+    there, and the tokenizer sees only the words that are new or rare. Any other kind gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -32,44 +32,43 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._dtype = np.min_scalar_type(len(self._token_bytes))
-        self._remembered: dict[bytes, bytes] = {}
+        # The words met so far, with their ids and how often each came.
+        self._words = pa.array([], pa.string())
+        self._ids, self._uses = self._encode_whole([]), np.zeros(0, np.int64)
 
     def encode(self, texts: pa.StringArray) -> Ragged:
         if not self._by_word:
             return self._encode_whole(np.asarray(texts))
-        content = utf8_bytes(texts)
+        content, n_known = utf8_bytes(texts), len(self._words)
         bounds = _word_bounds(content)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content.values)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-        codes, firsts = np.asarray(words.indices), np.searchsorted(bounds, content.offsets)
-        at_edge, written = np.zeros(len(words.dictionary), bool), content.lengths > 0
-        at_edge[codes[firsts[:-1][written]]] = at_edge[codes[firsts[1:][written] - 1]] = True
-        ids = self._encode_words(np.asarray(words.dictionary), at_edge).take(codes)
-        return Ragged(ids.values, ids.offsets[firsts])
-
-    def _encode_whole(self, texts) -> Ragged:
+        coded = pa.concat_arrays([self._words, _cut(content, bounds)]).dictionary_encode()
+        words, codes = coded.dictionary, np.asarray(coded.indices)[n_known:]
+
+        firsts, written = np.searchsorted(bounds, content.offsets), content.lengths > 0
+        at_edge = codes[np.append(firsts[:-1][written], firsts[1:][written] - 1)] - n_known
+        new = self._encode_words(words[n_known:], at_edge[at_edge >= 0])
+        ids = Ragged.from_lengths(np.append(self._ids.values, new.values), np.append(self._ids.lengths, new.lengths))
+        self._remember(words, ids, np.bincount(codes, minlength=len(words)) + np.pad(self._uses, (0, len(new))))
+        spelled = ids.take(codes)
+        return Ragged(spelled.values, spelled.offsets[firsts])
+
+    def _encode_whole(self, texts: Iterable[str]) -> Ragged:
         ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return Ragged.from_lengths(np.fromiter(chain.from_iterable(ids), self._dtype), _lengths(ids))
-
-    def _encode_words(self, words: np.ndarray, at_edge: np.ndarray) -> Ragged:
-        """New words are strung together to save calls, except those ``at_edge`` of a text, which might fuse."""
-        encoded = list(map(self._remembered.get, words))
-        is_new = np.fromiter((ids is None for ids in encoded), bool, len(encoded))
-        alone, strung = np.flatnonzero(is_new & at_edge), np.flatnonzero(is_new & ~at_edge)
-        runs = (b"".join(words[strung[at : at + _WORDS_PER_CALL]]) for at in range(0, len(strung), _WORDS_PER_CALL))
-        ids = self._encode_whole(map(bytes.decode, chain(words[alone], runs))).values
-
-        new = np.append(alone, strung)
-        cuts = np.searchsorted(running_totals(self._token_bytes[ids]), running_totals(_lengths(words[new])))
-        packed, cuts = ids.tobytes(), (cuts * ids.itemsize).tolist()
-        # The words met first are mostly the frequent ones, so the latest make room.
-        for _ in range(min(len(self._remembered) + len(new) - _REMEMBERED_WORDS, len(self._remembered))):
-            self._remembered.popitem()
-        for place, word, start, stop in zip(new.tolist(), words[new], cuts, cuts[1:]):
-            encoded[place] = packed[start:stop]
-            if len(word) <= _LONGEST_REMEMBERED:
-                self._remembered[word] = encoded[place]
-        return Ragged.from_lengths(np.frombuffer(b"".join(encoded), self._dtype), _lengths(encoded) // ids.itemsize)
+        return Ragged.from_lengths(np.fromiter(chain.from_iterable(ids), self._dtype), [len(row) for row in ids])
+
+    def _encode_words(self, words: pa.StringArray, at_edge: np.ndarray) -> Ragged:
+        """Words are strung together to save calls, except those ``at_edge`` of a text, which might fuse with others."""
+        content = utf8_bytes(words)
+        breaks = np.concatenate([np.arange(0, len(words), _WORDS_PER_CALL), at_edge, at_edge + 1, [len(words)]])
+        ids = self._encode_whole(np.asarray(_cut(content, content.offsets[np.unique(breaks)]))).values
+        return Ragged(ids, np.searchsorted(running_totals(self._token_bytes[ids]), content.offsets))
+
+    def _remember(self, words: pa.StringArray, ids: Ragged, uses: np.ndarray) -> None:
+        if words.nbytes > _REMEMBERED_BYTES:
+            by_use = np.argsort(-uses, kind="stable")
+            kept = np.sort(by_use[np.cumsum(utf8_bytes(words).lengths[by_use]) <= _REMEMBERED_BYTES // 2])
+            words, ids, uses = words.take(kept), ids.take(kept), uses[kept]
+        self._words, self._ids, self._uses = words, ids, uses
 
 
 @lru_cache(maxsize=1)
@@ -78,8 +77,9 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _lengths(items) -> np.ndarray:
-    return np.fromiter(map(len, items), np.int64, len(items))
+def _cut(content: Ragged, bounds: np.ndarray) -> pa.StringArray:
+    buffers = pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content.values)
+    return pa.StringArray.from_buffers(len(bounds) - 1, *buffers)
 
 
 def _splits_before_space(definition: dict) -> bool:
