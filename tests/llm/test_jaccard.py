@@ -13,9 +13,9 @@ from txwatch.llm.partenum import sign
 from txwatch.llm.ragged import Ragged
 
 
-def brute_force(texts, shingle_words, threshold):
+def brute_force(texts, width, threshold):
     split = [re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()) for text in texts]
-    sets = [{tuple(w[at : at + shingle_words]) for at in range(max(len(w) - shingle_words + 1, bool(w)))} for w in split]
+    sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in split]
     components, links = list(range(len(sets))), Counter()
     for (a, first), (b, second) in combinations(enumerate(sets), 2):
         if first and len(first & second) >= threshold * len(first | second):
@@ -30,7 +30,8 @@ def corpus():
     rng, texts = random.Random(3), []
     for size in (1, 3, 4, 6, 9, 14, 22, 30, 43, 62, 95, 140, 210):
         original = words(rng, size)
-        texts += [altered(rng, original, rng.randrange(3)) + words(rng, rng.randrange(1 + size // 5)) for _ in range(14)]
+        for _ in range(14):
+            texts.append(altered(rng, original, rng.randrange(3)) + words(rng, rng.randrange(1 + size // 5)))
     road, flood, passage = words(rng, 400), words(rng, 150), words(rng, 80)
     texts += [road[start : start + 100] for start in range(0, 300, 6)]
     texts += [altered(rng, flood, rng.randrange(6)) for _ in range(150)]

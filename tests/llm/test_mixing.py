@@ -57,7 +57,8 @@ def test_the_mix_alternates_whole_documents_and_leaves_out_the_surplus(spark):
     docs = table(spark, rows, DOCS)
     scheduled = mixing.schedule(mixing.document_sizes(docs), {"a": 1, "b": 1, "z": 0}, block_size=4)
     assert [row.source for row in mixing.mix(docs, scheduled).collect()] == list("ababa")
-    assert [(row.slot, row.length, row.in_mix) for row in scheduled.where("source = 'z'").collect()] == [(None, 4, False)]
+    unweighted = scheduled.where("source = 'z'").collect()
+    assert [(row.slot, row.length, row.in_mix) for row in unweighted] == [(None, 4, False)]
 
 
 def test_a_slight_source_that_runs_out_does_not_end_the_mix(spark):

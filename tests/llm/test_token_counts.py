@@ -39,6 +39,7 @@ def test_counts_equal_trying_every_prefix(spark, tokenizer_dir):
         return total
 
     # Python also splits at the unit separator, which is no white space in Unicode.
-    texts = [text and text.replace("\x1f", "") for text in ODD_TEXTS] + ["Unbelievably tokenizable antidisestablishment"]
+    texts = [text and text.replace("\x1f", "") for text in ODD_TEXTS]
+    texts.append("Unbelievably tokenizable antidisestablishment")
     counts = count_tokens(documents(spark, texts), PieceCounter.from_ranks(content)).orderBy("doc_id")
     assert [row.n_tokens for row in counts.collect()] == list(map(greedy, texts))

@@ -41,7 +41,8 @@ def test_mining_equals_counting_every_combination(spark):
     expected = {
         (tokens, verdict): share
         for (tokens, verdict), share in confidence.items()
-        if share >= 0.9 and not any(set(t) < set(tokens) and v == verdict and s >= share for (t, v), s in confidence.items())
+        if share >= 0.9
+        and not any(set(t) < set(tokens) and v == verdict and s >= share for (t, v), s in confidence.items())
     }
     mined = urls.mine_url_rules(table(spark, examples * 2 + [(None, "block"), ("x://a", None)], EXAMPLES), 0.05)
     assert (("path:a", "path:b"), "block") in expected

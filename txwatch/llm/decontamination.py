@@ -94,7 +94,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
 
 
 def report_contamination(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, ``n_items``, and ``overlap_words`` and ``item_id`` of its longest."""
+    """For every row: ``doc_id``, ``contaminated``, ``n_items``, and the most ``overlap_words``, with ``item_id``."""
     found = overlaps.groupBy("doc_id").agg(
         F.count_distinct("item_id").alias("n_items"),
         F.max("n_words").alias("overlap_words"),

@@ -99,7 +99,7 @@ def tempered_schedule(docs: DataFrame) -> DataFrame:
 def store_and_audit(
     docs: DataFrame, order: Sequence[Column | str] = ("doc_id",), tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write a token store in the shared folder: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` from its files."""
+    """Write a token store in the shared folder, and read back each document's place, length and checksum."""
     tokenizer = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir).decode()
     store = write_tokens(docs, new_folder(docs.sparkSession, "tokens"), tokenizer, END_ID, order)
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

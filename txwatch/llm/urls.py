@@ -98,7 +98,7 @@ def mine_url_rules(
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule] = ()) -> DataFrame:
-    """For every row, repeated or not: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the mined rule's columns.
+    """For every row, repeated or not: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the mined rule.
 
     A listed rule decides where one fits. Otherwise the most confident mined rule whose tokens the URL has
     does; ties go to more support and then to blocking. A URL that nothing fits, such as null, is allowed.
