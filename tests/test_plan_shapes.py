@@ -3,7 +3,7 @@
 import pytest
 
 from tests.records import payment, table
-from txwatch.jobs.bronze import file_by_event_date
+from txwatch.jobs.bronze import file_landed
 from txwatch.plans.catalogue import ready_made_queries
 
 
@@ -38,5 +38,5 @@ def test_all_features_share_one_shuffle_of_quiet_accounts(plan_of):
 
 
 def test_a_date_filter_prunes_bronze_folders(spark, lake, capsys):
-    file_by_event_date(table(spark, [payment("a")]), lake).where("year = 2025").explain()
+    file_landed(table(spark, [payment("a")]), lake).read().where("year = 2025").explain()
     assert "PartitionFilters: [isnotnull(year" in capsys.readouterr().out

@@ -282,7 +282,8 @@ def test_a_warm_start_sees_stored_payments_in_their_place_and_counts_none_twice(
     log = table(spark, [on_topic(n, row, 0) for n, row in enumerate(streamed)], "raw_messages")
     for rows in (streamed, [END]):
         feed(lambda stream, _: history.rule_stream(lake).starting_from(stored, log).sink(stream), lake, rows)
-    findings = lake.read(history.RULE_FINDINGS).select("transaction_id", "previous_id", "velocity_count", "history_count")
+    figures = ("previous_id", "velocity_count", "history_count")
+    findings = lake.read(history.RULE_FINDINGS).select("transaction_id", *figures)
     assert sorted(map(tuple, findings.collect())) == [("after", "both", 3, 3), ("before", "old", 1, 1)]
     assert ids_in(lake.read(history.UNJUDGED)) == {"both"}
 
@@ -296,7 +297,7 @@ def test_an_erased_account_is_in_no_file_and_starts_afresh_when_the_stream_resum
     def of_both(name: str, at: float, delay: float = 1) -> list[dict]:
         return [payment(f"{name} {account}", at, delay, account_id=account) for account in ("ACC1", "ACC2")]
 
-    follow([*of_both("summed", -2 * DAY), *of_both("late", -DAY, HOUR), *of_both("kept", -HOUR), *of_both("pending", 0)])
+    follow(of_both("summed", -2 * DAY) + of_both("late", -DAY, HOUR) + of_both("kept", -HOUR) + of_both("pending", 0))
     erase_in_place(table(spark, [{"account_id": " acc1"}], "erasure_requests"), lake)
     assert not any(b"ACC1" in file.read_bytes() for file in Path(lake.root).rglob("*") if file.is_file())
     follow([*of_both("new", DAY), END])

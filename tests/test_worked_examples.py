@@ -115,7 +115,9 @@ def test_patterns_at_the_edges_of_their_spans(given):
         ],
         places=[{"place_id": 1, "city": "Lagos", **LAGOS}, {"place_id": 2, "city": "Abuja", **ABUJA}],
     )
-    assert result("cross_border_velocity", "transaction_id, txn_count, countries") == [("just within", 2, "GHANA,NIGERIA")]
+    assert result("cross_border_velocity", "transaction_id, txn_count, countries") == [
+        ("just within", 2, "GHANA,NIGERIA")
+    ]
     assert result("card_testing_cashout", "transaction_id, probe_count, first_probe, last_probe") == [
         ("cash-out", 3, moment(0), moment(2))
     ]
@@ -206,7 +208,9 @@ def test_copies_and_the_checks_on_them(given):
         ("tie", "7.0", "FAILED", 4),
     ]
     assert result("dq_repeated_ids", "copies, versions, differing_fields") == [(2, 1, None), (4, 4, "amount,status")]
-    assert result("dq_unknown_accounts", "account_id, row_count, txn_count, likely_account") == [(" acc1", 2, 1, "ACC1")]
+    assert result("dq_unknown_accounts", "account_id, row_count, txn_count, likely_account") == [
+        (" acc1", 2, 1, "ACC1")
+    ]
     assert result("dq_null_rate", "field_name, null_count, blank_count, passed")[:2] == [
         ("account_id", 0, 0, True),
         ("amount", 1, 2, False),

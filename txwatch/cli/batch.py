@@ -117,7 +117,7 @@ def merge_messages(settings: Settings) -> None:
 @command(PAYMENTS | LAKE)
 def upsert_statuses(settings: Settings) -> None:
     """Apply a load to the table of each payment's latest status and amount."""
-    silver.upsert_statuses(settings.transactions, silver.status_table(settings.lake))
+    silver.upsert_statuses(settings.transactions, settings.lake.table(silver.STATUSES))
 
 
 @command(INPUTS | LAKE)

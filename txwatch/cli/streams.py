@@ -30,11 +30,12 @@ ORDERING: Options = {
         "default": PARTITION_DRIFT.total_seconds(),
         "help": "seconds by which a partition with nothing to read may trail the foremost and still be waited for",
     },
-    "--finish": {"action": "store_true", "help": "the topic has ended: write all that the job holds, and stop for good"},
+    "--finish": {"action": "store_true", "help": "the topic has ended: write all that is held, and stop for good"},
 }
 FOLLOWING: Options = {"--source": {"required": True, "help": "kafka://HOST:PORT, or a folder"}} | TOPIC | START | PACE
 OPTIONAL_SOURCE: Options = {"--source": {"help": "kafka://HOST:PORT, or a folder; without it, replay stored payments"}}
 FOLLOWING_OR_REPLAYING: Options = FOLLOWING | ORDERING | PAYMENTS | OPTIONAL_SOURCE
+WARM: Options = {"--warm": {"action": "store_true", "help": "start from the stored payments as history"}}
 MONITORING: Options = {
     "--preview-rows": {"type": int, "default": 10, "help": "0 prints none"},
     "--flat-bronze": {"action": "store_true", "help": "land the fields alone, without date folders or arrival times"},
@@ -89,9 +90,7 @@ def live_cases(settings: Settings) -> None:
     _run_on_payments(settings, partial(windows.alert_case_sink, limits=settings.limits))
 
 
-@command(
-    FOLLOWING_OR_REPLAYING | LAKE | {"--warm": {"action": "store_true", "help": "start from the stored payments as history"}}
-)
+@command(FOLLOWING_OR_REPLAYING | LAKE | WARM)
 def live_rules(settings: Settings) -> None:
     """Apply the velocity, travel and amount rules to each payment's account history."""
     stream = history.rule_stream(settings.lake)

@@ -78,7 +78,7 @@ def _quarantine_once(table: Table, rows: DataFrame, first: date, last: date) ->
 
 
 def _risk_scores(scored: DataFrame, days: set[int], table: Table) -> DataFrame:
-    """The rows of the recounted dates and of those whose period reaches back to one. Each keeps its own day's totals."""
+    """The rows of the recounted dates and of those that reach back to one. Each keeps its own day's totals."""
     totals = reports.account_days(scored, F.max(utc_date("ingested_at")).alias("arrival"))
     affected = {day + ahead for day in days for ahead in range(reports.RISK_DAYS)}
     if table.exists():

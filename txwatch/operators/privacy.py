@@ -54,7 +54,7 @@ def accounts_to_erase(requests: DataFrame) -> DataFrame:
 
 
 def is_erased(account: Column) -> Column:
-    """The condition of a join with ``accounts_to_erase``. Ids match in any case and padding, so no spelling survives."""
+    """The condition of a join with ``accounts_to_erase``. Ids match in any case and padding."""
     return account_key(account) == F.col("_erased")
 
 

@@ -57,7 +57,8 @@ def daily_incremental_run(spark: SparkSession, sf_dir: str, daily_runs: int = 3)
     """The account risk table after a first load, a run for each of the last arrival dates, and one of those again."""
     inputs, lake = Inputs(spark, sf_dir), Lake.fresh(spark)
     landed = bronze.file_landed(inputs.read("transactions"), lake, bronze.ARRIVAL_DATE).read()
-    days = sorted(day for (day,) in landed.select("arrival_date").distinct().sort(F.desc("arrival_date")).take(daily_runs))
+    latest = landed.select("arrival_date").distinct().orderBy(F.desc("arrival_date")).take(daily_runs)
+    days = sorted(row.arrival_date for row in latest)
     run_daily(lake, inputs, date.min, days[0] - timedelta(days=1) if days else date.max)
     for day in days + days[:1]:
         run_daily(lake, inputs, day, day)

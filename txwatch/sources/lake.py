@@ -129,7 +129,7 @@ class Table:
         return self._change(rows, self._widened(rows.schema), beside, step)
 
     def delete(self, keys: DataFrame, on: str | Column, adding: DataFrame | None = None) -> "Table":
-        """Drop the rows that join with ``keys``. Only their files are rewritten, unshuffled if ``keys`` is broadcast."""
+        """Drop the rows that join with ``keys``. Only the files that hold one are rewritten."""
         files = self.files_with(lambda rows: rows.join(keys, on, "left_semi"))
         kept = self.read(files).join(keys, on, "left_anti")
         if adding is None:

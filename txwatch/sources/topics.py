@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from txwatch.schemas import MESSAGE, record
-from txwatch.sources.files import Location
 from txwatch.sources.inputs import stream_parquet
 from txwatch.sources.lake import Step, Table
 from txwatch.workspace import scratch_folder, short_lived, write_scratch
