@@ -86,7 +86,7 @@ def awkward_tables(seed: int = 0, size: int = 600) -> dict[str, list[dict]]:
         for n in range(size // 4)
     ]
     offsets = sorted({pick([0, 20_000, 2**32 - 70]) + pick(range(130)) for _ in range(size)})
-    return {
+    tables = {
         "transactions": transactions,
         "raw_messages": [
             *(message(n, any_text(), pick([40, 50, 64]) * DAY + pick(SECONDS), pick([0, 0, 0, 1])) for n in offsets),
@@ -140,3 +140,8 @@ def awkward_tables(seed: int = 0, size: int = 600) -> dict[str, list[dict]]:
             {"grant_id": n, "reader": pick(READERS), "country": pick(VALUES["location_country"])} for n in range(14)
         ],
     }
+    # Messages that reach the broker when their payment would have landed, amid the stored payments.
+    for offset, row in enumerate(any_payment() for _ in range(size // 4)):
+        sent = message(offset, row | {"transaction_id": f"live{offset // 2}"}, partition=5)
+        tables["raw_messages"].append(sent | {"broker_time": row["ingested_at"]})
+    return tables

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txwatch.functions.stats import holds
 from txwatch.functions.time import instant_of
 from txwatch.jobs import layers, privacy
 from txwatch.operators.history_rules import ImpossibleTravel
@@ -53,7 +54,7 @@ def erase_across_lake(
         run(history.history_rule_sink(stream, lake, [ImpossibleTravel()]), lake)
 
     before_stop = F.col("ingested_at") < instant_of(stop_at)
-    asked_first = F.col("requested_at") < instant_of(first_requests_until)
+    asked_first = holds(F.col("requested_at") < instant_of(first_requests_until))
     layers.run_layers(inputs.read("raw_messages"), inputs.read("accounts"), lake)
     follow(transactions.where(before_stop))
     for asked in (asked_first, ~asked_first):
