@@ -3,12 +3,13 @@
 import random
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, altered, table, words
-from txwatch.llm import queries
+from txwatch.llm import queries, specifications
 from txwatch.llm.corpus import TABLES, read_table
 
 ODD_DOCUMENTS = [(number, text, "en", "web", None) for number, text in enumerate(ODD_TEXTS)] * 2
@@ -92,6 +93,22 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir, query, name, ri
     assert judged.agg(F.avg(F.expr(right).cast("int"))).first()[0] > 0.98
 
 
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (queries.near_duplicate_groups, specifications.NEAR_DUPLICATE_GROUPS),
+        (queries.nearest_vectors, specifications.NEAREST_VECTORS),
+    ],
+    ids=["near duplicates", "nearest vectors"],
+)
+def test_a_query_equals_its_sql_on_the_sample_corpus(spark, data_dir, query, statement):
+    with duckdb.connect() as database:
+        for name in TABLES:
+            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir / 'sf0.01' / name}.parquet'")
+        expected = database.sql(statement).fetchall()
+    assert sorted(map(tuple, query(spark, str(data_dir / "sf0.01")).collect())) == sorted(expected)
+
+
 def test_the_pipeline_drops_what_was_planted_and_stores_the_rest_in_mixed_order(spark, tmp_path):
     rng = random.Random(15)
     # Each clean text fills one block of the mix, and ids run through one source and then the other.
