@@ -32,6 +32,7 @@ def test_a_change_that_stops_midway_is_completed_and_not_repeated(spark, lake, m
         broken.setattr(Table, "_retire", lambda *_: 1 / 0)
         lake.table("numbers").replace(spark.range(5, 7), Step("job", 0))
     later_run()
+    assert (ids(lake.read("numbers")), lake.view("numbers").leftovers()) == ([5, 6], [])
     assert ids(lake.table("numbers").append(spark.range(5, 7), Step("job", 0)).read()) == [5, 6]
     assert ids(lake.table("numbers").append(spark.range(1), Step("other job", 0)).read()) == [0, 5, 6]
 

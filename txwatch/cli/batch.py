@@ -77,7 +77,7 @@ def compact(settings: Settings) -> None:
 def leftovers(settings: Settings) -> None:
     """List the files of earlier runs that the lake's tables have set aside, which can be deleted."""
     lake = settings.lake
-    print(*(file for name in lake.table_names() for file in lake.table(name).leftovers()), sep="\n")
+    print(*(file for name in lake.table_names() for file in lake.view(name).leftovers()), sep="\n")
 
 
 @command(LAKE | LIMITS)

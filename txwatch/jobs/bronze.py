@@ -31,8 +31,11 @@ _MOST_TASKS_PER_DAY = 512
 
 def bronze_table(lake: Lake, layout: tuple[str, ...] = EVENT_DATE) -> Table:
     """Bronze with arrival times, in folders by event date or by arrival date. A table keeps its first layout."""
-    table = lake.table(BRONZE, *layout)
-    if not table.partition_by:
+    return _dated(lake.table(BRONZE, *layout))
+
+
+def _dated(table: Table) -> Table:
+    if table.exists() and not table.partition_by:
         raise ValueError(f"{table.location.path} was landed flat, without date folders or arrival times.")
     return table
 
@@ -61,7 +64,7 @@ def arrived_between(first: date, last: date) -> Column:
 
 def landed(lake: Lake, first: date = date.min, last: date = date.max) -> DataFrame:
     """The rows that reached bronze on the given dates. Other files are skipped by their folder or their statistics."""
-    table = bronze_table(lake)
+    table = _dated(lake.view(BRONZE))
     rows = table.read().where(arrived_between(first, last))
     if table.partition_by == ARRIVAL_DATE:
         rows = rows.where(f"arrival_date BETWEEN DATE '{first}' AND DATE '{last}'")

@@ -41,7 +41,8 @@ def erase_in_place(requests: DataFrame, lake: Lake) -> None:
     """Take the requested accounts out of every table of a lake, the streams' waiting and remembered rows included.
 
     A row belongs to its ``account_id``, and a raw message to its key. Only files that hold such a row are
-    rewritten. Stop the lake's streams first; afterwards they resume from their checkpoints.
+    rewritten. Stop the lake's streams first; afterwards they resume from their checkpoints. A stream
+    would take a folder topic's rewritten files for new ones, so keep such topics outside the lake.
     """
     erased = accounts_to_erase(requests)
     concurrently(lake.spark, (partial(table.delete, erased, named) for table, named in _personal_tables(lake)))

@@ -48,17 +48,18 @@ class Table:
 
     Spark's overwrite mode deletes before it writes, so a job that fails leaves no table and a job cannot
     read the table it replaces. Here a change is written to a hidden draft, with a list of the files that it
-    supersedes, and only then moved in. A move that was stopped midway is completed when the table is next opened.
+    supersedes, and only then moved in. The next writer completes a move that was stopped midway. A table
+    that is opened ``read_only`` moves nothing, and shows either all of such a change or none of it.
 
     Superseded files are deleted if this run wrote them. Those of earlier runs leave the table for its hidden
     ``SUPERSEDED`` folder, where they stay until the lake's owner deletes them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), read_only: bool = False):
         self.spark = spark
         self.location = Location(spark, path)
-        for plan in self.location.glob("_draft-*/plan.json"):
-            self._carry_out(self.location / dirname(plan))
+        for draft in () if read_only else self._unfinished():
+            self._carry_out(draft)
         self.partition_by = tuple(self._state().get("partition_by", partition_by))
 
     def exists(self) -> bool:
@@ -89,6 +90,9 @@ class Table:
         state = self._state()
         if not state["version"]:
             raise FileNotFoundError(f"No table has been written at {self.location.path}.")
+        for draft in self._unfinished() if files is None else ():
+            plan, present = (draft / "plan.json").read_json(), set(self.files())
+            files = present - set(plan["in" if self._files_in(draft / "new") else "out"])
         return self._read(self.location, StructType.fromJson(state["schema"]), files)
 
     def files_with(self, chosen: Callable[[DataFrame], DataFrame]) -> list[str]:
@@ -136,6 +140,9 @@ class Table:
             return self.rewrite(files, kept) if files else self
         return self.rewrite(files, kept.unionByName(adding))
 
+    def _unfinished(self) -> list[Location]:
+        return [self.location / dirname(plan) for plan in self.location.glob("_draft-*/plan.json")]
+
     def _state(self) -> dict:
         if names := self.location.glob("_table-*.json"):
             return (self.location / names[-1]).read_json()
@@ -264,6 +271,10 @@ class Lake:
     def table(self, name: str, *partition_by: str) -> Table:
         return Table(self.spark, self.path(name), partition_by)
 
+    def view(self, name: str) -> Table:
+        """A table opened for reading, which is safe while another job writes it."""
+        return Table(self.spark, self.path(name), read_only=True)
+
     def table_names(self) -> list[str]:
         root = Location(self.spark, self.root)
         names, level = [], [""]
@@ -283,7 +294,7 @@ class Lake:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table. Given a ``schema``, one that a stream has not begun to write yet reads as empty."""
-        table = self.table(name)
+        table = self.view(name)
         if table.exists():
             return table.read()
         return self.spark.read.schema(schema).parquet() if schema else self.spark.read.parquet(self.path(name))
