@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from txwatch.llm.batches import map_tiles
 from txwatch.llm.ragged import Ragged
 from txwatch.operators.graph import connected_components
+from txwatch.session import shuffle_width
 from txwatch.workspace import materialize
 
 BLOCK_SETS = 256
@@ -53,8 +54,12 @@ def link_sets(sets: DataFrame, threshold: Fraction, count_links: bool, block_set
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
+    # A cell's tiles go to consecutive tasks. By hash, some tasks would get several of them and others none.
+    width = shuffle_width(sets.sparkSession)
+    task = F.expr(f"int(pmod(pmod(cell, {width}) + high * (high + 1) div 2 + low, {width}))")
+    dealt = tiled.drop("n", "other").withColumn("task", task).repartitionById(width, "task")
     schema = "doc_id long, root long, n_links long"
-    compared = map_tiles(tiled.drop("n", "other"), ["cell", "low", "high"], partial(_compare, threshold), schema)
+    compared = map_tiles(dealt, ["cell", "low", "high", "task"], partial(_compare, threshold), schema)
     return _combine(materialize(compared.unionByName(through_centre)))
 
 
