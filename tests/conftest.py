@@ -15,7 +15,8 @@ from txwatch.sources.lake import Lake
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session whose time zone is far from UTC, so that any result that depends on the zone shows."""
     settings = {
-        "spark.master": "local[*]",
+        # A task gets a second attempt, so that tests can make the first one fail.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
