@@ -4,17 +4,19 @@ Near copies share most of their signatures, so comparing bucket by bucket would
 times. Overlapping buckets are therefore merged into *cells*, and a set is sent once to each of its cells.
 A large cell is cut into blocks, and each pair of blocks is a tile that one task compares by a matrix product.
 
-The *core* of a large cell, the sets close to its centre, is linked through the centre and needs no tiles
-among itself. So a flood of close copies costs time in proportion to its size. Sets outside the core are
-compared with their whole cell.
+A large cell has three rings around its centre. The *core* is linked through the centre and needs no tiles
+among itself. *Far* sets are too distant from the centre to link with any of the core, and are never compared
+with it. So a flood of close copies costs time in proportion to its size, however many other texts share a
+passage with it. Only the *rim* between the two is compared with the whole cell.
 """
 
 from fractions import Fraction
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.llm.batches import map_tiles
@@ -26,6 +28,7 @@ from txwatch.workspace import materialize
 BLOCK_SETS = 256
 _BLOCK_SHINGLES = 500_000
 _MATRIX_ENTRIES = 1 << 22
+_RINGS = _FAR, _RIM, _CORE = range(3)
 
 
 def link_sets(sets: DataFrame, threshold: Fraction, count_links: bool, block_sets: int) -> DataFrame:
@@ -36,28 +39,32 @@ def link_sets(sets: DataFrame, threshold: Fraction, count_links: bool, block_set
     """
     # Jaccard distance is a metric: two sets within half the allowed distance of the centre link with each other.
     closeness = (1 + threshold) / 2 if count_links else threshold
-    seats = _mark_cores(_seats(sets), sets, closeness, block_sets)
-    cells = _plan_blocks(seats, block_sets)
-    seats, in_core = seats.join(cells, "cell"), F.col("centre").isNotNull()
-    through_centre = seats.where(in_core).select(
+    seats = _mark_rings(_seats(sets), sets, threshold, closeness, block_sets)
+    seats, ring = seats.join(_plan_blocks(seats, block_sets), "cell"), F.col("ring")
+    through_centre = seats.where(ring == _CORE).select(
         "doc_id", F.col("centre").alias("root"), (F.col("core_copies") - F.col("copies")).alias("n_links")
     )
 
-    draw, outer, inner = F.xxhash64("doc_id"), F.col("outer_blocks"), F.col("core_blocks")
-    block = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    bounds = F.col("ring_bounds")
     placed = seats.select(
-        "doc_id", "cell", "earlier", block.alias("block"), F.when(in_core, outer).otherwise(outer + inner).alias("n")
+        "doc_id",
+        "cell",
+        "earlier",
+        (bounds[ring] + F.pmod(F.xxhash64("doc_id"), bounds[ring + 1] - bounds[ring])).alias("block"),
+        F.when(ring == _CORE, bounds[_RIM]).otherwise(0).alias("others_from"),
+        F.when(ring == _RIM, bounds[_CORE + 1]).otherwise(bounds[_CORE]).alias("others_until"),
     )
     tiled = (
-        placed.where("n > 0")
+        placed.where("others_from < others_until")
         .join(sets.select("doc_id", "copies", "shingles"), "doc_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+        .withColumn("other", F.explode(F.sequence("others_from", F.col("others_until") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("others_from", "others_until", "other")
     )
     # A cell's tiles go to consecutive tasks. By hash, some tasks would get several of them and others none.
     width = shuffle_width(sets.sparkSession)
     task = F.expr(f"int(pmod(pmod(cell, {width}) + high * (high + 1) div 2 + low, {width}))")
-    dealt = tiled.drop("n", "other").withColumn("task", task).repartitionById(width, "task")
+    dealt = tiled.withColumn("task", task).repartitionById(width, "task")
     schema = "doc_id long, root long, n_links long"
     compared = map_tiles(dealt, ["cell", "low", "high", "task"], partial(_compare, threshold), schema)
     return _combine(materialize(compared.unionByName(through_centre)))
@@ -89,33 +96,45 @@ def _seats(sets: DataFrame) -> DataFrame:
     )
 
 
-def _mark_cores(seats: DataFrame, sets: DataFrame, closeness: Fraction, block_sets: int) -> DataFrame:
-    """Give the seats in the core of a cell of several blocks its ``centre``, the set that is in most buckets."""
+def _mark_rings(
+    seats: DataFrame, sets: DataFrame, threshold: Fraction, closeness: Fraction, block_sets: int
+) -> DataFrame:
+    """Add each seat's ``ring`` around the ``centre``, the set that is in most buckets. A small cell is all rim."""
     large = materialize(
         seats.groupBy("cell")
         .agg(F.count("*").alias("size"), F.max(F.struct("n_buckets", "doc_id"))["doc_id"].alias("centre"))
         .where(F.col("size") > block_sets)
     )
     if large.isEmpty():
-        return seats.withColumn("centre", F.lit(None).cast("long"))
+        return seats.withColumns({"centre": F.lit(None).cast("long"), "ring": F.lit(_RIM)})
     centres = materialize(large.join(sets.selectExpr("doc_id AS centre", "shingles AS central"), "centre"))
-    near = seats.where(F.size("earlier") == 0).join(sets.select("doc_id", "shingles"), "doc_id").join(centres, "cell")
-    common = F.size(F.array_intersect("shingles", "central")).cast("long")
-    core = near.where(_similar(common, F.col("n_shingles") + F.size("central"), closeness))
-    return materialize(seats.join(core.select("cell", "doc_id", "centre"), ["cell", "doc_id"], "left"))
+    common, sizes = F.col("common"), F.col("n_shingles") + F.size("central")
+    ring = (
+        F.when((F.size("earlier") == 0) & _similar(common, sizes, closeness), _CORE)
+        # The core's radius and one link's length, as a similarity.
+        .when(_similar(common, sizes, closeness + threshold - 1), _RIM)
+        .otherwise(_FAR)
+    )
+    rings = (
+        seats.join(large, "cell", "left_semi")
+        .join(sets.select("doc_id", "shingles"), "doc_id")
+        .join(centres, "cell")
+        .withColumn("common", F.size(F.array_intersect("shingles", "central")).cast("long"))
+        .select("cell", "doc_id", "centre", ring.alias("ring"))
+    )
+    return materialize(seats.join(rings, ["cell", "doc_id"], "left").fillna(_RIM, "ring"))
 
 
 def _plan_blocks(seats: DataFrame, block_sets: int) -> DataFrame:
-    """How many blocks each cell needs outside and inside its core. A long set takes the room of several short ones."""
+    """The ``ring_bounds`` between which each ring's blocks are numbered. A long set takes the room of several."""
     room = F.least(F.ceil(F.col("n_shingles") * block_sets / _BLOCK_SHINGLES), F.lit(block_sets))
-    in_core = F.col("centre").isNotNull().cast("long")
-    return materialize(
-        seats.groupBy("cell").agg(
-            F.ceil(F.sum(room * (1 - in_core)) / block_sets).alias("outer_blocks"),
-            F.ceil(F.sum(room * in_core) / block_sets).alias("core_blocks"),
-            F.sum(F.col("copies") * in_core).alias("core_copies"),
-        )
-    )
+
+    def total(value: Column, ring: int) -> Column:
+        return F.sum(F.when(F.col("ring") == ring, value).otherwise(0))
+
+    bounds = accumulate((F.ceil(total(room, ring) / block_sets) for ring in _RINGS), initial=F.lit(0))
+    core_copies = total(F.col("copies"), _CORE).alias("core_copies")
+    return materialize(seats.groupBy("cell").agg(F.array(*bounds).alias("ring_bounds"), core_copies))
 
 
 def _similar(common, sizes, threshold: Fraction):
