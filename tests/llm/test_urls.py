@@ -28,25 +28,54 @@ def test_hosts_paths_and_the_longest_listed_rule(spark):
     assert {row.url: tuple(row[2:]) for row in split.collect()} == cases
 
 
-def test_mining_equals_counting_every_combination(spark):
-    rng, examples, counts = random.Random(8), [], Counter()
-    for number in range(300):
-        parts = rng.sample("abcdefg", 4)
-        verdict = "block" if {"a", "b"} <= set(parts) or rng.random() < 0.1 else "allow"
-        examples.append((f"x:///{'/'.join(parts)}#{number}", verdict))
+def counted_rules(baskets: list[tuple[list[str], str]], least: int) -> dict[tuple, float]:
+    """The confidence of every rule that counting all combinations of path parts leaves."""
+    counts = Counter()
+    for parts, verdict in baskets:
         for size in (1, 2, 3):
             for tokens in combinations(sorted(f"path:{part}" for part in parts), size):
                 counts.update([(tokens, verdict), (tokens, None)])
-    confidence = {key: n / counts[key[0], None] for key, n in counts.items() if key[1] and n >= 15}
-    expected = {
+    confidence = {key: n / counts[key[0], None] for key, n in counts.items() if key[1] and n >= least}
+    return {
         (tokens, verdict): share
         for (tokens, verdict), share in confidence.items()
         if share >= 0.9
         and not any(set(t) < set(tokens) and v == verdict and s >= share for (t, v), s in confidence.items())
     }
-    mined = urls.mine_url_rules(table(spark, examples * 2 + [(None, "block"), ("x://a", None)], EXAMPLES), 0.05)
+
+
+def mined_rules(spark, baskets: list[tuple[list[str], str]], **options) -> dict[tuple, float]:
+    examples = [(f"x:///{'/'.join(parts)}#{number}", verdict) for number, (parts, verdict) in enumerate(baskets)]
+    mined = urls.mine_url_rules(table(spark, examples * 2 + [(None, "block"), ("x://a", None)], EXAMPLES), **options)
+    return {(tuple(row.tokens), row.verdict): row.confidence for row in mined.collect()}
+
+
+def test_mining_equals_counting_every_combination(spark):
+    rng, baskets = random.Random(8), []
+    for _ in range(300):
+        parts = rng.sample("abcdefg", 4)
+        baskets.append((parts, "block" if {"a", "b"} <= set(parts) or rng.random() < 0.1 else "allow"))
+    expected = counted_rules(baskets, 15)
     assert (("path:a", "path:b"), "block") in expected
-    assert {(tuple(row.tokens), row.verdict): row.confidence for row in mined.collect()} == pytest.approx(expected)
+    assert mined_rules(spark, baskets, min_support=0.05) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("basket_tokens", [0, 7], ids=["all long", "some long"])
+def test_long_urls_and_inseparable_tokens_lose_no_rule(spark, basket_tokens):
+    rng, baskets = random.Random(9), []
+    for _ in range(400):
+        parts = rng.sample("abcdefghijklmn", rng.randint(2, 13))
+        verdict = "block" if {"a", "b", "c"} <= set(parts) or rng.random() < 0.03 else "allow"
+        baskets.append((parts + ["y", "z"] * ("a" in parts), verdict))
+    expected = counted_rules(baskets, 20)
+    assert (("path:b", "path:c", "path:z"), "block") in expected
+    assert mined_rules(spark, baskets, min_urls=20, basket_tokens=basket_tokens) == pytest.approx(expected)
+
+
+def test_a_huge_recurring_path_gives_one_rule_for_each_of_its_parts(spark):
+    template = [f"part{number}" for number in range(5_000)]
+    mined = mined_rules(spark, [(template, "block")] * 4 + [(["home"], "allow")] * 2)
+    assert mined == {((f"path:{part}",), "block"): 1 for part in template}
 
 
 def test_a_combination_blocks_where_its_tokens_alone_do_not(spark):

@@ -3,19 +3,19 @@
 Everything here is built-in expressions, joins and Spark's FP-growth. No Python runs on the executors.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txwatch.llm.association import matches, mine_rules
 from txwatch.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
-_RULE_SCHEMA = "tokens array<string>, verdict string, confidence double, support double, key string"
 
 
 class ListedRule(NamedTuple):
@@ -61,40 +61,15 @@ def mine_url_rules(
     ``min_urls`` at least. It is pruned if it falls short of ``min_confidence``, or if a rule of fewer of its
     tokens is as confident. ``key`` is its rarest token. Rows with a null are ignored.
 
-    An example takes part with the ``basket_tokens`` frequent tokens that say most about the verdict, since
-    long URLs of one pattern would otherwise give exponentially many combinations.
+    Every token of every example counts. URLs with more than ``basket_tokens`` frequent tokens are searched by
+    another route than FP-growth, with the same result (see ``association``).
     """
     examples = materialize(examples.select("url", "verdict").dropna().distinct())
     total = examples.count()
-    least = max(min_support * total, min_urls)
-    if least > total:
-        return examples.limit(0).select(F.inline(F.array().cast(f"array<struct<{_RULE_SCHEMA}>>")))
-    uses = examples.select("url", "verdict", F.explode(_url_tokens()).alias("token"))
-    blocked_share = F.avg((F.col("verdict") == BLOCK).cast("double"))
-    lean = F.abs(blocked_share - examples.agg(blocked_share).first()[0]) * F.sqrt(F.count("*"))
-    counted = uses.groupBy("token").agg(F.count("*").alias("uses"), F.round(lean, 9).alias("lean"))
-    frequent = materialize(counted.where(F.col("uses") >= least))
-    telling = F.slice(F.sort_array(F.collect_list(F.struct("lean", "token")), asc=False), 1, basket_tokens)["token"]
-    baskets = uses.join(frequent, "token", "left").groupBy("url", "verdict")
-    baskets = materialize(baskets.agg(F.array_append(telling, F.col("verdict")).alias("items")).select("items"))
-
-    model = FPGrowth(minSupport=min((least - 0.5) / max(baskets.count(), 1), 1.0)).fit(baskets)
-    itemsets = materialize(
-        model.freqItemsets.select(
-            F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK]))).alias("tokens"),
-            F.get(F.array_intersect("items", F.lit([ALLOW, BLOCK])), 0).alias("verdict"),
-            "freq",
-        ).where(F.size("tokens").between(1, max_tokens) & (F.col("freq") >= least))
-    )
-    premises = itemsets.where(F.col("verdict").isNull()).select("tokens", F.col("freq").alias("holders"))
-    confident = (
-        itemsets.where(F.col("verdict").isNotNull())
-        .join(premises, "tokens")
-        .selectExpr("tokens", "verdict", "freq / holders AS confidence", f"freq / {total} AS support")
-        .where(F.col("confidence") >= min_confidence)
-    )
-    keyed = confident.withColumn("token", F.explode("tokens")).join(frequent, "token").groupBy(*confident.columns)
-    return _without_redundant(materialize(keyed.agg(F.min(F.struct("uses", "token"))["token"].alias("key"))))
+    uses = examples.select(F.col("url").alias("example"), "verdict", F.explode(_url_tokens()).alias("token"))
+    least = max(math.ceil(min_support * total), min_urls, 1)
+    rules = mine_rules(uses, least, min_confidence, max_tokens, basket_tokens)
+    return rules.select("tokens", "verdict", "confidence", (F.col("right") / total).alias("support"), "key")
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule] = ()) -> DataFrame:
@@ -107,7 +82,7 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     split = apply_listed_rules(pages, listed)
     open_urls = split.where(F.col("rule").isNull()).select("url").distinct()
     strongest = F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("mined")
-    decided = _matches(open_urls.select("url", _url_tokens().alias("held")), mined).groupBy("url").agg(strongest)
+    decided = matches(open_urls.select("url", _url_tokens().alias("held")), mined).groupBy("url").agg(strongest)
     return split.join(materialize(decided), "url", "left").select(
         "page_id",
         "host",
@@ -131,18 +106,3 @@ def _url_tokens() -> Column:
         return F.transform(runs, lambda run: F.concat(F.lit(f"{place}:"), run))
 
     return F.array_distinct(F.concat(marked(1, "host"), marked(2, "path"), marked(3, "query")))
-
-
-def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair rows with the rules whose tokens are all among those ``held``, through an index of the rules by ``key``."""
-    probes = rows.withColumn("key", F.explode("held"))
-    return probes.join(rules, "key").where(F.size(F.array_except("tokens", "held")) == 0)
-
-
-def _without_redundant(rules: DataFrame) -> DataFrame:
-    longer = rules.selectExpr("tokens AS held", "verdict AS own_verdict", "confidence AS own_confidence")
-    redundant = _matches(longer, rules).where(
-        "size(tokens) < size(held) AND verdict = own_verdict AND confidence >= own_confidence"
-    )
-    redundant = redundant.selectExpr("held AS tokens", "own_verdict AS verdict")
-    return materialize(rules.join(redundant, ["tokens", "verdict"], "left_anti"))
