@@ -68,6 +68,18 @@ def test_the_join_equals_comparing_all_pairs(spark, shingle_words, threshold, co
     assert sorted(map(tuple, joined.collect())) == expected
 
 
+def test_filled_in_forms_and_their_exact_copies_equal_comparing_all_pairs(spark):
+    rng = random.Random(5)
+    form, texts = words(rng, 70), []
+    for number in range(240):
+        fields = rng.sample([0, 20, 22, 50], rng.randint(1, 3))
+        entry = rng.choice([f"own{number}", f"own{number}", f"usual{number % 3}"])
+        texts.append(" ".join(entry if place in fields else word for place, word in enumerate(form)))
+    texts += texts[:30]
+    joined = jaccard_join(documents(spark, texts), 4, 0.85, block_sets=6)
+    assert sorted(map(tuple, joined.collect())) == brute_force(texts, 4, Fraction(17, 20))
+
+
 def test_the_threshold_itself_links_and_one_of_a_group_stays(spark):
     rows = [
         (9, "a b c d e", "four fifths of it are in 5"),

@@ -1,5 +1,6 @@
 import random
 from fractions import Fraction
+from itertools import count, islice
 
 import pytest
 
@@ -25,11 +26,7 @@ def links_in_one_cell(spark, sets: list[set[int]], count_links: bool) -> dict[in
     return {row.doc_id: (row.component_id, row.n_links) for row in linked.collect()}
 
 
-@pytest.mark.parametrize("count_links", [True, False])
-def test_no_link_is_lost_at_any_distance_from_the_centre(spark, count_links):
-    sets = [shifted(by) for by in [*range(1, 41), -11, -22, -33, -70, -75, 500]]
-    random.Random(3).shuffle(sets)
-    sets += flood(20)
+def assert_all_links_found(spark, sets: list[set[int]], count_links: bool) -> None:
     near = [{b for b, other in enumerate(sets) if len(one & other) >= THRESHOLD * len(one | other)} for one in sets]
     least = list(range(len(sets)))
     for _ in sets:
@@ -40,14 +37,38 @@ def test_no_link_is_lost_at_any_distance_from_the_centre(spark, count_links):
     assert {key: found[key][compared] for key in found} == {key: expected[key][compared] for key in expected}
 
 
-def test_a_flood_is_not_compared_with_sets_that_only_share_a_passage_with_it(spark, monkeypatch):
-    compared, map_tiles = set(), set_links.map_tiles
+@pytest.fixture
+def compared(monkeypatch) -> set[int]:
+    """The ids of the sets that reach a tile."""
+    ids, map_tiles = set(), set_links.map_tiles
 
     def recording(rows, *arguments):
-        compared.update(row.doc_id for row in rows.select("doc_id").collect())
+        ids.update(row.doc_id for row in rows.select("doc_id").collect())
         return map_tiles(rows, *arguments)
 
     monkeypatch.setattr(set_links, "map_tiles", recording)
+    return ids
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_no_link_is_lost_at_any_distance_from_the_centre(spark, count_links):
+    sets = [shifted(by) for by in [*range(1, 41), -11, -22, -33, -70, -75, 500]]
+    random.Random(3).shuffle(sets)
+    assert_all_links_found(spark, sets + flood(20), count_links)
+
+
+def test_a_flood_is_not_compared_with_sets_that_only_share_a_passage_with_it(spark, compared):
     found = links_in_one_cell(spark, [shifted(40), shifted(45), shifted(-40), *flood(50)], count_links=True)
     assert found == {0: (0, 1), 1: (0, 1)} | dict.fromkeys(range(3, 53), (3, 49))
     assert compared == {0, 1, 2}
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_sets_from_one_template_are_compared_once_whether_or_not_they_link(spark, compared, count_links):
+    unused = count(10_000)
+    # With 8 elements of their own they link, with 20 only through the bare template, and with 30 not at all.
+    templates = [(0, 2), (0, 8), (0, 20), (0, 30), (3, 8), (60, 8), (60, 20), (-60, 20)]
+    sets = [shifted(by) | set(islice(unused, own)) for by, own in templates for _ in range(25)]
+    random.Random(4).shuffle(sets)
+    assert_all_links_found(spark, [shifted(0), *sets], count_links)
+    assert len(compared) <= len(templates) + 2

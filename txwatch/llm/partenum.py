@@ -57,6 +57,11 @@ class Signatures:
         return marked
 
 
+def similar(common, sizes, threshold: Fraction):
+    """Whether sets whose sizes add up to ``sizes`` have enough in common, in whole numbers. For columns and arrays."""
+    return common * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+
+
 def sign(sets: Ragged, threshold: Fraction) -> Signatures:
     """The signatures of sets of hashes, each sorted and free of repeats."""
     low, high = threshold.numerator, threshold.denominator

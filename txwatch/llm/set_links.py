@@ -7,7 +7,8 @@ A large cell is cut into blocks, and each pair of blocks is a tile that one task
 A large cell has three rings around its centre. The *core* is linked through the centre and needs no tiles
 among itself. *Far* sets are too distant from the centre to link with any of the core, and are never compared
 with it. So a flood of close copies costs time in proportion to its size, however many other texts share a
-passage with it. Only the *rim* between the two is compared with the whole cell.
+passage with it. Only the *rim* between the two is compared with the whole cell. Where many sets lie outside the
+core, those that are interchangeable are first reduced to one (``twins``).
 """
 
 from fractions import Fraction
@@ -20,13 +21,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.llm.batches import map_tiles
+from txwatch.llm.partenum import similar
 from txwatch.llm.ragged import Ragged
+from txwatch.llm.twins import find_twins, inherit_links, seat_proxies
 from txwatch.operators.graph import connected_components
 from txwatch.session import shuffle_width
-from txwatch.workspace import materialize
+from txwatch.workspace import broadcast_if_small, materialize
 
 BLOCK_SETS = 256
 _BLOCK_SHINGLES = 500_000
+# Up to this many blocks outside a core, comparing them costs less than looking for twins. The links are the same.
+_CROWD_BLOCKS = 8
 _MATRIX_ENTRIES = 1 << 22
 _RINGS = _FAR, _RIM, _CORE = range(3)
 
@@ -40,15 +45,26 @@ def link_sets(sets: DataFrame, threshold: Fraction, count_links: bool, block_set
     # Jaccard distance is a metric: two sets within half the allowed distance of the centre link with each other.
     closeness = (1 + threshold) / 2 if count_links else threshold
     seats = _mark_rings(_seats(sets), sets, threshold, closeness, block_sets)
+    outside_core = seats.where(F.col("ring") != _CORE).groupBy("cell").count()
+    crowded = outside_core.where(F.col("count") > _CROWD_BLOCKS * block_sets)
+    if crowded.isEmpty():
+        return _combine(_links_in_cells(seats, sets, threshold, block_sets))
+    twins = find_twins(seats.join(broadcast_if_small(crowded), "cell", "left_semi"), sets, threshold)
+    return _combine(inherit_links(_links_in_cells(seat_proxies(seats, twins), sets, threshold, block_sets), twins))
+
+
+def _links_in_cells(seats: DataFrame, sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """Rows of ``cell``, ``doc_id``, a ``root`` that the set reaches there, and a part of its ``n_links``."""
     seats, ring = seats.join(_plan_blocks(seats, block_sets), "cell"), F.col("ring")
     through_centre = seats.where(ring == _CORE).select(
-        "doc_id", F.col("centre").alias("root"), (F.col("core_copies") - F.col("copies")).alias("n_links")
+        "cell", "doc_id", F.col("centre").alias("root"), (F.col("core_copies") - F.col("copies")).alias("n_links")
     )
 
     bounds = F.col("ring_bounds")
     placed = seats.select(
         "doc_id",
         "cell",
+        "copies",
         "earlier",
         (bounds[ring] + F.pmod(F.xxhash64("doc_id"), bounds[ring + 1] - bounds[ring])).alias("block"),
         F.when(ring == _CORE, bounds[_RIM]).otherwise(0).alias("others_from"),
@@ -56,7 +72,7 @@ def link_sets(sets: DataFrame, threshold: Fraction, count_links: bool, block_set
     )
     tiled = (
         placed.where("others_from < others_until")
-        .join(sets.select("doc_id", "copies", "shingles"), "doc_id")
+        .join(sets.select("doc_id", "shingles"), "doc_id")
         .withColumn("other", F.explode(F.sequence("others_from", F.col("others_until") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("others_from", "others_until", "other")
@@ -65,9 +81,9 @@ def link_sets(sets: DataFrame, threshold: Fraction, count_links: bool, block_set
     width = shuffle_width(sets.sparkSession)
     task = F.expr(f"int(pmod(pmod(cell, {width}) + high * (high + 1) div 2 + low, {width}))")
     dealt = tiled.withColumn("task", task).repartitionById(width, "task")
-    schema = "doc_id long, root long, n_links long"
+    schema = "cell long, doc_id long, root long, n_links long"
     compared = map_tiles(dealt, ["cell", "low", "high", "task"], partial(_compare, threshold), schema)
-    return _combine(materialize(compared.unionByName(through_centre)))
+    return materialize(compared.unionByName(through_centre))
 
 
 def _seats(sets: DataFrame) -> DataFrame:
@@ -110,9 +126,9 @@ def _mark_rings(
     centres = materialize(large.join(sets.selectExpr("doc_id AS centre", "shingles AS central"), "centre"))
     common, sizes = F.col("common"), F.col("n_shingles") + F.size("central")
     ring = (
-        F.when((F.size("earlier") == 0) & _similar(common, sizes, closeness), _CORE)
+        F.when((F.size("earlier") == 0) & similar(common, sizes, closeness), _CORE)
         # The core's radius and one link's length, as a similarity.
-        .when(_similar(common, sizes, closeness + threshold - 1), _RIM)
+        .when(similar(common, sizes, closeness + threshold - 1), _RIM)
         .otherwise(_FAR)
     )
     rings = (
@@ -137,16 +153,11 @@ def _plan_blocks(seats: DataFrame, block_sets: int) -> DataFrame:
     return materialize(seats.groupBy("cell").agg(F.array(*bounds).alias("ring_bounds"), core_copies))
 
 
-def _similar(common, sizes, threshold: Fraction):
-    """Whether sets whose sizes add up to ``sizes`` have enough in common, in whole numbers. For columns and arrays."""
-    return common * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
-
-
 def _compare(threshold: Fraction, tile: pa.Table) -> tuple:
     """For each set with a link in the tile, the least id that it reaches there and its number of links."""
     tile = tile.sort_by("doc_id")
     ids, blocks, sets = np.asarray(tile["doc_id"]), np.asarray(tile["block"]), Ragged.from_arrow(tile["shingles"])
-    links = _similar(_intersection_sizes(sets), sets.lengths[:, None] + sets.lengths, threshold)
+    links = similar(_intersection_sizes(sets), sets.lengths[:, None] + sets.lengths, threshold)
     # Each pair counts in one tile of the first cell that holds both.
     sides = ids if tile["low"][0] == tile["high"][0] else blocks
     links &= (sides[:, None] != sides) & (_intersection_sizes(Ragged.from_arrow(tile["earlier"])) == 0)
@@ -156,7 +167,7 @@ def _compare(threshold: Fraction, tile: pa.Table) -> tuple:
         roots = lower[lower]
     n_links = links @ np.asarray(tile["copies"])
     linked = n_links > 0
-    return ids[linked], ids[roots[linked]], n_links[linked]
+    return np.asarray(tile["cell"])[linked], ids[linked], ids[roots[linked]], n_links[linked]
 
 
 def _intersection_sizes(sets: Ragged) -> np.ndarray:
