@@ -57,3 +57,12 @@ def test_spelling_short_items_and_odd_texts(spark):
     report = report_contamination(docs, find_overlaps(docs, benchmark)).orderBy("doc_id").collect()
     assert [tuple(row) for row in report[:2]] == [(0, True, 2, 13, 1), (1, True, 1, 8, 2)]
     assert [tuple(row[1:]) for row in report[2:]] == [(False, 0, 0, None)] * (3 + len(ODD_TEXTS))
+
+
+def test_an_instruction_that_opens_many_items_removes_the_same_documents_as_are_reported(spark):
+    short = "one two three four five six seven eight"
+    items = [" ".join([*ITEM, f"question{number}"]) for number in range(300)] + [short]
+    texts = [" ".join(["see", *ITEM]), " ".join(ITEM[:9]), f"Count: {short}!", short.replace("eight", "nine"), None]
+    docs, benchmark = documents(spark, texts), table(spark, list(enumerate(items)), ITEMS)
+    assert {row.doc_id for row in find_overlaps(docs, benchmark).collect()} == {0, 2}
+    assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect()) == [1, 3, 4]

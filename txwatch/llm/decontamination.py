@@ -69,15 +69,13 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     occur whole and unchanged, and one shorter than every mask is no evidence. Rows without an id are
     ignored, and repeated rows add nothing.
     """
-    hits = _hits(docs.select("doc_id", "text").dropna(), benchmark.select("item_id", "text").dropna(), seeds)
-    length = F.least("item_words", F.lit(seeds.window))
-    windows = hits.select(
-        "doc_id",
-        "item_id",
-        (F.col("doc_at") - F.col("item_at")).alias("shift"),
-        length.alias("length"),
-        F.explode(_matching_starts(seeds, length)).alias("start"),
-    ).distinct()
+    found, wanted = _seed_tables(docs, benchmark, seeds)
+    windows = (
+        found.join(wanted, "seed")
+        .withColumn("lead", F.explode(_matching_leads(seeds)))
+        .selectExpr("doc_id", "item_id", "doc_at - item_at AS shift", "length", "item_at - lead AS start")
+        .distinct()
+    )
     along = Window.partitionBy("doc_id", "item_id", "shift").orderBy("start")
     after_gap = F.col("start") > F.lag(F.col("start") + F.col("length")).over(along)
     return (
@@ -105,34 +103,45 @@ def report_contamination(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """The rows, with all their columns, whose id has no overlap with the benchmark."""
-    return without(docs, find_overlaps(docs, benchmark, seeds).select("doc_id").distinct())
+    """The rows, with all their columns, whose id has no overlap with the benchmark.
+
+    A seed is verified against each distinct passage only until one fits, so an instruction that opens
+    thousands of items gives no row for each of them.
+    """
+    found, wanted = _seed_tables(docs, benchmark, seeds)
+    passages = materialize(wanted.selectExpr("seed AS item_seed", "item_context", "length").distinct())
+    fits = (F.col("seed") == F.col("item_seed")) & (F.size(_matching_leads(seeds)) > 0)
+    return without(docs, found.join(passages, fits, "left_semi").select("doc_id").distinct())
 
 
-def _hits(docs: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Join the hashes of both sides. A Bloom filter of bounded size keeps back those that no item can have."""
+def _seed_tables(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> tuple[DataFrame, DataFrame]:
+    """The documents' seeds and the items', which have the ``length`` of the window that must match.
+
+    A Bloom filter of bounded size keeps back the seeds that no item can have.
+    """
+    docs, items = docs.select("doc_id", "text").dropna(), benchmark.select("item_id", "text").dropna()
     schema = "{0}_id long, seed long, {0}_at long, {0}_words long, {0}_context array<long>"
     wanted = materialize(map_text_partitions(items, partial(_hash_seeds, seeds, _every), schema.format("item")))
     size = min(power_of_two(_BITS_PER_SEED * wanted.count()), MAX_FILTER_BITS)
     bloom = collect_bits(wanted.select(F.explode(slot_columns(F.col("seed"), _PROBES, size)).alias("bit")), size)
     found = map_text_partitions(docs, partial(_hash_seeds, seeds, partial(_passing, bloom)), schema.format("doc"))
-    return found.join(wanted, "seed")
+    return found, wanted.withColumn("length", F.least("item_words", F.lit(seeds.window)))
 
 
-def _matching_starts(seeds: SpacedSeeds, length: Column) -> Column:
-    """Where in the item those windows around a hit begin that lie within both texts and differ little enough."""
+def _matching_leads(seeds: SpacedSeeds) -> Column:
+    """How many words before a hit those windows begin that lie within both texts and differ little enough."""
+    length = F.col("length")
 
     def cost(word: Column, wanted: Column) -> Column:
         return F.when((word == _NO_WORD) | (wanted == _NO_WORD), seeds.window).otherwise((word != wanted).cast("int"))
 
     allowed = F.when(length == seeds.window, seeds.substitutions).otherwise(0)
 
-    def matches(offset: Column) -> Column:
-        costs = F.zip_with(*(F.slice(side, offset + 1, length) for side in ("doc_context", "item_context")), cost)
-        return F.aggregate(costs, F.lit(0), lambda total, one: total + one) <= allowed
+    def matches(lead: Column) -> Column:
+        sides = (F.slice(side, seeds.reach - lead + 1, length) for side in ("doc_context", "item_context"))
+        return F.aggregate(F.zip_with(*sides, cost), F.lit(0), lambda total, one: total + one) <= allowed
 
-    offsets = F.filter(F.sequence(F.lit(0), F.lit(seeds.reach)), matches)
-    return F.transform(offsets, lambda offset: F.col("item_at") - seeds.reach + offset)
+    return F.filter(F.sequence(F.lit(0), F.lit(seeds.reach)), matches)
 
 
 def _hash_seeds(seeds: SpacedSeeds, choose: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
