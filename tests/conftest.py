@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.records import write_inputs
+from txwatch import workspace
 from txwatch.session import build_session
 from txwatch.sources.lake import Lake
 
@@ -64,6 +65,21 @@ def setting(spark) -> Iterator:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def whole_rows_stored(monkeypatch) -> list[int]:
+    """Collects the row count of every intermediate result that holds whole payments, down to their names."""
+    counts, store = [], workspace.store
+
+    def store_and_count(rows, spark):
+        stored, location = store(rows, spark)
+        if "customer_name" in stored.columns:
+            counts.append(stored.count())
+        return stored, location
+
+    monkeypatch.setattr(workspace, "store", store_and_count)
+    return counts
+
+
 @pytest.fixture
 def later_run(monkeypatch):
     """Makes the lake behave from then on as in a new process, which has written none of its files."""

@@ -8,9 +8,10 @@ from txwatch.functions.stats import holds
 from txwatch.functions.text import is_filled
 from txwatch.functions.time import utc_date, utc_hour_of_day
 from txwatch.ml.labels import category_risks, with_label
-from txwatch.operators.dedup import distinct_payments
+from txwatch.operators.dedup import choose_among_repeated, distinct_payments, first_copies
 from txwatch.operators.history_rules import ALL_RULES, PAYMENT_KEY, apply_history_rules, fields_read
 from txwatch.operators.lookback import History, Overall
+from txwatch.operators.rules import with_event_time
 from txwatch.workspace import broadcast_if_small, materialize
 
 FEATURES = ("velocity_count", "distance_km", "z_score", "category_risk", "hour_of_day", "new_device")
@@ -33,7 +34,8 @@ def category_lookup(payments: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def category_lookup_from(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The ``category_lookup`` of a landed table."""
-    payments = distinct_payments(transactions).select("transaction_id", "merchant_category", "transaction_date")
+    firsts = choose_among_repeated(transactions, ["transaction_id"], lambda copies: first_copies(copies, "timestamp"))
+    payments = with_event_time(firsts).select("transaction_id", "merchant_category", "transaction_date")
     return category_lookup(materialize(payments), verdicts)
 
 

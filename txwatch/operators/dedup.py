@@ -5,7 +5,7 @@ so the choice never depends on the order of the input. Every task reduces its ow
 shuffle, so an id that is repeated without end still reaches the shuffle once per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txwatch.config import RuleLimits
 from txwatch.operators.rules import with_event_time, with_risk
 from txwatch.schemas import FIELDS, MESSAGE_POSITION
-from txwatch.workspace import broadcast_if_small, materialize
+from txwatch.workspace import broadcast_if_small, materialize, store_and_measure
 
 TIE_FIELDS = FIELDS[1:]
 STATUS_FIELDS = ("account_id", "amount", "currency", "status")
@@ -32,6 +32,23 @@ def first_copies(transactions: DataFrame, *wanted: str) -> DataFrame:
     return first_per_id(transactions.select(*fields, "ingested_at"), ["ingested_at", *ties])
 
 
+def choose_among_repeated(rows: DataFrame, key: Sequence[str], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same as ``choose(rows)``, which keeps one row per ``key``, but a row without a copy is never shuffled.
+
+    Only hashes of the keys are shuffled to find the repeated ones. Keys that share a hash are told apart by
+    ``choose``, and it gets all rows if too many are repeated for a broadcast. ``rows`` is read three times,
+    so it should be a stored table or something cheap on top of one.
+    """
+    key_hash = F.xxhash64(*key)
+    counts = rows.groupBy(key_hash.alias("_key_hash")).count()
+    repeated, few = store_and_measure(counts.where(F.col("count") > 1).select("_key_hash"))
+    if not few:
+        return choose(rows)
+    repeated, is_repeated = F.broadcast(repeated), key_hash == F.col("_key_hash")
+    chosen = choose(rows.join(repeated, is_repeated, "left_semi"))
+    return chosen.union(rows.join(repeated, is_repeated, "left_anti").select(*chosen.columns))
+
+
 def first_messages(parsed: DataFrame) -> DataFrame:
     """The message that brought each payment first."""
     return first_per_id(parsed, ["broker_time", *MESSAGE_POSITION])

@@ -21,6 +21,7 @@ from txwatch.operators.history_rules import (
 from txwatch.operators.reports import FRAUD_DIMENSIONS
 from txwatch.operators.rules import RULE_INPUTS
 from txwatch.schemas import FIELDS
+from txwatch.session import concurrently
 from txwatch.sources.inputs import Inputs, stream_parquet
 from txwatch.sources.lake import Lake
 from txwatch.sources.topics import RAW_TOPIC, FolderTopic
@@ -72,12 +73,15 @@ def stream_amount_anomaly(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _rule_findings(spark, sf_dir, AmountAnomaly())
 
 
+@short_lived()
 def fraud_decision_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The starter model's decision on each streamed payment, with the history rules that fired."""
-    inputs = Inputs(spark, sf_dir)
-    categories = category_lookup_from(inputs.read("transactions"), inputs.read("fraud_labels"))
-    job = partial(history.decision_sinks, categories=categories, model=starter_model())
-    return _replayed(spark, sf_dir, job, history.DECISIONS)
+    inputs, lake = Inputs(spark, sf_dir), Lake.fresh(spark)
+    transactions = inputs.read("transactions")
+    lookup = partial(category_lookup_from, transactions, inputs.read("fraud_labels"))
+    categories, replay = concurrently(spark, [lookup, partial(Replay, transactions)])
+    replay.run(history.decision_sinks(replay.transactions, lake, categories, starter_model()), lake)
+    return lake.read(history.DECISIONS)
 
 
 def stream_warm_start(spark: SparkSession, sf_dir: str, batches: int = 4) -> DataFrame:

@@ -17,7 +17,7 @@ from txwatch.ml.decisions import decide
 from txwatch.ml.features import FEATURE_FIELDS, device_measures, with_features
 from txwatch.ml.models import Model
 from txwatch.operators.arrival import ALLOWED_LATENESS, delay_micros, is_on_time
-from txwatch.operators.dedup import fields_through, first_copies, stored_copies
+from txwatch.operators.dedup import choose_among_repeated, fields_through, first_copies, stored_copies
 from txwatch.operators.history_rules import (
     ALL_RULES,
     PAYMENT_KEY,
@@ -31,7 +31,7 @@ from txwatch.operators.rules import with_event_time
 from txwatch.session import concurrently
 from txwatch.sources.lake import Lake, Step
 from txwatch.streaming.lateness import BEFORE_ALL_INPUT, END_OF_INPUT, settled
-from txwatch.streaming.memory import AccountMemory
+from txwatch.streaming.memory import AccountMemory, Summaries
 from txwatch.streaming.sinks import Sinks, batch_sink
 from txwatch.workspace import broadcast_if_small, materialize, short_lived
 
@@ -43,6 +43,7 @@ UNDECIDED = "quarantine/undecided_payments"
 Judge = Callable[[DataFrame, History | None], DataFrame]
 
 _WARM_START = Step("warm start", 0)
+_COPY_KEY = (*PAYMENT_KEY, "is_stored")
 
 
 class HistoryStream:
@@ -72,7 +73,8 @@ class HistoryStream:
             firsts = firsts.where((delay_micros() >= 0) & F.isnotnull("account_id"))
             first_arrival = F.unix_micros(F.coalesce(F.min("broker_time"), F.current_timestamp()))
             until = log.agg(first_arrival).first()[0] - micros(ALLOWED_LATENESS)
-            self._move_on(materialize(self._marked(firsts, True)), BEFORE_ALL_INPUT, until, _WARM_START)
+            past, waiting = _split_at(materialize(self._marked(firsts, True)), until)
+            self._move_on(past, waiting, BEFORE_ALL_INPUT, until, _WARM_START)
         return self
 
     def _handle(self, batch: DataFrame, step: Step) -> None:
@@ -87,13 +89,20 @@ class HistoryStream:
 
         accepted, refused = self._split(rows.where(~is_end), since)
         copies = accepted.unionByName(self._pending.read()) if self._pending.exists() else accepted
-        payments = materialize(settled(copies, [*PAYMENT_KEY, "is_stored"], self._ties))
-        writes = [
+        due, waiting = _split_at(copies, until)
+        # No further copy of a due payment can arrive, so it no longer needs the fields that settle ties.
+        due = materialize(choose_among_repeated(due, _COPY_KEY, self._settled).select(*_COPY_KEY, *self._fields))
+        self._memory.open_tables()
+        steps = [
+            lambda: self._write_findings(due, since, step),
             lambda: self._set_aside.append(refused, step),
-            lambda: self._write_findings(payments.where(_time() < until), since, step),
+            lambda: self._memory.sum_up(self._as_remembered(due), since, until),
         ]
-        concurrently(self._spark, writes)
-        self._move_on(payments, since, until, step)
+        *_, summaries = concurrently(self._spark, steps)
+        self._move_on(due, self._settled(waiting), since, until, step, summaries)
+
+    def _settled(self, copies: DataFrame) -> DataFrame:
+        return settled(copies, _COPY_KEY, self._ties)
 
     def _split(self, rows: DataFrame, since: int) -> tuple[DataFrame, DataFrame]:
         accepted = is_on_time() & F.isnotnull("account_id") & (_time() >= since)
@@ -115,11 +124,15 @@ class HistoryStream:
         judged = self._judge(due.select(*PAYMENT_KEY, *self._fields, "is_stored"), history)
         self._results.append(judged.where("NOT is_stored").drop("is_stored", *self._fields), step)
 
-    def _move_on(self, payments: DataFrame, since: int, until: int, step: Step) -> None:
+    def _as_remembered(self, payments: DataFrame) -> DataFrame:
+        return payments.select(*PAYMENT_KEY, *self._fields)
+
+    def _move_on(
+        self, due: DataFrame, waiting: DataFrame, since: int, until: int, step: Step, summaries: Summaries | None = None
+    ) -> None:
         if until > since:
-            past = payments.where(_time() < until).select(*PAYMENT_KEY, *self._fields)
-            self._memory.remember(past, since, until, step)
-        self._pending.replace(payments.where(_time() >= until), step._replace(note=until))
+            self._memory.remember(self._as_remembered(due), since, until, step, summaries)
+        self._pending.replace(waiting, step._replace(note=until))
 
 
 def rule_stream(lake: Lake, rules: Sequence[HistoryRule] = ALL_RULES) -> HistoryStream:
@@ -147,5 +160,11 @@ def decision_sinks(
     return HistoryStream(lake, DECISIONS, UNDECIDED, FEATURE_FIELDS, measures, judge).sink(transactions)
 
 
+def _split_at(rows: DataFrame, until: int) -> tuple[DataFrame, DataFrame]:
+    """The rows from before a time, and the others. The column is compared as stored, so that scans skip row groups."""
+    is_earlier = F.col("event_time") < F.timestamp_micros(F.lit(until))
+    return rows.where(is_earlier), rows.where(~is_earlier)
+
+
 def _time() -> Column:
     return F.unix_micros("event_time")

@@ -1,5 +1,6 @@
 """What a stream remembers of its accounts, stored so that a micro-batch reads little of it."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -12,10 +13,12 @@ from txwatch.functions.time import micros, utc_date
 from txwatch.operators.lookback import History, Measure, Measures, Overall
 from txwatch.session import concurrently
 from txwatch.sources.lake import Lake, Step, Table, balanced, partition_values
-from txwatch.workspace import broadcast_if_small
+from txwatch.workspace import broadcast_if_small, materialize
 
 _DAY = micros(timedelta(days=1))
 
+Summaries = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class AccountMemory:
@@ -56,27 +59,49 @@ class AccountMemory:
         rows = self.payments.read().where(in_detail).drop("day").join(accounts, "account_id", "left_semi")
         return History(rows, dict(zip(names, summaries)))
 
-    def remember(self, payments: DataFrame, since: int, until: int, step: Step) -> None:
-        """Take in all payments from ``since`` up to ``until``, and forget what no later one can ask for."""
-        table, day = self.payments, F.col("day")
-        opened, today = since // _DAY, until // _DAY
-        oldest_kept = (until - max(self._spans().values(), default=0)) // _DAY
-        rows = payments.withColumn("day", F.unix_date(utc_date("event_time")))
-        rewritten = []
-        if today > opened:
+    def open_tables(self) -> list[Table]:
+        """Opening completes any change that was stopped midway, so do it before several threads use the memory."""
+        return [self.payments, *map(self._summary, self._summarised())]
+
+    def sum_up(self, payments: DataFrame, since: int, until: int) -> Summaries:
+        """The summaries that ``remember`` will store, if a day closes. No table changes, so a recall stays valid."""
+        if until // _DAY <= since // _DAY:
+            return {}
+        closing = self._with_open_days(_by_day(payments), since).where(F.col("day") < until // _DAY)
+        names, close = self._summarised(), partial(self._close_days, closing, self._oldest_kept(until))
+        return dict(zip(names, concurrently(self.lake.spark, (partial(close, name) for name in names))))
+
+    def remember(
+        self, payments: DataFrame, since: int, until: int, step: Step, summaries: Summaries | None = None
+    ) -> None:
+        """Take in all payments from ``since`` up to ``until``, and forget what no later one can ask for.
+
+        ``summaries`` is the result of ``sum_up`` for the same payments, if the caller has it already.
+        """
+        summaries = self.sum_up(payments, since, until) if summaries is None else summaries
+        writes = [partial(self._summary(name).replace, rows, step) for name, rows in summaries.items()]
+        concurrently(self.lake.spark, writes)
+        table, rows, rewritten = self.payments, _by_day(payments), []
+        opened, oldest_kept = since // _DAY, self._oldest_kept(until)
+        if until // _DAY > opened:
             # The many small files of the days that close are rewritten along the way.
             rewritten = [name for name in table.files() if not oldest_kept <= int(*partition_values(name)) < opened]
-            rows = rows.unionByName(table.read().where(day >= opened)) if table.exists() else rows
-            close = partial(self._close_days, rows.where(day < today), oldest_kept, step)
-            concurrently(self.lake.spark, (partial(close, name) for name in self._summarised()))
-        table.rewrite(rewritten, balanced(rows.where(day >= oldest_kept), "day"), step)
+            rows = self._with_open_days(rows, since)
+        table.rewrite(rewritten, balanced(rows.where(F.col("day") >= oldest_kept), "day"), step)
+
+    def _with_open_days(self, rows: DataFrame, since: int) -> DataFrame:
+        table = self.payments
+        return rows.unionByName(table.read().where(F.col("day") >= since // _DAY)) if table.exists() else rows
+
+    def _oldest_kept(self, until: int) -> int:
+        return (until - max(self._spans().values(), default=0)) // _DAY
 
-    def _close_days(self, rows: DataFrame, oldest_kept: int, step: Step, name: str) -> None:
+    def _close_days(self, rows: DataFrame, oldest_kept: int, name: str) -> DataFrame:
         measure, table, by_day = self.measures[name], self._summary(name), name in self._spans()
         keys = ["day"] if by_day else [measure.per] if isinstance(measure, Overall) else []
         parts = rows.groupBy("account_id", *keys).agg(measure.aggregate.of_values(measure.value, in_group).alias(name))
         parts = parts.unionByName(table.read()) if table.exists() else parts
-        table.replace(parts.where(F.col("day") >= oldest_kept) if by_day else self._merged(name, parts), step)
+        return materialize(parts.where(F.col("day") >= oldest_kept) if by_day else self._merged(name, parts))
 
     def _merged(self, name: str, parts: DataFrame) -> DataFrame:
         total = self.measures[name].aggregate.of_parts(F.col(name), in_group)
@@ -91,3 +116,7 @@ class AccountMemory:
 
     def _summary(self, name: str) -> Table:
         return self.lake.table(f"memory/{self.name}/{name.lstrip('_')}")
+
+
+def _by_day(payments: DataFrame) -> DataFrame:
+    return payments.withColumn("day", F.unix_date(utc_date("event_time")))

@@ -86,10 +86,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A larger table comes back unmarked and is joined by shuffle, where adaptive execution splits
     the partitions of hot keys.
     """
+    stored, small = store_and_measure(rows)
+    return F.broadcast(stored) if small else stored
+
+
+def store_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """``materialize``, and tell whether the rows are few enough to be broadcast."""
     stored, location = store(rows, rows.sparkSession)
     size = location.size()
-    small = size <= SURELY_SMALL_BYTES or (size <= BROADCAST_MAX_BYTES and stored.count() <= BROADCAST_MAX_ROWS)
-    return F.broadcast(stored) if small else stored
+    return stored, size <= SURELY_SMALL_BYTES or (size <= BROADCAST_MAX_BYTES and stored.count() <= BROADCAST_MAX_ROWS)
 
 
 def ship_library(spark: SparkSession) -> None:
