@@ -128,6 +128,18 @@ def test_a_daily_run_reaches_29_days_past_a_late_payment_and_no_further(spark, l
         assert lake.read(name).agg(F.sum("txn_count")).first()[0] == 3
 
 
+def test_a_first_load_keeps_no_second_copy_of_its_payments(spark, lake, tmp_path, whole_rows_stored):
+    lookups = Inputs(spark, write_inputs(tmp_path / "inputs", accounts=[{"account_id": "ACC1"}]))
+    rows = [payment("a"), payment(" a", delay=2, amount=0.5), payment("b", DAY), payment("c", account_id="ACC9")]
+    bronze.file_landed(table(spark, rows), lake, bronze.ARRIVAL_DATE)
+    run_daily(lake, lookups, date.min, date.max)
+    assert column(lake.read(SILVER), "amount") == {"a": 100, "b": 100, "c": 100}
+    counts = column(lake.read(gold.RISK_SCORES), "txn_count_30d", by="transaction_date")
+    assert counts == {date(2025, 1, 10): 1, date(2025, 1, 11): 2}
+    assert column(lake.read(gold.INVALID_PAYMENTS), "customer_name") == {"c": "Test Holder"}
+    assert sum(whole_rows_stored) == 0
+
+
 def test_the_number_of_clustered_files_follows_the_bytes(spark, lake):
     rows = spark.range(40_000).selectExpr("date_from_unix_date(int(id % 300)) AS transaction_date", "id AS account_id")
     few, many = (len(gold.write_clustered(rows, lake, "z", size).inputFiles()) for size in (20_000, 5_000))

@@ -23,6 +23,7 @@ from txwatch.sources.lake import SILVER, Lake, Table, balanced
 from txwatch.workspace import materialize, short_lived
 
 _DATE = "transaction_date"
+_GOLD_INPUTS = sorted({*reports.FRAUD_DIMENSIONS, *reports.REPORT_INPUTS, "risk_score", "event_time", "ingested_at"})
 
 
 @short_lived()
@@ -41,18 +42,16 @@ def run_daily(
     that the arrivals fall on, so a run that was stopped can be repeated, and repeating a whole one rewrites no row.
     """
     payments, incomplete = silver.refine(landed(lake, first, last), *map(lookups.read, ("places", "merchants")))
-    payments, table = materialize(payments), _by_date(lake, SILVER)
-    new = not_yet_stored(payments, table.read()) if table.exists() else payments
-    table.append(balanced(new, _DATE), audit=partial(silver.validate, limits=quality))
+    table = _by_date(lake, SILVER)
+    days = _add_to_silver(table, payments, quality)
     _quarantine_once(lake.table(silver.INCOMPLETE), incomplete, first, last)
 
-    days = _days_of(payments)
     # Every row of silver has an event time, and no longer the text that it was read from.
     reasons = names_that_hold({name: fails for name, fails in row_failures().items() if name != "bad_time"})
     touched = table.read().where(_on(days))
     judged = with_listing(touched, lookups.read("accounts")).select(*touched.columns, reasons.alias("reasons"))
-    valid, invalid = split_by_reasons(materialize(judged))
-    scored = with_risk(valid, limits)
+    valid, invalid = split_by_reasons(judged)
+    scored = materialize(with_risk(valid, limits).select(*_GOLD_INPUTS))
     recounted = {
         gold.RISK_SCORES: _risk_scores(scored, days, _by_date(lake, gold.RISK_SCORES)),
         gold.HOURLY_AGGREGATES: reports.hourly_fraud(scored).withColumn(_DATE, utc_date("hour_start")),
@@ -70,6 +69,16 @@ def _by_date(lake: Lake, name: str) -> Table:
     return table
 
 
+def _add_to_silver(table: Table, payments: DataFrame, quality: QualityLimits) -> set[int]:
+    """Append the payments that the table lacks, and return the dates of all. A first load is written only there."""
+    audit = partial(silver.validate, limits=quality)
+    if not table.exists():
+        return _days_of(table.append(balanced(payments, _DATE), audit=audit).read())
+    payments = materialize(payments)
+    table.append(balanced(not_yet_stored(payments, table.read()), _DATE), audit=audit)
+    return _days_of(payments)
+
+
 def _quarantine_once(table: Table, rows: DataFrame, first: date, last: date) -> None:
     earlier = table.read().where(arrived_between(first, last)) if table.exists() else rows.limit(0)
     missing = materialize(rows.exceptAll(earlier))

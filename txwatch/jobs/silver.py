@@ -11,6 +11,7 @@ from txwatch.jobs.quality import enforce, split_by_reasons
 from txwatch.operators.changes import current_accounts
 from txwatch.operators.cleanse import REQUIRED_COLUMNS, cleanse, missing_after_cleansing
 from txwatch.operators.dedup import (
+    choose_among_repeated,
     first_copies,
     first_messages,
     latest_statuses,
@@ -56,7 +57,8 @@ def refine(transactions: DataFrame, places: DataFrame, merchants: DataFrame) ->
     """The rows of silver, and the incomplete rows with their reasons."""
     complete, incomplete = split_by_reasons(transactions.withColumn("reasons", missing_after_cleansing()))
     # Copies are told apart by their cleansed id, but ranked by their values as sent.
-    firsts = first_copies(complete.withColumn("transaction_id", stripped("transaction_id")))
+    copies = complete.withColumn("transaction_id", stripped("transaction_id"))
+    firsts = choose_among_repeated(copies, ["transaction_id"], first_copies)
     return enrich(cleanse(firsts), PlaceIndex.build(places), merchants), incomplete
 
 
